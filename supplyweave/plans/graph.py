@@ -87,13 +87,18 @@ def validate_graph(lake: Lakehouse, environment: str = "dev") -> DataFrame:
     return quality.gate(lake, "graph", results, environment, layer="graph")
 
 
+def synced_table(lake: Lakehouse, edge_type: str) -> KeyedTable:
+    """The table of an edge type that is kept up to date by ``sync_edges``."""
+    return KeyedTable(lake, f"graph/synced_edges/{edge_type}", ELEMENTS[edge_type].key, max_changes=SYNCS_PER_SNAPSHOT)
+
+
 def sync_edges(lake: Lakehouse, edge_type: str, snapshot: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
     """Write only what differs between the synchronised edges and a snapshot; vanished edges are marked, not removed.
 
     Returns all stored edges with what this sync did to each. Without a difference nothing is written.
     """
     key = ELEMENTS[edge_type].key
-    table = KeyedTable(lake, f"graph/synced_edges/{edge_type}", key, max_changes=SYNCS_PER_SNAPSHOT)
+    table = synced_table(lake, edge_type)
     version = table.latest_version() + 1
     changes = materialise(edge_changes(table.read(), snapshot, key, tolerances))
     if version == 1 or not changes.isEmpty():

@@ -73,3 +73,8 @@ def approx_product_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated typical and extreme delays, and the value held up, per carrier and shipment type."""
     return Tables.landed(spark, landing_dir)["approx_delay_quantiles"]
+
+
+def _transfers(spark: SparkSession, landing_dir: str, lake_dir: str | None) -> Tables:
+    tables = Tables.landed(spark, landing_dir).sharing("inventory_position", "STOCKS")
+    return tables.storing(gold_writers(Lakehouse(spark, lake_dir), ["inventory_transfer_orders"]))

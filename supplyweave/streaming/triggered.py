@@ -78,5 +78,5 @@ def in_arrival_order(
         for period in lake.numbered_parts(backlog, "period", marker="part-*"):
             folder = f"{backlog}/period={period}"
             if not lake.exists(f"{folder}/_DONE"):
-                yield to_bronze(stream_parquet(lake.spark, lake.path(folder), FEED_SCHEMA), feed)
+                yield to_bronze(stream_parquet(lake.spark, lake.path(f"{folder}/part-*"), FEED_SCHEMA), feed)
                 lake.touch(f"{folder}/_DONE")
