@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from supplyweave.functions.sql import literal
 from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
-from supplyweave.operators.messages import POSITION, POSITION_AS_IN_FEED
+from supplyweave.operators.messages import POSITION, POSITION_AS_IN_FEED, parse_events
 from supplyweave.operators.relational import first_per_key, lookup, summarise
 
 
@@ -29,7 +29,7 @@ def quarantined_messages(bronze: DataFrame, positions: DataFrame, table: EventTa
     """The messages at the rejected positions: ``malformed``, a ``duplicate``, or ``invalid`` by the rules named."""
     position = ["msg_partition", "msg_offset"]
     fetched = lookup(bronze.selectExpr(*POSITION_AS_IN_FEED, "raw_payload"), positions, position, "inner")
-    judged = events.parse_for(first_per_key(fetched, position, ["is_first_copy"]), table).selectExpr(
+    judged = parse_events(first_per_key(fetched, position, ["is_first_copy"]), table.feed).selectExpr(
         "*",
         "CASE WHEN NOT well_formed THEN 'malformed' WHEN event_id IS NOT NULL AND NOT is_first_copy THEN 'duplicate' "
         "ELSE 'invalid' END AS reason",

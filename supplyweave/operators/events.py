@@ -10,14 +10,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from supplyweave.functions.sql import all_hold, broken, literal, not_null, one_of
 from supplyweave.operators.messages import ARRIVAL_ORDER, ARRIVAL_TIME, POSITION, parse_events
-from supplyweave.operators.relational import first_per_key, summarise
+from supplyweave.operators.relational import first_per_key, union_all
 from supplyweave.sources.feeds import INVENTORY_FEED, ORDER_FEED, PERFORMANCE_FEED, SHIPMENT_FEED, SHIPMENT_FLOWS, Feed
 
 LOG_COLUMNS = ("eventhub_name", *POSITION, ARRIVAL_TIME)
 
+_LOG_TYPES = (T.StringType(), T.IntegerType(), T.LongType(), T.TimestampType())
+_FIELD_TYPES = {
+    "text": T.StringType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "integer": T.IntegerType(),
+    "number": T.DoubleType(),
+}
+
 
 @dataclass(frozen=True)
 class EventTable:
@@ -49,9 +59,17 @@ class EventTable:
     @property
     def columns(self) -> tuple[str, ...]:
         """The table's columns apart from the record hash and the audit stamps."""
+        return tuple(self._column_types())
+
+    def schema(self, *stamps: str) -> T.StructType:
+        """The table's declared schema, ending with the given timestamp columns."""
+        types = self._column_types() | {self.hash_column: T.StringType()} | dict.fromkeys(stamps, T.TimestampType())
+        return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+
+    def _column_types(self) -> dict[str, T.DataType]:
         element = self.feed.field(self.per_element_of).fields if self.per_element_of else ()
-        envelope = (field.name for field in self.feed.envelope)
-        return (*envelope, *self.payload_columns, *(field.name for field in element), *LOG_COLUMNS)
+        fields = (*self.feed.envelope, *map(self.feed.field, self.payload_columns), *element)
+        return {field.name: _FIELD_TYPES[field.kind] for field in fields} | dict(zip(LOG_COLUMNS, _LOG_TYPES))
 
 
 def _scalar_fields(feed: Feed) -> tuple[str, ...]:
@@ -136,17 +154,26 @@ EVENT_TABLES = (ORDERS, ORDER_ITEMS, INVENTORY_MOVEMENTS, SHIPMENTS, SUPPLIER_PE
 
 
 def parse_for(bronze: DataFrame, table: EventTable) -> DataFrame:
-    """Bronze rows with the fields that ``table`` needs."""
-    return parse_events(bronze, table.feed, table.parsed_fields)
+    """The fields that ``table`` needs of each bronze row, batch or stream, with its log position and load time."""
+    parsed = parse_events(bronze, table.feed, table.parsed_fields)
+    return parsed.selectExpr(*table.parsed_fields, *LOG_COLUMNS, "_ingestion_timestamp")
 
 
-def first_copies(events: DataFrame, table: EventTable) -> DataFrame:
-    """Of the parsed events, or their list elements, the first of each key to arrive, valid or not."""
-    if not table.per_element_of:
-        return first_per_key(events, table.key, ARRIVAL_ORDER)
-    listed = events.selectExpr("*", f"posexplode({table.per_element_of}) AS (list_place, element)")
-    candidates = listed.selectExpr(f"* EXCEPT ({table.per_element_of}, element)", "element.*")
-    return first_per_key(candidates, table.key, (*ARRIVAL_ORDER, "list_place"))
+def first_copies(events: DataFrame, table: EventTable, seen_keys: DataFrame | None = None) -> DataFrame:
+    """Of the parsed events, or their list elements, the first of each key to arrive, valid or not.
+
+    Keys in ``seen_keys`` give no row. They go through the same shuffle as rows without an arrival time,
+    which sort first and so displace every new copy.
+    """
+    order = ARRIVAL_ORDER
+    if table.per_element_of:
+        listed = events.selectExpr("*", f"posexplode({table.per_element_of}) AS (list_place, element)")
+        events = listed.selectExpr(f"* EXCEPT ({table.per_element_of}, element)", "element.*")
+        order = (*ARRIVAL_ORDER, "list_place")
+    if seen_keys is None:
+        return first_per_key(events, table.key, order)
+    contenders = union_all([events, seen_keys], allow_missing_columns=True)
+    return first_per_key(contenders, table.key, order).where(f"{ARRIVAL_TIME} IS NOT NULL")
 
 
 def failed_rules(table: EventTable) -> str:
@@ -159,21 +186,24 @@ def is_valid(table: EventTable) -> str:
     return all_hold(table.checks.values())
 
 
-def accepted(copies: DataFrame, table: EventTable, *extra_columns: str) -> DataFrame:
-    """The first copies that meet every expectation, in the table's layout."""
-    record_hash = f"sha2(concat_ws('||', {', '.join(table.hashed_columns)}), 256) AS {table.hash_column}"
-    return copies.where(is_valid(table)).selectExpr(*table.columns, record_hash, *extra_columns)
+def record_hash(table: EventTable) -> str:
+    """Expression for the table's hash column, a fingerprint of a row's identifiers."""
+    return f"sha2(concat_ws('||', {', '.join(table.hashed_columns)}), 256) AS {table.hash_column}"
 
 
 def silver_events(bronze: DataFrame, table: EventTable) -> DataFrame:
     """The whole silver table from a whole bronze table. The streaming load stores the same rows."""
-    return accepted(first_copies(parse_for(bronze, table), table), table)
+    copies = first_copies(parse_for(bronze, table), table)
+    return copies.where(is_valid(table)).selectExpr(*table.columns, record_hash(table))
 
 
-def expectation_counts(copies: DataFrame, table: EventTable) -> DataFrame:
-    """How many first copies pass and fail each expectation, counted in one pass."""
+def expectation_counts(copies: DataFrame, table: EventTable, known_valid: DataFrame | None = None) -> DataFrame:
+    """How many first copies pass and fail each expectation, in one pass. ``known_valid`` rows are only counted."""
     rules = table.expectations
-    counts = summarise(copies, [], "count(*) AS judged", *(f"count_if({rules[name]}) AS {name}" for name in rules))
-    return counts.unpivot("judged", list(rules), "rule_name", "passed_count").selectExpr(
-        f"{literal(table.name)} AS table_name", "rule_name", "passed_count", "judged - passed_count AS failed_count"
+    failures = copies.selectExpr(*(f"({condition}) IS NOT TRUE AS {name}" for name, condition in rules.items()))
+    if known_valid is not None:
+        failures = failures.union(known_valid.selectExpr(*(f"false AS {name}" for name in rules)))
+    counts = failures.selectExpr("count(*) AS judged", *(f"count_if({name}) AS {name}" for name in rules))
+    return counts.unpivot("judged", None, "rule_name", "failed_count").selectExpr(
+        f"{literal(table.name)} AS table_name", "rule_name", "judged - failed_count AS passed_count", "failed_count"
     )

@@ -103,7 +103,7 @@ def customer_order_summary(
     )
 
 
-def line_sales_by_product(order_items: DataFrame) -> DataFrame:
+def product_sales(order_items: DataFrame) -> DataFrame:
     """What each product sold when every order line counts exactly once, with or without a header."""
     return summarise(
         order_items,

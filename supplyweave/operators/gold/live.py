@@ -12,47 +12,48 @@ from supplyweave.operators.relational import first_per_key, summarise
 MOVEMENT_ORDER = ("event_timestamp", *ARRIVAL_ORDER)
 DAY_KEY = ("store_id", "order_channel", "sales_date")
 
+_IS_CRITICAL = "inventory_status = 'critical'"
 
-def latest_stock(movements: DataFrame) -> DataFrame:
-    """Exactly one movement per product and location: the latest, and of equally late ones the last to arrive."""
-    dated = movements.where("event_timestamp IS NOT NULL")
-    latest = first_per_key(dated, STOCK_KEY, [f"{column} DESC" for column in MOVEMENT_ORDER])
-    return with_stock_status(latest).selectExpr(
+
+def stock_readings(movements: DataFrame) -> DataFrame:
+    """The stock level and status that each dated movement reports. A movement without a time reports nothing."""
+    return with_stock_status(movements.where("event_timestamp IS NOT NULL")).selectExpr(
         *STOCK_KEY, "event_id", "event_timestamp", *STOCK_LEVELS, *ARRIVAL_ORDER
     )
 
 
-def stockout_alerts(movements: DataFrame, earlier_stock: DataFrame | None = None) -> DataFrame:
-    """The movements that turn a location critical, following each location in arrival order.
+def latest_stock(readings: DataFrame) -> DataFrame:
+    """Exactly one reading per product and location: the latest, and of equally late ones the last to arrive."""
+    return first_per_key(readings, STOCK_KEY, [f"{column} DESC" for column in MOVEMENT_ORDER])
+
+
+def stockout_alerts(readings: DataFrame, earlier_stock: DataFrame | None = None) -> DataFrame:
+    """The readings that turn a location critical, following each location in arrival order.
 
-    A movement that is older than one already followed is skipped. ``earlier_stock`` is ``latest_stock`` of
-    everything that arrived before these movements.
+    A reading that is older than one already followed is skipped. ``earlier_stock`` is ``latest_stock`` of
+    everything that arrived before these readings.
 
-    The movement followed last is simply the greatest so far by event time and arrival, so the sequence is a
-    running maximum. It is taken within each hour of arrival and then across the hours, and no task ever
-    holds more than an hour of even the busiest location.
+    The reading followed last is simply the greatest so far by event time and arrival, so the sequence is a
+    running maximum. It is taken across the hours of arrival, and then within those hours that have a critical
+    reading, so no task ever holds more than an hour of even the busiest location.
     """
     key = ", ".join(STOCK_KEY)
     step = f"struct({', '.join(MOVEMENT_ORDER)}, inventory_status) AS step"
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    steps = with_stock_status(movements.where("event_timestamp IS NOT NULL")).selectExpr(
-        "*", f"unix_seconds({ARRIVAL_TIME}) DIV 3600 AS arrival_hour", step
-    )
-    hours = summarise(steps, [*STOCK_KEY, "arrival_hour"], "max(step) AS step")
+    steps = readings.selectExpr("*", f"unix_seconds({ARRIVAL_TIME}) DIV 3600 AS arrival_hour", step)
+    hours = summarise(steps, [*STOCK_KEY, "arrival_hour"], "max(step) AS step", f"bool_or({_IS_CRITICAL}) AS may_alert")
     if earlier_stock is not None:
-        moved = earlier_stock.join(steps.selectExpr(*STOCK_KEY).distinct(), list(STOCK_KEY), "left_semi")
-        hours = hours.union(moved.selectExpr(*STOCK_KEY, "NULL AS arrival_hour", step))
-    carried = hours.selectExpr(
-        *STOCK_KEY,
-        "arrival_hour",
-        f"max(step) OVER (PARTITION BY {key} ORDER BY arrival_hour NULLS FIRST {before}) AS carried",
-    )
+        at_risk = readings.where(_IS_CRITICAL).selectExpr(*STOCK_KEY).distinct()
+        known = earlier_stock.join(at_risk, list(STOCK_KEY), "left_semi")
+        hours = hours.union(known.selectExpr(*STOCK_KEY, "NULL AS arrival_hour", step, "false AS may_alert"))
+    across_hours = f"max(step) OVER (PARTITION BY {key} ORDER BY arrival_hour NULLS FIRST {before})"
+    openings = hours.selectExpr("* EXCEPT (step)", f"{across_hours} AS opening").where("may_alert")
     within_hour = f"max(step) OVER (PARTITION BY {key}, arrival_hour ORDER BY {', '.join(ARRIVAL_ORDER)} {before})"
-    followed = steps.join(carried, [*STOCK_KEY, "arrival_hour"]).selectExpr(
-        "*", f"greatest(carried, {within_hour}) AS previous"
+    followed = steps.join(openings, [*STOCK_KEY, "arrival_hour"]).selectExpr(
+        "*", f"greatest(opening, {within_hour}) AS previous"
     )
     return followed.where(
-        "inventory_status = 'critical' AND (previous IS NULL"
+        f"{_IS_CRITICAL} AND (previous IS NULL"
         " OR (previous.event_timestamp <= event_timestamp AND previous.inventory_status != 'critical'))"
     ).selectExpr(
         "event_id",

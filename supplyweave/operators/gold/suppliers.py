@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import band, first_match
-from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION, line_sales_by_product
+from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION
 from supplyweave.operators.relational import lookup, summarise
 
 SUPPLIER_DESCRIPTION = (
@@ -42,7 +42,7 @@ def supplier_risk_score(
     performance: DataFrame,
     suppliers: DataFrame,
     products: DataFrame,
-    order_items: DataFrame,
+    product_sales: DataFrame,
     policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
     """Score every supplier that has scorecards. Without a master row it has no score and counts as low risk."""
@@ -71,7 +71,7 @@ def supplier_risk_score(
         "supplier_risk_band",
     )
     assortment = summarise(
-        products.join(line_sales_by_product(order_items), "product_id", "left"),
+        products.join(product_sales, "product_id", "left"),
         ["supplier_id"],
         "count(*) AS product_count",
         "sum(total_units_sold) AS total_units_sold",
@@ -111,11 +111,10 @@ def with_supplier(products: DataFrame, suppliers: DataFrame, risk_scores: DataFr
 
 
 def supplier_product_dependency(
-    products: DataFrame, suppliers: DataFrame, order_items: DataFrame, risk_scores: DataFrame
+    products: DataFrame, suppliers: DataFrame, product_sales: DataFrame, risk_scores: DataFrame
 ) -> DataFrame:
     """Each product's sales beside its supplier's risk. A product that earns money from a risky supplier is critical."""
-    sales = line_sales_by_product(order_items)
-    return with_supplier(products.join(sales, "product_id", "left"), suppliers, risk_scores).selectExpr(
+    return with_supplier(products.join(product_sales, "product_id", "left"), suppliers, risk_scores).selectExpr(
         *PRODUCT_DESCRIPTION,
         "active_flag",
         "unit_price",
@@ -123,7 +122,7 @@ def supplier_product_dependency(
         "gross_margin",
         "gross_margin_pct",
         *SUPPLIER_DESCRIPTION,
-        *sales.columns[1:],
+        *product_sales.columns[1:],
         *RISK_VERDICT,
         first_match(
             "dependency_risk_band",

@@ -48,13 +48,13 @@ GOLD = {
         "silver_supplier_performance",
         "silver_suppliers",
         "silver_products",
-        "silver_order_items",
+        "product_sales",
     ),
     "supplier_product_dependency": (
         suppliers.supplier_product_dependency,
         "silver_products",
         "silver_suppliers",
-        "silver_order_items",
+        "product_sales",
         "supplier_risk_score",
     ),
     "shipment_delay_impact": (
@@ -78,6 +78,7 @@ GOLD = {
 }
 
 GOLD_PARTS = {
+    "product_sales": (demand.product_sales, "silver_order_items"),
     "locations": (inventory.locations, "silver_stores", "silver_warehouses"),
     "product_health": (
         health.product_health,

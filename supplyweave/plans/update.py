@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from supplyweave.operators.events import EVENT_TABLES, EventTable
+from supplyweave.operators.events import EVENT_TABLES, EventTable, parse_for, silver_events
 from supplyweave.operators.masters import MASTERS
+from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import union_all
 from supplyweave.plans.master_load import clean_landed
 from supplyweave.plans.tables import BRONZE_EVENTS, GOLD, SILVER_EVENTS, SILVER_MASTERS, Tables, stored
@@ -33,7 +34,7 @@ def run_update(lake: Lakehouse, source: FeedSource) -> DataFrame:
     def load_silver(table: EventTable) -> DataFrame:
         tables.fetch(table.feed.bronze_table)
         load = SilverLoad(lake, table)
-        load.run(bronze.stream(lake, table.feed))
+        load.run(parse_for(bronze.stream(lake, table.feed), table))
         return load.read()
 
     readers = {
@@ -50,14 +51,24 @@ def run_update(lake: Lakehouse, source: FeedSource) -> DataFrame:
     )
 
 
-def rebuild(lake: Lakehouse, landing: Landing, names: Iterable[str]) -> None:
-    """Bring only the named tables, and what they are made from, up to date. Silver is fed from the landed files."""
+def rebuild(lake: Lakehouse, landing: Landing, names: Collection[str], shared: Iterable[str] = ()) -> None:
+    """Bring the named tables up to date straight from the landed files, with the masters and views that they need.
+
+    An event table is loaded only if it is named. The others are computed on the way, and kept in scratch
+    storage if they are among the ``shared`` tables that several views read.
+    """
+
+    def silver(table: EventTable) -> DataFrame:
+        if table.name in names:
+            return load_from_feed(lake, landing, table)
+        return silver_events(to_bronze(landing.read(table.feed.name), table.feed), table)
+
     readers = {
         **{master.silver_table: partial(clean_landed, lake, landing, master) for master in MASTERS},
         **{feed.bronze_table: partial(bronze.ingest, lake, landing, feed) for feed in FEEDS},
-        **{table.name: partial(load_from_feed, lake, landing, table) for table in EVENT_TABLES},
+        **{table.name: partial(silver, table) for table in EVENT_TABLES},
     }
-    Tables(lake.spark, readers).storing(gold_writers(lake)).fetch(*names)
+    Tables(lake.spark, readers).sharing(*shared).storing(gold_writers(lake)).fetch(*names)
 
 
 def gold_writers(lake: Lakehouse, names: Iterable[str] = GOLD) -> dict[str, Callable[[DataFrame], DataFrame]]:

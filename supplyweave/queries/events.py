@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.functions.instants import utc_month
@@ -18,11 +16,12 @@ from supplyweave.sources.feeds import FEEDS, ORDER_FEED
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import Landing
 from supplyweave.streaming import bounded_dedup, bronze, live_tables
+from supplyweave.streaming.inbox import Inbox
 from supplyweave.streaming.lateness import PunctualSilverLoad
-from supplyweave.streaming.silver import AUDIT_COLUMNS, load_from_feed
-from supplyweave.streaming.triggered import calendar_months, equal_spans, in_arrival_order
+from supplyweave.streaming.silver import AUDIT_COLUMNS, load_from_feed, parsed_feed
 
-BACKLOG_BATCHES = 3
+# How many calendar months of a landed backlog make one micro-batch.
+MONTHS_PER_BATCH = 2
 
 
 def event_bronze_ingest(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -76,7 +75,7 @@ def stream_orders_late_cutoff(spark: SparkSession, landing_dir: str, lake_dir: s
     """Load orders in one run per month of arrival, dropping events ten minutes behind what earlier runs saw."""
     lake = Lakehouse(spark, lake_dir)
     load = PunctualSilverLoad(lake, events.ORDERS)
-    for month in in_arrival_order(lake, Landing(spark, landing_dir), ORDER_FEED, calendar_months, load.target):
+    for month in Inbox(lake, parsed_feed(Landing(spark, landing_dir), events.ORDERS), load.target).periods():
         load.run(month)
     return load.read().selectExpr(
         "event_id",
@@ -91,49 +90,44 @@ def stream_orders_late_cutoff(spark: SparkSession, landing_dir: str, lake_dir: s
 
 
 def stream_dedup_bounded(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, batches: int = BACKLOG_BATCHES
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
 ) -> DataFrame:
     """Drop order messages resent within ten minutes, with bounded memory; count each event's copies in and out."""
-    lake, landing = Lakehouse(spark, lake_dir), Landing(spark, landing_dir)
+    lake = Lakehouse(spark, lake_dir)
     dedup = bounded_dedup.BoundedDedup(lake, ORDER_FEED)
-    for span in in_arrival_order(lake, landing, ORDER_FEED, equal_spans(batches), dedup.target):
-        dedup.run(span)
-    received = bounded_dedup.identified(messages.to_bronze(landing.read(ORDER_FEED.name), ORDER_FEED), ORDER_FEED)
-    return bounded_dedup.copy_counts(received, dedup.read())
+    orders = messages.to_bronze(Landing(spark, landing_dir).stream(ORDER_FEED), ORDER_FEED)
+    inbox = Inbox(lake, bounded_dedup.identified(orders, ORDER_FEED), dedup.target, months_per_batch)
+    for period in inbox.periods():
+        dedup.run(period)
+    return bounded_dedup.copy_counts(inbox.received(), dedup.read())
 
 
 def stream_inventory_position(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, batches: int = BACKLOG_BATCHES
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
 ) -> DataFrame:
     """Keep one current-stock row per product and location by merging movements as they arrive."""
-    lake = Lakehouse(spark, lake_dir)
-    movements = _follow(lake, landing_dir, events.INVENTORY_MOVEMENTS, batches, live_tables.update_current_stock)
-    return live_tables.current_stock(lake, movements).drop(*messages.ARRIVAL_ORDER)
+    stock = live_tables.CurrentStock(Lakehouse(spark, lake_dir))
+    stock.catch_up(Landing(spark, landing_dir), months_per_batch)
+    return stock.read().drop(*messages.ARRIVAL_ORDER)
 
 
 def stream_stockout_alerts(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, batches: int = BACKLOG_BATCHES
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
 ) -> DataFrame:
     """Raise one alert each time a product newly falls to its safety stock at a location."""
-    lake = Lakehouse(spark, lake_dir)
-    movements = _follow(lake, landing_dir, events.INVENTORY_MOVEMENTS, batches, live_tables.raise_stockout_alerts)
-    return live_tables.stockout_alerts(lake, movements)
+    alerts = live_tables.StockoutAlerts(Lakehouse(spark, lake_dir))
+    alerts.catch_up(Landing(spark, landing_dir), months_per_batch)
+    return alerts.read()
 
 
 def stream_store_sales_daily(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, batches: int = BACKLOG_BATCHES
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
 ) -> DataFrame:
     """Keep daily sales per store and channel up to date for dashboards; a late order corrects its own day."""
-    lake = Lakehouse(spark, lake_dir)
-    orders = _follow(lake, landing_dir, events.ORDERS, batches, live_tables.update_daily_sales)
-    return live_tables.daily_sales(lake, orders)
+    sales = live_tables.DailySales(Lakehouse(spark, lake_dir))
+    sales.catch_up(Landing(spark, landing_dir), months_per_batch)
+    return sales.read()
 
 
 def _silver(spark: SparkSession, landing_dir: str, lake_dir: str | None, table: EventTable) -> DataFrame:
     return load_from_feed(Lakehouse(spark, lake_dir), Landing(spark, landing_dir), table).drop(*AUDIT_COLUMNS)
-
-
-def _follow(
-    lake: Lakehouse, landing_dir: str, table: EventTable, batches: int, follower: Callable[[Lakehouse, DataFrame], None]
-) -> DataFrame:
-    return live_tables.catch_up(lake, Landing(lake.spark, landing_dir), table, equal_spans(batches), follower)

@@ -25,7 +25,8 @@ FIRST_LOAD_DAY = date(2026, 4, 1)
 def graph_load(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build silver and gold, upsert the whole graph from them, and count its nodes and edges."""
     lake = Lakehouse(spark, lake_dir)
-    rebuild(lake, Landing(spark, landing_dir), GOLD)
+    shared = ("silver_order_items", "silver_inventory_movements")
+    rebuild(lake, Landing(spark, landing_dir), [*GOLD, "silver_orders"], shared)
     return graph.load_graph(lake)
 
 

@@ -41,12 +41,13 @@ def dq_silver_events(spark: SparkSession, landing_dir: str, lake_dir: str | None
 
 def dq_gold_supply(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check the keys, bands and measures of the inventory, supplier and shipment views."""
-    return _validate(spark, landing_dir, lake_dir, suites.GOLD_SUPPLY)
+    return _validate(spark, landing_dir, lake_dir, suites.GOLD_SUPPLY, "silver_inventory_movements", "product_sales")
 
 
 def dq_gold_demand(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check the keys, bands and measures of the demand, replenishment and health views."""
-    return _validate(spark, landing_dir, lake_dir, suites.GOLD_DEMAND)
+    shared = ("silver_orders", "silver_order_items", "silver_inventory_movements")
+    return _validate(spark, landing_dir, lake_dir, suites.GOLD_DEMAND, *shared)
 
 
 def dq_results_history(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def event_validation_job(
     return quality.results_of(quality.run_validated_update, lake, landing, environment)
 
 
-def _validate(spark: SparkSession, landing_dir: str, lake_dir: str | None, suite: Suite) -> DataFrame:
+def _validate(spark: SparkSession, landing_dir: str, lake_dir: str | None, suite: Suite, *shared: str) -> DataFrame:
     lake = Lakehouse(spark, lake_dir)
-    rebuild(lake, Landing(spark, landing_dir), tables_read_by(suite.rules))
+    rebuild(lake, Landing(spark, landing_dir), tables_read_by(suite.rules), shared)
     return quality.results_of(quality.validate, lake, suite).selectExpr(*RESULT_COLUMNS)

@@ -45,7 +45,10 @@ class KeyedTable:
         return rows if len(folders) == 1 else self._winners(rows)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace every column of the stored rows with these keys, nulls included, and add the other rows."""
+        """Replace every column of the stored rows with these keys, nulls included, and add the other rows.
+
+        ``rows`` must have one row per key.
+        """
         folders = self._live_folders()
         latest = max(folders, default=0)
         if version is None:
@@ -57,8 +60,8 @@ class KeyedTable:
         )
         kind = "changes" if 0 < len(folders) <= self.max_changes else "snapshot"
         if folders and kind == "snapshot":
-            rows = rows.unionByName(self._scan(folders), allowMissingColumns=True)
-        self.lake.replace(f"{self.table}/{kind}={version}", self._winners(rows))
+            rows = self._winners(rows.unionByName(self._scan(folders), allowMissingColumns=True))
+        self.lake.replace(f"{self.table}/{kind}={version}", rows)
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The latest snapshot and the changes after it, by version."""

@@ -18,10 +18,13 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, progress_root: str | None = None):
         self.spark = spark
-        self.root = root or scratch_folder(spark)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_settings = spark._jsc.hadoopConfiguration()
+        self.root = root or self._scratch_folder()
         self.progress_root = progress_root or f"{self.root}/_progress"
 
     def path(self, table: str) -> str:
+        """The folder of a table."""
         return f"{self.root}/{table}"
 
     def progress(self, stream: str) -> str:
@@ -29,9 +32,20 @@ class Lakehouse:
         return f"{self.progress_root}/{stream}"
 
     def exists(self, table: str) -> bool:
-        file_system, path = _resolve(self.spark, self.path(table))
+        """Whether a table, a part of one or a marker file is there."""
+        file_system, path = self._resolve(self.path(table))
         return file_system.exists(path)
 
+    def has_progress(self, stream: str) -> bool:
+        """Whether a stream has ever been started."""
+        file_system, path = self._resolve(self.progress(stream))
+        return file_system.exists(path)
+
+    def size(self, table: str) -> int:
+        """The bytes that a stored table takes."""
+        file_system, path = self._resolve(self.path(table))
+        return file_system.getContentSummary(path).getLength()
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Giving its schema saves the job that would look it up."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -47,25 +61,52 @@ class Lakehouse:
         rows.write.mode("append").parquet(self.path(table))
         return self.read(table, rows.schema)
 
-    def parts(self, table: str, label: str, marker: str = "_SUCCESS") -> list[str]:
-        """The sorted values of the table's ``<label>=<value>`` folders that hold a file matching ``marker``.
-
-        With the default marker these are the parts that were written to the end.
-        """
-        file_system, pattern = _resolve(self.spark, f"{self.path(table)}/{label}=*")
-        folders = [status.getPath() for status in file_system.globStatus(pattern) or ()]
-        marked = (folder for folder in folders if file_system.globStatus(folder.suffix(f"/{marker}")))
-        return sorted(folder.getName().partition("=")[2] for folder in marked)
-
-    def numbered_parts(self, table: str, label: str, marker: str = "_SUCCESS") -> list[int]:
+    def publish(self, draft: str, part: str) -> None:
+        """Make a finished draft folder a part of a table in one rename, unless the table has that part already."""
+        file_system, destination = self._resolve(self.path(part))
+        if file_system.exists(destination):
+            return
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(self._hadoop_path(self.path(draft)), destination):
+            raise OSError(f"Cannot publish {self.path(draft)} as {self.path(part)}.")
+
+    def parts(self, table: str, label: str, complete: bool = True) -> list[str]:
+        """The sorted values of the table's ``<label>=<value>`` folders; by default of those written to the end."""
+        file_system, pattern = self._resolve(f"{self.path(table)}/{label}=*" + ("/_SUCCESS" if complete else ""))
+        found = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+        return sorted(path.removesuffix("/_SUCCESS").rpartition("=")[2] for path in found)
+
+    def numbered_parts(self, table: str, label: str, complete: bool = True) -> list[int]:
         """``parts`` whose values are numbers, ascending."""
-        return sorted(map(int, self.parts(table, label, marker)))
+        return sorted(map(int, self.parts(table, label, complete)))
 
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
-        file_system, path = _resolve(self.spark, self.path(name))
+        file_system, path = self._resolve(self.path(name))
         file_system.createNewFile(path)
 
+    def _scratch_folder(self) -> str:
+        """A new folder inside the checkpoint folder, removed again when the application ends."""
+        folder = f"{checkpoint_folder(self.spark).rstrip('/')}/supplyweave-{uuid.uuid4().hex}"
+        file_system, path = self._resolve(folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
+    def _resolve(self, location: str):
+        path = self._hadoop_path(location)
+        return path.getFileSystem(self._hadoop_settings), path
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return tempfile.gettempdir()
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them from there.
@@ -73,22 +114,3 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and later plans see the true size.
     """
     return Lakehouse(rows.sparkSession).replace("rows", rows)
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside ``spark.checkpoint.dir``, removed again when the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        shared = tempfile.gettempdir()
-    folder = f"{shared.rstrip('/')}/supplyweave-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyweave.operators.messages import ARRIVAL_ORDER, ARRIVAL_TIME, BRONZE_SCHEMA, LATENESS_MINUTES, parse_events
 from supplyweave.operators.relational import first_per_key, summarise
 from supplyweave.sources.feeds import Feed
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.streaming.triggered import append_batch, create_if_absent, run_available
+from supplyweave.streaming.triggered import append_batch, batch_part, read_appended, run_available
 
 _OUTPUT_SCHEMA = f"{BRONZE_SCHEMA}, event_id STRING"
 _MEMORY_SCHEMA = "passed_id STRING, passed_at TIMESTAMP"
@@ -19,38 +20,37 @@ class BoundedDedup:
     """Passes on the first copy of each event, and holds back the copies that arrive within ``minutes`` of it.
 
     Only the ids passed in the last ``minutes`` are remembered between batches, so a later copy may pass
-    again. Unlike ``dropDuplicatesWithinWatermark``, the copy that passes is always the earliest of its batch.
+    again. Unlike with ``dropDuplicatesWithinWatermark``, the copy that passes is always the earliest of its
+    batch, a flood of copies is thinned before the shuffle, and a lagging log partition loses no message.
     """
 
     def __init__(self, lake: Lakehouse, feed: Feed, minutes: int = LATENESS_MINUTES):
         self.lake = lake
-        self.feed = feed
         self.window = f"INTERVAL {minutes} MINUTES"
         self.target = f"silver/deduplicated_{feed.name}"
 
-    def run(self, bronze: DataFrame) -> None:
-        """Take in what is new in a bronze stream."""
-        run_available(bronze.writeStream.foreachBatch(self.process), self.lake, self.target)
+    def run(self, messages: DataFrame) -> None:
+        """Take in what is new in a stream of ``identified`` messages."""
+        run_available(messages.writeStream.foreachBatch(self.process), self.lake, self.target)
 
     def read(self) -> DataFrame:
         """The messages that were passed on."""
-        create_if_absent(self.lake, self.target, lambda: self.lake.spark.createDataFrame([], _OUTPUT_SCHEMA))
-        return self.lake.read(self.target, _OUTPUT_SCHEMA)
+        return read_appended(self.lake, self.target, StructType.fromDDL(_OUTPUT_SCHEMA))
 
     def memory(self, batch_id: int) -> DataFrame:
         """The ids remembered after a batch. Only the latest two batches' memories exist."""
         return self.lake.read(self._memory_table(batch_id), _MEMORY_SCHEMA)
 
-    def process(self, bronze: DataFrame, batch_id: int) -> None:
+    def process(self, messages: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
-        passing = first_per_key(identified(bronze, self.feed), ["event_id"], ARRIVAL_ORDER)
+        passing = first_per_key(messages, ["event_id"], ARRIVAL_ORDER)
         remembered = self.memory(batch_id - 1) if batch_id > 0 else None
         if remembered is not None:
             is_repeat = F.expr(f"event_id = passed_id AND {ARRIVAL_TIME} <= passed_at + {self.window}")
             passing = passing.join(remembered, is_repeat, "left_anti")
         append_batch(self.lake, self.target, passing, batch_id)
 
-        passed = self.lake.read(f"{self.target}/batch_id={batch_id}", _OUTPUT_SCHEMA)
+        passed = self.lake.read(batch_part(self.target, batch_id), _OUTPUT_SCHEMA)
         known = passed.selectExpr("event_id AS passed_id", f"{ARRIVAL_TIME} AS passed_at")
         known = known if remembered is None else known.union(remembered)
         horizon = known.selectExpr(f"max(passed_at) - {self.window}").scalar()

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import utc_month
-from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
-from supplyweave.operators.messages import ARRIVAL_TIME, LATENESS_MINUTES, parse_events
+from supplyweave.operators.messages import ARRIVAL_TIME, LATENESS_MINUTES
 from supplyweave.session import together
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.streaming.silver import SilverLoad
-from supplyweave.streaming.triggered import append_batch
-
-log = logging.getLogger(__name__)
-
-_REPORT_SCHEMA = "run_month STRING, cutoff TIMESTAMP, message_count BIGINT, late_count BIGINT, newest_event TIMESTAMP"
+from supplyweave.streaming.triggered import append_batch, batch_part
 
 
 class PunctualSilverLoad(SilverLoad):
@@ -25,7 +18,9 @@ class PunctualSilverLoad(SilverLoad):
 
     A batch's cutoff is the newest event time of all earlier batches, in whole milliseconds, less the allowed
     lateness. An event at or before it is dropped and hides no other copy; one without a time is never late.
-    Each batch's cutoff and number of late messages go to a report table, which also carries the watermark.
+    That is the rule of ``withWatermark``, which however acts only inside a stateful operator; as a plain
+    filter it costs no shuffle and no state store. The table ``report`` gets one row per batch, with its
+    cutoff and its number of late messages, and carries the watermark on to the next.
     """
 
     def __init__(self, lake: Lakehouse, table: EventTable, lateness_minutes: int = LATENESS_MINUTES):
@@ -33,27 +28,29 @@ class PunctualSilverLoad(SilverLoad):
         self.lateness_minutes = lateness_minutes
         self.report = f"monitoring/late_events/{table.name}"
 
-    def process(self, bronze: DataFrame, batch_id: int) -> None:
-        newest = self._reported(batch_id - 1, "unix_millis(newest_event)") if batch_id > 0 else None
-        newest_so_far = "CAST(NULL AS TIMESTAMP)" if newest is None else f"timestamp_millis({newest})"
+    def insert(self, parsed: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's punctual events, and report on its late ones."""
+        newest_so_far = self._newest_before(batch_id)
         cutoff = f"{newest_so_far} - INTERVAL {self.lateness_minutes} MINUTES"
         is_late = f"((event_timestamp <= {cutoff}) IS TRUE)"
-        summary = parse_events(bronze, self.table.feed, only=["event_timestamp"]).selectExpr(
+        summary = parsed.selectExpr(
             f"{utc_month(f'max({ARRIVAL_TIME})')} AS run_month",
             f"{cutoff} AS cutoff",
             "count(*) AS message_count",
             f"count_if({is_late}) AS late_count",
             f"greatest({newest_so_far}, max(event_timestamp)) AS newest_event",
         )
+        store = super().insert
         together(
             self.lake.spark,
-            lambda: self.insert(events.parse_for(bronze, self.table).where(f"NOT {is_late}"), batch_id),
-            lambda: self._record(summary, batch_id),
+            lambda: store(parsed.where(f"NOT {is_late}"), batch_id),
+            lambda: append_batch(self.lake, self.report, summary, batch_id),
         )
 
-    def _record(self, summary: DataFrame, batch_id: int) -> None:
-        append_batch(self.lake, self.report, summary, batch_id)
-        log.info("%s, run %d: %d late messages", self.table.name, batch_id, self._reported(batch_id, "late_count"))
-
-    def _reported(self, batch_id: int, figure: str) -> int | None:
-        return self.lake.read(f"{self.report}/batch_id={batch_id}", _REPORT_SCHEMA).selectExpr(figure).first()[0]
+    def _newest_before(self, batch_id: int) -> str:
+        """The newest event time of the earlier batches, in whole milliseconds, as a SQL literal."""
+        newest = None
+        if batch_id > 0:
+            reported = self.lake.read(batch_part(self.report, batch_id - 1), "newest_event TIMESTAMP")
+            newest = reported.selectExpr("unix_millis(newest_event)").first()[0]
+        return "CAST(NULL AS TIMESTAMP)" if newest is None else f"timestamp_millis({newest})"

@@ -5,98 +5,122 @@ Each has its own saved progress, so they can run at different times and catch up
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from supplyweave.operators.events import EventTable
+from supplyweave.operators.events import INVENTORY_MOVEMENTS, ORDERS, EventTable
 from supplyweave.operators.gold import live
 from supplyweave.operators.gold.inventory import STOCK_KEY
 from supplyweave.session import together
 from supplyweave.sources.keyed_table import BOOKKEEPING, KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import FeedSource
-from supplyweave.streaming.silver import SilverLoad
-from supplyweave.streaming.triggered import Periods, append_batch, create_if_absent, in_arrival_order, run_available
-
-CURRENT_STOCK = "gold/current_stock"
-STOCKOUT_ALERTS = "gold/stockout_alerts"
-DAILY_SALES = "gold/store_sales_daily"
+from supplyweave.streaming.inbox import Inbox
+from supplyweave.streaming.silver import SilverLoad, parsed_feed
+from supplyweave.streaming.triggered import append_batch, read_appended, run_available
 
 # How many micro-batches write only their changes before a table is rewritten in one piece.
 BATCHES_PER_SNAPSHOT = 24
 
 
-def catch_up(
-    lake: Lakehouse,
-    source: FeedSource,
-    table: EventTable,
-    periods: Periods,
-    follower: Callable[[Lakehouse, DataFrame], None],
-) -> DataFrame:
-    """Take a feed's backlog, period by period, into its silver table and on to a follower; return the silver table."""
-    load = SilverLoad(lake, table)
-    for period in in_arrival_order(lake, source, table.feed, periods, load.target):
-        load.run(period)
-        follower(lake, load.stream())
-    return load.read()
+class LiveTable(ABC):
+    """The table ``target``, kept up to date from the stream of the silver table ``follows``."""
 
+    follows: EventTable
+    target: str
 
-def update_current_stock(lake: Lakehouse, movements: DataFrame) -> None:
-    """Merge a stream of movements into the current stock. A late, older movement never overwrites a newer one."""
+    def __init__(self, lake: Lakehouse):
+        self.lake = lake
+        self.silver = SilverLoad(lake, self.follows)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _stock_table(lake, CURRENT_STOCK).upsert(live.latest_stock(batch), batch_id)
+    def update(self) -> None:
+        """Take in the rows that the silver table has gained since the last update."""
+        run_available(self._writer(self.silver.stream()), self.lake, self.target)
 
-    run_available(movements.writeStream.foreachBatch(merge), lake, CURRENT_STOCK)
+    def catch_up(self, source: FeedSource, months_per_batch: int) -> None:
+        """Take a feed's backlog, in arrival order and one batch at a time, into the silver table and on into this."""
+        inbox = Inbox(self.lake, parsed_feed(source, self.follows), self.silver.target, months_per_batch)
+        had_backlog = False
+        for period in inbox.periods():
+            self.silver.run(period)
+            self.update()
+            had_backlog = True
+        if not had_backlog:
+            self.update()
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""
 
-def current_stock(lake: Lakehouse, movements: DataFrame) -> DataFrame:
-    """The current-stock table; ``movements`` gives it its columns while it is still empty."""
-    stored = _stock_table(lake, CURRENT_STOCK).read()
-    return live.latest_stock(movements).limit(0) if stored is None else stored.drop(*BOOKKEEPING)
+    @abstractmethod
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        """What to do with a stream of silver rows."""
 
 
-def raise_stockout_alerts(lake: Lakehouse, movements: DataFrame) -> None:
-    """Append an alert for each movement of a stream that newly takes a location down to its safety stock."""
-    statuses = _stock_table(lake, f"_state/{STOCKOUT_ALERTS}")
+class CurrentStock(LiveTable):
+    """One row per product and location. A late, older movement never overwrites a newer one."""
 
-    def watch(batch: DataFrame, batch_id: int) -> None:
-        alerts = live.stockout_alerts(batch, statuses.read(before=batch_id))
-        together(
-            lake.spark,
-            lambda: append_batch(lake, STOCKOUT_ALERTS, alerts, batch_id),
-            lambda: statuses.upsert(live.latest_stock(batch), batch_id),
-        )
+    follows = INVENTORY_MOVEMENTS
+    target = "gold/current_stock"
+
+    def read(self) -> DataFrame:
+        stored = _stock_table(self.lake, self.target).read()
+        return live.stock_readings(self.silver.read()).limit(0) if stored is None else stored.drop(*BOOKKEEPING)
 
-    run_available(movements.writeStream.foreachBatch(watch), lake, STOCKOUT_ALERTS)
+    def merge(self, readings: DataFrame, batch_id: int) -> None:
+        """Upsert one micro-batch."""
+        _stock_table(self.lake, self.target).upsert(live.latest_stock(readings), batch_id)
 
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return live.stock_readings(rows).writeStream.foreachBatch(self.merge)
 
-def stockout_alerts(lake: Lakehouse, movements: DataFrame) -> DataFrame:
-    """All alerts so far; ``movements`` gives the table its columns while it is still empty."""
-    create_if_absent(lake, STOCKOUT_ALERTS, lambda: live.stockout_alerts(movements))
-    return lake.read(STOCKOUT_ALERTS).drop("batch_id")
 
+class StockoutAlerts(LiveTable):
+    """One alert for each movement that newly takes a location down to its safety stock."""
 
-def update_daily_sales(lake: Lakehouse, orders: DataFrame) -> None:
-    """Upsert the days that a stream of orders changes.
+    follows = INVENTORY_MOVEMENTS
+    target = "gold/stockout_alerts"
+
+    def read(self) -> DataFrame:
+        layout = live.stockout_alerts(live.stock_readings(self.silver.read()))
+        return read_appended(self.lake, self.target, layout.schema)
+
+    def watch(self, readings: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch's alerts, and remember the status in which it leaves each location."""
+        statuses = _stock_table(self.lake, f"_state/{self.target}")
+        alerts = live.stockout_alerts(readings, statuses.read(before=batch_id))
+        together(
+            self.lake.spark,
+            lambda: append_batch(self.lake, self.target, alerts, batch_id),
+            lambda: statuses.upsert(live.latest_stock(readings), batch_id),
+        )
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return live.stock_readings(rows).writeStream.foreachBatch(self.watch)
+
+
+class DailySales(LiveTable):
+    """Sales per store, channel and day, from a stateful aggregation that upserts the days it changes.
 
     There is no watermark, because an order corrects its day however late it is. The state holds one row
     per store, channel and day, whatever the number of orders.
     """
-    changed_days = live.daily_sales(orders).writeStream.outputMode("update")
-    run_available(changed_days.foreachBatch(_sales_table(lake).upsert), lake, DAILY_SALES)
 
+    follows = ORDERS
+    target = "gold/store_sales_daily"
 
-def daily_sales(lake: Lakehouse, orders: DataFrame) -> DataFrame:
-    """The daily sales table; ``orders`` gives it its columns while it is still empty."""
-    stored = _sales_table(lake).read()
-    return live.daily_sales(orders).limit(0) if stored is None else stored.drop(*BOOKKEEPING)
+    def read(self) -> DataFrame:
+        stored = self._table().read()
+        return live.daily_sales(self.silver.read()).limit(0) if stored is None else stored.drop(*BOOKKEEPING)
 
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return live.daily_sales(rows).writeStream.outputMode("update").foreachBatch(self._table().upsert)
 
-def _stock_table(lake: Lakehouse, table: str) -> KeyedTable:
-    return KeyedTable(lake, table, STOCK_KEY, precedence=live.MOVEMENT_ORDER, max_changes=BATCHES_PER_SNAPSHOT)
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.lake, self.target, live.DAY_KEY, max_changes=BATCHES_PER_SNAPSHOT)
 
 
-def _sales_table(lake: Lakehouse) -> KeyedTable:
-    return KeyedTable(lake, DAILY_SALES, live.DAY_KEY, max_changes=BATCHES_PER_SNAPSHOT)
+def _stock_table(lake: Lakehouse, table: str) -> KeyedTable:
+    return KeyedTable(lake, table, STOCK_KEY, precedence=live.MOVEMENT_ORDER, max_changes=BATCHES_PER_SNAPSHOT)

@@ -1,106 +1,106 @@
-"""Bronze streams into append-only silver event tables.
+"""Event streams into append-only silver tables.
 
-``dropDuplicates`` keeps an arbitrary copy within a micro-batch, but these tables must keep the first to
-arrive. Each batch therefore picks its own first copies and inserts those whose key no earlier batch has
-stored. The memory is the stored keys themselves, so it lives in shared storage and never expires.
+``dropDuplicates`` keeps an arbitrary copy within a micro-batch and sends all copies of an event to one task,
+but these tables must keep the first copy to arrive, however many there are. Each batch therefore picks its
+own first copies and inserts those whose key no earlier batch has stored. The memory is the stored keys
+themselves, so it lives in shared storage and never expires.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
-from supplyweave.operators.messages import BRONZE_SCHEMA, to_bronze
+from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import union_all
-from supplyweave.session import concurrently
-from supplyweave.sources.lakehouse import Lakehouse
+from supplyweave.sources.lakehouse import Lakehouse, materialise
 from supplyweave.sources.landing import FeedSource, stream_parquet
-from supplyweave.streaming.triggered import append_batch, create_if_absent, run_available
+from supplyweave.streaming.triggered import append_batch, batch_part, no_rows, read_appended, run_available, write_split
+
+AUDIT_COLUMNS = ("bronze_ingestion_timestamp", "_silver_processed_at")
 
-AUDIT_COLUMNS = ("bronze_ingestion_timestamp", "_silver_processed_at", "batch_id")
+# Up to this size of the table, all its keys join each batch's shuffle. Beyond it they are sifted first.
+SIFT_FROM_BYTES = 2**30
 
-# The most keys of a batch that are broadcast, as 8-byte hashes, to spare the stored keys a shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
+# The most event ids of a batch that are broadcast for sifting, as 8-byte hashes.
+MAX_BROADCAST_IDS = 5_000_000
 
 
 class SilverLoad:
-    """Loads one silver table, and beside it the rejected keys with their broken rules and the counts per rule."""
+    """Loads one silver table, and beside it the first copies that it rejects and the counts per rule."""
 
-    def __init__(self, lake: Lakehouse, table: EventTable, max_broadcast_keys: int = MAX_BROADCAST_KEYS):
+    def __init__(self, lake: Lakehouse, table: EventTable, sift_from_bytes: int = SIFT_FROM_BYTES):
         self.lake = lake
         self.table = table
-        self.max_broadcast_keys = max_broadcast_keys
+        self.sift_from_bytes = sift_from_bytes
         self.target = f"silver/{table.name}"
         self.rejections = f"monitoring/rejected_events/{table.name}"
         self.metrics = f"monitoring/expectation_metrics/{table.name}"
+        self.schema = table.schema(*AUDIT_COLUMNS)
 
-    def run(self, bronze: DataFrame) -> None:
-        """Take in what is new in a bronze stream."""
-        run_available(bronze.writeStream.foreachBatch(self.process), self.lake, self.target)
+    def run(self, parsed: DataFrame) -> None:
+        """Take in what is new in a stream of parsed events."""
+        run_available(parsed.writeStream.foreachBatch(self.insert), self.lake, self.target)
 
     def read(self) -> DataFrame:
         """The stored table."""
-        create_if_absent(self.lake, self.target, self._layout)
-        return self.lake.read(self.target)
+        return read_appended(self.lake, self.target, self.schema)
 
     def stream(self) -> DataFrame:
         """The stored table as a stream, for the jobs that follow it."""
-        return stream_parquet(self.lake.spark, self.lake.path(self.target), self.read().schema)
-
-    def process(self, bronze: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch."""
-        self.insert(events.parse_for(bronze, self.table), batch_id)
+        return stream_parquet(self.lake.spark, self.lake.path(f"{self.target}/batch_id=*"), self.schema)
 
     def insert(self, parsed: DataFrame, batch_id: int) -> None:
-        """Store those of a batch's parsed events that are the first of their key."""
-        # A micro-batch has a session of its own. This lets small batches be cached in few partitions.
-        parsed.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
-        with ExitStack() as cached:
-            copies = events.first_copies(parsed, self.table).selectExpr(*self.table.columns, "_ingestion_timestamp")
-            cached.callback(copies.persist().unpersist)
-            if batch_id > 0:
-                stored = self._stored_keys(copies, batch_id)
-                cached.callback(stored.persist().unpersist)
-                copies = copies.join(stored, list(self.table.key), "left_anti")
-            rejected = copies.where(f"NOT {events.is_valid(self.table)}").selectExpr(
-                *self.table.key, *events.LOG_COLUMNS, f"{events.failed_rules(self.table)} AS failed_rules"
-            )
-            outputs = {
-                self.target: self._stamped(copies),
-                self.rejections: rejected,
-                self.metrics: events.expectation_counts(copies, self.table),
-            }
-            concurrently(self.lake.spark, lambda name: append_batch(self.lake, name, outputs[name], batch_id), outputs)
-
-    def _stored_keys(self, copies: DataFrame, batch_id: int) -> DataFrame:
-        """The keys that earlier batches accepted or rejected; for a modest batch, only those it may repeat."""
-        keys = copies.selectExpr(*self.table.key)
-        stored = union_all(
-            copies.sparkSession.read.schema(keys.schema).parquet(self.lake.path(table))
-            for table in (self.target, self.rejections)
+        """Store those of a micro-batch's events that are the first of their key.
+
+        One pass writes the accepted and the rejected rows as drafts. The accepted ones are published last,
+        so a batch that has its part in the table is complete, and any other can simply be done again.
+        """
+        if self.lake.exists(batch_part(self.target, batch_id)):
+            return
+        copies = events.first_copies(parsed, self.table, self._seen_keys(parsed, batch_id) if batch_id else None)
+        judged = copies.selectExpr(
+            *self.table.columns,
+            events.record_hash(self.table),
+            "_ingestion_timestamp AS bronze_ingestion_timestamp",
+            "current_timestamp() AS _silver_processed_at",
+            f"{events.is_valid(self.table)} AS valid",
         )
-        stored = stored.where(f"batch_id < {batch_id}").drop("batch_id")
-        if copies.count() > self.max_broadcast_keys:
-            return stored
-        key_hash = f"xxhash64({', '.join(self.table.key)})"
-        hashes = F.broadcast(keys.selectExpr(f"{key_hash} AS key_hash"))
-        return stored.join(hashes, F.expr(f"{key_hash} = key_hash"), "left_semi")
-
-    def _stamped(self, copies: DataFrame) -> DataFrame:
-        stamps = ("_ingestion_timestamp AS bronze_ingestion_timestamp", "current_timestamp() AS _silver_processed_at")
-        return events.accepted(copies, self.table, *stamps)
-
-    def _layout(self) -> DataFrame:
-        parsed = events.parse_for(self.lake.spark.createDataFrame([], BRONZE_SCHEMA), self.table)
-        return self._stamped(events.first_copies(parsed, self.table))
+        drafts = f"_drafts/{self.target}/judged"
+        write_split(self.lake, drafts, judged, "valid")
+        accepted, rejected = f"{drafts}/valid=true", f"{drafts}/valid=false"
+        counts = events.expectation_counts(self._draft(rejected), self.table, known_valid=self._draft(accepted))
+        append_batch(self.lake, self.metrics, counts, batch_id)
+        self.lake.publish(rejected, batch_part(self.rejections, batch_id))
+        self.lake.publish(accepted, batch_part(self.target, batch_id))
+
+    def _draft(self, folder: str) -> DataFrame:
+        """The rows of one verdict. Spark writes no folder for a verdict without rows, so that one is added."""
+        if self.lake.exists(folder):
+            return self.lake.read(folder, self.schema)
+        return self.lake.replace(folder, no_rows(self.lake, self.schema))
+
+    def _seen_keys(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """The keys that earlier batches accepted or rejected; of a large table, only those this batch may repeat."""
+        stored = union_all(self.lake.read(table, self.schema) for table in (self.target, self.rejections))
+        seen = stored.where(f"batch_id < {batch_id}").selectExpr(*self.table.key)
+        if self.lake.size(self.target) < self.sift_from_bytes:
+            return seen
+        ids = materialise(parsed.selectExpr("xxhash64(event_id) AS id_hash").distinct())
+        if ids.count() > MAX_BROADCAST_IDS:
+            return seen
+        return seen.join(F.broadcast(ids), F.expr("xxhash64(event_id) = id_hash"), "left_semi")
+
+
+def parsed_feed(source: FeedSource, table: EventTable) -> DataFrame:
+    """A feed as a stream of the parsed events that a silver table is made from."""
+    return events.parse_for(to_bronze(source.stream(table.feed), table.feed), table)
 
 
 def load_from_feed(lake: Lakehouse, source: FeedSource, table: EventTable) -> DataFrame:
     """Stream a feed's new messages straight into a silver table, and return that table."""
     load = SilverLoad(lake, table)
-    load.run(to_bronze(source.stream(table.feed), table.feed))
+    load.run(parsed_feed(source, table))
     return load.read()

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from supplyweave.functions.instants import utc_month
-from supplyweave.operators.messages import to_bronze
-from supplyweave.sources.feeds import FEED_SCHEMA, Feed
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.sources.landing import FeedSource, stream_parquet
 
-# Given a backlog of log records, the expression that numbers their periods in arrival order.
-Periods = Callable[[DataFrame], str]
+_OPEN_FILES_PER_TASK = 8
 
 
 def run_available(writer: DataStreamWriter, lake: Lakehouse, target: str) -> None:
     """Run the stream that feeds table ``target`` from its saved progress to the present end of its input."""
+    if lake.exists(target) and not lake.has_progress(target):
+        # Batch numbers would start again at 0, and new rows would be taken for replays of stored ones.
+        raise RuntimeError(f"{target} exists but {lake.progress(target)} does not. Restore it, or start a new table.")
     query = writer.option("checkpointLocation", lake.progress(target)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -26,57 +23,35 @@ def run_available(writer: DataStreamWriter, lake: Lakehouse, target: str) -> Non
         query.stop()
 
 
-def append_batch(lake: Lakehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch's rows to a table exactly once, however often the batch is replayed."""
-    part = f"{table}/batch_id={batch_id}"
-    if lake.exists(f"{table}/batch_id={batch_id + 1}"):
-        raise RuntimeError(f"{table} is ahead of its stream's saved progress. Restore that, or start a new table.")
-    if not lake.exists(f"{part}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(lake.path(part))
-
-
-def create_if_absent(lake: Lakehouse, table: str, layout: Callable[[], DataFrame]) -> None:
-    """Give a table whose stream has had no input yet an empty part, so that it can be read."""
-    if not lake.exists(table):
-        append_batch(lake, table, layout().limit(0), -1)
-
-
-def calendar_months(_backlog: DataFrame) -> str:
-    """One period per UTC month of arrival."""
-    return f"CAST(replace({utc_month('msg_timestamp')}, '-') AS INT)"
-
+def batch_part(table: str, batch_id: int) -> str:
+    """The part of a table that one micro-batch adds."""
+    return f"{table}/batch_id={batch_id}"
 
-def equal_spans(count: int) -> Periods:
-    """``count`` periods of equal length between the backlog's first and last arrival."""
 
-    def periods(backlog: DataFrame) -> str:
-        first, last = backlog.selectExpr("min(unix_millis(msg_timestamp))", "max(unix_millis(msg_timestamp))").first()
-        if first is None:
-            return "0"
-        return f"(unix_millis(msg_timestamp) - {first}) DIV {(last - first) // count + 1}"
+def append_batch(lake: Lakehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's rows to a table exactly once, however often the batch is replayed."""
+    part = batch_part(table, batch_id)
+    if not lake.exists(part):
+        rows.write.mode("overwrite").parquet(lake.path(f"_drafts/{part}"))
+        lake.publish(f"_drafts/{part}", part)
 
-    return periods
 
+def write_split(lake: Lakehouse, folder: str, batch_rows: DataFrame, column: str) -> None:
+    """Write rows of a micro-batch, in one pass, into one subfolder for each of a column's few values."""
+    # A micro-batch has a session of its own. Keeping a few files open spares the write a sort.
+    batch_rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+    batch_rows.write.mode("overwrite").partitionBy(column).parquet(lake.path(folder))
 
-def in_arrival_order(
-    lake: Lakehouse, source: FeedSource, feed: Feed, periods: Periods, target: str
-) -> Iterator[DataFrame]:
-    """Cut a feed's new messages into periods of arrival, and yield each as a bronze stream for one run into ``target``.
 
-    Landed files may hold any messages in any order, so batching by files would let a copy overtake its
-    original. A period counts as done when the caller asks for the next; after a failure it is yielded again.
-    """
-    inbox = f"_inbox/{target}"
+def no_rows(lake: Lakehouse, schema: StructType) -> DataFrame:
+    """An empty table, for a stream that has had no input yet."""
+    return lake.spark.range(0).selectExpr(
+        *(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    )
 
-    def stage(backlog: DataFrame, batch_id: int) -> None:
-        cut = backlog.selectExpr("*", f"{periods(backlog)} AS period")
-        cut.write.mode("overwrite").partitionBy("period").parquet(lake.path(f"{inbox}/backlog={batch_id}"))
 
-    run_available(source.stream(feed).writeStream.foreachBatch(stage), lake, inbox)
-    for number in lake.numbered_parts(inbox, "backlog"):
-        backlog = f"{inbox}/backlog={number}"
-        for period in lake.numbered_parts(backlog, "period", marker="part-*"):
-            folder = f"{backlog}/period={period}"
-            if not lake.exists(f"{folder}/_DONE"):
-                yield to_bronze(stream_parquet(lake.spark, lake.path(f"{folder}/part-*"), FEED_SCHEMA), feed)
-                lake.touch(f"{folder}/_DONE")
+def read_appended(lake: Lakehouse, table: str, schema: StructType) -> DataFrame:
+    """A table that micro-batches append to. If none has yet, it gets an empty part so that others can read it too."""
+    if not lake.exists(table):
+        append_batch(lake, table, no_rows(lake, schema), -1)
+    return lake.read(table, schema).drop("batch_id")
