@@ -1 +1,5 @@
-"""Builders of Spark SQL expressions. They return text for ``selectExpr``, ``where`` and ``expr``."""
+"""Builders of Spark SQL expressions, as text for ``selectExpr``, ``where`` and ``expr``.
+
+Rules kept as text can be declared before a session exists and shown in reports, and each reaches the JVM
+in one call instead of one per operator. Values are always quoted with ``sql.literal``.
+"""

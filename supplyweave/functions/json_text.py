@@ -3,11 +3,14 @@
 ``from_json`` on its own accepts text after the object, returns the readable half of broken text, and
 gives up on a whole list for one bad element. The expressions here close those gaps, and spend extra
 work only on the few messages in which the first, typed pass met a problem.
+
+Read as text, the string "12" and the number 12 look alike. Where the difference matters, a mark is put at
+the start of strings before the JSON is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from supplyweave.sources.feeds import Field
 
@@ -32,20 +35,27 @@ def is_object(text: str) -> str:
 def read_object(text: str, fields: Sequence[Field]) -> str:
     """A struct of ``fields``, or null if ``text`` is not a JSON object.
 
-    A missing or unreadable field is null and the others survive. Of repeated names the last counts.
-    Dates and timestamps stay text.
+    A missing or unreadable field is null and the others survive. Of repeated names the last counts. Dates
+    and timestamps stay text. A list that holds anything but objects is null; ``read_mixed_list`` reads it.
     """
-    whole = Field("message", "object", fields=tuple(fields))
     return let(
         "typed",
-        _read_to_end(text, _spark_type(whole)),
+        _read_to_end(text, _struct_type(fields, _NUMBER_TYPES)),
         "CASE WHEN typed.fault IS NULL THEN IF(typed.complete, typed.content, NULL) "
-        f"WHEN {is_object(text)} THEN {_read_field_by_field(mark_strings(text), whole)} END",
+        f"WHEN {is_object(text)} THEN {_read_as_text_and_cast(text, fields)} END",
     )
 
 
+def read_mixed_list(text: str, parent: Field, field: Field) -> str:
+    """The list ``field`` in the object ``parent`` of valid JSON. An element that is no object has null fields."""
+    in_parent = member(members(mark_strings(text), [parent]), parent)
+    unmarked = f"""regexp_replace(element, r'"{STRING_MARK}{_STRING_BODY}', '"$1')"""
+    listed = elements(member(members(in_parent, [field]), field))
+    return f"transform({listed}, element -> {_read_as_text_and_cast(unmarked, field.fields)})"
+
+
 def mark_strings(text: str) -> str:
-    """Valid JSON with a mark at the start of every string and name, so that "12" and 12 still differ as text."""
+    """Valid JSON with a mark at the start of every string and name."""
     return f"""regexp_replace({text}, r'"{_STRING_BODY}', '"{STRING_MARK}$1')"""
 
 
@@ -71,22 +81,23 @@ def _read_to_end(text: str, content_type: str) -> str:
     return f"from_json({wrapped}, 'content {content_type}, complete BOOLEAN, fault STRING', {_OPTIONS})"
 
 
-def _spark_type(field: Field) -> str:
-    if field.kind not in ("object", "list"):
-        return _NUMBER_TYPES.get(field.kind, "STRING")
-    struct = "STRUCT<" + ", ".join(f"{inner.name}: {_spark_type(inner)}" for inner in field.fields) + ">"
-    return f"ARRAY<{struct}>" if field.kind == "list" else struct
-
-
-def _read_field_by_field(marked: str, field: Field) -> str:
-    if field.kind in _NUMBER_TYPES:
-        return f"try_cast({marked} AS {_NUMBER_TYPES[field.kind]})"
-    if field.kind == "list":
-        element = Field(f"{field.name}_element", "object", fields=field.fields)
-        return f"transform({elements(marked)}, {element.name} -> {_read_field_by_field(element.name, element)})"
-    if field.kind == "object":
-        found = f"{field.name}_members"
-        values = (f"'{inner.name}', {_read_field_by_field(member(found, inner), inner)}" for inner in field.fields)
-        return let(found, members(marked, field.fields), f"named_struct({', '.join(values)})")
-    unmarked = f"""regexp_replace({marked}, r'"{STRING_MARK}{_STRING_BODY}', '"$1')"""
-    return f"IF(startswith({marked}, '{STRING_MARK}'), substr({marked}, 2), {unmarked})"
+def _read_as_text_and_cast(text: str, fields: Sequence[Field]) -> str:
+    """Any value can be read as text. Strings in number fields are marked first, so that their cast gives null."""
+    if numbers := "|".join(_number_names(fields)):
+        text = rf"""regexp_replace({text}, r'"(?:{numbers})"\s*:\s*"', '$0{STRING_MARK}')"""
+    return f"try_cast(from_json({text}, '{_struct_type(fields, {})}') AS {_struct_type(fields, _NUMBER_TYPES)})"
+
+
+def _number_names(fields: Sequence[Field]) -> Iterator[str]:
+    for field in fields:
+        yield from [field.name] if field.kind in _NUMBER_TYPES else _number_names(field.fields)
+
+
+def _struct_type(fields: Sequence[Field], scalar_types: Mapping[str, str]) -> str:
+    def type_of(field: Field) -> str:
+        if not field.fields:
+            return scalar_types.get(field.kind, "STRING")
+        inner = _struct_type(field.fields, scalar_types)
+        return f"ARRAY<{inner}>" if field.kind == "list" else inner
+
+    return "STRUCT<" + ", ".join(f"{field.name}: {type_of(field)}" for field in fields) + ">"

@@ -115,6 +115,17 @@ def product_sales(order_items: DataFrame) -> DataFrame:
     )
 
 
+def store_totals(store_sales: DataFrame) -> DataFrame:
+    """Each store's sales over all its channels."""
+    return summarise(
+        store_sales,
+        ["store_id"],
+        "sum(total_revenue) AS store_total_revenue",
+        "sum(total_items_sold) AS store_total_items_sold",
+        "sum(order_count) AS store_order_count",
+    )
+
+
 def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Sales grouped by header columns. In ``avg_order_value`` an order weighs by its lines, and 1 without any."""
     headers = summarise(

@@ -1,7 +1,8 @@
 """One health score, risk band and main reason for every product, supplier, store and warehouse.
 
-The four entity types share one set of column names, so a column's meaning depends on the type; each
-function says what it puts where. Measures are null, not zero, where an entity has nothing to measure.
+The verdicts rest on stock, delays and scorecards alone; the health tables show sales beside them. The four
+entity types share one set of column names, so a column's meaning depends on the type; each function says
+what it puts where. Measures are null, not zero, where an entity has nothing to measure.
 """
 
 from __future__ import annotations
@@ -9,43 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import decision_table, first_match
-from supplyweave.operators.gold.replenishment import REBALANCE
+from supplyweave.operators.gold.demand import store_totals
 from supplyweave.operators.gold.shipments import HIGH_IMPACT
 from supplyweave.operators.relational import summarise, union_all
 
-_VERDICT = ("health_score", "risk_band", "main_risk_reason")
+VERDICT = ("health_score", "risk_band", "main_risk_reason")
+
 _HEALTHY = (90, "low", "healthy")
-_STOCK_TOTALS = ("sum(stock_on_hand_after) AS total_stock_on_hand", "sum(available_stock) AS total_available_stock")
 _DELAY_COUNTS = (
     "count_if(is_delayed) AS delayed_shipment_count",
     f"count_if({HIGH_IMPACT}) AS high_impact_delay_count",
 )
-_PRIORITY_COUNTS = (
-    "count_if(replenishment_priority = 'urgent') AS high_stockout_location_count",
-    "count_if(replenishment_priority = 'planned') AS medium_stockout_location_count",
-)
 
 
-def product_health(
-    products: DataFrame, stockout_risks: DataFrame, delay_impacts: DataFrame, demand: DataFrame
-) -> DataFrame:
+def product_verdicts(products: DataFrame, stockout_risks: DataFrame, delay_impacts: DataFrame) -> DataFrame:
     """Judge products by their stockout risks at all locations and by the delays of their shipments."""
     stock = summarise(
         stockout_risks,
         ["product_id AS entity_id"],
-        *_STOCK_TOTALS,
+        "sum(stock_on_hand_after) AS total_stock_on_hand",
+        "sum(available_stock) AS total_available_stock",
         "count_if(stockout_risk_band = 'high') AS high_stockout_location_count",
         "count_if(stockout_risk_band = 'medium') AS medium_stockout_location_count",
     )
     delays = summarise(delay_impacts, ["product_id AS entity_id"], *_DELAY_COUNTS)
-    sales = demand.selectExpr("product_id AS entity_id", "total_quantity_sold", "total_revenue", "demand_band")
     entities = _entities(
         products, "product", "category", "supplier_id AS related_entity_id", "active_flag AS is_active"
     )
-    return _measured(entities, stock, delays, sales).selectExpr(
+    return _measured(entities, stock, delays).selectExpr(
         "*",
         *decision_table(
-            _VERDICT,
+            VERDICT,
             ("high_stockout_location_count > 0", 40, "high", "stockout_risk"),
             ("high_impact_delay_count > 0", 50, "medium", "shipment_delay"),
             ("medium_stockout_location_count > 0", 70, "medium", "reorder_risk"),
@@ -54,12 +49,17 @@ def product_health(
     )
 
 
-def supplier_health(suppliers: DataFrame, risk_scores: DataFrame, delay_impacts: DataFrame) -> DataFrame:
-    """Judge suppliers by their risk band. Delays of their products, whoever sent them, are shown but not scored."""
-    delays = summarise(delay_impacts, ["supplier_id AS entity_id"], *_DELAY_COUNTS)
-    risk = risk_scores.selectExpr("supplier_id AS entity_id", "total_revenue", "risk_band", "primary_risk_reason")
-    entities = _entities(suppliers, "supplier", "supplier_type", "true AS is_active")
-    return _measured(entities, delays, risk).selectExpr(
+def product_health(verdicts: DataFrame, demand: DataFrame) -> DataFrame:
+    """The product verdicts with each product's demand."""
+    return _measured(
+        verdicts, demand.selectExpr("product_id AS entity_id", "total_quantity_sold", "total_revenue", "demand_band")
+    )
+
+
+def supplier_verdicts(suppliers: DataFrame, risk_scores: DataFrame) -> DataFrame:
+    """Judge suppliers by their risk band. One that sends no scorecards counts as healthy."""
+    risk = risk_scores.selectExpr("supplier_id AS entity_id", "risk_band", "primary_risk_reason")
+    return _measured(_entities(suppliers, "supplier", "supplier_type", "true AS is_active"), risk).selectExpr(
         "* EXCEPT (risk_band, primary_risk_reason)",
         first_match("health_score", ("risk_band = 'high'", 35), ("risk_band = 'medium'", 65), otherwise=90),
         "coalesce(risk_band, 'low') AS risk_band",
@@ -67,27 +67,32 @@ def supplier_health(suppliers: DataFrame, risk_scores: DataFrame, delay_impacts:
     )
 
 
-def store_health(stores: DataFrame, replenishment: DataFrame) -> DataFrame:
+def supplier_health(verdicts: DataFrame, delay_impacts: DataFrame, risk_scores: DataFrame) -> DataFrame:
+    """The supplier verdicts with the delays of each supplier's products, whoever sent them, and their revenue."""
+    delays = summarise(delay_impacts, ["supplier_id AS entity_id"], *_DELAY_COUNTS)
+    return _measured(verdicts, delays, risk_scores.selectExpr("supplier_id AS entity_id", "total_revenue"))
+
+
+def store_verdicts(stores: DataFrame, needs: DataFrame) -> DataFrame:
     """Judge stores by their replenishment rows.
 
-    The stockout counts hold the urgent and planned rows, and ``delayed_shipment_count`` the rows that wait
-    on a delay. Every row carries the whole store's sales, so the sales totals count them once per row.
+    The stockout counts hold the urgent and planned rows, and ``delayed_shipment_count`` those that wait on a delay.
     """
-    shelves = summarise(
-        replenishment,
-        ["store_id AS entity_id"],
-        *_STOCK_TOTALS,
-        *_PRIORITY_COUNTS,
-        "count_if(replenishment_priority = 'monitor_delay') AS delayed_shipment_count",
-        "count_if(high_impact_inbound_delay_count > 0) AS high_impact_inbound_delay_count",
-        "sum(store_total_items_sold) AS total_quantity_sold",
-        "sum(store_total_revenue) AS total_revenue",
+    shelves = needs.selectExpr(
+        "store_id AS entity_id",
+        "all_rows",
+        "total_stock_on_hand",
+        "total_available_stock",
+        "urgent_rows AS high_stockout_location_count",
+        "planned_rows AS medium_stockout_location_count",
+        "waiting_rows AS delayed_shipment_count",
+        "delayed_rows AS high_impact_inbound_delay_count",
     )
     entities = _entities(stores, "store", "store_type", "warehouse_id AS related_entity_id", "true AS is_active")
     return _measured(entities, shelves).selectExpr(
         "*",
         *decision_table(
-            _VERDICT,
+            VERDICT,
             ("high_stockout_location_count > 0", 40, "high", "urgent_replenishment_required"),
             ("high_impact_inbound_delay_count > 0", 55, "medium", "inbound_shipment_delay"),
             ("medium_stockout_location_count > 0", 70, "medium", "planned_replenishment_required"),
@@ -96,25 +101,40 @@ def store_health(stores: DataFrame, replenishment: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_health(warehouses: DataFrame, replenishment: DataFrame) -> DataFrame:
+def store_health(verdicts: DataFrame, store_sales: DataFrame) -> DataFrame:
+    """The store verdicts with sales. Every replenishment row carries its store's sales, so they count once per row."""
+    totals = store_totals(store_sales).selectExpr(
+        "store_id AS entity_id", "store_total_items_sold AS units", "store_total_revenue AS revenue"
+    )
+    return _measured(verdicts, totals).selectExpr(
+        f"* EXCEPT (all_rows, units, revenue, {', '.join(VERDICT)})",
+        "all_rows * units AS total_quantity_sold",
+        "all_rows * revenue AS total_revenue",
+        *VERDICT,
+    )
+
+
+def warehouse_health(warehouses: DataFrame, needs: DataFrame) -> DataFrame:
     """Judge warehouses by the replenishment rows of the stores they serve.
 
     The stock is those stores' stock. ``delayed_shipment_count`` holds the rows with a high-impact inbound
     delay, and ``high_impact_delay_count`` the urgent rows that the warehouse is too full to handle.
     """
     shelves = summarise(
-        replenishment,
+        needs,
         ["serving_warehouse_id AS entity_id"],
-        *_STOCK_TOTALS,
-        *_PRIORITY_COUNTS,
-        "count_if(high_impact_inbound_delay_count > 0) AS delayed_shipment_count",
-        f"count_if(warehouse_action = '{REBALANCE}') AS high_impact_delay_count",
+        "sum(total_stock_on_hand) AS total_stock_on_hand",
+        "sum(total_available_stock) AS total_available_stock",
+        "sum(urgent_rows) AS high_stockout_location_count",
+        "sum(planned_rows) AS medium_stockout_location_count",
+        "sum(delayed_rows) AS delayed_shipment_count",
+        "sum(rebalance_rows) AS high_impact_delay_count",
     )
     entities = _entities(warehouses, "warehouse", "utilization_band", "true AS is_active")
     return _measured(entities, shelves).selectExpr(
         "*",
         *decision_table(
-            _VERDICT,
+            VERDICT,
             ("high_impact_delay_count > 0", 45, "high", "warehouse_capacity_pressure"),
             ("high_stockout_location_count > 0", 55, "high", "served_store_urgent_replenishment"),
             ("medium_stockout_location_count > 0", 75, "medium", "served_store_planned_replenishment"),
@@ -128,6 +148,11 @@ def entity_health(*health_by_type: DataFrame) -> DataFrame:
     return union_all(health_by_type, allow_missing_columns=True)
 
 
+def entity_verdicts(*verdicts_by_type: DataFrame) -> DataFrame:
+    """The rows of ``entity_health`` without its measures."""
+    return union_all(rows.selectExpr("entity_type", "entity_id", "entity_name", *VERDICT) for rows in verdicts_by_type)
+
+
 def _entities(records: DataFrame, entity_type: str, category: str, *columns: str) -> DataFrame:
     return records.selectExpr(
         f"'{entity_type}' AS entity_type",
@@ -139,6 +164,9 @@ def _entities(records: DataFrame, entity_type: str, category: str, *columns: str
 
 
 def _measured(entities: DataFrame, *measures: DataFrame) -> DataFrame:
+    """The entities with the measures' columns added, and with any verdict still at the end."""
+    columns = list(entities.columns)
     for measure in measures:
         entities = entities.join(measure, "entity_id", "left")
-    return entities.selectExpr("entity_type", "* EXCEPT (entity_type)")
+        columns += measure.columns[1:]
+    return entities.selectExpr(*sorted(columns, key=VERDICT.__contains__))

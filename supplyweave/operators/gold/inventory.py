@@ -61,11 +61,20 @@ def with_stock_status(movements: DataFrame) -> DataFrame:
     )
 
 
+def worst_band(name: str) -> str:
+    """Aggregate ``name``: the worst stockout risk band among a group's rows."""
+    cases = ((f"bool_or(stockout_risk_band = '{band}')", band) for band in ("high", "medium"))
+    return first_match(name, *cases, otherwise="low")
+
+
+def stock_levels(movements: DataFrame) -> DataFrame:
+    """The rows of ``stockout_risk`` without their descriptions and movement history."""
+    return _latest(movements).selectExpr(*STOCK_KEY, *STOCK_LEVELS, STOCKOUT_RISK_BAND)
+
+
 def inventory_position(movements: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """The latest movement of each product and location, valued. Movements tied for latest all stay."""
-    dated = movements.where("event_timestamp IS NOT NULL")
-    latest = with_stock_status(first_per_key(dated, STOCK_KEY, ["event_timestamp DESC"], keep_ties=True))
-    described = lookup(lookup(latest, products, "product_id"), locations, ["location_type", "location_id"])
+    described = lookup(lookup(_latest(movements), products, "product_id"), locations, ["location_type", "location_id"])
     return described.selectExpr(
         "event_id",
         *PRODUCT_DESCRIPTION,
@@ -105,3 +114,8 @@ def stockout_risk(positions: DataFrame, movements: DataFrame) -> DataFrame:
         STOCKOUT_ACTION,
         "greatest(reorder_point - stock_on_hand_after, 0) AS replenishment_gap",
     )
+
+
+def _latest(movements: DataFrame) -> DataFrame:
+    dated = movements.where("event_timestamp IS NOT NULL")
+    return with_stock_status(first_per_key(dated, STOCK_KEY, ["event_timestamp DESC"], keep_ties=True))

@@ -1,19 +1,22 @@
-"""How urgently each store needs each product, and what its warehouse should do."""
+"""How urgently each store needs each product, and what its warehouse should do.
+
+A shelf is one product in one store.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import decision_table
-from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION
-from supplyweave.operators.gold.inventory import STOCK_LEVELS
+from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION, store_totals
+from supplyweave.operators.gold.inventory import STOCK_KEY, STOCK_LEVELS
 from supplyweave.operators.gold.shipments import HIGH_IMPACT
 from supplyweave.operators.relational import lookup, summarise
 
 SHELF_KEY = ("store_id", "product_id")
 REBALANCE = "rebalance_or_expedite_from_alternate_warehouse"
 
-_PRIORITY_AND_ACTION = decision_table(
+PRIORITY_AND_ACTION = decision_table(
     ("replenishment_priority", "warehouse_action"),
     ("stockout_risk_band = 'high' AND warehouse_utilization_band = 'high'", "urgent", REBALANCE),
     ("stockout_risk_band = 'high'", "urgent", "replenish_from_serving_warehouse"),
@@ -22,30 +25,63 @@ _PRIORITY_AND_ACTION = decision_table(
     otherwise=("normal", "no_action"),
 )
 
+_IN_STORE = "location_type = 'store'"
+
+
+def served_stores(stores: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Every store with the warehouse that serves it, whose columns are null if it is unknown."""
+    serving = warehouses.selectExpr(
+        "warehouse_id",
+        "warehouse_name AS serving_warehouse_name",
+        "country AS warehouse_country",
+        "city AS warehouse_city",
+        "region AS warehouse_region",
+        "capacity_units AS warehouse_capacity_units",
+        "current_utilization_pct AS warehouse_utilization_pct",
+        "utilization_band AS warehouse_utilization_band",
+    )
+    return lookup(stores, serving, "warehouse_id").selectExpr(
+        "store_id",
+        "store_name",
+        "country AS store_country",
+        "city AS store_city",
+        "region AS store_region",
+        "store_type",
+        "store_size_band",
+        "warehouse_id AS serving_warehouse_id",
+        *serving.columns[1:],
+    )
+
+
+def inbound_delays(delay_impacts: DataFrame) -> DataFrame:
+    """Per shelf, keyed like a stock position, how many shipment events are bound for it and how many are late."""
+    return summarise(
+        delay_impacts.where("destination_type = 'store'"),
+        ["product_id", "destination_type AS location_type", "destination_id AS location_id"],
+        "count(*) AS inbound_shipment_count",
+        "count_if(is_delayed) AS delayed_inbound_shipment_count",
+        f"count_if({HIGH_IMPACT}) AS high_impact_inbound_delay_count",
+    )
+
 
 def store_replenishment(
-    positions: DataFrame,
-    stockout_risks: DataFrame,
-    delay_impacts: DataFrame,
-    store_sales: DataFrame,
-    stores: DataFrame,
-    warehouses: DataFrame,
+    positions: DataFrame, stockout_risks: DataFrame, inbound: DataFrame, stores: DataFrame, store_sales: DataFrame
 ) -> DataFrame:
-    """One row per pairing of a store's position with its stockout risk.
+    """One row per pairing of a shelf's position with its stockout risk. ``stores`` are the ``served_stores``.
 
-    That is one row per store and product, unless movements are tied for latest: t ties give t * t rows.
-    Counts of shipments and sales are null, not zero, where there are none.
+    That is one row per shelf, unless movements are tied for latest: t ties give t * t rows. Counts of
+    shipments and sales are null, not zero, where there are none.
     """
-    stock = _in_stores(
-        positions,
+    stock = positions.where(_IN_STORE).selectExpr(
+        *STOCK_KEY,
         *PRODUCT_DESCRIPTION[1:],
         *STOCK_LEVELS,
         "inventory_value_at_cost",
         "inventory_value_at_retail",
         "latest_inventory_event_timestamp",
     )
-    risk = _in_stores(
-        stockout_risks,
+    risk = stockout_risks.selectExpr(
+        *STOCK_KEY,
         "stockout_risk_band",
         "replenishment_gap",
         "total_outflow_quantity",
@@ -53,59 +89,46 @@ def store_replenishment(
         "movement_event_count",
         "last_movement_timestamp",
     )
-    inbound = summarise(
-        delay_impacts.where("destination_type = 'store'"),
-        ["destination_id AS store_id", "product_id"],
-        "count(*) AS inbound_shipment_count",
-        "count_if(is_delayed) AS delayed_inbound_shipment_count",
-        f"count_if({HIGH_IMPACT}) AS high_impact_inbound_delay_count",
-    )
-    shelves = stock.join(risk, list(SHELF_KEY), "left").join(inbound, list(SHELF_KEY), "left")
-    served = _served_stores(stores, warehouses)
+    shelves = stock.join(risk, list(STOCK_KEY)).join(inbound, list(STOCK_KEY), "left")
     totals = store_totals(store_sales)
-    return lookup(lookup(shelves, served, "store_id"), totals, "store_id").selectExpr(
+    store_facts = stores.join(totals, "store_id", "full")
+    return lookup(shelves.withColumnRenamed("location_id", "store_id"), store_facts, "store_id").selectExpr(
         *SHELF_KEY,
-        *served.columns[1:],
-        *shelves.columns[len(SHELF_KEY) :],
+        *stores.columns[1:],
+        *shelves.columns[len(STOCK_KEY) :],
         *totals.columns[1:],
-        *_PRIORITY_AND_ACTION,
-    )
-
-
-def store_totals(store_sales: DataFrame) -> DataFrame:
-    """Each store's sales over all its channels."""
-    return summarise(
-        store_sales,
-        ["store_id"],
-        "sum(total_revenue) AS store_total_revenue",
-        "sum(total_items_sold) AS store_total_items_sold",
-        "sum(order_count) AS store_order_count",
+        *PRIORITY_AND_ACTION,
     )
 
 
-def _in_stores(stock_rows: DataFrame, *columns: str) -> DataFrame:
-    return stock_rows.where("location_type = 'store'").selectExpr("location_id AS store_id", "product_id", *columns)
-
+def store_needs(stockout_risks: DataFrame, inbound: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per store, what its ``store_replenishment`` rows add up to. ``stores`` are the ``served_stores``.
 
-def _served_stores(stores: DataFrame, warehouses: DataFrame) -> DataFrame:
-    serving = warehouses.selectExpr(
-        "warehouse_id",
-        "warehouse_name AS serving_warehouse_name",
-        "country AS warehouse_country",
-        "city AS warehouse_city",
-        "region AS warehouse_region",
-        "capacity_units AS warehouse_capacity_units",
-        "current_utilization_pct AS warehouse_utilization_pct",
-        "utilization_band AS warehouse_utilization_band",
+    Tied positions are not paired here: n positions in one band, on a shelf with t in all, stand for n * t rows.
+    """
+    per_band = summarise(
+        stockout_risks.where(_IN_STORE),
+        [*STOCK_KEY, "stockout_risk_band"],
+        "count(*) AS in_band",
+        "sum(stock_on_hand_after) AS on_hand",
+        "sum(available_stock) AS available",
     )
-    return lookup(stores, serving, "warehouse_id").selectExpr(
-        "store_id",
-        "store_name",
-        "country AS store_country",
-        "city AS store_city",
-        "region AS store_region",
-        "store_type",
-        "store_size_band",
-        "warehouse_id AS serving_warehouse_id",
-        *serving.columns[1:],
+    shelves = per_band.selectExpr(
+        "*", "location_id AS store_id", f"sum(in_band) OVER (PARTITION BY {', '.join(STOCK_KEY)}) AS tied"
+    )
+    decided = lookup(shelves.join(inbound, list(STOCK_KEY), "left"), stores, "store_id", "inner")
+    row_kinds = {
+        "all_rows": "true",
+        "urgent_rows": "replenishment_priority = 'urgent'",
+        "planned_rows": "replenishment_priority = 'planned'",
+        "waiting_rows": "replenishment_priority = 'monitor_delay'",
+        "delayed_rows": "high_impact_inbound_delay_count > 0",
+        "rebalance_rows": f"warehouse_action = '{REBALANCE}'",
+    }
+    return summarise(
+        decided.selectExpr("*", *PRIORITY_AND_ACTION),
+        ["store_id", "serving_warehouse_id"],
+        "sum(tied * on_hand) AS total_stock_on_hand",
+        "sum(tied * available) AS total_available_stock",
+        *(f"sum(IF({condition}, tied * in_band, 0)) AS {name}" for name, condition in row_kinds.items()),
     )

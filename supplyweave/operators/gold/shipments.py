@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import decision_table
@@ -12,6 +14,42 @@ from supplyweave.operators.relational import lookup
 
 HIGH_IMPACT = "impact_band IN ('high', 'critical')"
 
+SHIPMENT_FACTS = (
+    "shipment_id",
+    "product_id",
+    "shipment_type",
+    "shipment_status",
+    "carrier",
+    "source_type",
+    "source_id",
+    "destination_type",
+    "destination_id",
+    "quantity",
+    "is_delayed",
+    "delay_days",
+    "delay_severity",
+    "impact_band",
+    "recommended_action",
+    "estimated_shipment_retail_value",
+    "estimated_shipment_cost_value",
+)
+
+_VERDICT = ("delay_severity", "impact_band", "recommended_action")
+
+
+@dataclass(frozen=True)
+class DelayPolicy:
+    """The days from which a delay is severe or moderate, and the retail value from which a severe one is critical."""
+
+    severe_days: int = 7
+    moderate_days: int = 3
+    critical_value: float = 50_000
+
+
+def shipment_ratings(shipments: DataFrame, products: DataFrame, policy: DelayPolicy = DelayPolicy()) -> DataFrame:
+    """The rows of ``shipment_delay_impact`` without the descriptions of product, supplier and route."""
+    return _rated(shipments, products, policy).selectExpr("event_id", "event_timestamp", "supplier_id", *SHIPMENT_FACTS)
+
 
 def shipment_delay_impact(
     shipments: DataFrame,
@@ -19,21 +57,17 @@ def shipment_delay_impact(
     suppliers: DataFrame,
     risk_scores: DataFrame,
     locations: DataFrame,
-    severe_days: int = 7,
-    moderate_days: int = 3,
-    critical_value: float = 50_000,
+    policy: DelayPolicy = DelayPolicy(),
 ) -> DataFrame:
-    """Rate every shipment event.
+    """Rate and describe every shipment event.
 
     The supplier is the product's supplier, whoever sent the shipment. Only stores and warehouses have an
     address, so the source columns are null for a shipment from a supplier.
     """
     source, destination = _route_end(locations, "source"), _route_end(locations, "destination")
-    described = lookup(shipments, with_supplier(products, suppliers, risk_scores), "product_id")
+    described = _rated(shipments, with_supplier(products, suppliers, risk_scores), policy)
     described = lookup(described, source, ["source_type", "source_id"])
     described = lookup(described, destination, ["destination_type", "destination_id"])
-    retail_value = "quantity * unit_price"
-    severe = f"delay_days >= {severe_days}"
     return described.selectExpr(
         "event_id",
         "shipment_id",
@@ -56,14 +90,27 @@ def shipment_delay_impact(
         "shipment_status",
         "carrier",
         "delay_days",
+        "estimated_shipment_retail_value",
+        "estimated_shipment_cost_value",
+        "is_delayed",
+        *_VERDICT,
+    )
+
+
+def _rated(shipments: DataFrame, products: DataFrame, policy: DelayPolicy) -> DataFrame:
+    retail_value = "quantity * unit_price"
+    severe = f"delay_days >= {policy.severe_days}"
+    critical = f"{severe} AND {retail_value} >= {policy.critical_value}"
+    return lookup(shipments, products, "product_id").selectExpr(
+        "*",
         f"{retail_value} AS estimated_shipment_retail_value",
         "quantity * unit_cost AS estimated_shipment_cost_value",
         "shipment_status = 'delayed' OR delay_days > 0 AS is_delayed",
         *decision_table(
-            ("delay_severity", "impact_band", "recommended_action"),
-            (f"{severe} AND {retail_value} >= {critical_value}", "severe", "critical", "escalate_supplier_and_carrier"),
+            _VERDICT,
+            (critical, "severe", "critical", "escalate_supplier_and_carrier"),
             (severe, "severe", "high", "expedite_or_reroute"),
-            (f"delay_days >= {moderate_days}", "moderate", "medium", "monitor_and_update_eta"),
+            (f"delay_days >= {policy.moderate_days}", "moderate", "medium", "monitor_and_update_eta"),
             ("delay_days > 0", "minor", "low", "monitor"),
             otherwise=("none", "none", "none"),
         ),

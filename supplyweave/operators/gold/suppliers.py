@@ -38,13 +38,7 @@ class RiskPolicy:
     least_rating: float = 0.80
 
 
-def supplier_risk_score(
-    performance: DataFrame,
-    suppliers: DataFrame,
-    products: DataFrame,
-    product_sales: DataFrame,
-    policy: RiskPolicy = RiskPolicy(),
-) -> DataFrame:
+def supplier_ratings(performance: DataFrame, suppliers: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Score every supplier that has scorecards. Without a master row it has no score and counts as low risk."""
     scorecards = summarise(
         performance,
@@ -70,14 +64,6 @@ def supplier_risk_score(
         "preferred_supplier_flag",
         "supplier_risk_band",
     )
-    assortment = summarise(
-        products.join(product_sales, "product_id", "left"),
-        ["supplier_id"],
-        "count(*) AS product_count",
-        "sum(total_units_sold) AS total_units_sold",
-        "sum(total_revenue) AS total_revenue",
-        "sum(order_line_count) AS order_line_count",
-    )
     score = (
         f"{policy.lateness_weight}D * (1 - avg_on_time_delivery_rate)"
         f" + {policy.defect_weight}D * avg_defect_rate"
@@ -85,7 +71,7 @@ def supplier_risk_score(
         f" + {policy.unreliability_weight}D * (1 - reliability_score)"
         f" + {policy.poor_quality_weight}D * (1 - quality_score)"
     )
-    known = scorecards.join(ratings, "supplier_id", "left").join(assortment, "supplier_id", "left")
+    known = scorecards.join(ratings, "supplier_id", "left")
     return known.selectExpr("*", f"{score} AS computed_supplier_risk_score").selectExpr(
         "*",
         band("risk_band", "computed_supplier_risk_score", policy.high_from, policy.medium_from),
@@ -101,11 +87,30 @@ def supplier_risk_score(
     )
 
 
+def supplier_risk_score(
+    performance: DataFrame,
+    suppliers: DataFrame,
+    products: DataFrame,
+    product_sales: DataFrame,
+    policy: RiskPolicy = RiskPolicy(),
+) -> DataFrame:
+    """The ``supplier_ratings``, with how many products each supplier has and what they sold."""
+    assortment = summarise(
+        products.join(product_sales, "product_id", "left"),
+        ["supplier_id"],
+        "count(*) AS product_count",
+        "sum(total_units_sold) AS total_units_sold",
+        "sum(total_revenue) AS total_revenue",
+        "sum(order_line_count) AS order_line_count",
+    )
+    rated = supplier_ratings(performance, suppliers, policy).join(assortment, "supplier_id", "left")
+    return rated.selectExpr(f"* EXCEPT ({', '.join(RISK_VERDICT)})", *RISK_VERDICT)
+
+
 def with_supplier(products: DataFrame, suppliers: DataFrame, risk_scores: DataFrame) -> DataFrame:
     """Each product with its supplier's description and risk verdict, either of which may be unknown."""
-    description = suppliers.selectExpr("*", "country AS supplier_country", "region AS supplier_region").selectExpr(
-        "supplier_id", *SUPPLIER_DESCRIPTION, "supplier_risk_band"
-    )
+    renamed = suppliers.withColumnsRenamed({"country": "supplier_country", "region": "supplier_region"})
+    description = renamed.selectExpr("supplier_id", *SUPPLIER_DESCRIPTION, "supplier_risk_band")
     described = lookup(products, description, "supplier_id")
     return lookup(described, risk_scores.selectExpr("supplier_id", *RISK_VERDICT), "supplier_id")
 

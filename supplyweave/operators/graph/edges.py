@@ -4,63 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from supplyweave.operators.gold.inventory import STOCK_KEY, worst_band
+from supplyweave.operators.gold.replenishment import PRIORITY_AND_ACTION
 from supplyweave.operators.graph.model import SHIPMENT_LEGS
-from supplyweave.operators.graph.nodes import served_stores
-from supplyweave.operators.relational import first_per_key, lookup, union_all
+from supplyweave.operators.graph.nodes import stocked_stores
+from supplyweave.operators.relational import lookup, summarise
 
 _STOCK_PROPERTIES = ("stock_on_hand_after", "available_stock", "reorder_point", "safety_stock", "inventory_status")
-_WORST_BAND_FIRST = "array_position(array('high', 'medium', 'low'), stockout_risk_band)"
+_STORE_PROPERTIES = ("stockout_risk_band", "replenishment_priority", "warehouse_action")
 
 
 def supplies_edges(dependencies: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Supplier to product, with the dependency's risk and the product's sales."""
-    return _ending_at(dependencies, suppliers, "supplier").selectExpr(
+    return _ending_at(dependencies, suppliers, "supplier_id").selectExpr(
         "supplier_id", "product_id", "dependency_risk_band", "total_units_sold", "total_revenue", "primary_risk_reason"
     )
 
 
-def serves_edges(replenishment: DataFrame, warehouses: DataFrame, stores: DataFrame) -> DataFrame:
+def serves_edges(stockout_risks: DataFrame, served_stores: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Warehouse to each store that it replenishes. A store that holds no stock has no edge."""
-    pairs = served_stores(replenishment)
-    return _ending_at(_ending_at(pairs, stores, "store"), warehouses, "warehouse").selectExpr(*pairs.columns)
+    return _ending_at(stocked_stores(stockout_risks, served_stores), warehouses, "warehouse_id")
 
 
 def stocks_edges(
-    replenishment: DataFrame, positions: DataFrame, products: DataFrame, stores: DataFrame, warehouses: DataFrame
+    stockout_risks: DataFrame, inbound: DataFrame, products: DataFrame, served_stores: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
-    """Store or warehouse to each product that it holds. Of tied positions the most pessimistic one counts."""
-    key = ["location_id", "product_id"]
-    in_stores = replenishment.selectExpr(
-        "'store' AS location_type",
-        "store_id AS location_id",
+    """Store or warehouse to each product that it holds; a store's edge also says how to replenish it.
+
+    Of tied positions the least stock and the worst band count.
+    """
+    least_stock = f"min(struct({', '.join(_STOCK_PROPERTIES)})) AS least_stock"
+    held = summarise(stockout_risks, STOCK_KEY, least_stock, worst_band("stockout_risk_band"))
+    places = served_stores.selectExpr(
+        "'store' AS location_type", "store_id AS location_id", "warehouse_utilization_band"
+    ).union(warehouses.selectExpr("'warehouse'", "warehouse_id", "NULL"))
+    placed = lookup(held.join(inbound, list(STOCK_KEY), "left"), places, ["location_type", "location_id"], "inner")
+    decided = _ending_at(placed, products, "product_id").selectExpr("*", *PRIORITY_AND_ACTION)
+    return decided.selectExpr(
+        "location_type",
+        "location_id",
         "product_id",
-        *_STOCK_PROPERTIES,
-        "stockout_risk_band",
-        "replenishment_priority",
-        "warehouse_action",
-    )
-    in_warehouses = positions.where("location_type = 'warehouse'").selectExpr(
-        "'warehouse' AS location_type", *key, *_STOCK_PROPERTIES
+        "least_stock.*",
+        *(f"IF(location_type = 'store', {name}, NULL) AS {name}" for name in _STORE_PROPERTIES),
     )
-    held = [
-        _ending_at(first_per_key(in_stores, key, [*_STOCK_PROPERTIES, _WORST_BAND_FIRST]), stores, "store", "location_id"),
-        _ending_at(first_per_key(in_warehouses, key, _STOCK_PROPERTIES), warehouses, "warehouse", "location_id"),
-    ]
-    return _ending_at(union_all(held, allow_missing_columns=True), products, "product").selectExpr(*in_stores.columns)
 
 
 def shipment_edges(shipments: DataFrame, targets: DataFrame, edge_type: str) -> DataFrame:
     """Shipment to its product, source or destination. All five types share one layout."""
     leg = SHIPMENT_LEGS[edge_type]
-    carries_goods = leg.target == "product"
+    of_goods = leg.target == "product"
     return follow(shipments, edge_type, targets).selectExpr(
         "shipment_id",
         f"'{edge_type}' AS edge_type",
         f"{leg.id_column} AS target_id",
         "delay_days",
         "impact_band",
-        *(f"IF({carries_goods}, {name}, NULL) AS {name}" for name in ("quantity", "shipment_status", "delay_severity")),
-        *(f"IF({carries_goods}, NULL, {name}) AS {name}" for name in ("shipment_type", "carrier")),
+        *(f"IF({of_goods}, {name}, NULL) AS {name}" for name in ("quantity", "shipment_status", "delay_severity")),
+        *(f"IF({of_goods}, NULL, {name}) AS {name}" for name in ("shipment_type", "carrier")),
     )
 
 
@@ -87,6 +87,5 @@ def store_stocks(stocks: DataFrame) -> DataFrame:
     )
 
 
-def _ending_at(rows: DataFrame, nodes: DataFrame, entity: str, column: str | None = None) -> DataFrame:
-    column = column or f"{entity}_id"
-    return lookup(rows, nodes.selectExpr(f"{entity}_id AS {column}"), column, "inner")
+def _ending_at(rows: DataFrame, nodes: DataFrame, node_id: str) -> DataFrame:
+    return lookup(rows, nodes.selectExpr(node_id), node_id, "inner")

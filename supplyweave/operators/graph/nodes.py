@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import decision_table
-from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION
-from supplyweave.operators.gold.replenishment import store_totals
+from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION, store_totals
+from supplyweave.operators.gold.shipments import SHIPMENT_FACTS
 from supplyweave.operators.relational import first_per_key, summarise
 
 RISK_TYPE = "entity_health_risk"
@@ -63,28 +63,27 @@ def store_nodes(stores: DataFrame, store_sales: DataFrame, orders: DataFrame) ->
     )
 
 
-def warehouse_nodes(warehouses: DataFrame, replenishment: DataFrame) -> DataFrame:
+def warehouse_nodes(warehouses: DataFrame, stockout_risks: DataFrame, served_stores: DataFrame) -> DataFrame:
     """Warehouses as replenishment sees them: one that serves no stocked store has no utilisation or store count."""
     service = summarise(
-        served_stores(replenishment),
-        ["warehouse_id"],
-        "max(warehouse_utilization_pct) AS warehouse_utilization_pct",
-        "max(warehouse_utilization_band) AS warehouse_utilization_band",
+        stocked_stores(stockout_risks, served_stores),
+        ["warehouse_id", "warehouse_utilization_pct", "warehouse_utilization_band"],
         "count(*) AS served_store_count",
     )
     described = warehouses.selectExpr("warehouse_id", "warehouse_name", *_address("warehouse"), "capacity_units")
     return described.join(service, "warehouse_id", "left")
 
 
-def served_stores(replenishment: DataFrame) -> DataFrame:
-    """One row per stocked store, with the warehouse that replenishes it."""
-    return replenishment.selectExpr(
+def stocked_stores(stockout_risks: DataFrame, served_stores: DataFrame) -> DataFrame:
+    """One row per known store that has a stock position, with the warehouse that replenishes it."""
+    stocked = stockout_risks.where("location_type = 'store'").selectExpr("location_id AS store_id").distinct()
+    return stocked.join(served_stores, "store_id").selectExpr(
         "serving_warehouse_id AS warehouse_id",
         "store_id",
         "warehouse_utilization_pct",
         "warehouse_utilization_band",
         "store_region",
-    ).distinct()
+    )
 
 
 def customer_nodes(customers: DataFrame, order_summaries: DataFrame) -> DataFrame:
@@ -98,25 +97,7 @@ def customer_nodes(customers: DataFrame, order_summaries: DataFrame) -> DataFram
 def shipment_nodes(delay_impacts: DataFrame) -> DataFrame:
     """Each shipment as its latest event describes it; values of different events are never mixed."""
     latest = first_per_key(delay_impacts, ["shipment_id"], ["event_timestamp DESC NULLS LAST", "event_id DESC"])
-    return latest.selectExpr(
-        "shipment_id",
-        "product_id",
-        "shipment_type",
-        "shipment_status",
-        "carrier",
-        "source_type",
-        "source_id",
-        "destination_type",
-        "destination_id",
-        "quantity",
-        "is_delayed",
-        "delay_days",
-        "delay_severity",
-        "impact_band",
-        "recommended_action",
-        "estimated_shipment_retail_value",
-        "estimated_shipment_cost_value",
-    )
+    return latest.selectExpr(*SHIPMENT_FACTS)
 
 
 def risk_signal_nodes(health: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import read_date, read_instant
-from supplyweave.functions.json_text import read_object
+from supplyweave.functions.json_text import read_mixed_list, read_object
 from supplyweave.functions.sql import literal
 from supplyweave.sources.feeds import Feed, Field
 
@@ -25,8 +25,6 @@ BRONZE_SCHEMA = (
     "_ingestion_timestamp TIMESTAMP"
 )
 
-_TEXT_READERS = {"timestamp": read_instant, "date": read_date}
-
 
 def to_bronze(records: DataFrame, feed: Feed, source_system: str = "azure_event_hubs") -> DataFrame:
     """Every log record, batch or stream, unparsed, with its position, its feed's event type and the load time."""
@@ -50,16 +48,16 @@ def parse_events(messages: DataFrame, feed: Feed, only: Collection[str] | None =
     No input fails: text that is not a JSON object gives nulls throughout, and an unreadable field gives
     null for that field alone. ``only`` names the fields to read; the parser skips over the others.
     """
-    envelope = [field for field in feed.envelope if only is None or field.name in only]
-    payload = tuple(field for field in feed.payload if only is None or field.name in only)
-    fields = [*envelope, Field("payload", "object", fields=payload)] if payload else envelope
+    envelope = _among(feed.envelope, only)
+    payload = Field("payload", "object", fields=_among(feed.payload, only))
+    fields = [*envelope, payload] if payload.fields else envelope
     # Exploding a one-element array keeps Catalyst from copying the parse into every filter downstream.
     parsed = messages.selectExpr("*", f"explode(array({read_object('raw_payload', fields)})) AS event")
     return parsed.selectExpr(
         "* EXCEPT (event)",
         "event IS NOT NULL AS well_formed",
-        *(_typed("event", field) for field in envelope),
-        *(_typed("event.payload", field) for field in payload),
+        *(_typed(field) for field in envelope),
+        *(_typed(field, payload) for field in payload.fields),
     )
 
 
@@ -71,7 +69,17 @@ def parse_envelopes(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _typed(parent: str, field: Field) -> str:
-    value = f"{parent}.{field.name}"
-    read = _TEXT_READERS.get(field.kind)
-    return f"{read(value) if read else value} AS {field.name}"
+def _among(fields: tuple[Field, ...], names: Collection[str] | None) -> tuple[Field, ...]:
+    return tuple(field for field in fields if names is None or field.name in names)
+
+
+def _typed(field: Field, parent: Field | None = None) -> str:
+    value = f"event.{parent.name}.{field.name}" if parent else f"event.{field.name}"
+    match field.kind:
+        case "timestamp":
+            value = read_instant(value)
+        case "date":
+            value = read_date(value)
+        case "list":
+            value = f"coalesce({value}, IF(event IS NULL, NULL, {read_mixed_list('raw_payload', parent, field)}))"
+    return f"{value} AS {field.name}"

@@ -19,12 +19,12 @@ def summarise(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension in a form that adaptive execution can always relieve of a hot key.
 
-    Spark broadcasts the dimension if it finds it small. Otherwise it splits oversized partitions of the
-    facts, but only when both sides come straight from a shuffle, which a side that was just grouped or
-    joined by the same key does not. The ``coalesce`` moves no row; it only makes Spark forget that layout.
+    Spark broadcasts the dimension if it finds it small. Otherwise it splits oversized partitions of the facts,
+    but only if both sides come straight from a shuffle, which a dimension that was just grouped by the key does
+    not, and only if the next step does not count on each key lying in one partition.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return facts.coalesce(_ALL_PARTITIONS).join(dimension.coalesce(_ALL_PARTITIONS), keys, how)
+    return _forget_layout(facts.join(_forget_layout(dimension), keys, how))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_ties: bool = False) -> DataFrame:
@@ -50,3 +50,8 @@ def top(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=allow_missing_columns), frames)
+
+
+def _forget_layout(rows: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than there are moves no row, but Spark no longer assumes where a key lies."""
+    return rows.coalesce(_ALL_PARTITIONS)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import first_match
-from supplyweave.operators.graph import nodes
 from supplyweave.operators.graph.model import EDGES, ELEMENTS, NODES
 from supplyweave.operators.graph.sync import edge_changes
 from supplyweave.operators.graph.validation import READINESS_QUESTIONS, check_graph
 from supplyweave.operators.relational import union_all
 from supplyweave.plans import quality
-from supplyweave.plans.tables import DIRECTORIES, GOLD, REPORTS, SILVER_EVENTS, SILVER_MASTERS, Tables, stored
+from supplyweave.plans.definitions import FULL_TABLE_OF, GOLD, REPORTS, SILVER_EVENTS, SILVER_MASTERS
+from supplyweave.plans.tables import Tables, Writers, given, stored
 from supplyweave.session import concurrently
 from supplyweave.sources.keyed_table import BOOKKEEPING, KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse, materialise
@@ -29,7 +29,7 @@ def element_table(lake: Lakehouse, name: str) -> KeyedTable:
     return KeyedTable(lake, f"graph/{element.kind}s/{name}", element.key)
 
 
-def element_writers(lake: Lakehouse, names: Iterable[str] = ELEMENTS) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def element_writers(lake: Lakehouse, names: Iterable[str] = ELEMENTS) -> Writers:
     """Writers that upsert the named elements. They keep keys unique and not null, and delete nothing."""
 
     def upsert(name: str, rows: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def element_writers(lake: Lakehouse, names: Iterable[str] = ELEMENTS) -> dict[st
 def lakehouse_tables(lake: Lakehouse, graph: Mapping[str, DataFrame] | None = None) -> Tables:
     """Tables that start from the stored silver and gold layers, and from the given graph elements."""
     readers = stored(lake, "silver", SILVER_MASTERS | SILVER_EVENTS) | stored(lake, "gold", GOLD)
-    given = _with_directories(graph or {})
-    return Tables(lake.spark, readers | {name: partial(given.get, name) for name in given})
+    return Tables(lake.spark, readers | given(graph or {}))
 
 
 def read_graph(lake: Lakehouse) -> dict[str, DataFrame]:
@@ -69,8 +68,7 @@ def load_graph(lake: Lakehouse) -> DataFrame:
 def validate_graph(lake: Lakehouse, environment: str = "dev") -> DataFrame:
     """Check the stored graph, record the checks beside the other quality results, and raise if one fails."""
     graph = read_graph(lake)
-    available = _with_directories(graph)
-    questions = [name for name in READINESS_QUESTIONS if available.keys() >= set(REPORTS[name][1:])]
+    questions = [name for name in READINESS_QUESTIONS if graph.keys() >= _elements_read_by(name)]
     answers = dict(zip(questions, lakehouse_tables(lake, graph).fetch(*questions)))
     results = check_graph(lake.spark, graph | answers).selectExpr(
         "check_name AS rule_name",
@@ -110,11 +108,6 @@ def sync_edges(lake: Lakehouse, edge_type: str, snapshot: DataFrame, tolerances:
     )
 
 
-def _with_directories(graph: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The given elements, and the directory of each label among them."""
-    entities = (name.removesuffix("_directory") for name in DIRECTORIES)
-    return dict(graph) | {
-        f"{entity}_directory": nodes.directory(graph[entity.capitalize()], entity)
-        for entity in entities
-        if entity.capitalize() in graph
-    }
+def _elements_read_by(question: str) -> set[str]:
+    _operator, *inputs = REPORTS[question]
+    return {FULL_TABLE_OF.get(name, name) for name in inputs}

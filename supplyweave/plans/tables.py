@@ -1,8 +1,4 @@
-"""Which operator makes each table, and from what.
-
-``Tables`` hands out any table by name as a lazy DataFrame. It starts from the tables that it is given,
-landed or stored, and derives the rest, so ad-hoc reports and scheduled jobs share one definition of each.
-"""
+"""Any table by name, as a lazy DataFrame: the given ones are read, the others derived from their definitions."""
 
 from __future__ import annotations
 
@@ -14,195 +10,15 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.functions.instants import utc_midnight
-from supplyweave.operators import events, masters, messages
-from supplyweave.operators.analytics import returns, sketches, sourcing, transfers
-from supplyweave.operators.audits import arithmetic
-from supplyweave.operators.gold import demand, health, inventory, replenishment, shipments, suppliers
-from supplyweave.operators.graph import edges, explanations, nodes, propagation, questions
-from supplyweave.operators.graph.model import SHIPMENT_LEGS
+from supplyweave.operators import events, masters
+from supplyweave.plans.definitions import DEFINITIONS, FULL_TABLE_OF
 from supplyweave.session import concurrently
 from supplyweave.sources.feeds import FEEDS
 from supplyweave.sources.lakehouse import Lakehouse, materialise
 from supplyweave.sources.landing import Landing
 
-# Each entry is the operator followed by the names of its input tables, in the order of its arguments.
-BRONZE_EVENTS = {feed.bronze_table: (partial(messages.to_bronze, feed=feed), feed.name) for feed in FEEDS}
-
-SILVER_MASTERS = {
-    master.silver_table: (partial(masters.current_records, master=master), master.landed_table)
-    for master in masters.MASTERS
-}
-
-SILVER_EVENTS = {
-    table.name: (partial(events.silver_events, table=table), table.feed.bronze_table) for table in events.EVENT_TABLES
-}
-
-GOLD = {
-    "product_demand_summary": (demand.product_demand_summary, "silver_order_items", "silver_orders", "silver_products"),
-    "store_sales_summary": (demand.store_sales_summary, "silver_orders", "silver_order_items", "silver_stores"),
-    "customer_order_summary": (demand.customer_order_summary, "silver_orders", "silver_order_items", "silver_customers"),
-    "inventory_position": (inventory.inventory_position, "silver_inventory_movements", "silver_products", "locations"),
-    "stockout_risk": (inventory.stockout_risk, "inventory_position", "silver_inventory_movements"),
-    "supplier_risk_score": (
-        suppliers.supplier_risk_score,
-        "silver_supplier_performance",
-        "silver_suppliers",
-        "silver_products",
-        "product_sales",
-    ),
-    "supplier_product_dependency": (
-        suppliers.supplier_product_dependency,
-        "silver_products",
-        "silver_suppliers",
-        "product_sales",
-        "supplier_risk_score",
-    ),
-    "shipment_delay_impact": (
-        shipments.shipment_delay_impact,
-        "silver_shipments",
-        "silver_products",
-        "silver_suppliers",
-        "supplier_risk_score",
-        "locations",
-    ),
-    "store_replenishment": (
-        replenishment.store_replenishment,
-        "inventory_position",
-        "stockout_risk",
-        "shipment_delay_impact",
-        "store_sales_summary",
-        "silver_stores",
-        "silver_warehouses",
-    ),
-    "entity_health": (health.entity_health, "product_health", "supplier_health", "store_health", "warehouse_health"),
-}
-
-GOLD_PARTS = {
-    "product_sales": (demand.product_sales, "silver_order_items"),
-    "locations": (inventory.locations, "silver_stores", "silver_warehouses"),
-    "product_health": (
-        health.product_health,
-        "silver_products",
-        "stockout_risk",
-        "shipment_delay_impact",
-        "product_demand_summary",
-    ),
-    "supplier_health": (health.supplier_health, "silver_suppliers", "supplier_risk_score", "shipment_delay_impact"),
-    "store_health": (health.store_health, "silver_stores", "store_replenishment"),
-    "warehouse_health": (health.warehouse_health, "silver_warehouses", "store_replenishment"),
-}
-
-# The id and name of every node of a label. Edges and questions that need no more use these instead of
-# the nodes themselves, whose other properties take the whole gold layer to compute.
-DIRECTORIES = {
-    f"{entity}_directory": (partial(nodes.directory, entity=entity), f"silver_{entity}s")
-    for entity in ("supplier", "product", "store", "warehouse")
-}
-
-GRAPH = {
-    "Supplier": (nodes.supplier_nodes, "silver_suppliers", "supplier_risk_score"),
-    "Product": (nodes.product_nodes, "silver_products", "product_demand_summary", "stockout_risk"),
-    "Store": (nodes.store_nodes, "silver_stores", "store_sales_summary", "silver_orders"),
-    "Warehouse": (nodes.warehouse_nodes, "silver_warehouses", "store_replenishment"),
-    "Customer": (nodes.customer_nodes, "silver_customers", "customer_order_summary"),
-    "Shipment": (nodes.shipment_nodes, "shipment_delay_impact"),
-    "RiskSignal": (nodes.risk_signal_nodes, "entity_health"),
-    "SUPPLIES": (edges.supplies_edges, "supplier_product_dependency", "supplier_directory"),
-    "SERVES": (edges.serves_edges, "store_replenishment", "warehouse_directory", "store_directory"),
-    "STOCKS": (
-        edges.stocks_edges,
-        "store_replenishment",
-        "inventory_position",
-        "product_directory",
-        "store_directory",
-        "warehouse_directory",
-    ),
-    **{
-        edge_type: (partial(edges.shipment_edges, edge_type=edge_type), "Shipment", f"{leg.target}_directory")
-        for edge_type, leg in SHIPMENT_LEGS.items()
-    },
-    "HAS_HEALTH_STATUS": (edges.health_status_edges, "RiskSignal"),
-}
-
-REPORT_PARTS = {
-    "returns": (returns.distinct_returns, "product_returns"),
-    "entity_links": (propagation.network_links, "SUPPLIES", "SERVES", "STOCKS"),
-    "all_links": (propagation.network_links, "SUPPLIES", "SERVES", "STOCKS", *SHIPMENT_LEGS),
-}
-
-REPORTS = {
-    "risk_supplier_impact": (questions.supplier_impact, "SUPPLIES", "Supplier", "product_directory"),
-    "high_demand_high_risk": (questions.high_demand_high_risk, "SUPPLIES", "Supplier", "Product"),
-    "risk_urgent_replenishment": (
-        questions.urgent_replenishment,
-        "STOCKS",
-        "SERVES",
-        "warehouse_directory",
-        "store_directory",
-        "product_directory",
-    ),
-    "top_urgent_replenishments": (questions.most_urgent, "risk_urgent_replenishment"),
-    "risk_delayed_shipments": (
-        questions.delayed_shipments,
-        "Shipment",
-        "product_directory",
-        "store_directory",
-        "warehouse_directory",
-    ),
-    "delayed_shipments_to_stores": (
-        questions.delayed_shipments_to_stores,
-        "Shipment",
-        "product_directory",
-        "store_directory",
-    ),
-    "delays_on_high_demand": (questions.delays_on_high_demand, "Shipment", "Product"),
-    "stockout_and_delay_products": (questions.stockout_and_delay_products, "Shipment", "Product"),
-    "supplier_delay_to_stores": (
-        questions.supplier_delay_to_stores,
-        "Shipment",
-        "supplier_directory",
-        "SERVES",
-        "STOCKS",
-    ),
-    "risk_end_to_end": (
-        questions.end_to_end_paths,
-        "SUPPLIES",
-        "STOCKS",
-        "SERVES",
-        "Shipment",
-        "Supplier",
-        "Product",
-        "store_directory",
-        "warehouse_directory",
-    ),
-    "product_risk_context": (questions.product_context, "SUPPLIES", "MOVES", "STOCKS", "RiskSignal"),
-    "entity_health_overview": (questions.health_overview, "RiskSignal"),
-    "worst_health_entities": (questions.worst_health, "entity_health"),
-    "warehouses_most_at_risk": (questions.warehouses_most_at_risk, "warehouse_directory", "SERVES", "store_health"),
-    "risk_explanation_texts": (
-        explanations.explain_risks,
-        "entity_health",
-        "SUPPLIES",
-        "SERVES",
-        "STOCKS",
-        "Shipment",
-    ),
-    "risk_propagation_paths": (propagation.hops_from_risky_suppliers, "Supplier", "all_links"),
-    "risk_exposure_scores": (propagation.exposure_scores, "RiskSignal", "entity_links"),
-    "supplier_outage_impact": (sourcing.outage_impact, "Supplier", "SUPPLIES", "STOCKS", "silver_order_items"),
-    "supplier_concentration": (sourcing.concentration, "supplier_product_dependency"),
-    "inventory_transfer_plan": (transfers.transfer_plan, "STOCKS"),
-    "inventory_transfer_orders": (transfers.transfer_orders, "STOCKS"),
-    "return_rate_anomalies": (returns.return_rate_anomalies, "silver_order_items", "returns"),
-    "approx_product_reach": (sketches.product_reach, "silver_order_items"),
-    "approx_delay_quantiles": (sketches.delay_quantiles, "Shipment"),
-    "order_totals_check": (arithmetic.inconsistent_orders, "silver_orders", "silver_order_items"),
-    "source_risk_score_check": (arithmetic.recomputed_risk_scores, "silver_supplier_performance"),
-}
-
-DEFINITIONS = (
-    BRONZE_EVENTS | SILVER_MASTERS | SILVER_EVENTS | GOLD | GOLD_PARTS | DIRECTORIES | GRAPH | REPORT_PARTS | REPORTS
-)
+Readers = dict[str, Callable[[], DataFrame]]
+Writers = dict[str, Callable[[DataFrame], DataFrame]]
 
 # The landed tables, each with the condition that one of its rows was known before a given day.
 _KNOWN_BEFORE = {
@@ -217,23 +33,33 @@ _TRACING_COLUMNS = (
     "event_version",
     "source_system",
     "correlation_id",
+    "order_item_id",
+    "inventory_event_id",
     *events.LOG_COLUMNS,
     *(table.hash_column for table in events.EVENT_TABLES),
 )
 
+# What the health verdicts of the four entity types have in common, and so is worth sharing.
+VERDICT_INPUTS = ("stock_levels", "shipment_ratings", "store_needs")
+
 
-def stored(lake: Lakehouse, layer: str, names: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
+def stored(lake: Lakehouse, layer: str, names: Iterable[str]) -> Readers:
     """Readers for tables that lie in one layer of a lakehouse."""
     return {name: partial(lake.read, f"{layer}/{name}") for name in names}
 
 
+def given(frames: Mapping[str, DataFrame]) -> Readers:
+    """Readers for DataFrames that are at hand."""
+    return {name: partial(frames.get, name) for name in frames}
+
+
 class Tables:
     """Tables by name, each made once: those that have a reader are read, the others derived from their inputs."""
 
-    def __init__(self, spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]]):
+    def __init__(self, spark: SparkSession, readers: Readers):
         self.spark = spark
         self._readers = readers
-        self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._writers: Writers = {}
         self._frames: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in (*readers, *DEFINITIONS)}
 
@@ -249,11 +75,11 @@ class Tables:
         return cls(spark, {name: partial(read, name) for name in _KNOWN_BEFORE})
 
     @classmethod
-    def of(cls, spark: SparkSession, **given: DataFrame) -> Tables:
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
         """Everything derived from the given DataFrames."""
-        return cls(spark, {name: partial(given.get, name) for name in given})
+        return cls(spark, given(frames))
 
-    def storing(self, writers: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Tables:
+    def storing(self, writers: Writers) -> Tables:
         """Pass each named table to its writer when it is first needed, and go on with what the writer returns."""
         self._writers.update(writers)
         return self
@@ -263,9 +89,12 @@ class Tables:
         return self.storing(dict.fromkeys(names, lambda rows: materialise(rows.drop(*_TRACING_COLUMNS))))
 
     def __getitem__(self, name: str) -> DataFrame:
+        full_table = FULL_TABLE_OF.get(name)
+        if full_table in self._readers or full_table in self._writers:
+            return self[full_table]
         with self._locks[name]:
             if name not in self._frames:
-                rows = self._readers[name]() if name in self._readers else self.apply(*DEFINITIONS[name])
+                rows = self._readers[name]() if name in self._readers else self._derive(*DEFINITIONS[name])
                 self._frames[name] = self._writers[name](rows) if name in self._writers else rows
         return self._frames[name]
 
@@ -274,6 +103,5 @@ class Tables:
         concurrently(self.spark, self.__getitem__, [name for name in names if name not in self._frames])
         return [self[name] for name in names]
 
-    def apply(self, operator: Callable[..., DataFrame], *inputs: str) -> DataFrame:
-        """Call an operator with the named tables as its arguments."""
+    def _derive(self, operator: Callable[..., DataFrame], *inputs: str) -> DataFrame:
         return operator(*self.fetch(*inputs))

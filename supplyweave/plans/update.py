@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from supplyweave.operators.events import EVENT_TABLES, EventTable, parse_for, si
 from supplyweave.operators.masters import MASTERS
 from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import union_all
+from supplyweave.plans.definitions import BRONZE_EVENTS, GOLD, SILVER_EVENTS, SILVER_MASTERS
 from supplyweave.plans.master_load import clean_landed
-from supplyweave.plans.tables import BRONZE_EVENTS, GOLD, SILVER_EVENTS, SILVER_MASTERS, Tables, stored
+from supplyweave.plans.tables import Tables, Writers, stored
 from supplyweave.sources.feeds import FEEDS
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import FeedSource, Landing
@@ -71,7 +72,7 @@ def rebuild(lake: Lakehouse, landing: Landing, names: Collection[str], shared: I
     Tables(lake.spark, readers).sharing(*shared).storing(gold_writers(lake)).fetch(*names)
 
 
-def gold_writers(lake: Lakehouse, names: Iterable[str] = GOLD) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def gold_writers(lake: Lakehouse, names: Iterable[str] = GOLD) -> Writers:
     """Writers that replace the named gold tables, stamped with the refresh time."""
 
     def replace(name: str, rows: DataFrame) -> DataFrame:

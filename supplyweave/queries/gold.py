@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyweave.plans.tables import Tables
+from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 from supplyweave.plans.update import gold_writers
 from supplyweave.sources.lakehouse import Lakehouse
 
@@ -56,7 +56,7 @@ def store_replenishment(spark: SparkSession, landing_dir: str, lake_dir: str | N
 
 def entity_health(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """One health score, risk band and reason for every product, supplier, store and warehouse."""
-    shared = ("inventory_position", "silver_shipments", "silver_orders", "silver_order_items")
+    shared = (*VERDICT_INPUTS, "silver_orders", "silver_order_items")
     return _refresh(spark, landing_dir, lake_dir, "entity_health", *shared)
 
 
@@ -72,22 +72,22 @@ def supplier_health(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def store_health(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each store's health, from its replenishment priorities and inbound delays."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["store_health"]
+    return Tables.landed(spark, landing_dir)["store_health"]
 
 
 def warehouse_health(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each warehouse's health, from the replenishment needs of the stores that it serves."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["warehouse_health"]
+    return Tables.landed(spark, landing_dir)["warehouse_health"]
 
 
 def entity_health_overview(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many entities of each type lie in each risk band."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position", "silver_shipments")["entity_health_overview"]
+    return Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS)["entity_health_overview"]
 
 
 def worst_health_entities(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 20 entities with the worst health scores."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position", "silver_shipments")["worst_health_entities"]
+    return Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS)["worst_health_entities"]
 
 
 def _refresh(spark: SparkSession, landing_dir: str, lake_dir: str | None, view: str, *shared: str) -> DataFrame:

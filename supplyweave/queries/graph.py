@@ -12,7 +12,8 @@ from supplyweave.operators.graph.model import SHIPMENT_LEGS
 from supplyweave.operators.masters import updated_before
 from supplyweave.operators.relational import union_all
 from supplyweave.plans import graph, quality
-from supplyweave.plans.tables import GOLD, Tables
+from supplyweave.plans.definitions import GOLD
+from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 from supplyweave.plans.update import rebuild
 from supplyweave.session import concurrently
 from supplyweave.sources.keyed_table import BOOKKEEPING
@@ -39,7 +40,7 @@ def graph_validation(spark: SparkSession, landing_dir: str, lake_dir: str | None
 
 def graph_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The nodes behind the validation's orphan counts, so that the missing master records can be chased."""
-    tables = Tables.landed(spark, landing_dir).sharing("inventory_position", "Shipment")
+    tables = Tables.landed(spark, landing_dir).sharing("Shipment")
     names = [name for pair in validation.ORPHAN_CHECKS.values() for name in pair]
     return union_all(validation.orphans(dict(zip(names, tables.fetch(*names)))))
 
@@ -61,7 +62,7 @@ def graph_nodes_store(spark: SparkSession, landing_dir: str, lake_dir: str | Non
 
 def graph_nodes_warehouse(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Warehouse nodes, with their utilisation and the number of stores that they serve."""
-    return _upsert(Tables.landed(spark, landing_dir).sharing("inventory_position"), lake_dir, "Warehouse")
+    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "Warehouse")
 
 
 def graph_nodes_customer(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -91,12 +92,12 @@ def graph_edges_supplies(spark: SparkSession, landing_dir: str, lake_dir: str |
 
 def graph_edges_serves(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """SERVES edges from warehouses to the stores that they replenish."""
-    return _upsert(Tables.landed(spark, landing_dir).sharing("inventory_position"), lake_dir, "SERVES")
+    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "SERVES")
 
 
 def graph_edges_stocks(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """STOCKS edges from stores and warehouses to the products that they hold."""
-    return _upsert(Tables.landed(spark, landing_dir).sharing("inventory_position"), lake_dir, "STOCKS")
+    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "STOCKS")
 
 
 def graph_edges_shipments(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -150,5 +151,5 @@ def _upsert(tables: Tables, lake_dir: str | None, *names: str) -> DataFrame:
 
 def _signals(spark: SparkSession, landing_dir: str, lake_dir: str | None) -> list[DataFrame]:
     names = ("RiskSignal", "HAS_HEALTH_STATUS")
-    tables = Tables.landed(spark, landing_dir).sharing("inventory_position", "silver_shipments")
+    tables = Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS)
     return tables.storing(graph.element_writers(Lakehouse(spark, lake_dir), names)).fetch(*names)

@@ -17,7 +17,7 @@ RETURN_REVIEW_DAY = date(2026, 5, 1)
 
 def supplier_outage_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The products, locations, customers and revenue that each supplier's failure would touch."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["supplier_outage_impact"]
+    return Tables.landed(spark, landing_dir)["supplier_outage_impact"]
 
 
 def supplier_concentration(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -76,5 +76,5 @@ def approx_delay_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _transfers(spark: SparkSession, landing_dir: str, lake_dir: str | None) -> Tables:
-    tables = Tables.landed(spark, landing_dir).sharing("inventory_position", "STOCKS")
+    tables = Tables.landed(spark, landing_dir).sharing("STOCKS")
     return tables.storing(gold_writers(Lakehouse(spark, lake_dir), ["inventory_transfer_orders"]))

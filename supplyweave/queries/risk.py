@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyweave.plans.tables import Tables
+from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 
 
 def risk_supplier_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -19,17 +19,17 @@ def high_demand_high_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def risk_urgent_replenishment(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every store and product that needs urgent replenishment, with the warehouse that has to act."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["risk_urgent_replenishment"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels")["risk_urgent_replenishment"]
 
 
 def top_urgent_replenishments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 20 urgent replenishments with the highest reorder points."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["top_urgent_replenishments"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels")["top_urgent_replenishments"]
 
 
 def warehouses_most_at_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The warehouses, ranked by how many of their stores are at high risk."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["warehouses_most_at_risk"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels")["warehouses_most_at_risk"]
 
 
 def risk_delayed_shipments(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -54,34 +54,29 @@ def stockout_and_delay_products(spark: SparkSession, landing_dir: str) -> DataFr
 
 def supplier_delay_to_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Which suppliers' late deliveries reach which stores through their warehouses."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position")["supplier_delay_to_stores"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels")["supplier_delay_to_stores"]
 
 
 def risk_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every risky path from supplier through product and store to warehouse, with the shipments on it."""
-    return _network(spark, landing_dir)["risk_end_to_end"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels", "shipment_ratings")["risk_end_to_end"]
 
 
 def product_risk_context(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All graph facts about each product, as grounding for questions about its risk."""
-    return _network(spark, landing_dir)["product_risk_context"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels", "shipment_ratings")["product_risk_context"]
 
 
 def risk_explanation_texts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A short explanation of every at-risk entity, with its evidence from the graph and what to do."""
-    return _network(spark, landing_dir).sharing("silver_supplier_performance")["risk_explanation_texts"]
+    return Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS, "supplier_ratings")["risk_explanation_texts"]
 
 
 def risk_propagation_paths(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many steps each connected node lies from the nearest high-risk supplier, and from which."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position", "Shipment")["risk_propagation_paths"]
+    return Tables.landed(spark, landing_dir).sharing("stock_levels", "Shipment")["risk_propagation_paths"]
 
 
 def risk_exposure_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each entity's risk once that of its neighbours, and of theirs, is taken into account."""
-    return _network(spark, landing_dir)["risk_exposure_scores"]
-
-
-def _network(spark: SparkSession, landing_dir: str) -> Tables:
-    """For questions that reach stock and shipments along several paths."""
-    return Tables.landed(spark, landing_dir).sharing("inventory_position", "silver_shipments")
+    return Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS)["risk_exposure_scores"]
