@@ -78,7 +78,8 @@ def tune(series: DataFrame, start: int) -> Smoothing:
     )
     misses = " + ".join(f"abs(actuals[{week}] - guess)" for week in range(HORIZON_WEEKS))
     errors = summarise(guesses, ["candidate"], f"round(avg(({misses}) / sqrt(plain_mean + 1)), 9) AS error")
-    return CANDIDATES[errors.orderBy("error", "candidate").first().candidate]
+    best = errors.orderBy("error", "candidate").first()
+    return CANDIDATES[best.candidate] if best else Smoothing()
 
 
 def forecast(series: DataFrame, cutoff: date, start: int, smoothing: Smoothing) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from supplyweave.functions.instants import clock_text, utc_clock
+from supplyweave.operators.graph.model import Element
 
 SHIPMENT_PROPERTIES = (
     "event_id",
@@ -26,6 +27,9 @@ SHIPMENT_PROPERTIES = (
 )
 SHIPMENT_ALTERNATIVES = {"supplier_risk_band": "computed_supplier_risk_band", "product_category": "category"}
 
+# The importer's names for the Spark types that plain values can have.
+_IMPORT_TYPES = {"string": "string", "boolean": "boolean", "int": "int", "bigint": "long", "double": "double"}
+
 
 def as_properties(rows: DataFrame, properties: Sequence[str], alternatives: Mapping[str, str]) -> DataFrame:
     """Exactly the listed columns, so that an importer keeps working while the source's columns change.
@@ -42,6 +46,21 @@ def as_properties(rows: DataFrame, properties: Sequence[str], alternatives: Mapp
     return rows.selectExpr(*columns)
 
 
+def as_import_rows(rows: DataFrame, element: Element) -> DataFrame:
+    """Nodes or edges under the column headers of openCypher bulk importers.
+
+    Ids of different node types may coincide, so a node is known to the importer as ``type|id``.
+    """
+    plain = as_properties(rows, rows.columns, {})
+    *id_headers, name_header = (":ID", ":LABEL") if element.kind == "node" else (":START_ID", ":END_ID", ":TYPE")
+    ids = (f"concat({node_type}, '|', {node_id})" for node_type, node_id in element.ends)
+    return plain.selectExpr(
+        *(f"{value} AS `{header}`" for value, header in zip(ids, id_headers)),
+        f"'{element.name}' AS `{name_header}`",
+        *(f"{name} AS `{name}:{_IMPORT_TYPES[data_type]}`" for name, data_type in plain.dtypes),
+    )
+
+
 def _plain(column: str, data_type: T.DataType) -> str:
     match data_type:
         case T.DateType():

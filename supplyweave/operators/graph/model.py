@@ -1,4 +1,4 @@
-"""The labels and edge types of the supply graph, with their keys."""
+"""The labels and edge types of the supply graph, with their keys and ends."""
 
 from __future__ import annotations
 
@@ -7,50 +7,65 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Element:
-    """A node label or an edge type. ``key`` is a node's id, or the ids of an edge's two ends."""
+    """A node label or an edge type.
+
+    ``key`` are the columns that identify a row. ``ends`` gives expressions for the type and the id of a
+    node: one pair for a node itself, and for an edge one for its start and one for its end.
+    """
 
-    kind: str
     name: str
     key: tuple[str, ...]
+    ends: tuple[tuple[str, str], ...]
+
+    @property
+    def kind(self) -> str:
+        """Either ``node`` or ``edge``."""
+        return "node" if len(self.ends) == 1 else "edge"
 
 
 @dataclass(frozen=True)
 class ShipmentLeg:
     """An edge type that leads from a shipment to the ``target`` node named in one of its columns."""
 
-    edge_type: str
     target: str
     id_column: str
     applies: str
 
 
 SHIPMENT_LEGS = {
-    leg.edge_type: leg
-    for leg in (
-        ShipmentLeg("MOVES", "product", "product_id", "true"),
-        ShipmentLeg("FROM_SUPPLIER", "supplier", "source_id", "source_type = 'supplier'"),
-        ShipmentLeg("FROM_WAREHOUSE", "warehouse", "source_id", "source_type = 'warehouse'"),
-        ShipmentLeg("TO_STORE", "store", "destination_id", "destination_type = 'store'"),
-        ShipmentLeg("TO_WAREHOUSE", "warehouse", "destination_id", "destination_type = 'warehouse'"),
-    )
+    "MOVES": ShipmentLeg("product", "product_id", "true"),
+    "FROM_SUPPLIER": ShipmentLeg("supplier", "source_id", "source_type = 'supplier'"),
+    "FROM_WAREHOUSE": ShipmentLeg("warehouse", "source_id", "source_type = 'warehouse'"),
+    "TO_STORE": ShipmentLeg("store", "destination_id", "destination_type = 'store'"),
+    "TO_WAREHOUSE": ShipmentLeg("warehouse", "destination_id", "destination_type = 'warehouse'"),
 }
 
+
+def _end(node_type: str, id_column: str | None = None) -> tuple[str, str]:
+    return f"'{node_type}'", id_column or f"{node_type}_id"
+
+
+def _element(name: str, *ends: tuple[str, str], type_column: str | None = None) -> Element:
+    ids = tuple(id_column for _, id_column in ends)
+    return Element(name, (type_column, *ids) if type_column else ids, ends)
+
+
 NODES = (
-    Element("node", "Supplier", ("supplier_id",)),
-    Element("node", "Product", ("product_id",)),
-    Element("node", "Store", ("store_id",)),
-    Element("node", "Warehouse", ("warehouse_id",)),
-    Element("node", "Customer", ("customer_id",)),
-    Element("node", "Shipment", ("shipment_id",)),
-    Element("node", "RiskSignal", ("risk_signal_id",)),
+    _element("Supplier", _end("supplier")),
+    _element("Product", _end("product")),
+    _element("Store", _end("store")),
+    _element("Warehouse", _end("warehouse")),
+    _element("Customer", _end("customer")),
+    _element("Shipment", _end("shipment")),
+    _element("RiskSignal", _end("risk_signal")),
 )
 
 EDGES = (
-    Element("edge", "SUPPLIES", ("supplier_id", "product_id")),
-    Element("edge", "SERVES", ("warehouse_id", "store_id")),
-    Element("edge", "STOCKS", ("location_type", "location_id", "product_id")),
-    *(Element("edge", edge_type, ("shipment_id", "target_id")) for edge_type in SHIPMENT_LEGS),
-    Element("edge", "HAS_HEALTH_STATUS", ("entity_type", "entity_id", "risk_signal_id")),
+    _element("SUPPLIES", _end("supplier"), _end("product")),
+    _element("SERVES", _end("warehouse"), _end("store")),
+    _element("STOCKS", ("location_type", "location_id"), _end("product"), type_column="location_type"),
+    *(_element(name, _end("shipment"), _end(leg.target, "target_id")) for name, leg in SHIPMENT_LEGS.items()),
+    _element("HAS_HEALTH_STATUS", ("entity_type", "entity_id"), _end("risk_signal"), type_column="entity_type"),
 )
 
 ELEMENTS = {element.name: element for element in NODES + EDGES}

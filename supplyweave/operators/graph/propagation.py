@@ -6,12 +6,12 @@ that it was working on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count, islice
+from collections.abc import Iterator, Sequence
+from itertools import chain, count, islice
 
 from pyspark.sql import DataFrame
 
-from supplyweave.operators.graph.model import SHIPMENT_LEGS
+from supplyweave.operators.graph.model import ELEMENTS
 from supplyweave.operators.relational import lookup, summarise, union_all
 from supplyweave.session import together
 from supplyweave.sources.lakehouse import Lakehouse, materialise
@@ -19,20 +19,14 @@ from supplyweave.sources.lakehouse import Lakehouse, materialise
 _NODE = ["node_type", "node_id"]
 _STEPS_PER_CHECK = 6
 
+# The most entities whose estimates, 32 bytes each, are broadcast to spare the links a shuffle.
+MAX_BROADCAST_ENTITIES = 2_000_000
 
-def network_links(supplies: DataFrame, serves: DataFrame, stocks: DataFrame, *shipment_edges: DataFrame) -> DataFrame:
-    """The given edges in one layout, each once: a node, and the other node that it touches."""
-    target_types = ", ".join(f"'{edge_type}', '{leg.target}'" for edge_type, leg in SHIPMENT_LEGS.items())
-    links = [
-        supplies.selectExpr("'supplier'", "supplier_id", "'product'", "product_id"),
-        serves.selectExpr("'warehouse'", "warehouse_id", "'store'", "store_id"),
-        stocks.selectExpr("location_type", "location_id", "'product'", "product_id"),
-        *(
-            edges.selectExpr("'shipment'", "shipment_id", f"map({target_types})[edge_type]", "target_id")
-            for edges in shipment_edges
-        ),
-    ]
-    return union_all(link.toDF(*_NODE, "other_type", "other_id") for link in links)
+
+def network_links(edge_types: Sequence[str], *edges: DataFrame) -> DataFrame:
+    """The edge tables of the given types in one layout, each edge once: a node, and the other node that it touches."""
+    ends = (rows.selectExpr(*chain(*ELEMENTS[name].ends)) for name, rows in zip(edge_types, edges, strict=True))
+    return union_all(link.toDF(*_NODE, "other_type", "other_id") for link in ends)
 
 
 def hops_from_risky_suppliers(suppliers: DataFrame, links: DataFrame) -> DataFrame:
@@ -77,21 +71,23 @@ def exposure_scores(
     """
     if not 0 < neighbour_share < 1:
         raise ValueError("neighbour_share must lie between 0 and 1")
+    own_risk = "(100 - health_score) / 100 AS own_risk"
     entities = materialise(
-        signals.selectExpr(
-            "monotonically_increasing_id() AS node", "entity_type", "entity_id", "(100 - health_score) / 100 AS own_risk"
-        )
+        signals.selectExpr("monotonically_increasing_id() AS node", "entity_type", "entity_id", own_risk)
+    )
+    channels, (entity_count, least, greatest) = together(
+        links.sparkSession,
+        lambda: materialise(_channels(entities, links)),
+        entities.selectExpr("count(*)", "coalesce(min(own_risk), 0)", "coalesce(max(own_risk), 1)").first,
     )
-    channels = materialise(_channels(entities, links))
     state = entities.selectExpr("node", "own_risk", "own_risk AS estimate", "own_risk AS last_estimate")
     weights = _chebyshev_weights(neighbour_share)
     while True:
         for weight in islice(weights, _STEPS_PER_CHECK):
+            state = state.hint("broadcast") if entity_count <= MAX_BROADCAST_ENTITIES else state
             state = _averaging_step(state, channels, neighbour_share, weight)
         state = materialise(state)
-        correction, least, greatest = state.selectExpr(
-            "coalesce(max(abs(exposure - last_estimate)), 0)", "coalesce(min(own_risk), 0)", "coalesce(max(own_risk), 1)"
-        ).first()
+        (correction,) = state.selectExpr("coalesce(max(abs(exposure - last_estimate)), 0)").first()
         if correction * neighbour_share / (1 - neighbour_share) <= tolerance:
             break
     return entities.join(state.drop("own_risk"), "node").selectExpr(

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from supplyweave.functions.sql import Value, literal
 
 _ALL_PARTITIONS = 1_000_000
 
@@ -52,6 +55,13 @@ def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=allow_missing_columns), frames)
 
 
+def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence[Value]] = ()) -> DataFrame:
+    """A few literal rows, by default none. Unlike ``createDataFrame`` this starts no Python worker."""
+    struct = f"STRUCT<{schema}>" if isinstance(schema, str) else schema.simpleString()
+    values = ", ".join(f"CAST(struct({', '.join(map(literal, row))}) AS {struct})" for row in rows)
+    return spark.sql(f"SELECT inline(CAST(array({values}) AS ARRAY<{struct}>))")
+
+
 def _forget_layout(rows: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no row, but Spark no longer assumes where a key lies."""
     return rows.coalesce(_ALL_PARTITIONS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from supplyweave.operators.audits import continuity, quarantine
 from supplyweave.operators.events import EVENT_TABLES, EventTable
-from supplyweave.operators.relational import union_all
+from supplyweave.operators.relational import small_table, union_all
 from supplyweave.session import concurrently, together
 from supplyweave.sources import json_lines
 from supplyweave.sources.feeds import Feed
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 AUDIT_RUNS = "monitoring/message_audits"
 
+_AUDIT_SCHEMA = "audit STRING, messages_checked BIGINT, all_passed BOOLEAN"
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -39,11 +41,8 @@ def record_audit(lake: Lakehouse, name: str, checked: Iterable[DataFrame], viola
         lambda: counts.selectExpr("sum(message_count)").first()[0],
     )
     audit = Audit(stored, message_count, stored.isEmpty())
-    summary = lake.spark.sql(
-        "SELECT ? AS audit, bigint(?) AS messages_checked, ? AS all_passed, current_timestamp() AS checked_at",
-        args=[name, audit.messages_checked, audit.all_passed],
-    )
-    lake.append(AUDIT_RUNS, summary)
+    summary = small_table(lake.spark, _AUDIT_SCHEMA, [(name, audit.messages_checked, audit.all_passed)])
+    lake.append(AUDIT_RUNS, summary.selectExpr("*", "current_timestamp() AS checked_at"))
     log.info("%s: %d messages checked, %s", name, message_count, "all passed" if audit.all_passed else "some failed")
     return audit
 

@@ -16,6 +16,8 @@ from supplyweave.operators.graph.model import SHIPMENT_LEGS
 from supplyweave.sources.feeds import FEEDS
 
 _NAMED_ENTITIES = ("supplier", "product", "store", "warehouse")
+_ENTITY_EDGES = ("SUPPLIES", "SERVES", "STOCKS")
+_NETWORK_EDGES = (*_ENTITY_EDGES, *SHIPMENT_LEGS)
 
 BRONZE_EVENTS = {feed.bronze_table: (partial(messages.to_bronze, feed=feed), feed.name) for feed in FEEDS}
 
@@ -137,8 +139,8 @@ GRAPH = {
 
 REPORT_PARTS = {
     "returns": (returns.distinct_returns, "product_returns"),
-    "entity_links": (propagation.network_links, "SUPPLIES", "SERVES", "STOCKS"),
-    "all_links": (propagation.network_links, "SUPPLIES", "SERVES", "STOCKS", *SHIPMENT_LEGS),
+    "entity_links": (partial(propagation.network_links, _ENTITY_EDGES), *_ENTITY_EDGES),
+    "all_links": (partial(propagation.network_links, _NETWORK_EDGES), *_NETWORK_EDGES),
 }
 
 REPORTS = {

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import first_match
+from supplyweave.operators.graph.export import as_import_rows
 from supplyweave.operators.graph.model import EDGES, ELEMENTS, NODES
 from supplyweave.operators.graph.sync import edge_changes
 from supplyweave.operators.graph.validation import READINESS_QUESTIONS, check_graph
 from supplyweave.operators.relational import union_all
 from supplyweave.plans import quality
-from supplyweave.plans.definitions import FULL_TABLE_OF, GOLD, REPORTS, SILVER_EVENTS, SILVER_MASTERS
-from supplyweave.plans.tables import Tables, Writers, given, stored
+from supplyweave.plans.definitions import FULL_TABLE_OF, REPORTS
+from supplyweave.plans.tables import Tables, Writers, given
 from supplyweave.session import concurrently
 from supplyweave.sources.keyed_table import BOOKKEEPING, KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse, materialise
@@ -22,6 +23,15 @@ from supplyweave.sources.lakehouse import Lakehouse, materialise
 # How many syncs write only their changes before the edge table is rewritten in one piece.
 SYNCS_PER_SNAPSHOT = 24
 
+# CSV as in RFC 4180, with text kept exactly.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def element_table(lake: Lakehouse, name: str) -> KeyedTable:
     """The table of a node label or an edge type."""
@@ -30,7 +40,10 @@ def element_table(lake: Lakehouse, name: str) -> KeyedTable:
 
 
 def element_writers(lake: Lakehouse, names: Iterable[str] = ELEMENTS) -> Writers:
-    """Writers that upsert the named elements. They keep keys unique and not null, and delete nothing."""
+    """Writers that upsert the named elements by their keys. They leave out null keys and delete nothing.
+
+    Every node and edge operator gives one row per key, and the upsert keeps it so.
+    """
 
     def upsert(name: str, rows: DataFrame) -> DataFrame:
         table = element_table(lake, name)
@@ -40,12 +53,6 @@ def element_writers(lake: Lakehouse, names: Iterable[str] = ELEMENTS) -> Writers
     return {name: partial(upsert, name) for name in names}
 
 
-def lakehouse_tables(lake: Lakehouse, graph: Mapping[str, DataFrame] | None = None) -> Tables:
-    """Tables that start from the stored silver and gold layers, and from the given graph elements."""
-    readers = stored(lake, "silver", SILVER_MASTERS | SILVER_EVENTS) | stored(lake, "gold", GOLD)
-    return Tables(lake.spark, readers | given(graph or {}))
-
-
 def read_graph(lake: Lakehouse) -> dict[str, DataFrame]:
     """The node and edge tables that have been stored, by element name."""
     found = concurrently(lake.spark, lambda name: element_table(lake, name).read(), ELEMENTS)
@@ -57,19 +64,33 @@ def load_graph(lake: Lakehouse) -> DataFrame:
     graph: dict[str, DataFrame] = {}
     for elements in (NODES, EDGES):
         names = [element.name for element in elements]
-        tables = lakehouse_tables(lake, graph).storing(element_writers(lake, names))
+        tables = Tables.in_lakehouse(lake, given(graph)).storing(element_writers(lake, names))
         graph.update(zip(names, tables.fetch(*names)))
-    return union_all(
-        rows.selectExpr(f"'{ELEMENTS[name].kind}' AS element_kind", f"'{name}' AS element_name", "count(*) AS element_count")
-        for name, rows in graph.items()
-    )
+    return _count_elements(graph)
+
+
+def export_graph(lake: Lakehouse) -> DataFrame:
+    """Replace ``export/graph`` with CSV files for a graph database's bulk importer; count the rows in them.
+
+    Every executor writes its own files, so no row passes through a single client.
+    """
+
+    def export(name: str) -> DataFrame:
+        rows, folder = as_import_rows(graph[name], ELEMENTS[name]), lake.path(f"export/graph/{name}")
+        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
+        return lake.spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(folder)
+
+    graph = read_graph(lake)
+    if not graph:
+        raise FileNotFoundError(f"No graph has been loaded into {lake.root}.")
+    return _count_elements(dict(zip(graph, concurrently(lake.spark, export, graph))))
 
 
 def validate_graph(lake: Lakehouse, environment: str = "dev") -> DataFrame:
     """Check the stored graph, record the checks beside the other quality results, and raise if one fails."""
     graph = read_graph(lake)
     questions = [name for name in READINESS_QUESTIONS if graph.keys() >= _elements_read_by(name)]
-    answers = dict(zip(questions, lakehouse_tables(lake, graph).fetch(*questions)))
+    answers = dict(zip(questions, Tables.in_lakehouse(lake, given(graph)).fetch(*questions)))
     results = check_graph(lake.spark, graph | answers).selectExpr(
         "check_name AS rule_name",
         "concat('The check found ', found_count, '.') AS description",
@@ -108,6 +129,11 @@ def sync_edges(lake: Lakehouse, edge_type: str, snapshot: DataFrame, tolerances:
     )
 
 
+def _count_elements(graph: Mapping[str, DataFrame]) -> DataFrame:
+    counts = (rows.selectExpr(f"'{ELEMENTS[name].kind}'", f"'{name}'", "count(*)") for name, rows in graph.items())
+    return union_all(count.toDF("element_kind", "element_name", "element_count") for count in counts)
+
+
 def _elements_read_by(question: str) -> set[str]:
     _operator, *inputs = REPORTS[question]
     return {FULL_TABLE_OF.get(name, name) for name in inputs}

@@ -24,8 +24,7 @@ def load_bronze(lake: Lakehouse, landing: Landing) -> DataFrame:
     """Replace the five bronze tables with the landed rows and their lineage; report what each now holds."""
 
     def load(master: Master) -> DataFrame:
-        rows = masters.with_lineage(landing.read(master.landed_table), master)
-        return masters.bronze_account(lake.replace(f"bronze/{master.bronze_table}", rows), master)
+        return masters.bronze_account(replace_bronze(lake, landing, master), master)
 
     return union_all(concurrently(lake.spark, load, MASTERS))
 
@@ -40,11 +39,22 @@ def load_silver(lake: Lakehouse) -> DataFrame:
     return union_all(concurrently(lake.spark, load, MASTERS))
 
 
+def load_master(lake: Lakehouse, landing: Landing, master: Master) -> DataFrame:
+    """Take one landed master through bronze to silver, and return the silver table as stored."""
+    return replace_silver(lake, master, replace_bronze(lake, landing, master))
+
+
 def clean_landed(lake: Lakehouse, landing: Landing, master: Master) -> DataFrame:
     """Replace one silver table straight from its landed files, and return it as stored."""
     return replace_silver(lake, master, masters.with_lineage(landing.read(master.landed_table), master))
 
 
+def replace_bronze(lake: Lakehouse, landing: Landing, master: Master) -> DataFrame:
+    """Replace one bronze table with its landed rows and their lineage, and return it as stored."""
+    rows = masters.with_lineage(landing.read(master.landed_table), master)
+    return lake.replace(f"bronze/{master.bronze_table}", rows)
+
+
 def replace_silver(lake: Lakehouse, master: Master, bronze: DataFrame) -> DataFrame:
     """Replace one silver table with the current records among its bronze rows, and return it as stored."""
     records = masters.current_records(bronze, master).selectExpr("*", "current_timestamp() AS _silver_processed_at")

@@ -15,10 +15,11 @@ from supplyweave.functions.sql import literal
 from supplyweave.operators.quality import suites
 from supplyweave.operators.quality.rules import RulesByTable, evaluate, summarise_runs, tables_read_by
 from supplyweave.operators.quality.suites import Suite
+from supplyweave.operators.relational import small_table
 from supplyweave.plans.update import run_update
 from supplyweave.session import concurrently
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.sources.landing import FeedSource
+from supplyweave.sources.landing import FeedSource, Landing
 
 log = logging.getLogger(__name__)
 
@@ -87,13 +88,15 @@ def results_of(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
         return error.results
 
 
-def run_validated_update(lake: Lakehouse, source: FeedSource, environment: str = "dev") -> DataFrame:
+def run_validated_update(
+    lake: Lakehouse, source: FeedSource, environment: str = "dev", masters: Landing | None = None
+) -> DataFrame:
     """Update the lakehouse, then run the bronze, silver and gold gates; report one row per task.
 
     The first gate that fails ends the job with its error, and the gates after it are skipped. The tables
     that the update wrote stay either way.
     """
-    run_update(lake, source)
+    run_update(lake, source, masters)
     tasks = [("run_update", "SUCCEEDED", None, None)]
     failure = None
     for suite in UPDATE_GATES:
@@ -107,9 +110,10 @@ def run_validated_update(lake: Lakehouse, source: FeedSource, environment: str =
             failure, results = error, error.results
         counts = results.selectExpr("count(*)", "count_if(status = 'FAIL')").first()
         tasks.append((task, "FAILED" if failure else "SUCCEEDED", *counts))
-    report = lake.spark.createDataFrame(
-        [(task, order, *outcome) for order, (task, *outcome) in enumerate(tasks, start=1)],
+    report = small_table(
+        lake.spark,
         "task_key STRING, task_order INT, task_status STRING, rule_count BIGINT, failed_rule_count BIGINT",
+        [(task, order, *outcome) for order, (task, *outcome) in enumerate(tasks, start=1)],
     )
     if failure:
         raise QualityGateError(str(failure), report) from failure

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.functions.instants import utc_midnight
 from supplyweave.operators import events, masters
-from supplyweave.plans.definitions import DEFINITIONS, FULL_TABLE_OF
+from supplyweave.plans.definitions import DEFINITIONS, FULL_TABLE_OF, GOLD, SILVER_EVENTS, SILVER_MASTERS
 from supplyweave.session import concurrently
 from supplyweave.sources.feeds import FEEDS
 from supplyweave.sources.lakehouse import Lakehouse, materialise
@@ -74,6 +74,12 @@ class Tables:
 
         return cls(spark, {name: partial(read, name) for name in _KNOWN_BEFORE})
 
+    @classmethod
+    def in_lakehouse(cls, lake: Lakehouse, readers: Readers | None = None) -> Tables:
+        """Everything derived from the stored silver and gold layers, and from any further tables with a reader."""
+        layers = stored(lake, "silver", SILVER_MASTERS | SILVER_EVENTS) | stored(lake, "gold", GOLD)
+        return cls(lake.spark, layers | (readers or {}))
+
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
         """Everything derived from the given DataFrames."""

@@ -12,7 +12,7 @@ from supplyweave.operators.masters import MASTERS
 from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import union_all
 from supplyweave.plans.definitions import BRONZE_EVENTS, GOLD, SILVER_EVENTS, SILVER_MASTERS
-from supplyweave.plans.master_load import clean_landed
+from supplyweave.plans.master_load import clean_landed, load_master
 from supplyweave.plans.tables import Tables, Writers, stored
 from supplyweave.sources.feeds import FEEDS
 from supplyweave.sources.lakehouse import Lakehouse
@@ -25,11 +25,11 @@ GOLD_STAMP = "gold_updated_at"
 _LAYERS = {"bronze": BRONZE_EVENTS, "silver": SILVER_EVENTS, "gold": GOLD}
 
 
-def run_update(lake: Lakehouse, source: FeedSource) -> DataFrame:
+def run_update(lake: Lakehouse, source: FeedSource, masters: Landing | None = None) -> DataFrame:
     """Take in the new messages and refresh the gold views; report the rows in each of the 19 tables.
 
-    The silver masters must be in the lakehouse already. Each table starts as soon as its inputs are stored.
-    The update can be stopped at any point and run again.
+    The master tables are reloaded from the landing folder ``masters``; without it the stored ones are used.
+    Each table starts as soon as its inputs are stored. The update can be stopped at any point and run again.
     """
 
     def load_silver(table: EventTable) -> DataFrame:
@@ -43,6 +43,8 @@ def run_update(lake: Lakehouse, source: FeedSource) -> DataFrame:
         **{feed.bronze_table: partial(bronze.ingest, lake, source, feed) for feed in FEEDS},
         **{table.name: partial(load_silver, table) for table in EVENT_TABLES},
     }
+    if masters:
+        readers |= {master.silver_table: partial(load_master, lake, masters, master) for master in MASTERS}
     tables = Tables(lake.spark, readers).storing(gold_writers(lake))
     tables.fetch(*GOLD)
     return union_all(

@@ -8,7 +8,6 @@ from supplyweave.functions.instants import utc_month
 from supplyweave.operators import events, messages
 from supplyweave.operators.events import EventTable
 from supplyweave.operators.relational import union_all
-from supplyweave.plans import master_load
 from supplyweave.plans.tables import Tables
 from supplyweave.plans.update import run_update
 from supplyweave.session import concurrently
@@ -42,8 +41,7 @@ def event_lakehouse_update(
 ) -> DataFrame:
     """Load the masters, take the new messages through bronze and silver, refresh gold, and count every table."""
     lake, landing = Lakehouse(spark, lake_dir, progress_dir), Landing(spark, landing_dir)
-    master_load.load_masters(lake, landing)
-    return run_update(lake, landing)
+    return run_update(lake, landing, masters=landing)
 
 
 def silver_orders(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,13 @@ def graph_validation(spark: SparkSession, landing_dir: str, lake_dir: str | None
     return quality.results_of(graph.validate_graph, lake).selectExpr("rule_name AS check_name", "found_count", "status")
 
 
+def graph_bulk_export(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load the graph, write it as files for a graph database's bulk importer, and count the rows in those."""
+    lake = Lakehouse(spark, lake_dir)
+    graph_load(spark, landing_dir, lake.root)
+    return graph.export_graph(lake)
+
+
 def graph_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The nodes behind the validation's orphan counts, so that the missing master records can be chased."""
     tables = Tables.landed(spark, landing_dir).sharing("Shipment")

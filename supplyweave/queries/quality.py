@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyweave.operators.quality import suites
 from supplyweave.operators.quality.rules import RulesByTable, tables_read_by
 from supplyweave.operators.quality.suites import Suite
-from supplyweave.plans import master_load, quality
+from supplyweave.plans import quality
 from supplyweave.plans.update import rebuild
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import Landing
@@ -65,8 +65,7 @@ def event_validation_job(
 ) -> DataFrame:
     """Update the lakehouse and run its three gates until one fails; report how each task ended."""
     lake, landing = Lakehouse(spark, lake_dir), Landing(spark, landing_dir)
-    master_load.load_masters(lake, landing)
-    return quality.results_of(quality.run_validated_update, lake, landing, environment)
+    return quality.results_of(quality.run_validated_update, lake, landing, environment, landing)
 
 
 def _validate(spark: SparkSession, landing_dir: str, lake_dir: str | None, suite: Suite, *shared: str) -> DataFrame:

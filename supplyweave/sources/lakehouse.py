@@ -1,13 +1,14 @@
-"""Parquet tables under one root folder, on any file system that Hadoop can reach."""
+"""Parquet tables under one root folder."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from supplyweave.sources.files import Files
+
 
 class Lakehouse:
     """Tables are named ``<layer>/<table>`` and stored in the folder of that name.
@@ -18,9 +19,8 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, progress_root: str | None = None):
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop_settings = spark._jsc.hadoopConfiguration()
-        self.root = root or self._scratch_folder()
+        self.files = Files(spark)
+        self.root = root or self.files.make_scratch_folder(checkpoint_folder(spark))
         self.progress_root = progress_root or f"{self.root}/_progress"
 
     def path(self, table: str) -> str:
@@ -33,18 +33,7 @@ class Lakehouse:
 
     def exists(self, table: str) -> bool:
         """Whether a table, a part of one or a marker file is there."""
-        file_system, path = self._resolve(self.path(table))
-        return file_system.exists(path)
-
-    def has_progress(self, stream: str) -> bool:
-        """Whether a stream has ever been started."""
-        file_system, path = self._resolve(self.progress(stream))
-        return file_system.exists(path)
-
-    def size(self, table: str) -> int:
-        """The bytes that a stored table takes."""
-        file_system, path = self._resolve(self.path(table))
-        return file_system.getContentSummary(path).getLength()
+        return self.files.exists(self.path(table))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Giving its schema saves the job that would look it up."""
@@ -63,40 +52,19 @@ class Lakehouse:
 
     def publish(self, draft: str, part: str) -> None:
         """Make a finished draft folder a part of a table in one rename, unless the table has that part already."""
-        file_system, destination = self._resolve(self.path(part))
-        if file_system.exists(destination):
-            return
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(self._hadoop_path(self.path(draft)), destination):
-            raise OSError(f"Cannot publish {self.path(draft)} as {self.path(part)}.")
+        if not self.exists(part):
+            self.files.rename(self.path(draft), self.path(part))
 
     def parts(self, table: str, label: str, complete: bool = True) -> list[str]:
         """The sorted values of the table's ``<label>=<value>`` folders; by default of those written to the end."""
-        file_system, pattern = self._resolve(f"{self.path(table)}/{label}=*" + ("/_SUCCESS" if complete else ""))
-        found = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
-        return sorted(path.removesuffix("/_SUCCESS").rpartition("=")[2] for path in found)
+        marker = "/_SUCCESS" if complete else ""
+        found = self.files.matching(f"{self.path(table)}/{label}=*{marker}")
+        return sorted(location.removesuffix(marker).rpartition("=")[2] for location in found)
 
     def numbered_parts(self, table: str, label: str, complete: bool = True) -> list[int]:
         """``parts`` whose values are numbers, ascending."""
         return sorted(map(int, self.parts(table, label, complete)))
 
-    def touch(self, name: str) -> None:
-        """Create an empty marker file."""
-        file_system, path = self._resolve(self.path(name))
-        file_system.createNewFile(path)
-
-    def _scratch_folder(self) -> str:
-        """A new folder inside the checkpoint folder, removed again when the application ends."""
-        folder = f"{checkpoint_folder(self.spark).rstrip('/')}/supplyweave-{uuid.uuid4().hex}"
-        file_system, path = self._resolve(folder)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder
-
-    def _resolve(self, location: str):
-        path = self._hadoop_path(location)
-        return path.getFileSystem(self._hadoop_settings), path
-
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""

@@ -6,29 +6,28 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from supplyweave.sources.feeds import FEED_SCHEMA, FEEDS, Feed
+from supplyweave.sources.files import Files
 
 _FEED_NAMES = frozenset(feed.name for feed in FEEDS)
 
 
 class FeedSource(Protocol):
-    """Anything that delivers the feeds as streams of log records."""
+    """Anything that delivers the feeds."""
 
-    def stream(self, feed: Feed) -> DataFrame: ...
+    def stream(self, feed: Feed) -> DataFrame:
+        """A feed as a stream of log records in the layout of ``FEED_SCHEMA``."""
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads ``<folder>/<name>.parquet``, which may be a single file or a folder of files.
-
-    ``files_per_batch`` limits the size of a micro-batch; by default one batch takes all new files.
-    """
+    """Reads ``<folder>/<name>.parquet``, which may be a single file or a folder of files."""
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
 
     def read(self, name: str) -> DataFrame:
         """A landed table. Feeds have a declared schema; the others take theirs from the files."""
@@ -36,16 +35,19 @@ class Landing:
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, feed: Feed) -> DataFrame:
-        """A feed as a stream of its files."""
-        # The braces make the path a pattern, without which the file source refuses a single file.
-        return stream_parquet(self.spark, f"{self.folder}/{{{feed.name}.parquet}}", FEED_SCHEMA, self.files_per_batch)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream Parquet files. A file that is copied in with an old modification time is still picked up."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        """A feed as a stream of its files. All new files form one batch, so arrival order decides among them."""
+        path = f"{self.folder}/{feed.name}.parquet"
+        if not Files(self.spark).is_folder(path):
+            # The braces make the path a pattern, without which the file source refuses a single file.
+            path = f"{self.folder}/{{{feed.name}.parquet}}"
+        return _file_stream(self.spark, FEED_SCHEMA).parquet(path)
+
+
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Stream the Parquet files below a folder. Subfolders add no columns, and the folder may change between runs."""
+    return _file_stream(spark, schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def _file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that still picks up a file which is copied in with an old modification time."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")

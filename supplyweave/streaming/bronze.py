@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from supplyweave.operators.messages import BRONZE_SCHEMA, to_bronze
 from supplyweave.sources.feeds import Feed
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.sources.landing import FeedSource, stream_parquet
+from supplyweave.sources.landing import FeedSource, stream_folder
 from supplyweave.streaming.triggered import run_available
 
 
@@ -25,7 +25,7 @@ def ingest(lake: Lakehouse, source: FeedSource, feed: Feed) -> DataFrame:
 
 def stream(lake: Lakehouse, feed: Feed) -> DataFrame:
     """The bronze table as a stream. All new rows form one batch, so that arrival order decides among them."""
-    return stream_parquet(lake.spark, lake.path(_table(feed)), BRONZE_SCHEMA)
+    return stream_folder(lake.spark, lake.path(_table(feed)), BRONZE_SCHEMA)
 
 
 def _table(feed: Feed) -> str:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import utc_date
 from supplyweave.operators.messages import ARRIVAL_TIME
+from supplyweave.operators.relational import small_table
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.sources.landing import stream_parquet
-from supplyweave.streaming.triggered import no_rows, run_available, write_split
+from supplyweave.sources.landing import stream_folder
+from supplyweave.streaming.triggered import run_available, write_split
 
 
 class Inbox:
@@ -37,14 +38,13 @@ class Inbox:
             for period in self.lake.numbered_parts(backlog, "period", complete=False):
                 part = f"{backlog}/period={period}"
                 if not self.lake.exists(f"{part}/_DONE"):
-                    # A pattern, unlike a folder, may change between the runs of one stream.
-                    yield stream_parquet(self.lake.spark, self.lake.path(f"{part}/part-*"), self.messages.schema)
-                    self.lake.touch(f"{part}/_DONE")
+                    yield stream_folder(self.lake.spark, self.lake.path(part), self.messages.schema)
+                    self.lake.files.touch(self.lake.path(f"{part}/_DONE"))
 
     def received(self) -> DataFrame:
         """Everything that has come in."""
         if not self.lake.exists(self.folder):
-            return no_rows(self.lake, self.messages.schema)
+            return small_table(self.lake.spark, self.messages.schema)
         return self.lake.read(self.folder, self.messages.schema).drop("backlog", "period")
 
     def _set_down(self, backlog: DataFrame, batch_id: int) -> None:

@@ -122,5 +122,8 @@ class DailySales(LiveTable):
         return KeyedTable(self.lake, self.target, live.DAY_KEY, max_changes=BATCHES_PER_SNAPSHOT)
 
 
+LIVE_TABLES = {"current_stock": CurrentStock, "stockout_alerts": StockoutAlerts, "store_sales_daily": DailySales}
+
+
 def _stock_table(lake: Lakehouse, table: str) -> KeyedTable:
     return KeyedTable(lake, table, STOCK_KEY, precedence=live.MOVEMENT_ORDER, max_changes=BATCHES_PER_SNAPSHOT)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
 from supplyweave.operators.messages import to_bronze
-from supplyweave.operators.relational import union_all
+from supplyweave.operators.relational import small_table, union_all
 from supplyweave.sources.lakehouse import Lakehouse, materialise
-from supplyweave.sources.landing import FeedSource, stream_parquet
-from supplyweave.streaming.triggered import append_batch, batch_part, no_rows, read_appended, run_available, write_split
+from supplyweave.sources.landing import FeedSource, stream_folder
+from supplyweave.streaming.triggered import append_batch, batch_part, read_appended, run_available, write_split
 
 AUDIT_COLUMNS = ("bronze_ingestion_timestamp", "_silver_processed_at")
 
@@ -50,7 +50,7 @@ class SilverLoad:
 
     def stream(self) -> DataFrame:
         """The stored table as a stream, for the jobs that follow it."""
-        return stream_parquet(self.lake.spark, self.lake.path(f"{self.target}/batch_id=*"), self.schema)
+        return stream_folder(self.lake.spark, self.lake.path(f"{self.target}/batch_id=*"), self.schema)
 
     def insert(self, parsed: DataFrame, batch_id: int) -> None:
         """Store those of a micro-batch's events that are the first of their key.
@@ -80,13 +80,13 @@ class SilverLoad:
         """The rows of one verdict. Spark writes no folder for a verdict without rows, so that one is added."""
         if self.lake.exists(folder):
             return self.lake.read(folder, self.schema)
-        return self.lake.replace(folder, no_rows(self.lake, self.schema))
+        return self.lake.replace(folder, small_table(self.lake.spark, self.schema))
 
     def _seen_keys(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         """The keys that earlier batches accepted or rejected; of a large table, only those this batch may repeat."""
         stored = union_all(self.lake.read(table, self.schema) for table in (self.target, self.rejections))
         seen = stored.where(f"batch_id < {batch_id}").selectExpr(*self.table.key)
-        if self.lake.size(self.target) < self.sift_from_bytes:
+        if self.lake.files.size(self.lake.path(self.target)) < self.sift_from_bytes:
             return seen
         ids = materialise(parsed.selectExpr("xxhash64(event_id) AS id_hash").distinct())
         if ids.count() > MAX_BROADCAST_IDS:

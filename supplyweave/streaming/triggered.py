@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from supplyweave.operators.relational import small_table
 from supplyweave.sources.lakehouse import Lakehouse
 
 _OPEN_FILES_PER_TASK = 8
@@ -13,7 +14,7 @@ _OPEN_FILES_PER_TASK = 8
 
 def run_available(writer: DataStreamWriter, lake: Lakehouse, target: str) -> None:
     """Run the stream that feeds table ``target`` from its saved progress to the present end of its input."""
-    if lake.exists(target) and not lake.has_progress(target):
+    if lake.exists(target) and not lake.files.exists(lake.progress(target)):
         # Batch numbers would start again at 0, and new rows would be taken for replays of stored ones.
         raise RuntimeError(f"{target} exists but {lake.progress(target)} does not. Restore it, or start a new table.")
     query = writer.option("checkpointLocation", lake.progress(target)).trigger(availableNow=True).start()
@@ -43,15 +44,8 @@ def write_split(lake: Lakehouse, folder: str, batch_rows: DataFrame, column: str
     batch_rows.write.mode("overwrite").partitionBy(column).parquet(lake.path(folder))
 
 
-def no_rows(lake: Lakehouse, schema: StructType) -> DataFrame:
-    """An empty table, for a stream that has had no input yet."""
-    return lake.spark.range(0).selectExpr(
-        *(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    )
-
-
 def read_appended(lake: Lakehouse, table: str, schema: StructType) -> DataFrame:
     """A table that micro-batches append to. If none has yet, it gets an empty part so that others can read it too."""
     if not lake.exists(table):
-        append_batch(lake, table, no_rows(lake, schema), -1)
+        append_batch(lake, table, small_table(lake.spark, schema), -1)
     return lake.read(table, schema).drop("batch_id")
