@@ -6,13 +6,16 @@ from collections.abc import Iterable, Mapping, Sequence
 
 Value = str | int | float | bool | None
 
+# Spark expands ${name} even inside quotes, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """``value`` as a SQL literal."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 

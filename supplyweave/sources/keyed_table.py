@@ -44,17 +44,17 @@ class KeyedTable:
         rows = self._scan(folders)
         return rows if len(folders) == 1 else self._winners(rows)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Replace every column of the stored rows with these keys, nulls included, and add the other rows.
 
-        ``rows`` must have one row per key.
+        ``rows`` must have one row per key. Returns false, without reading them, if the version is stored already.
         """
         folders = self._live_folders()
         latest = max(folders, default=0)
         if version is None:
             version = latest + 1
         elif folders and version <= latest:
-            return
+            return False
         rows = rows.selectExpr(
             "*", f"{version} AS _first_version", f"{version} AS _last_version", "current_timestamp() AS _updated_at"
         )
@@ -62,6 +62,7 @@ class KeyedTable:
         if folders and kind == "snapshot":
             rows = self._winners(rows.unionByName(self._scan(folders), allowMissingColumns=True))
         self.lake.replace(f"{self.table}/{kind}={version}", rows)
+        return True
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The latest snapshot and the changes after it, by version."""

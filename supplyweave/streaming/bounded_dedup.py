@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from supplyweave.operators.messages import ARRIVAL_ORDER, ARRIVAL_TIME, BRONZE_SCHEMA, LATENESS_MINUTES, parse_events
 from supplyweave.operators.relational import first_per_key, summarise
@@ -35,7 +34,7 @@ class BoundedDedup:
 
     def read(self) -> DataFrame:
         """The messages that were passed on."""
-        return read_appended(self.lake, self.target, StructType.fromDDL(_OUTPUT_SCHEMA))
+        return read_appended(self.lake, self.target, _OUTPUT_SCHEMA)
 
     def memory(self, batch_id: int) -> DataFrame:
         """The ids remembered after a batch. Only the latest two batches' memories exist."""

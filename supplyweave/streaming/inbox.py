@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import utc_date
 from supplyweave.operators.messages import ARRIVAL_TIME
-from supplyweave.operators.relational import small_table
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import stream_folder
-from supplyweave.streaming.triggered import run_available, write_split
+from supplyweave.streaming.triggered import read_appended, run_available, write_split
 
 
 class Inbox:
@@ -43,9 +42,7 @@ class Inbox:
 
     def received(self) -> DataFrame:
         """Everything that has come in."""
-        if not self.lake.exists(self.folder):
-            return small_table(self.lake.spark, self.messages.schema)
-        return self.lake.read(self.folder, self.messages.schema).drop("backlog", "period")
+        return read_appended(self.lake, self.folder, self.messages.schema).drop("backlog", "period")
 
     def _set_down(self, backlog: DataFrame, batch_id: int) -> None:
         day = utc_date(ARRIVAL_TIME)

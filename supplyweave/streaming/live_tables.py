@@ -115,8 +115,13 @@ class DailySales(LiveTable):
         stored = self._table().read()
         return live.daily_sales(self.silver.read()).limit(0) if stored is None else stored.drop(*BOOKKEEPING)
 
+    def merge(self, changed_days: DataFrame, batch_id: int) -> None:
+        """Upsert one micro-batch. A replayed one is still computed, because only that saves the stream's state."""
+        if not self._table().upsert(changed_days, batch_id):
+            changed_days.write.format("noop").mode("overwrite").save()
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return live.daily_sales(rows).writeStream.outputMode("update").foreachBatch(self._table().upsert)
+        return live.daily_sales(rows).writeStream.outputMode("update").foreachBatch(self.merge)
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.lake, self.target, live.DAY_KEY, max_changes=BATCHES_PER_SNAPSHOT)

@@ -41,8 +41,10 @@ class SilverLoad:
         self.schema = table.schema(*AUDIT_COLUMNS)
 
     def run(self, parsed: DataFrame) -> None:
-        """Take in what is new in a stream of parsed events."""
+        """Take in what is new in a stream of parsed events. Afterwards the table exists, even if nothing came."""
         run_available(parsed.writeStream.foreachBatch(self.insert), self.lake, self.target)
+        if not self.lake.exists(self.target):
+            append_batch(self.lake, self.target, small_table(self.lake.spark, self.schema), batch_id=-1)
 
     def read(self) -> DataFrame:
         """The stored table."""

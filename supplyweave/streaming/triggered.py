@@ -44,8 +44,6 @@ def write_split(lake: Lakehouse, folder: str, batch_rows: DataFrame, column: str
     batch_rows.write.mode("overwrite").partitionBy(column).parquet(lake.path(folder))
 
 
-def read_appended(lake: Lakehouse, table: str, schema: StructType) -> DataFrame:
-    """A table that micro-batches append to. If none has yet, it gets an empty part so that others can read it too."""
-    if not lake.exists(table):
-        append_batch(lake, table, small_table(lake.spark, schema), -1)
-    return lake.read(table, schema).drop("batch_id")
+def read_appended(lake: Lakehouse, table: str, schema: StructType | str) -> DataFrame:
+    """A table that micro-batches append to; empty if none has yet."""
+    return lake.read(table, schema).drop("batch_id") if lake.exists(table) else small_table(lake.spark, schema)
