@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 Value = str | int | float | bool | None
 
+LEVELS = ("high", "medium", "low")
+
 # Spark expands ${name} even inside quotes, so the dollar sign is escaped too.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
@@ -54,7 +56,7 @@ def decision_table(names: Sequence[str], *cases: tuple, otherwise: Sequence[Valu
     ]
 
 
-def band(name: str, measure: str, upper: float, middle: float, labels: Sequence[str] = ("high", "medium", "low")) -> str:
+def band(name: str, measure: str, upper: float, middle: float, labels: Sequence[str] = LEVELS) -> str:
     """Column ``name``: the first label from ``upper`` on, the second from ``middle`` on, else (null too) the third."""
     top, centre, bottom = labels
     return first_match(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
@@ -9,12 +10,14 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import utc_midnight
+from supplyweave.functions.sql import literal
 from supplyweave.operators.relational import summarise
 
 HISTORY_WEEKS = 20
 HORIZON_WEEKS = 4
 
 _HALF_LIVES = (2, 3, 5, 8)
+_MICROS_PER_WEEK = 7 * 86_400 * 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,30 +42,26 @@ class Smoothing:
 CANDIDATES = tuple(Smoothing(*choice) for choice in product(_HALF_LIVES, (0.0, 0.5, 1.0), (0.0, 0.5, 1.0, 1.5)))
 
 
-def weekly_series(order_items: DataFrame, cutoff: date) -> DataFrame:
-    """One row per product that sold before the cutoff, with its units by week; week 0 starts at the cutoff.
+def weekly_units(order_items: DataFrame, cutoff: date) -> DataFrame:
+    """The units of each product in each week in which it sold, up to the horizon; week 0 starts at the cutoff.
 
-    Weeks before the smoothing window share one entry, so a row has a fixed size however long the history.
+    All weeks before the smoothing window count as one, so the table does not grow with the history.
     """
-    week = f"floor((unix_micros(event_timestamp) - unix_micros({utc_midnight(cutoff)})) / 604800e6)"
-    weeks = summarise(
+    week = f"floor((unix_micros(event_timestamp) - unix_micros({utc_midnight(cutoff)})) / {_MICROS_PER_WEEK})"
+    return summarise(
         order_items.where(f"{week} < {HORIZON_WEEKS}"),
         ["product_id", f"int(greatest({week}, {-HISTORY_WEEKS - 1})) AS week"],
         "sum(quantity) AS units",
     )
-    series = summarise(
-        weeks, ["product_id"], "min(week) AS first_week", "sort_array(collect_list(struct(week, units))) AS sales"
-    )
-    return series.where("first_week < 0")
 
 
-def history_start(series: DataFrame) -> int:
+def history_start(weeks: DataFrame) -> int:
     """The first week of the window in which anything can have sold. Earlier weeks are unknown, not zero."""
-    first_week = series.selectExpr("min(first_week)").first()[0]
+    (first_week,) = weeks.where("week < 0").selectExpr("min(week)").first()
     return -HISTORY_WEEKS if first_week is None else max(first_week, -HISTORY_WEEKS)
 
 
-def tune(series: DataFrame, start: int) -> Smoothing:
+def tune(weeks: DataFrame, start: int) -> Smoothing:
     """The candidate that would have forecast the last two horizons before the cutoff best.
 
     Errors are scaled by the noise to be expected at a product's volume, so one bestseller cannot decide alone.
@@ -70,8 +69,7 @@ def tune(series: DataFrame, start: int) -> Smoothing:
     origins = [origin for origin in (-HORIZON_WEEKS, -2 * HORIZON_WEEKS) if origin > start]
     if not origins:
         return Smoothing()
-    replayed = series.selectExpr("sales", f"explode(array({', '.join(map(str, origins))})) AS origin")
-    guesses = _with_levels(replayed, start).selectExpr(
+    guesses = _levels(weeks.where("week < 0"), start, origins).selectExpr(
         "plain_mean",
         "actuals",
         f"posexplode(array({', '.join(candidate.formula for candidate in CANDIDATES)})) AS (candidate, guess)",
@@ -82,9 +80,9 @@ def tune(series: DataFrame, start: int) -> Smoothing:
     return CANDIDATES[best.candidate] if best else Smoothing()
 
 
-def forecast(series: DataFrame, cutoff: date, start: int, smoothing: Smoothing) -> DataFrame:
-    """One row per product and coming week: the forecast, what sold, and the plain mean as a baseline."""
-    levels = _with_levels(series.selectExpr("*", "0 AS origin"), start)
+def forecast(weeks: DataFrame, cutoff: date, start: int, smoothing: Smoothing) -> DataFrame:
+    """One row per product with a past and coming week: the forecast, what sold, and the plain mean as a baseline."""
+    levels = _levels(weeks, start, origins=[0]).where("first_week < 0")
     return levels.selectExpr("*", "posexplode(actuals) AS (week, actual_quantity)").selectExpr(
         "product_id",
         f"date_add(DATE '{cutoff.isoformat()}', 7 * week) AS week_start",
@@ -103,19 +101,21 @@ def quality(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _with_levels(series: DataFrame, start: int) -> DataFrame:
-    """Add the means of the weeks from ``start`` up to each row's ``origin``, and the units of the weeks after."""
-    sold = f"filter(sales, sale -> sale.week >= {start} AND sale.week < origin)"
-    weeks = f"(origin - ({start}))"
+def _levels(weeks: DataFrame, start: int, origins: Sequence[int]) -> DataFrame:
+    """Per product and origin, the means of the weeks from ``start`` up to the origin, and the units of those after."""
+    past_units = f"IF(week >= {start} AND week < origin, units, 0)"
+    past_weeks = f"(origin - ({start}))"
     levels = []
     for half_life in _HALF_LIVES:
-        decay = f"{0.5 ** (1 / half_life)!r}D"
-        weighted = f"aggregate({sold}, 0D, (total, sale) -> total + sale.units * pow({decay}, origin - 1 - sale.week))"
-        levels.append(f"{weighted} * (1 - {decay}) / (1 - pow({decay}, {weeks})) AS level_{half_life}")
-    in_week = "aggregate(sales, 0L, (total, sale) -> total + IF(sale.week = coming, sale.units, 0))"
-    return series.selectExpr(
-        "*",
+        decay = literal(0.5 ** (1 / half_life))
+        weights = f"(1 - pow({decay}, {past_weeks})) / (1 - {decay})"
+        levels.append(f"sum({past_units} * pow({decay}, origin - 1 - week)) / ({weights}) AS level_{half_life}")
+    actuals = (f"sum(IF(week = origin + {ahead}, units, 0))" for ahead in range(HORIZON_WEEKS))
+    return summarise(
+        weeks.selectExpr("*", f"explode(array({', '.join(map(str, origins))})) AS origin"),
+        ["product_id", "origin"],
+        "min(week) AS first_week",
+        f"sum({past_units}) / {past_weeks} AS plain_mean",
         *levels,
-        f"aggregate({sold}, 0L, (total, sale) -> total + sale.units) / {weeks} AS plain_mean",
-        f"transform(sequence(origin, origin + {HORIZON_WEEKS - 1}), coming -> {in_week}) AS actuals",
+        f"array({', '.join(actuals)}) AS actuals",
     )

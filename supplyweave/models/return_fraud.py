@@ -41,11 +41,7 @@ def examples(returns: DataFrame, orders: DataFrame, order_items: DataFrame, cuto
         "least(greatest(nanvl(refund_amount, 0D), 0), 1e9) AS claim",
         "regexp_extract(lower(coalesce(return_reason, '')), '[a-z_]+', 0) AS reason",
     )
-    purchases = summarise(
-        summarise(order_items, ["order_id", "product_id", "event_id"], "sum(line_total) AS announced"),
-        ["order_id", "product_id"],
-        "max(announced) AS paid",
-    )
+    purchases = summarise(order_items, ["order_id", "product_id"], "max(line_total) AS paid")
     first_orders = first_per_key(orders, ["order_id"], ["event_timestamp NULLS LAST", "store_id"]).selectExpr(
         "order_id", "store_id AS order_store_id", "unix_seconds(event_timestamp) DIV 86400 AS order_day"
     )
@@ -53,7 +49,10 @@ def examples(returns: DataFrame, orders: DataFrame, order_items: DataFrame, cuto
         summarise(order_items, ["customer_id"], "count(*) AS line_count"), "customer_id", "left"
     )
     reasons = summarise(
-        claims, ["reason"], "count_if(known_verdict) AS reason_rejected", "count_if(NOT known_verdict) AS reason_approved"
+        claims,
+        ["reason"],
+        "count_if(known_verdict) AS reason_rejected",
+        "count_if(NOT known_verdict) AS reason_approved",
     )
     known = lookup(claims, purchases, ["order_id", "product_id"])
     known = lookup(lookup(lookup(known, first_orders, "order_id"), customers, "customer_id"), reasons, "reason")

@@ -16,7 +16,9 @@ def outage_impact(suppliers: DataFrame, supplies: DataFrame, stocks: DataFrame,
         "bool_or(inventory_status = 'critical') AS is_critical",
     )
     buyers = summarise(
-        lookup(order_items, supplier_of, "product_id", "inner"), ["supplier_id", "customer_id"], "sum(line_total) AS spend"
+        lookup(order_items, supplier_of, "product_id", "inner"),
+        ["supplier_id", "customer_id"],
+        "sum(line_total) AS spend",
     )
     reach = (
         summarise(supplier_of, ["supplier_id"], "count(*) AS product_count"),

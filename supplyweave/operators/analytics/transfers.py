@@ -53,9 +53,9 @@ def transfer_orders(stocks: DataFrame) -> DataFrame:
 
 
 def _queued_needs(stocks: DataFrame) -> DataFrame:
-    needs = store_stocks(stocks).selectExpr("*", "bigint(reorder_point) - stock_on_hand_after AS need").where("need > 0")
+    needs = store_stocks(stocks).selectExpr("*", "bigint(reorder_point) - stock_on_hand_after AS need")
     turn = "PARTITION BY product_id ORDER BY replenishment_priority = 'urgent' DESC, need DESC, store_id"
-    return needs.selectExpr("*", f"sum(need) OVER ({turn} {_UP_TO_HERE}) AS needed_so_far")
+    return needs.where("need > 0").selectExpr("*", f"sum(need) OVER ({turn} {_UP_TO_HERE}) AS needed_so_far")
 
 
 def _spares(stocks: DataFrame) -> DataFrame:

@@ -79,12 +79,14 @@ def _object_faults(marked: str, prefix: str, field: Field) -> str:
 def _value_faults(marked: str, path: str, field: Field) -> str:
     """The array of faults of one marked value, which is SQL null for a JSON null."""
     if field.kind == "object":
-        well_typed, inside = f"startswith({marked}, '{{')", _object_faults(marked, f"concat({path}, '.')", field)
+        well_typed = f"startswith({marked}, '{{')"
+        inside = _object_faults(marked, f"concat({path}, '.')", field)
     elif field.kind == "list":
         element = Field(f"{field.name}_element", "object", fields=field.fields)
         each = _value_faults(element.name, f"concat({path}, '.', string(place))", element)
         in_elements = f"flatten(transform({elements(marked)}, ({element.name}, place) -> {each}))"
-        well_typed, inside = f"startswith({marked}, '[')", f"IF({marked} = '[]', {_fault(path, 'value')}, {in_elements})"
+        well_typed = f"startswith({marked}, '[')"
+        inside = f"IF({marked} = '[]', {_fault(path, 'value')}, {in_elements})"
     else:
         well_typed, permitted = _scalar_tests(marked, field)
         inside = f"IF({permitted}, array(), {_fault(path, 'value')})"

@@ -37,14 +37,22 @@ STOCKOUT_RISK_BAND, STOCKOUT_ACTION = decision_table(
 def locations(stores: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Stores and warehouses as one dimension, keyed by type and id because the two may share ids."""
     address = ("country AS location_country", "city AS location_city", "region AS location_region")
-    return stores.selectExpr(
+    shops = stores.selectExpr(
         "'store' AS location_type",
         "store_id AS location_id",
         "store_name AS location_name",
         *address,
         "store_type AS location_subtype",
         "warehouse_id AS serving_warehouse_id",
-    ).union(warehouses.selectExpr("'warehouse'", "warehouse_id", "warehouse_name", *address, "utilization_band", "NULL"))
+    )
+    depots = warehouses.selectExpr(
+        "'warehouse' AS location_type",
+        "warehouse_id AS location_id",
+        "warehouse_name AS location_name",
+        *address,
+        "utilization_band AS location_subtype",
+    )
+    return shops.unionByName(depots, allowMissingColumns=True)
 
 
 def with_stock_status(movements: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import decision_table
@@ -11,46 +13,63 @@ from supplyweave.operators.relational import lookup, summarise, union_all
 
 # Each main risk reason: how to say it, and what to do about it.
 _REASONS = {
-    "stockout_risk": ("it is at or below safety stock somewhere", "Replenish the critical locations now."),
+    "stockout_risk": ("it is about to run out", "Replenish the critical locations now."),
     "shipment_delay": ("shipments of it are severely late", "Expedite or reroute the late shipments."),
-    "reorder_risk": ("it has reached its reorder point somewhere", "Plan its replenishment."),
+    "reorder_risk": ("its stock is running low", "Plan its replenishment."),
     "poor_on_time_delivery": ("it often delivers late", "Agree a delivery plan and line up a second source."),
     "high_defect_rate": ("too many of its goods are defective", "Inspect its deliveries and ask for a fix."),
     "high_average_delay": ("its deliveries run late by many days", "Allow longer lead times for its products."),
     "low_supplier_reliability": ("its reliability rating is low", "Line up a second source."),
     "low_quality_score": ("its quality rating is low", "Audit its quality."),
-    "urgent_replenishment_required": ("products are at or below safety stock there", "Replenish them now."),
+    "urgent_replenishment_required": ("it is about to run out of stock", "Replenish the critical products now."),
     "inbound_shipment_delay": ("shipments to it are severely late", "Track the inbound shipments."),
-    "planned_replenishment_required": ("products have reached their reorder point there", "Schedule replenishment."),
+    "planned_replenishment_required": ("its stock is running low", "Schedule its replenishment."),
     "warehouse_capacity_pressure": (
         "it is nearly full while its stores need urgent replenishment",
         "Rebalance, or serve these stores from another warehouse.",
     ),
     "served_store_urgent_replenishment": ("its stores need urgent replenishment", "Ship to these stores first."),
-    "served_store_planned_replenishment": ("its stores have reached reorder points", "Schedule their replenishment."),
+    "served_store_planned_replenishment": ("its stores' stock is running low", "Schedule their replenishment."),
 }
 _SEVERAL_MEASURES = ("several measures add up, though none breaks its own limit", "Keep watching its scorecards.")
 
-# Each topic of evidence, in reading order. The first slot takes its count and the second its worst example.
+# Each subject of evidence, in reading order: how its sentence starts, what it counts, and what it calls the worst.
 _SENTENCES = {
-    "product_supplier": "Suppliers: %d, namely %s.",
-    "product_critical": "Locations at or below safety stock: %d; the furthest below its reorder point is %s.",
-    "product_reorder": "Other locations at their reorder point: %d; the furthest below it is %s.",
-    "product_late": "Severely late shipments: %d; the latest is %s.",
-    "supplier_products": "Products that depend on it: %d; the top earner is %s.",
-    "supplier_critical": "Stock positions of its products at or below safety stock: %d; the worst is %s.",
-    "supplier_late": "Severely late shipments that it sent: %d; the latest is %s.",
-    "store_warehouse": "Warehouses that serve it: %d, namely %s.",
-    "store_critical": "Products at or below safety stock: %d; the furthest below its reorder point is %s.",
-    "store_reorder": "Other products at their reorder point: %d; the furthest below it is %s.",
-    "store_late": "Severely late inbound shipments: %d; the latest is %s.",
-    "warehouse_urgent": "Stores it serves that need urgent replenishment: %d; the neediest is %s.",
-    "warehouse_planned": "Stores it serves that need planned replenishment: %d; the neediest is %s.",
-    "warehouse_critical": "Products at or below safety stock in the warehouse itself: %d; the worst is %s.",
-    "warehouse_reorder": "Other products at their reorder point in the warehouse itself: %d; the worst is %s.",
-    "warehouse_late": "Severely late inbound shipments: %d; the latest is %s.",
+    "supplier": ("It comes from", "supplier", "one"),
+    "products": ("It supplies", "product", "the top earner"),
+    "warehouse": ("It is served by", "warehouse", "one"),
+    "urgent_stores": ("It has to send stock urgently to", "store", "the neediest"),
+    "planned_stores": ("It has to plan replenishment for", "store", "the neediest"),
+    "critical_locations": ("It is at or below safety stock at", "location", "the shortest"),
+    "reorder_locations": ("It has reached its reorder point at", "location", "the shortest"),
+    "critical_products": ("It is at or below safety stock for", "product", "the shortest"),
+    "reorder_products": ("It has reached the reorder point for", "product", "the shortest"),
+    "critical_goods": ("Its goods are at or below safety stock for", "stock position", "the shortest"),
+    "late_goods": ("It is severely delayed in", "shipment", "the furthest behind"),
+    "late_outbound": ("It has a severe outbound delay in", "shipment", "the furthest behind"),
+    "late_inbound": ("It has a severe inbound delay in", "shipment", "the furthest behind"),
 }
+
+_LONGEST_NAME = 80
 _ENTITY = ["entity_type", "entity_id"]
+_CITED = ["cited_type", "cited_id"]
+
+# Expressions for the type and id of the nodes that an edge can name.
+_SUPPLIER = ("'supplier'", "supplier_id")
+_PRODUCT = ("'product'", "product_id")
+_STORE = ("'store'", "store_id")
+_WAREHOUSE = ("'warehouse'", "warehouse_id")
+_SHIPMENT = ("'shipment'", "shipment_id")
+_LOCATION = ("location_type", "location_id")
+
+
+class _Fact(NamedTuple):
+    """What an edge says ``about`` an entity, as expressions. A null subject says nothing."""
+
+    about: tuple[str, str]
+    subject: str
+    cited: tuple[str, str]
+    detail: str = "NULL"
 
 
 def explain_risks(
@@ -58,28 +77,13 @@ def explain_risks(
 ) -> DataFrame:
     """One paragraph per high- or medium-risk entity: the verdict, the evidence on its edges, and what to do.
 
-    A sentence counts all edges of one topic and names the worst, so the text stays short for the busiest
+    A sentence counts all edges of one subject and names the worst, so the text stays short for the busiest
     entity. ``cited_nodes`` lists the named nodes as ``type|id``, for an assistant that wants to look further.
     """
-    topics = summarise(
-        _evidence(health, supplies, serves, stocks, shipments),
-        [*_ENTITY, "concat(entity_type, '_', subject) AS topic"],
-        "count(*) AS edge_count",
-        "max(struct(gravity, node, example)) AS worst",
-    )
-    sentences = topics.selectExpr(
-        "*",
-        *decision_table(
-            ("place", "template"),
-            *((f"topic = '{topic}'", place, text) for place, (topic, text) in enumerate(_SENTENCES.items())),
-            otherwise=(None, None),
-        ),
-    )
     paragraphs = summarise(
-        sentences,
+        _sentences(_evidence(supplies, serves, stocks, shipments), health),
         _ENTITY,
-        "sort_array(collect_list(struct(place, format_string(template, edge_count, worst.example) AS text, worst.node)))"
-        " AS facts",
+        "sort_array(collect_list(struct(place, sentence, concat(cited_type, '|', cited_id) AS node))) AS facts",
     )
     at_risk = health.where("risk_band IN ('high', 'medium')").selectExpr(
         "*",
@@ -90,9 +94,8 @@ def explain_risks(
         ),
     )
     verdict = (
-        "format_string('%s %s%s is at %s risk, with a health score of %d out of 100, because %s.', "
-        "initcap(entity_type), entity_id, IF(entity_name != '', concat(' (', entity_name, ')'), ''), "
-        "risk_band, health_score, cause)"
+        "format_string('%s is at %s risk, with a health score of %d out of 100, because %s.', "
+        f"{_title('initcap(entity_type)', 'entity_id', 'entity_name')}, risk_band, health_score, cause)"
     )
     return at_risk.join(paragraphs, _ENTITY, "left").selectExpr(
         *_ENTITY,
@@ -100,66 +103,85 @@ def explain_risks(
         "health_score",
         "risk_band",
         "main_risk_reason",
-        f"concat_ws(' ', {verdict}, facts.text, recommended_action) AS explanation",
+        f"concat_ws(' ', {verdict}, facts.sentence, recommended_action) AS explanation",
         "recommended_action",
         "concat_ws(',', array_distinct(facts.node)) AS cited_nodes",
     )
 
 
-def _evidence(
-    health: DataFrame, supplies: DataFrame, serves: DataFrame, stocks: DataFrame, shipments: DataFrame
-) -> DataFrame:
-    """One row per telling edge and entity: its subject, how grave it is, the other node and a description."""
-    supplier_bands = health.where("entity_type = 'supplier'").selectExpr("entity_id AS supplier_id", "risk_band")
+def _sentences(evidence: DataFrame, health: DataFrame) -> DataFrame:
+    """One sentence per entity and subject, with its place in the paragraph."""
+    subjects = summarise(
+        evidence,
+        [*_ENTITY, "subject"],
+        "count(*) AS edge_count",
+        "max(struct(gravity, cited_type, cited_id, detail)) AS worst",
+    )
+    wordings = ((f"subject = '{subject}'", place, *parts) for place, (subject, parts) in enumerate(_SENTENCES.items()))
+    worded = subjects.selectExpr(
+        "*", "worst.*", *decision_table(("place", "opening", "noun", "superlative"), *wordings, otherwise=[None] * 4)
+    )
+    names = health.selectExpr(*_ENTITY, "entity_name", "risk_band").toDF(*_CITED, "cited_name", "cited_band")
+    counted = "IF(edge_count = 1, '', format_string('%,d %ss; %s is ', edge_count, noun, superlative))"
+    cited = _title(*_CITED, "cited_name")
+    detail = "coalesce(detail, concat('which is at ', cited_band, ' risk'), 'whose health is unknown')"
+    return lookup(worded, names, _CITED).selectExpr(
+        "*", f"format_string('%s %s%s, %s.', opening, {counted}, {cited}, {detail}) AS sentence"
+    )
+
+
+def _title(node_type: str, node_id: str, name: str) -> str:
+    """A node's type and id, followed by its name unless that is blank or too long for a sentence."""
+    is_readable = f"length({name}) BETWEEN 1 AND {_LONGEST_NAME}"
+    return f"concat({node_type}, ' ', {node_id}, IF({is_readable}, concat(' (', {name}, ')'), ''))"
+
+
+def _evidence(supplies: DataFrame, serves: DataFrame, stocks: DataFrame, shipments: DataFrame) -> DataFrame:
+    """One row per telling edge and entity: its subject, how grave it is, the node at its other end and a detail."""
+    revenue = "coalesce(total_revenue, 0)"
     sourcing = _facts(
-        lookup(supplies, supplier_bands, "supplier_id"),
-        "coalesce(total_revenue, 0)",
-        ("'product'", "product_id", "'supplier'", "'supplier'", "supplier_id", "concat('at ', risk_band, ' risk')"),
-        (
-            *("'supplier'", "supplier_id", "'products'", "'product'", "product_id"),
-            "concat('with a revenue of ', format_number(coalesce(total_revenue, 0), 2))",
-        ),
+        supplies,
+        revenue,
+        _Fact(_PRODUCT, "'supplier'", _SUPPLIER),
+        _Fact(_SUPPLIER, "'products'", _PRODUCT, f"concat('with a revenue of ', format_number({revenue}, 2))"),
     )
     levels = "format_string('with %d in stock against a reorder point of %d', stock_on_hand_after, reorder_point)"
+    levels_there = f"concat_ws(' ', {levels}, 'at', location_type, location_id)"
     low_stock = _facts(
         lookup(stocks.where("inventory_status != 'healthy'"), supplies, "product_id"),
         "reorder_point - stock_on_hand_after",
-        ("'product'", "product_id", "inventory_status", "location_type", "location_id", levels),
-        ("location_type", "location_id", "inventory_status", "'product'", "product_id", levels),
-        (
-            *("'supplier'", "IF(inventory_status = 'critical', supplier_id, NULL)", "'critical'", "'product'", "product_id"),
-            f"concat('at ', location_type, ' ', location_id, ' ', {levels})",
-        ),
+        _Fact(_PRODUCT, "concat(inventory_status, '_locations')", _LOCATION, levels),
+        _Fact(_LOCATION, "concat(inventory_status, '_products')", _PRODUCT, levels),
+        _Fact(_SUPPLIER, "IF(inventory_status = 'critical', 'critical_goods', NULL)", _PRODUCT, levels_there),
     )
-    lateness = "format_string('%d days behind with %d units of product %s', delay_days, quantity, product_id)"
+    lateness = "format_string('%d days late with %,d units of product %s', delay_days, quantity, product_id)"
     late = _facts(
         shipments.where(HIGH_IMPACT),
         "delay_days",
-        ("'product'", "product_id", "'late'", "'shipment'", "shipment_id", lateness),
-        ("destination_type", "destination_id", "'late'", "'shipment'", "shipment_id", lateness),
-        ("'supplier'", "IF(source_type = 'supplier', source_id, NULL)", "'late'", "'shipment'", "shipment_id", lateness),
+        _Fact(_PRODUCT, "'late_goods'", _SHIPMENT, lateness),
+        _Fact(("source_type", "source_id"), "'late_outbound'", _SHIPMENT, lateness),
+        _Fact(("destination_type", "destination_id"), "'late_inbound'", _SHIPMENT, lateness),
     )
     needs = summarise(
         store_stocks(stocks).where("replenishment_priority IN ('urgent', 'planned')"),
         ["store_id", "replenishment_priority"],
         "count(*) AS products",
     )
+    affected = "format_string('with %,d of its products affected', products)"
     needy_stores = _facts(
         needs.join(serves, "store_id"),
         "products",
-        (
-            *("'warehouse'", "warehouse_id", "replenishment_priority", "'store'", "store_id"),
-            "format_string('with %d of its products affected', products)",
-        ),
+        _Fact(_WAREHOUSE, "concat(replenishment_priority, '_stores')", _STORE, affected),
     )
-    return union_all([sourcing, low_stock, late, needy_stores]).where("entity_id IS NOT NULL")
+    service = _facts(serves, "0", _Fact(_STORE, "'warehouse'", _WAREHOUSE))
+    return union_all([sourcing, low_stock, late, needy_stores, service]).dropna(subset=["entity_id", "subject"])
 
 
-def _facts(edges: DataFrame, gravity: str, *views: tuple[str, ...]) -> DataFrame:
-    """Each edge once per view, which gives the entity's type and id, the subject, the other node and a detail."""
-    cells = (
-        f"struct({entity_type} AS entity_type, {entity_id} AS entity_id, {subject} AS subject, "
-        f"concat({node_type}, '|', {node_id}) AS node, concat({node_type}, ' ', {node_id}, ', ', {detail}) AS example)"
-        for entity_type, entity_id, subject, node_type, node_id, detail in views
-    )
-    return edges.selectExpr(f"double({gravity}) AS gravity", f"inline(array({', '.join(cells)}))")
+def _facts(edges: DataFrame, gravity: str, *facts: _Fact) -> DataFrame:
+    """Each edge once per fact that it states."""
+    columns = (*_ENTITY, "subject", *_CITED, "detail")
+    structs = []
+    for about, subject, cited, detail in facts:
+        values = (*about, subject, *cited, f"string({detail})")
+        structs.append("struct(" + ", ".join(f"{value} AS {name}" for value, name in zip(values, columns)) + ")")
+    return edges.selectExpr(f"double({gravity}) AS gravity", f"inline(array({', '.join(structs)}))")

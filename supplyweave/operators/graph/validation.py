@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.functions.sql import first_match, one_of
 from supplyweave.operators.graph.model import ELEMENTS, NODES
-from supplyweave.operators.relational import summarise, union_all
+from supplyweave.operators.relational import small_table, summarise, union_all
 
 READINESS_QUESTIONS = ("risk_supplier_impact", "risk_urgent_replenishment", "risk_delayed_shipments", "risk_end_to_end")
 
@@ -42,14 +42,15 @@ def check_graph(spark: SparkSession, graph: Mapping[str, DataFrame]) -> DataFram
     ``graph`` holds the stored elements and the answers to the readiness questions; an absent one counts as empty.
     """
     checks = [*ELEMENTS, "duplicate_node_ids", *ORPHAN_CHECKS, *READINESS_QUESTIONS]
-    findings = [spark.sql("SELECT '' AS check_name, 0L AS found")]
+    findings = [small_table(spark, "check_name STRING, found BIGINT", [(name, 0) for name in checks])]
     findings += [rows.selectExpr(f"'{name}' AS check_name", "count(*) AS found") for name, rows in graph.items()]
     findings += [rows.selectExpr("check_name", "1L AS found") for rows in orphans(graph)]
     for node in NODES:
         if node.name in graph:
             repeated = summarise(graph[node.name], node.key, "count(*) AS stored").where("stored > 1")
             findings.append(repeated.selectExpr("'duplicate_node_ids' AS check_name", "1L AS found"))
-    counts = summarise(union_all(findings), [], *(f"sum(IF(check_name = '{name}', found, 0)) AS {name}" for name in checks))
+    totals = (f"sum(IF(check_name = '{name}', found, 0)) AS {name}" for name in checks)
+    counts = union_all(findings).selectExpr(*totals)
     answered = " + ".join(f"bigint({question} > 0)" for question in READINESS_QUESTIONS)
     results = counts.selectExpr("*", f"{answered} AS readiness").unpivot([], None, "check_name", "found_count")
     return results.selectExpr(

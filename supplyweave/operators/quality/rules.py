@@ -1,14 +1,20 @@
-"""The kinds of quality rule, and their evaluation as one Spark query."""
+"""The kinds of quality rule. A rule is plain data; ``evaluation`` turns a set of them into one Spark query."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
-
 from supplyweave.functions.sql import literal, one_of
-from supplyweave.operators.relational import summarise, union_all
+
+
+@dataclass(frozen=True)
+class Link:
+    """Every non-null result of the expression ``value`` has to occur in a column of the ``parent`` table."""
+
+    value: str
+    parent: str
+    parent_column: str
 
 
 @dataclass(frozen=True)
@@ -16,7 +22,7 @@ class Rule:
     """A check on one table.
 
     ``failures`` and ``total`` are aggregates over the table. Failures that need a shuffle are described
-    instead: ``unique`` names a key, and ``link`` a column expression, a parent table and its column.
+    instead, by the columns of a ``unique`` key or by a ``link`` to another table.
     """
 
     rule_type: str
@@ -25,7 +31,7 @@ class Rule:
     failures: str = "0"
     total: str = "count(*)"
     unique: tuple[str, ...] = ()
-    link: tuple[str, str, str] | None = None
+    link: Link | None = None
     severity: str = "critical"
 
 
@@ -33,30 +39,37 @@ RulesByTable = Mapping[str, Sequence[Rule]]
 
 
 def table_exists() -> Rule:
+    """Fails once if the table cannot be read."""
     return Rule("table_exists", "", "The table can be read.", total="1")
 
 
 def row_count(minimum: int = 1) -> Rule:
+    """Fails once if the table has too few rows."""
     return Rule("row_count", "", f"The table has {minimum} or more rows.", f"IF(count(*) < {minimum}, 1, 0)")
 
 
 def not_null(column: str) -> Rule:
+    """Counts the null rows."""
     return _each_row("not_null", column, "is never null", f"{column} IS NOT NULL")
 
 
 def expected_value(column: str, value: str) -> Rule:
+    """Counts the rows that are null or hold another value."""
     return _each_row("expected_value", column, f"is always {value}", f"{column} = {literal(value)}")
 
 
 def allowed_values(column: str, values: Sequence[str]) -> Rule:
+    """Counts the rows that are null or hold an unlisted value."""
     return _each_row("allowed_values", column, f"is one of {', '.join(values)}", one_of(column, values))
 
 
 def numeric_range(column: str, low: float = 0, high: float = 1) -> Rule:
+    """Counts the rows that are null or outside the inclusive limits."""
     return _each_row("numeric_range", column, f"lies from {low} to {high}", f"{column} >= {low} AND {column} <= {high}")
 
 
 def non_negative(column: str, null_passes: bool = False) -> Rule:
+    """Counts the negative rows and, unless ``null_passes``, the null ones."""
     if null_passes:
         return _each_row("non_negative", column, "is null or 0 or more", f"{column} IS NULL OR {column} >= 0")
     return _each_row("non_negative", column, "is 0 or more", f"{column} >= 0")
@@ -69,11 +82,13 @@ def unique_key(*columns: str) -> Rule:
 
 def referential_integrity(column: str, parent: str, parent_column: str | None = None) -> Rule:
     """Counts the rows whose value is neither null nor found in the parent table."""
-    link = (column, parent, parent_column or column)
+    link = Link(column, parent, parent_column or column)
     return Rule("referential_integrity", column, f"Every {column} exists in {parent}.", link=link)
 
 
-def conditional_referential_integrity(column: str, type_column: str, kind: str, parent: str, parent_column: str) -> Rule:
+def conditional_referential_integrity(
+    column: str, type_column: str, kind: str, parent: str, parent_column: str
+) -> Rule:
     """Like ``referential_integrity``, for the rows whose ``type_column`` is ``kind``."""
     applies = f"{type_column} = {literal(kind)}"
     return Rule(
@@ -81,7 +96,7 @@ def conditional_referential_integrity(column: str, type_column: str, kind: str,
         f"{column}_{kind}",
         f"Every {column} whose {type_column} is {kind} exists in {parent}.",
         total=f"count_if({applies})",
-        link=(f"IF({applies}, {column}, NULL)", parent, parent_column),
+        link=Link(f"IF({applies}, {column}, NULL)", parent, parent_column),
     )
 
 
@@ -92,104 +107,9 @@ def as_warnings(*rules: Rule) -> list[Rule]:
 
 def tables_read_by(rules: RulesByTable) -> list[str]:
     """The checked tables and the parents that they point to."""
-    parents = (rule.link[1] for table_rules in rules.values() for rule in table_rules if rule.link)
+    parents = (rule.link.parent for table_rules in rules.values() for rule in table_rules if rule.link)
     return list(dict.fromkeys([*rules, *parents]))
 
 
-def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame], rules: RulesByTable) -> DataFrame:
-    """One result row per rule.
-
-    A table that is not in ``tables`` fails ``table_exists`` and its other rules are skipped. All row-level
-    rules of a table share one scan, and all links of all tables share one join.
-    """
-    numbered = list(enumerate(_applicable(tables, rules)))
-    tallies = [_scan_tallies(spark, tables.get(table), table, numbered) for table in rules]
-    tallies += [_repeated_keys(tables[table], number, rule) for number, (table, rule) in numbered if rule.unique]
-    links = [(number, table, rule.link) for number, (table, rule) in numbered if rule.link]
-    if links:
-        tallies.append(_orphans(tables, links))
-    counts = summarise(union_all(tallies), ["rule_no"], "sum(failed) AS failed_count", "sum(total) AS total_count")
-    labels = ", ".join(_labels(table, rule) for _, (table, rule) in numbered)
-    return counts.selectExpr(f"array({labels})[rule_no] AS rule", "failed_count", "total_count").selectExpr(
-        "rule.*", "IF(failed_count = 0, 'PASS', 'FAIL') AS status", "failed_count", "total_count"
-    )
-
-
-def summarise_runs(results: DataFrame, run_ids: Sequence[str]) -> DataFrame:
-    """Per run and table, how many rules ran and failed, and whether the run's gate passed. Runs count from 1."""
-    layer = "layer" if "layer" in results.columns else "CAST(NULL AS STRING) AS layer"
-    run_number = f"CAST(array_position(array({', '.join(map(literal, run_ids))}), run_id) AS INT) AS run_number"
-    per_table = summarise(
-        results.where(one_of("run_id", run_ids)),
-        [run_number, "table_name", layer],
-        "count(*) AS rule_count",
-        "count_if(status = 'FAIL') AS failed_rule_count",
-        "sum(failed_count) AS failed_count",
-        "count_if(status = 'FAIL' AND severity = 'critical') AS blocking",
-    )
-    return per_table.selectExpr(
-        "* EXCEPT (blocking)", "sum(blocking) OVER (PARTITION BY run_number) = 0 AS gate_passed"
-    )
-
-
 def _each_row(rule_type: str, column: str, demand: str, condition: str) -> Rule:
     return Rule(rule_type, column, f"{column} {demand}.", f"count_if(({condition}) IS NOT TRUE)")
-
-
-def _applicable(tables: Mapping[str, DataFrame], rules: RulesByTable) -> Iterator[tuple[str, Rule]]:
-    for table, table_rules in rules.items():
-        for rule in table_rules if table in tables else [replace(table_exists(), severity=table_rules[0].severity)]:
-            yield table, rule
-
-
-def _scan_tallies(
-    spark: SparkSession, rows: DataFrame | None, table: str, numbered: Sequence[tuple[int, tuple[str, Rule]]]
-) -> DataFrame:
-    own = [(number, rule) for number, (owner, rule) in numbered if owner == table]
-    if rows is None:
-        return spark.sql(f"SELECT {own[0][0]} AS rule_no, 1L AS failed, 1L AS total")
-    cells = (
-        f"struct({number} AS rule_no, bigint({rule.failures}) AS failed, bigint({rule.total}) AS total)"
-        for number, rule in own
-    )
-    return summarise(rows, [], f"array({', '.join(cells)}) AS cells").selectExpr("inline(cells)")
-
-
-def _repeated_keys(rows: DataFrame, number: int, rule: Rule) -> DataFrame:
-    repeated = summarise(rows, rule.unique, "count(*) AS occurrences").where("occurrences > 1")
-    return repeated.selectExpr(f"{number} AS rule_no", "1L AS failed", "0L AS total")
-
-
-def _orphans(tables: Mapping[str, DataFrame], links: Sequence[tuple[int, str, tuple[str, str, str]]]) -> DataFrame:
-    """Values are counted before they meet their parents, so a busy value is a single row in the join."""
-    parents = list(dict.fromkeys((parent, column) for _, _, (_, parent, column) in links))
-    mentions = []
-    for table in dict.fromkeys(table for _, table, _ in links):
-        cells = (
-            f"struct({number} AS rule_no, {parents.index((parent, column))} AS parent_no, string({value}) AS id)"
-            for number, owner, (value, parent, column) in links
-            if owner == table
-        )
-        mentions.append(tables[table].selectExpr(f"inline(array({', '.join(cells)}))"))
-    orphans = summarise(union_all(mentions).where("id IS NOT NULL"), ["parent_no", "id", "rule_no"], "count(*) AS failed")
-    known = [
-        tables[parent].selectExpr(f"{number} AS parent_no", f"string({column}) AS id")
-        for number, (parent, column) in enumerate(parents)
-        if parent in tables
-    ]
-    if known:
-        orphans = orphans.join(union_all(known).distinct().selectExpr("*", "true AS found"), ["parent_no", "id"], "left")
-        orphans = orphans.where("found IS NULL")
-    return orphans.selectExpr("rule_no", "failed", "0L AS total")
-
-
-def _labels(table: str, rule: Rule) -> str:
-    labels = {
-        "rule_name": ".".join(filter(None, (table, rule.column_name, rule.rule_type))),
-        "description": rule.description,
-        "table_name": table,
-        "rule_type": rule.rule_type,
-        "column_name": rule.column_name,
-        "severity": rule.severity,
-    }
-    return "struct(" + ", ".join(f"{literal(value)} AS {name}" for name, value in labels.items()) + ")"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from supplyweave.functions.sql import LEVELS
 from supplyweave.operators.gold.inventory import STOCK_KEY
 from supplyweave.operators.gold.replenishment import REBALANCE
 from supplyweave.operators.masters import MASTER_OF
@@ -25,7 +26,6 @@ from supplyweave.operators.quality.rules import (
 )
 from supplyweave.sources.feeds import FEEDS, INVENTORY_FEED, SHIPMENT_FEED, Feed
 
-_LEVELS = ("high", "medium", "low")
 _FILLED = (table_exists(), row_count())
 
 
@@ -191,7 +191,7 @@ GOLD_SUPPLY = Suite(
         "stockout_risk": [
             *_FILLED,
             *_primary_key(*STOCK_KEY),
-            allowed_values("stockout_risk_band", _LEVELS),
+            allowed_values("stockout_risk_band", LEVELS),
             allowed_values("recommended_action", ("urgent_replenishment", "plan_replenishment", "monitor")),
             *_measures("replenishment_gap"),
         ],
@@ -199,14 +199,14 @@ GOLD_SUPPLY = Suite(
             *_FILLED,
             *_primary_key("supplier_id"),
             numeric_range("computed_supplier_risk_score"),
-            allowed_values("risk_band", _LEVELS),
+            allowed_values("risk_band", LEVELS),
             *_measures("total_fulfilled_quantity", "total_rejected_quantity"),
         ],
         "supplier_product_dependency": [
             *_FILLED,
             *_primary_key("product_id"),
             not_null("supplier_id"),
-            allowed_values("dependency_risk_band", ("critical", *_LEVELS)),
+            allowed_values("dependency_risk_band", ("critical", *LEVELS)),
             *_measures("total_units_sold", "total_revenue"),
         ],
         "shipment_delay_impact": [
@@ -214,7 +214,7 @@ GOLD_SUPPLY = Suite(
             *_primary_key("shipment_id"),
             not_null("product_id"),
             allowed_values("delay_severity", ("severe", "moderate", "minor", "none")),
-            allowed_values("impact_band", ("critical", *_LEVELS, "none")),
+            allowed_values("impact_band", ("critical", *LEVELS, "none")),
             *_measures("delay_days", "estimated_shipment_retail_value", "estimated_shipment_cost_value"),
         ],
     },
@@ -228,13 +228,13 @@ GOLD_DEMAND = Suite(
         "product_demand_summary": [
             *_FILLED,
             *_primary_key("product_id"),
-            allowed_values("demand_band", _LEVELS),
+            allowed_values("demand_band", LEVELS),
             *_measures("order_count", "customer_count", "total_quantity_sold", "total_revenue"),
         ],
         "store_sales_summary": [
             *_FILLED,
             not_null("store_id"),
-            allowed_values("store_performance_band", _LEVELS),
+            allowed_values("store_performance_band", LEVELS),
             *_measures("order_count", "customer_count", "total_items_sold", "total_revenue"),
         ],
         "customer_order_summary": [
@@ -264,7 +264,7 @@ GOLD_DEMAND = Suite(
             *_primary_key("entity_type", "entity_id"),
             not_null("entity_name"),
             allowed_values("entity_type", ("product", "supplier", "store", "warehouse")),
-            allowed_values("risk_band", _LEVELS),
+            allowed_values("risk_band", LEVELS),
             numeric_range("health_score", 0, 100),
         ],
     },

@@ -19,10 +19,10 @@ log = logging.getLogger(__name__)
 
 def forecast_demand(lake: Lakehouse, order_items: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the four weeks from the cutoff; the report holds the chosen rule, its error and the baseline's."""
-    series = materialise(demand.weekly_series(order_items, cutoff))
-    start = demand.history_start(series)
-    smoothing = demand.tune(series, start)
-    forecasts = lake.replace("ml/demand_forecast/predictions", demand.forecast(series, cutoff, start, smoothing))
+    weeks = materialise(demand.weekly_units(order_items, cutoff))
+    start = demand.history_start(weeks)
+    smoothing = demand.tune(weeks, start)
+    forecasts = lake.replace("ml/demand_forecast/predictions", demand.forecast(weeks, cutoff, start, smoothing))
     rule = (f"{literal(value)} AS {name}" for name, value in asdict(smoothing).items())
     _report(lake, "demand_forecast", demand.quality(forecasts).selectExpr("*", *rule))
     return forecasts
@@ -51,8 +51,10 @@ def _publish(lake: Lakehouse, name: str, model: PipelineModel, scores: DataFrame
         _report(lake, name, classifier.quality(stored, label, score))
         return stored
 
-    stored, _ = together(lake.spark, store_scores, lambda: model.write().overwrite().save(lake.path(f"ml/{name}/model")))
-    return stored
+    def store_model() -> None:
+        model.write().overwrite().save(lake.path(f"ml/{name}/model"))
+
+    return together(lake.spark, store_scores, store_model)[0]
 
 
 def _report(lake: Lakehouse, name: str, figures: DataFrame) -> None:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.functions.sql import literal
 from supplyweave.operators.quality import suites
-from supplyweave.operators.quality.rules import RulesByTable, evaluate, summarise_runs, tables_read_by
+from supplyweave.operators.quality.evaluation import evaluate, summarise_runs
+from supplyweave.operators.quality.rules import RulesByTable, tables_read_by
 from supplyweave.operators.quality.suites import Suite
 from supplyweave.operators.relational import small_table
 from supplyweave.plans.update import run_update

@@ -47,7 +47,7 @@ def graph_bulk_export(spark: SparkSession, landing_dir: str, lake_dir: str | Non
 
 def graph_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The nodes behind the validation's orphan counts, so that the missing master records can be chased."""
-    tables = Tables.landed(spark, landing_dir).sharing("Shipment")
+    tables = Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS)
     names = [name for pair in validation.ORPHAN_CHECKS.values() for name in pair]
     return union_all(validation.orphans(dict(zip(names, tables.fetch(*names)))))
 
@@ -133,7 +133,8 @@ def graph_edge_sync(
 ) -> DataFrame:
     """Store SUPPLIES edges as of a day, then write only what has changed since; show what happened to each edge."""
     lake = Lakehouse(spark, lake_dir)
-    then, now = concurrently(spark, lambda day: Tables.landed(spark, landing_dir, day)["SUPPLIES"], [first_load_day, None])
+    days = (first_load_day, None)
+    then, now = concurrently(spark, lambda day: Tables.landed(spark, landing_dir, as_of=day)["SUPPLIES"], days)
     half_a_cent = {"total_revenue": 0.005}
     if not graph.synced_table(lake, "SUPPLIES").latest_version():
         graph.sync_edges(lake, "SUPPLIES", then, half_a_cent)

@@ -55,7 +55,7 @@ def return_fraud_score(
     spark: SparkSession, landing_dir: str, lake_dir: str | None = None, cutoff: date = RETURN_REVIEW_DAY
 ) -> DataFrame:
     """The chance that staff reject each return from the cutoff on, learned from their earlier verdicts."""
-    tables = Tables.landed(spark, landing_dir).sharing("returns", "silver_orders", "silver_order_items")
+    tables = Tables.landed(spark, landing_dir).sharing("returns", "silver_order_items")
     inputs = tables.fetch("returns", "silver_orders", "silver_order_items")
     return predictions.score_returns(Lakehouse(spark, lake_dir), *inputs, cutoff)
 

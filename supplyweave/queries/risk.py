@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 
+_SHELVES = ("stock_levels", "inbound_delays")
+
 
 def risk_supplier_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The top 20 products that are exposed to high-risk suppliers, by revenue."""
@@ -19,17 +21,17 @@ def high_demand_high_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def risk_urgent_replenishment(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every store and product that needs urgent replenishment, with the warehouse that has to act."""
-    return Tables.landed(spark, landing_dir).sharing("stock_levels")["risk_urgent_replenishment"]
+    return Tables.landed(spark, landing_dir).sharing(*_SHELVES)["risk_urgent_replenishment"]
 
 
 def top_urgent_replenishments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 20 urgent replenishments with the highest reorder points."""
-    return Tables.landed(spark, landing_dir).sharing("stock_levels")["top_urgent_replenishments"]
+    return Tables.landed(spark, landing_dir).sharing(*_SHELVES)["top_urgent_replenishments"]
 
 
 def warehouses_most_at_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The warehouses, ranked by how many of their stores are at high risk."""
-    return Tables.landed(spark, landing_dir).sharing("stock_levels")["warehouses_most_at_risk"]
+    return Tables.landed(spark, landing_dir).sharing(*_SHELVES)["warehouses_most_at_risk"]
 
 
 def risk_delayed_shipments(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def product_risk_context(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def risk_explanation_texts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A short explanation of every at-risk entity, with its evidence from the graph and what to do."""
-    return Tables.landed(spark, landing_dir).sharing(*VERDICT_INPUTS, "supplier_ratings")["risk_explanation_texts"]
+    shared = (*VERDICT_INPUTS, "entity_verdicts", "SUPPLIES", "STOCKS")
+    return Tables.landed(spark, landing_dir).sharing(*shared)["risk_explanation_texts"]
 
 
 def risk_propagation_paths(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -66,15 +66,14 @@ class KeyedTable:
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The latest snapshot and the changes after it, by version."""
-        written = {
-            kind: [version for version in self.lake.numbered_parts(self.table, kind) if before is None or version < before]
+        snapshots, changes = (
+            [number for number in self.lake.numbered_parts(self.table, kind) if before is None or number < before]
             for kind in ("snapshot", "changes")
-        }
-        if not written["snapshot"]:
+        )
+        if not snapshots:
             return {}
-        base = written["snapshot"][-1]
-        later = {version: f"changes={version}" for version in written["changes"] if version > base}
-        return {base: f"snapshot={base}", **later}
+        base = snapshots[-1]
+        return {base: f"snapshot={base}"} | {version: f"changes={version}" for version in changes if version > base}
 
     def _scan(self, folders: dict[int, str]) -> DataFrame:
         paths = (self.lake.path(f"{self.table}/{folder}") for folder in folders.values())

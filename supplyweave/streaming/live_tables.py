@@ -6,6 +6,7 @@ Each has its own saved progress, so they can run at different times and catch up
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,18 +38,16 @@ class LiveTable(ABC):
 
     def update(self) -> None:
         """Take in the rows that the silver table has gained since the last update."""
-        run_available(self._writer(self.silver.stream()), self.lake, self.target)
+        if self.lake.exists(self.silver.target):
+            run_available(self._writer(self.silver.stream()), self.lake, self.target)
 
     def catch_up(self, source: FeedSource, months_per_batch: int) -> None:
         """Take a feed's backlog, in arrival order and one batch at a time, into the silver table and on into this."""
         inbox = Inbox(self.lake, parsed_feed(source, self.follows), self.silver.target, months_per_batch)
-        had_backlog = False
         for period in inbox.periods():
-            self.silver.run(period)
-            self.update()
-            had_backlog = True
-        if not had_backlog:
-            self.update()
+            # While one period goes into silver, this table takes in the one before.
+            together(self.lake.spark, partial(self.silver.run, period), self.update)
+        self.update()
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -52,7 +52,7 @@ class SilverLoad:
 
     def stream(self) -> DataFrame:
         """The stored table as a stream, for the jobs that follow it."""
-        return stream_folder(self.lake.spark, self.lake.path(f"{self.target}/batch_id=*"), self.schema)
+        return stream_folder(self.lake.spark, self.lake.path(self.target), self.schema)
 
     def insert(self, parsed: DataFrame, batch_id: int) -> None:
         """Store those of a micro-batch's events that are the first of their key.

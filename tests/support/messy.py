@@ -48,7 +48,7 @@ def _land_masters(landing: LandingFolder, rng: Random) -> None:
             {"unit_price": (0.0, 5.0, 500.0, -1.0), "supplier_id": _SUPPLIERS, "category": ("Home", " Toys", None)},
         ),
         "warehouse": (_WAREHOUSES, {"current_utilization_pct": (0.2, 0.6, 0.85), "capacity_units": (5, 9, 2**31)}),
-        "store": (_STORES, {"warehouse_id": _WAREHOUSES, "size_sq_m": (1, 3000, 10000), "store_type": ("OUTLET", None)}),
+        "store": (_STORES, {"warehouse_id": _WAREHOUSES, "size_sq_m": (1, 3000, 10000), "store_type": ("MINI", None)}),
         "customer": (_CUSTOMERS, {"loyalty_tier": (" Gold ", "tin", None), "customer_name": ("Åsa", " ", "Kim", None)}),
     }
     versions = ("2026-01-01T00:00:00Z", "2026-01-01T01:00:00+01:00", "2026-05-01T00:00:00Z", "soon", None)

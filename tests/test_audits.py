@@ -59,7 +59,7 @@ def test_only_the_actual_delivery_date_may_be_null_but_not_absent(spark, landing
 
 def test_ids_are_looked_up_in_the_master_that_their_type_names(spark, landing):
     landing.land_sound_masters()
-    landing.send(ORDER_FEED, order("E", customer_id=None, items=[item("A", product_id="p1"), item("B", product_id="p1")]))
+    landing.send(ORDER_FEED, order("E", customer_id=None, items=[item(name, product_id="p1") for name in "AB"]))
     landing.send(INVENTORY_FEED, movement("E", location_type="warehouse"), movement("F", location_type="supplier"))
     landing.send(SHIPMENT_FEED, delivery("E"), shipment("F", source_type=None, source_id="nowhere"))
     landing.send(PERFORMANCE_FEED, scorecard("E", supplier_id="SUP2"))

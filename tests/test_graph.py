@@ -92,7 +92,8 @@ def test_validation_records_its_checks_and_fails_on_an_incomplete_graph(spark, l
 def test_a_sync_writes_only_changes_and_marks_what_has_vanished(spark, lake):
     def sync(*edges):
         snapshot = small_table(spark, "supplier_id STRING, product_id STRING, revenue DOUBLE", edges)
-        return by_key(graph.sync_edges(lake, "SUPPLIES", snapshot, {"revenue": 0.005}), "product_id", "revenue", "change_type")
+        stored = graph.sync_edges(lake, "SUPPLIES", snapshot, {"revenue": 0.005})
+        return by_key(stored, "product_id", "revenue", "change_type")
 
     sync(("S", "steady", 1.0), ("S", "sold", None), ("S", "gone", 3.0))
     later = (("S", "steady", 1.004), ("S", "sold", 0.0), ("S", "new", None))

@@ -69,7 +69,8 @@ def test_the_last_of_repeated_names_counts_even_if_it_is_unreadable(spark):
 def test_a_list_keeps_its_objects_beside_elements_of_other_types(spark):
     mixed = [5, item("A"), None, json.dumps(item("B")), [item("C")], item("D", quantity="2")]
     listed, *others = parse(spark, *(order("E", items=items) for items in (mixed, item(), "none", MISSING, [])))
-    assert [line or NO_ITEM for line in listed["items"]] == [NO_ITEM, item("A"), *[NO_ITEM] * 3, item("D", quantity=None)]
+    lines = [line or NO_ITEM for line in listed["items"]]
+    assert lines == [NO_ITEM, item("A"), NO_ITEM, NO_ITEM, NO_ITEM, item("D", quantity=None)]
     assert [(event["items"], event["order_total"]) for event in others] == [(None, 10.0)] * 3 + [([], 10.0)]
 
 

@@ -41,15 +41,16 @@ def test_transfers_equal_a_hand_out_unit_by_unit(spark):
     expected, edges = handed_out_unit_by_unit(stocks), small_table(spark, STOCKS, stocks)
     assert rows(transfers.transfer_orders(edges)) == sorted((*route, units) for route, units in expected.items())
     for line in records(transfers.transfer_plan(edges)):
-        received = sum(units for route, units in expected.items() if route[::2] == (line["product_id"], line["store_id"]))
+        shelf = (line["product_id"], line["store_id"])
+        received = sum(units for (product, _, store), units in expected.items() if (product, store) == shelf)
         assert (line["transfer_quantity"], line["unmet_quantity"]) == (received, line["need"] - received)
 
 
 def test_the_stored_orders_carry_out_the_plan(spark, messy_dir, lake):
-    planned = records(planning.inventory_transfer_plan(spark, messy_dir, lake.root).where("transfer_quantity > 0"))
+    planned = planning.inventory_transfer_plan(spark, messy_dir, lake.root).where("transfer_quantity > 0")
     stored = lake.read("gold/inventory_transfer_orders").drop("gold_updated_at")
     ordered = rows(stored.groupBy("product_id", "store_id").sum("quantity"))
-    assert ordered == sorted((line["product_id"], line["store_id"], line["transfer_quantity"]) for line in planned) != []
+    assert ordered and ordered == rows(planned, "product_id", "store_id", "transfer_quantity")
     assert rows(planning.inventory_transfer_orders(spark, messy_dir)) == rows(stored)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -16,8 +17,11 @@ SIGNALS = "entity_type STRING, entity_id STRING, health_score INT"
 
 
 def links_in(folder, with_shipments):
-    links = [("supplier", e["supplier_id"], "product", e["product_id"]) for e in in_plain_sql("graph_edges_supplies", folder)]
-    links += [("warehouse", e["warehouse_id"], "store", e["store_id"]) for e in in_plain_sql("graph_edges_serves", folder)]
+    links = []
+    for edge in in_plain_sql("graph_edges_supplies", folder):
+        links.append(("supplier", edge["supplier_id"], "product", edge["product_id"]))
+    for edge in in_plain_sql("graph_edges_serves", folder):
+        links.append(("warehouse", edge["warehouse_id"], "store", edge["store_id"]))
     for edge in in_plain_sql("graph_edges_stocks", folder):
         links.append((edge["location_type"], edge["location_id"], "product", edge["product_id"]))
     for edge in in_plain_sql("graph_edges_shipments", folder) if with_shipments else ():
@@ -61,8 +65,9 @@ def solved_exposures(signals, links, share=0.5):
 
 
 def test_the_search_goes_to_any_depth_and_ties_go_to_the_least_origin(spark):
-    chain = [("product" if n % 2 else "store", str(n), "store" if n % 2 else "product", str(n + 1)) for n in range(1, 8)]
-    links = [*chain, ("supplier", "b", "product", "1"), ("supplier", "a", "product", "3"), ("store", "1", "product", "x")]
+    chain = [("product" if number % 2 else "store", str(number)) for number in range(1, 9)]
+    links = [(*one, *other) for one, other in pairwise(chain)]
+    links += [("supplier", "b", "product", "1"), ("supplier", "a", "product", "3"), ("store", "1", "product", "x")]
     bands = [("a", "high"), ("b", "high"), ("alone", "high"), ("safe", "low"), ("unrated", None)]
     suppliers = small_table(spark, "supplier_id STRING, risk_band STRING", bands)
     found = rows(propagation.hops_from_risky_suppliers(suppliers, small_table(spark, LINKS, links)))
@@ -114,5 +119,5 @@ def test_every_entity_at_risk_gets_a_text_whose_facts_are_in_the_graph(spark, re
         for node in filter(None, row["cited_nodes"].split(",")):
             assert tuple(node.split("|")) in neighbours[entity] and node.replace("|", " ") in text
         if entity[0] != "supplier":
-            claimed = re.search(r"at or below safety stock[a-z ]*: (\d+)", text)
-            assert (int(claimed[1]) if claimed else 0) == critical[entity]
+            claimed = re.search(r"at or below safety stock (?:at|for) (\d*)", text)
+            assert (int(claimed[1] or 1) if claimed else 0) == critical[entity]

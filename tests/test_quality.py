@@ -3,6 +3,7 @@
 import pytest
 
 from supplyweave.operators.quality import rules, suites
+from supplyweave.operators.quality.evaluation import evaluate
 from supplyweave.operators.quality.suites import Suite
 from supplyweave.operators.relational import small_table
 from supplyweave.plans import quality
@@ -32,7 +33,7 @@ def test_each_kind_of_rule_counts_its_own_failures(spark):
         rules.conditional_referential_integrity("id", "kind", "depot", "parents", "key"): (0, 1),
     }
     parents = small_table(spark, "key STRING", [("b",), ("b",), ("A",), (None,)])
-    results = rules.evaluate(spark, {"things": small_table(spark, LAYOUT, THINGS), "parents": parents}, {"things": [*checks]})
+    results = evaluate(spark, {"things": small_table(spark, LAYOUT, THINGS), "parents": parents}, {"things": [*checks]})
     outcomes = by_key(results, "description", "failed_count", "total_count")
     assert outcomes == {rule.description: counts for rule, counts in checks.items()}
     assert results.where("(status = 'PASS') != (failed_count = 0)").isEmpty()

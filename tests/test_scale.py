@@ -4,7 +4,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from supplyweave.operators.relational import first_per_key, lookup, summarise, top
 from supplyweave.plans.definitions import GOLD, GRAPH, REPORTS, SILVER_EVENTS, SILVER_MASTERS
@@ -61,7 +60,8 @@ def test_no_plan_pairs_all_rows_leaves_the_jvm_or_forces_a_broadcast(spark, mess
 
 def test_copies_are_thinned_before_the_shuffle_and_top_rows_before_they_meet(spark, capsys):
     numbers = spark.range(100).selectExpr("id", "id % 3 AS key")
-    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(first_per_key(numbers, ["key"], ["id"]), capsys))
+    steps = plan_of(first_per_key(numbers, ["key"], ["id"]), capsys)
+    assert re.search(r"(?s)row_number\(\), 1, Partial.*\) Exchange", steps)
     assert "TakeOrderedAndProject" in plan_of(top(numbers, ["key", "id"], 20), capsys)
 
 
@@ -70,7 +70,8 @@ def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark):
     dimension = summarise(spark.range(5000), ["id AS key"], "count(*) AS weight")
     with settings(spark, AS_IF_LARGE):
         joined = lookup(lookup(facts, dimension, "key"), dimension.toDF("key", "again"), "key")
-        tasks = summarise(joined.withColumn("task", F.spark_partition_id()), ["task"], "sum(weight * again)", "max(load)")
+        placed = joined.selectExpr("*", "spark_partition_id() AS task")
+        tasks = summarise(placed, ["task"], "sum(weight * again)", "max(load)")
         sizes = [size for _, size, _ in rows(tasks)]
     assert sum(sizes) == 300_000
     assert max(sizes) < 30_000

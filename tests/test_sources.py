@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import small_table
@@ -39,8 +40,9 @@ def test_precedence_beats_recency_and_a_repeated_version_changes_nothing(spark,
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, lake):
     table = KeyedTable(lake, "things", ["id"])
     table.upsert(small_table(spark, LAYOUT, [("a", 1)]))
-    with pytest.raises(Exception, match="simulated crash"):
-        table.upsert(spark.range(4).selectExpr("string(id) AS id", "IF(id < 3, 2, raise_error('simulated crash')) value"))
+    doomed = spark.range(4).selectExpr("string(id) AS id", "IF(id < 3, 2, raise_error('simulated crash')) AS value")
+    with pytest.raises(PySparkException, match="simulated crash"):
+        table.upsert(doomed)
     assert by_key(table.read(), "id", "value") == {"a": 1}
     table.upsert(small_table(spark, f"{LAYOUT}, added STRING", [("b", 2, "new column")]))
     assert by_key(table.read(), "id", "value", "added") == {"a": (1, None), "b": (2, "new column")}
@@ -65,7 +67,9 @@ def test_every_message_becomes_one_line_and_blank_lines_are_skipped(spark, tmp_p
 
 
 def test_kafka_records_take_the_layout_of_a_landed_feed(spark):
-    layout = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT"
+    layout = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT"
+    )
     feed = as_feed_records(small_table(spark, layout, [("C1", "{}", "orders", 2, 7, "2026-01-01T00:00:00Z", 1)]))
     assert feed.dtypes == small_table(spark, FEED_SCHEMA).dtypes
     assert rows(to_bronze(feed, ORDER_FEED))[0][:5] == ("C1", "{}", "orders", 2, 7)
