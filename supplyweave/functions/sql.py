@@ -56,6 +56,15 @@ def decision_table(names: Sequence[str], *cases: tuple, otherwise: Sequence[Valu
     ]
 
 
+def settled(measure: str, decimals: int) -> str:
+    """A sum or mean of doubles, ready to be compared with a limit.
+
+    Its last digits depend on the order of addition, so unrounded, a total that lies exactly on the limit
+    would fall on either side of it from one run to the next.
+    """
+    return f"round({measure}, {decimals})"
+
+
 def band(name: str, measure: str, upper: float, middle: float, labels: Sequence[str] = LEVELS) -> str:
     """Column ``name``: the first label from ``upper`` on, the second from ``middle`` on, else (null too) the third."""
     top, centre, bottom = labels

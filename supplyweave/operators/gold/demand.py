@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from supplyweave.functions.sql import band
+from supplyweave.functions.sql import band, settled
 from supplyweave.operators.relational import lookup, summarise
 
 PRODUCT_DESCRIPTION = ("product_id", "product_name", "category", "sub_category", "brand", "supplier_id")
 
+_REVENUE = settled("revenue", decimals=6)
+
 
 def product_demand_summary(
     order_items: DataFrame, orders: DataFrame, products: DataFrame, high_units: int = 1000, medium_units: int = 100
@@ -76,7 +78,7 @@ def store_sales_summary(
         "revenue AS total_revenue",
         "avg_order_value",
         "latest_order_timestamp",
-        band("store_performance_band", "revenue", high_revenue, medium_revenue),
+        band("store_performance_band", _REVENUE, high_revenue, medium_revenue),
     )
 
 
@@ -99,7 +101,7 @@ def customer_order_summary(
         "revenue AS total_spend",
         "avg_order_value",
         "latest_order_timestamp",
-        band("customer_value_band", "revenue", high_spend, medium_spend, ("high_value", "medium_value", "low_value")),
+        band("customer_value_band", _REVENUE, high_spend, medium_spend, ("high_value", "medium_value", "low_value")),
     )
 
 

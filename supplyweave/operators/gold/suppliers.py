@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from supplyweave.functions.sql import band, first_match
+from supplyweave.functions.sql import band, first_match, settled
 from supplyweave.operators.gold.demand import PRODUCT_DESCRIPTION
 from supplyweave.operators.relational import lookup, summarise
 
@@ -72,14 +72,18 @@ def supplier_ratings(performance: DataFrame, suppliers: DataFrame, policy: RiskP
         f" + {policy.poor_quality_weight}D * (1 - quality_score)"
     )
     known = scorecards.join(ratings, "supplier_id", "left")
+    risk, on_time, defects, delay = (
+        settled(measure, decimals=12)
+        for measure in (score, "avg_on_time_delivery_rate", "avg_defect_rate", "avg_delay_days")
+    )
     return known.selectExpr("*", f"{score} AS computed_supplier_risk_score").selectExpr(
         "*",
-        band("risk_band", "computed_supplier_risk_score", policy.high_from, policy.medium_from),
+        band("risk_band", risk, policy.high_from, policy.medium_from),
         first_match(
             "primary_risk_reason",
-            (f"avg_on_time_delivery_rate < {policy.least_on_time_rate}D", "poor_on_time_delivery"),
-            (f"avg_defect_rate > {policy.greatest_defect_rate}D", "high_defect_rate"),
-            (f"avg_delay_days > {policy.greatest_delay_days}D", "high_average_delay"),
+            (f"{on_time} < {policy.least_on_time_rate}D", "poor_on_time_delivery"),
+            (f"{defects} > {policy.greatest_defect_rate}D", "high_defect_rate"),
+            (f"{delay} > {policy.greatest_delay_days}D", "high_average_delay"),
             (f"reliability_score < {policy.least_rating}D", "low_supplier_reliability"),
             (f"quality_score < {policy.least_rating}D", "low_quality_score"),
             otherwise="healthy",

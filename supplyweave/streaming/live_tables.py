@@ -17,7 +17,7 @@ from supplyweave.operators.gold.inventory import STOCK_KEY
 from supplyweave.session import together
 from supplyweave.sources.keyed_table import BOOKKEEPING, KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.sources.landing import FeedSource
+from supplyweave.sources.landing import FeedSource, stream_folder
 from supplyweave.streaming.inbox import Inbox
 from supplyweave.streaming.silver import SilverLoad, parsed_feed
 from supplyweave.streaming.triggered import append_batch, read_appended, run_available
@@ -35,11 +35,13 @@ class LiveTable(ABC):
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.silver = SilverLoad(lake, self.follows)
+        self.stream_session = lake.spark
 
     def update(self) -> None:
         """Take in the rows that the silver table has gained since the last update."""
         if self.lake.exists(self.silver.target):
-            run_available(self._writer(self.silver.stream()), self.lake, self.target)
+            rows = stream_folder(self.stream_session, self.lake.path(self.silver.target), self.silver.schema)
+            run_available(self._writer(rows), self.lake, self.target)
 
     def catch_up(self, source: FeedSource, months_per_batch: int) -> None:
         """Take a feed's backlog, in arrival order and one batch at a time, into the silver table and on into this."""
@@ -104,12 +106,18 @@ class DailySales(LiveTable):
     """Sales per store, channel and day, from a stateful aggregation that upserts the days it changes.
 
     There is no watermark, because an order corrects its day however late it is. The state holds one row
-    per store, channel and day, whatever the number of orders.
+    per store, channel and day, whatever the number of orders, so the stream runs in a session of its own
+    with only ``state_partitions`` shuffle partitions.
     """
 
     follows = ORDERS
     target = "gold/store_sales_daily"
 
+    def __init__(self, lake: Lakehouse, state_partitions: int = 8):
+        super().__init__(lake)
+        self.stream_session = lake.spark.newSession()
+        self.stream_session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+
     def read(self) -> DataFrame:
         stored = self._table().read()
         return live.daily_sales(self.silver.read()).limit(0) if stored is None else stored.drop(*BOOKKEEPING)

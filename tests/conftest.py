@@ -13,7 +13,7 @@ from tests.support.landing import LandingFolder
 from tests.support.messy import write_messy_landing
 
 # The tests run thousands of tiny jobs, so start-up time matters more than peak speed.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")

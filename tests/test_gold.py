@@ -48,6 +48,15 @@ def test_an_order_weighs_by_its_lines_and_stays_without_any(spark, landing):
     }
 
 
+def test_totals_and_means_that_lie_exactly_on_a_limit_are_not_tipped_by_rounding(spark, landing):
+    landing.send(ORDER_FEED, order("E", items=[item(f"I{number}", line_total=0.8) for number in range(1250)]))
+    landing.send(PERFORMANCE_FEED, *(scorecard(f"E{number}", defect_rate=0.05) for number in range(3)))
+    tables = Tables.landed(spark, landing.path)
+    customers, suppliers = tables.fetch("customer_order_summary", "supplier_ratings")
+    assert rows(customers, "total_spend < 1000", "customer_value_band") == [(True, "medium_value")]
+    assert rows(suppliers, "avg_defect_rate > 0.05D", "primary_risk_reason") == [(True, "healthy")]
+
+
 def test_stock_status_tests_the_safety_stock_first(spark, landing):
     levels = {"10": (10, 10), "11": (11, 10), "20": (20, 10), "21": (21, 10), "inverted": (25, 30)}
     landing.send(
