@@ -20,12 +20,13 @@ def read_instant(text: str) -> str:
     """An ISO 8601 instant, else null. Omitted clock parts are zero and an omitted zone is UTC."""
     complete = rf"r'^{_DAY}T{_MINUTE}{_SECOND}(?:{_ZONE})\z'"
     partial = rf"r'^({_DAY})(?:[T ]({_MINUTE})({_SECOND})?({_ZONE})?)?\z'"
-    # Each optional part is followed by its default, and the second pattern keeps whichever comes first.
-    with_defaults = f"regexp_replace({text}, {partial}, '$1T$2 00:00/$3 :00/$4 Z')"
-    completed = rf"regexp_replace({with_defaults}, r'T ?([^ /]+).*/ ?([^ /]+).*/ ?([^ ]+).*', 'T$1$2$3')"
+    day, minute, second, zone = (
+        f"coalesce(nullif(regexp_extract({text}, {partial}, {group}), ''), '{default}')"
+        for group, default in enumerate(("", "00:00", ":00", "Z"), start=1)
+    )
     return (
         f"try_cast(CASE WHEN {text} RLIKE {complete} THEN {text} "
-        f"WHEN {text} RLIKE {partial} THEN {completed} END AS TIMESTAMP)"
+        f"WHEN {text} RLIKE {partial} THEN concat({day}, 'T', {minute}, {second}, {zone}) END AS TIMESTAMP)"
     )
 
 

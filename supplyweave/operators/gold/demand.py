@@ -1,9 +1,9 @@
 """Demand per product, sales per store and channel, and spend per customer.
 
 All three views pair every order header with every line of the same ``order_id``, so an order that was
-announced twice counts its lines once per announcement. The pairs are never built: headers and lines are
-each collapsed first, and the counts of what was collapsed serve as weights. Cancelled orders count and
-currencies are not converted.
+announced twice counts its lines once per announcement. The join does not grow with the announcements: an
+order's headers are first collapsed to its different buyers and its lines to its different products, and the
+counts of what was collapsed serve as weights. Cancelled orders count and currencies are not converted.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import utc_date
@@ -34,24 +36,21 @@ def stockout_alerts(readings: DataFrame, earlier_stock: DataFrame | None = None)
     everything that arrived before these readings.
 
     The reading followed last is simply the greatest so far by event time and arrival, so the sequence is a
-    running maximum. It is taken across the hours of arrival, and then within those hours that have a critical
-    reading, so no task ever holds more than an hour of even the busiest location.
+    running maximum. It is taken across the minutes of arrival, and then within those that have a critical
+    reading, so no task ever holds more than a minute of even the busiest location.
     """
-    key = ", ".join(STOCK_KEY)
+    slot = [*STOCK_KEY, "arrival_minute"]
     step = f"struct({', '.join(MOVEMENT_ORDER)}, inventory_status) AS step"
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    steps = readings.selectExpr("*", f"unix_seconds({ARRIVAL_TIME}) DIV 3600 AS arrival_hour", step)
-    hours = summarise(steps, [*STOCK_KEY, "arrival_hour"], "max(step) AS step", f"bool_or({_IS_CRITICAL}) AS may_alert")
+    steps = readings.selectExpr("*", f"unix_seconds({ARRIVAL_TIME}) DIV 60 AS arrival_minute", step)
+    minutes = summarise(steps, slot, "max(step) AS step", f"bool_or({_IS_CRITICAL}) AS may_alert")
     if earlier_stock is not None:
         at_risk = readings.where(_IS_CRITICAL).selectExpr(*STOCK_KEY).distinct()
         known = earlier_stock.join(at_risk, list(STOCK_KEY), "left_semi")
-        hours = hours.union(known.selectExpr(*STOCK_KEY, "NULL AS arrival_hour", step, "false AS may_alert"))
-    across_hours = f"max(step) OVER (PARTITION BY {key} ORDER BY arrival_hour NULLS FIRST {before})"
-    openings = hours.selectExpr("* EXCEPT (step)", f"{across_hours} AS opening").where("may_alert")
-    within_hour = f"max(step) OVER (PARTITION BY {key}, arrival_hour ORDER BY {', '.join(ARRIVAL_ORDER)} {before})"
-    followed = steps.join(openings, [*STOCK_KEY, "arrival_hour"]).selectExpr(
-        "*", f"greatest(opening, {within_hour}) AS previous"
-    )
+        minutes = minutes.union(known.selectExpr(*STOCK_KEY, "NULL AS arrival_minute", step, "false AS may_alert"))
+    across_minutes = _greatest_step_before(STOCK_KEY, ["arrival_minute NULLS FIRST"])
+    openings = minutes.selectExpr("* EXCEPT (step)", f"{across_minutes} AS opening").where("may_alert")
+    within_minute = _greatest_step_before(slot, ARRIVAL_ORDER)
+    followed = steps.join(openings, slot).selectExpr("*", f"greatest(opening, {within_minute}) AS previous")
     return followed.where(
         f"{_IS_CRITICAL} AND (previous IS NULL"
         " OR (previous.event_timestamp <= event_timestamp AND previous.inventory_status != 'critical'))"
@@ -74,3 +73,8 @@ def daily_sales(orders: DataFrame) -> DataFrame:
         "sum(order_total) AS order_value",
         "max(event_timestamp) AS latest_order_timestamp",
     )
+
+
+def _greatest_step_before(group: Sequence[str], order: Sequence[str]) -> str:
+    earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"max(step) OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} {earlier_rows})"

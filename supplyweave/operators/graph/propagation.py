@@ -17,7 +17,7 @@ from supplyweave.session import together
 from supplyweave.sources.lakehouse import Lakehouse, materialise
 
 _NODE = ["node_type", "node_id"]
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 10
 
 # The most entities whose estimates, 32 bytes each, are broadcast to spare the links a shuffle.
 MAX_BROADCAST_ENTITIES = 2_000_000
