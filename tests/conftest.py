@@ -12,8 +12,28 @@ from supplyweave.sources.lakehouse import Lakehouse
 from tests.support.landing import LandingFolder
 from tests.support.messy import write_messy_landing
 
-# The tests run thousands of tiny jobs, so start-up time matters more than peak speed.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# The tests run thousands of tiny jobs, so what a job costs to start matters more than its peak speed.
+_JVM_OPTIONS = (
+    "-Xms3g",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+)
+_QUICK_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+    "spark.broadcast.compress": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +45,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            **_QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -12,6 +12,9 @@ from tests.support.results import rows, settings
 
 ITERATIVE = {"risk_propagation_paths", "risk_exposure_scores"}
 
+# The only plans that bring rows together in one task: one row per warehouse, and one partial sum per task.
+GATHERING = {"warehouses_most_at_risk", "return_rate_anomalies"}
+
 # Small test tables behave like large ones: nothing fits a broadcast, and a megabyte is a big partition.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -49,13 +52,15 @@ def test_a_table_parses_only_the_feeds_it_needs(spark, messy_dir, capsys, table,
     assert feeds_read(plan_of(Tables.landed(spark, messy_dir)[table], capsys)) == feeds
 
 
-def test_no_plan_pairs_all_rows_leaves_the_jvm_or_forces_a_broadcast(spark, messy_dir, capsys):
+def test_no_plan_pairs_or_gathers_all_rows_leaves_the_jvm_or_forces_a_broadcast(spark, messy_dir, capsys):
     tables = Tables.landed(spark, messy_dir).sharing(*SILVER_EVENTS, *SILVER_MASTERS)
     names = sorted((GOLD | GRAPH | REPORTS).keys() - ITERATIVE)
     frames = tables.fetch(*names)
     with settings(spark, AS_IF_LARGE):
         for name, frame in zip(names, frames):
-            assert not re.findall("Cartesian|Broadcast|Python|Pandas", plan_of(frame, capsys)), name
+            plan = plan_of(frame, capsys)
+            assert not re.findall("Cartesian|Broadcast|Python|Pandas", plan), name
+            assert ("SinglePartition" in plan) == (name in GATHERING), name
 
 
 def test_copies_are_thinned_before_the_shuffle_and_top_rows_before_they_meet(spark, capsys):
