@@ -56,6 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         error.results.show(_ROWS_SHOWN, truncate=60)
         print(error, file=sys.stderr)
         return 1
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return 2
     return 0
 
 

@@ -4,11 +4,14 @@ All three views pair every order header with every line of the same ``order_id``
 announced twice counts its lines once per announcement. The join does not grow with the announcements: an
 order's headers are first collapsed to its different buyers and its lines to its different products, and the
 counts of what was collapsed serve as weights. Cancelled orders count and currencies are not converted.
+
+The ``*_volumes`` functions leave out who bought what. They collapse one side to a single row per order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +20,18 @@ from supplyweave.operators.relational import lookup, summarise
 
 PRODUCT_DESCRIPTION = ("product_id", "product_name", "category", "sub_category", "brand", "supplier_id")
 
-_REVENUE = settled("revenue", decimals=6)
+
+@dataclass(frozen=True)
+class DemandPolicy:
+    """From how many units, and how much revenue, a product, store or customer counts as high and as medium."""
+
+    product_units: tuple[int, int] = (1_000, 100)
+    store_revenue: tuple[float, float] = (500_000, 100_000)
+    customer_spend: tuple[float, float] = (10_000, 1_000)
 
 
 def product_demand_summary(
-    order_items: DataFrame, orders: DataFrame, products: DataFrame, high_units: int = 1000, medium_units: int = 100
+    order_items: DataFrame, orders: DataFrame, products: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Units, revenue and reach of every product that sold. A line without a header still counts, once."""
     lines = summarise(
@@ -51,18 +61,35 @@ def product_demand_summary(
     )
     description = products.selectExpr(*PRODUCT_DESCRIPTION, "active_flag")
     return lookup(demand, description, "product_id").selectExpr(
-        *description.columns,
-        *demand.columns[1:],
-        band("demand_band", "total_quantity_sold", high_units, medium_units),
+        *description.columns, *demand.columns[1:], _demand_band(policy)
+    )
+
+
+def product_volumes(order_items: DataFrame, orders: DataFrame, policy: DemandPolicy = DemandPolicy()) -> DataFrame:
+    """The rows of ``product_demand_summary`` with only their units, revenue and band."""
+    announced_again = summarise(orders, ["order_id"], "count(*) AS announcements").where("announcements > 1")
+    return summarise(
+        lookup(order_items, announced_again, "order_id"),
+        ["product_id"],
+        "sum(coalesce(announcements, 1) * quantity) AS total_quantity_sold",
+        "sum(coalesce(announcements, 1) * line_total) AS total_revenue",
+    ).selectExpr("*", _demand_band(policy))
+
+
+def product_sales(order_items: DataFrame) -> DataFrame:
+    """What each product sold when every order line counts exactly once, with or without a header."""
+    return summarise(
+        order_items,
+        ["product_id"],
+        "sum(quantity) AS total_units_sold",
+        "sum(line_total) AS total_revenue",
+        "count(*) AS order_line_count",
+        "max(event_timestamp) AS latest_order_event_timestamp",
     )
 
 
 def store_sales_summary(
-    orders: DataFrame,
-    order_items: DataFrame,
-    stores: DataFrame,
-    high_revenue: float = 500_000,
-    medium_revenue: float = 100_000,
+    orders: DataFrame, order_items: DataFrame, stores: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Sales of every store by order channel; a missing channel is a channel of its own."""
     sales = _sales_by(["store_id", "order_channel"], orders, order_items)
@@ -78,16 +105,29 @@ def store_sales_summary(
         "revenue AS total_revenue",
         "avg_order_value",
         "latest_order_timestamp",
-        band("store_performance_band", _REVENUE, high_revenue, medium_revenue),
+        band("store_performance_band", settled("revenue", decimals=6), *policy.store_revenue),
+    )
+
+
+def store_volumes(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The rows of ``store_sales_summary`` with only their orders, units and revenue."""
+    volumes = _volumes_by(["store_id", "order_channel"], orders, order_items)
+    return volumes.withColumnsRenamed({"units": "total_items_sold", "revenue": "total_revenue"})
+
+
+def store_totals(store_sales: DataFrame) -> DataFrame:
+    """Each store's sales over all its channels."""
+    return summarise(
+        store_sales,
+        ["store_id"],
+        "sum(total_revenue) AS store_total_revenue",
+        "sum(total_items_sold) AS store_total_items_sold",
+        "sum(order_count) AS store_order_count",
     )
 
 
 def customer_order_summary(
-    orders: DataFrame,
-    order_items: DataFrame,
-    customers: DataFrame,
-    high_spend: float = 10_000,
-    medium_spend: float = 1_000,
+    orders: DataFrame, order_items: DataFrame, customers: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Orders and spend of every customer who ordered."""
     sales = _sales_by(["customer_id"], orders, order_items)
@@ -101,31 +141,14 @@ def customer_order_summary(
         "revenue AS total_spend",
         "avg_order_value",
         "latest_order_timestamp",
-        band("customer_value_band", _REVENUE, high_spend, medium_spend, ("high_value", "medium_value", "low_value")),
+        _value_band(policy),
     )
 
 
-def product_sales(order_items: DataFrame) -> DataFrame:
-    """What each product sold when every order line counts exactly once, with or without a header."""
-    return summarise(
-        order_items,
-        ["product_id"],
-        "sum(quantity) AS total_units_sold",
-        "sum(line_total) AS total_revenue",
-        "count(*) AS order_line_count",
-        "max(event_timestamp) AS latest_order_event_timestamp",
-    )
-
-
-def store_totals(store_sales: DataFrame) -> DataFrame:
-    """Each store's sales over all its channels."""
-    return summarise(
-        store_sales,
-        ["store_id"],
-        "sum(total_revenue) AS store_total_revenue",
-        "sum(total_items_sold) AS store_total_items_sold",
-        "sum(order_count) AS store_order_count",
-    )
+def customer_volumes(orders: DataFrame, order_items: DataFrame, policy: DemandPolicy = DemandPolicy()) -> DataFrame:
+    """The rows of ``customer_order_summary`` with only their orders, spend and band."""
+    volumes = _volumes_by(["customer_id"], orders, order_items)
+    return volumes.selectExpr("customer_id", "order_count", "revenue AS total_spend", _value_band(policy))
 
 
 def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -155,3 +178,24 @@ def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) ->
         "sum(weight * announced_value) / sum(weight * announcements) AS avg_order_value",
         "max(latest) AS latest_order_timestamp",
     )
+
+
+def _volumes_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    headers = summarise(orders, ["order_id", *keys], "count(*) AS announcements")
+    baskets = summarise(order_items, ["order_id"], "sum(quantity) AS basket_units", "sum(line_total) AS basket_value")
+    return summarise(
+        lookup(headers, baskets, "order_id"),
+        keys,
+        "count(*) AS order_count",
+        "sum(announcements * basket_units) AS units",
+        "sum(announcements * basket_value) AS revenue",
+    )
+
+
+def _demand_band(policy: DemandPolicy) -> str:
+    return band("demand_band", "total_quantity_sold", *policy.product_units)
+
+
+def _value_band(policy: DemandPolicy) -> str:
+    labels = ("high_value", "medium_value", "low_value")
+    return band("customer_value_band", settled("revenue", decimals=6), *policy.customer_spend, labels)

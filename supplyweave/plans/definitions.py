@@ -69,7 +69,7 @@ GOLD = {
         "stockout_risk",
         "inbound_delays",
         "served_stores",
-        "store_sales_summary",
+        "store_volumes",
     ),
     "entity_health": (health.entity_health, "product_health", "supplier_health", "store_health", "warehouse_health"),
 }
@@ -83,15 +83,18 @@ GOLD_PARTS = {
     "product_verdicts": (health.product_verdicts, "silver_products", "stock_levels", "shipment_ratings"),
     "supplier_verdicts": (health.supplier_verdicts, "silver_suppliers", "supplier_ratings"),
     "store_verdicts": (health.store_verdicts, "silver_stores", "store_needs"),
-    "product_health": (health.product_health, "product_verdicts", "product_demand_summary"),
+    "product_health": (health.product_health, "product_verdicts", "product_volumes"),
     "supplier_health": (health.supplier_health, "supplier_verdicts", "shipment_ratings", "supplier_risk_score"),
-    "store_health": (health.store_health, "store_verdicts", "store_sales_summary"),
+    "store_health": (health.store_health, "store_verdicts", "store_volumes"),
     "warehouse_health": (health.warehouse_health, "silver_warehouses", "store_needs"),
 }
 
 # A slim table has the rows of a full one but only some of its columns, and is far cheaper to derive.
 # Where the full table is stored, that one is read in its place.
 SLIM = {
+    "product_volumes": (demand.product_volumes, "silver_order_items", "silver_orders"),
+    "store_volumes": (demand.store_volumes, "silver_orders", "silver_order_items"),
+    "customer_volumes": (demand.customer_volumes, "silver_orders", "silver_order_items"),
     "stock_levels": (inventory.stock_levels, "silver_inventory_movements"),
     "shipment_ratings": (shipments.shipment_ratings, "silver_shipments", "silver_products"),
     "supplier_ratings": (suppliers.supplier_ratings, "silver_supplier_performance", "silver_suppliers"),
@@ -105,6 +108,9 @@ SLIM = {
     **{f"{name}_directory": (partial(nodes.directory, entity=name), f"silver_{name}s") for name in _NAMED_ENTITIES},
 }
 FULL_TABLE_OF = {
+    "product_volumes": "product_demand_summary",
+    "store_volumes": "store_sales_summary",
+    "customer_volumes": "customer_order_summary",
     "stock_levels": "stockout_risk",
     "shipment_ratings": "shipment_delay_impact",
     "supplier_ratings": "supplier_risk_score",
@@ -114,10 +120,10 @@ FULL_TABLE_OF = {
 
 GRAPH = {
     "Supplier": (nodes.supplier_nodes, "silver_suppliers", "supplier_ratings"),
-    "Product": (nodes.product_nodes, "silver_products", "product_demand_summary", "stock_levels"),
-    "Store": (nodes.store_nodes, "silver_stores", "store_sales_summary", "silver_orders"),
+    "Product": (nodes.product_nodes, "silver_products", "product_volumes", "stock_levels"),
+    "Store": (nodes.store_nodes, "silver_stores", "store_volumes", "silver_orders"),
     "Warehouse": (nodes.warehouse_nodes, "silver_warehouses", "stock_levels", "served_stores"),
-    "Customer": (nodes.customer_nodes, "silver_customers", "customer_order_summary"),
+    "Customer": (nodes.customer_nodes, "silver_customers", "customer_volumes"),
     "Shipment": (nodes.shipment_nodes, "shipment_ratings"),
     "RiskSignal": (nodes.risk_signal_nodes, "entity_verdicts"),
     "SUPPLIES": (edges.supplies_edges, "supplier_product_dependency", "supplier_directory"),

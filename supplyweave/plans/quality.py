@@ -123,5 +123,7 @@ def run_validated_update(
 
 def history(lake: Lakehouse) -> DataFrame:
     """A summary of every recorded run, oldest first. Columns that later runs added are null in earlier ones."""
-    results = lake.spark.read.option("mergeSchema", True).parquet(lake.path(RESULTS_TABLE))
-    return summarise_runs(results, lake.parts(RESULTS_TABLE, "run_id"))
+    run_ids = lake.parts(RESULTS_TABLE, "run_id")
+    if not run_ids:
+        raise FileNotFoundError(f"No quality run has been recorded in {lake.root}.")
+    return summarise_runs(lake.spark.read.option("mergeSchema", True).parquet(lake.path(RESULTS_TABLE)), run_ids)

@@ -45,6 +45,8 @@ def run_update(lake: Lakehouse, source: FeedSource, masters: Landing | None = No
     }
     if masters:
         readers |= {master.silver_table: partial(load_master, lake, masters, master) for master in MASTERS}
+    elif absent := [name for name in SILVER_MASTERS if not lake.exists(f"silver/{name}")]:
+        raise FileNotFoundError(f"Load the masters first: {lake.root} lacks {', '.join(absent)}.")
     tables = Tables(lake.spark, readers).storing(gold_writers(lake))
     tables.fetch(*GOLD)
     return union_all(

@@ -15,19 +15,19 @@ from supplyweave.plans import graph, quality
 from supplyweave.plans.definitions import GOLD
 from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 from supplyweave.plans.update import rebuild
-from supplyweave.session import concurrently
+from supplyweave.session import concurrently, together
 from supplyweave.sources.keyed_table import BOOKKEEPING
-from supplyweave.sources.lakehouse import Lakehouse
+from supplyweave.sources.lakehouse import Lakehouse, materialise
 from supplyweave.sources.landing import Landing
 
 FIRST_LOAD_DAY = date(2026, 4, 1)
 
 
 def graph_load(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build silver and gold, upsert the whole graph from them, and count its nodes and edges."""
+    """Build the silver and gold tables behind the graph, upsert it from them, and count its nodes and edges."""
     lake = Lakehouse(spark, lake_dir)
-    shared = ("silver_order_items", "silver_inventory_movements")
-    rebuild(lake, Landing(spark, landing_dir), [*GOLD, "silver_orders"], shared)
+    sources = ["silver_orders", *(view for view in GOLD if view != "store_replenishment")]
+    rebuild(lake, Landing(spark, landing_dir), sources, shared=("silver_order_items", "silver_inventory_movements"))
     return graph.load_graph(lake)
 
 
@@ -123,7 +123,8 @@ def graph_node_upsert(
         Tables.of(spark, customer_master=changed_since, order_feed=landing.read("order_feed")),
     )
     table = graph.element_table(Lakehouse(spark, lake_dir), "Customer")
-    for version, customers in enumerate(concurrently(spark, lambda load: load["Customer"], loads), start=1):
+    node_sets = concurrently(spark, lambda load: materialise(load["Customer"]), loads)
+    for version, customers in enumerate(node_sets, start=1):
         table.upsert(customers, version)
     return table.read().selectExpr("*", "_first_version AS first_load", "_last_version AS last_load").drop(*BOOKKEEPING)
 
@@ -133,11 +134,14 @@ def graph_edge_sync(
 ) -> DataFrame:
     """Store SUPPLIES edges as of a day, then write only what has changed since; show what happened to each edge."""
     lake = Lakehouse(spark, lake_dir)
-    days = (first_load_day, None)
-    then, now = concurrently(spark, lambda day: Tables.landed(spark, landing_dir, as_of=day)["SUPPLIES"], days)
     half_a_cent = {"total_revenue": 0.005}
-    if not graph.synced_table(lake, "SUPPLIES").latest_version():
-        graph.sync_edges(lake, "SUPPLIES", then, half_a_cent)
+
+    def store_first_snapshot() -> None:
+        if not graph.synced_table(lake, "SUPPLIES").latest_version():
+            then = Tables.landed(spark, landing_dir, as_of=first_load_day)["SUPPLIES"]
+            graph.sync_edges(lake, "SUPPLIES", then, half_a_cent)
+
+    _, now = together(spark, store_first_snapshot, lambda: materialise(Tables.landed(spark, landing_dir)["SUPPLIES"]))
     return graph.sync_edges(lake, "SUPPLIES", now, half_a_cent)
 
 

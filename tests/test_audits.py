@@ -48,6 +48,13 @@ def test_unusual_spellings_of_a_sound_message_conform(spark, landing, lake):
     assert rows(lake.read(AUDIT_RUNS), "messages_checked", "all_passed") == [(3, True)]
 
 
+def test_very_long_messages_are_checked_to_their_end(spark, landing):
+    many = [item()] * 20_000
+    landing.send(ORDER_FEED, order("E0", items=many), order("E1", items=[*many, item(quantity=0)], note='"\\' * 500_000))
+    violations = audits.schema_check_orders(spark, landing.path)
+    assert rows(violations, "msg_offset", "path") == [(1, "payload.items.20000.quantity"), (1, "payload.note")]
+
+
 def test_only_the_actual_delivery_date_may_be_null_but_not_absent(spark, landing):
     landing.send(SHIPMENT_FEED, shipment("E0"), shipment("E1", actual_delivery_date=MISSING, shipment_date=None))
     violations = audits.schema_check_shipments(spark, landing.path)

@@ -24,6 +24,8 @@ def test_a_nights_jobs_run_one_after_another(spark, landing, lake, monkeypatch,
     landing.send(INVENTORY_FEED, movement("E1", stock=3))
     landing.send(SHIPMENT_FEED, shipment("E1"))
     landing.send(PERFORMANCE_FEED, scorecard("E1"))
+    assert run("update") == run("history") == run("export-graph") == 2
+    assert "Load the masters first" in capsys.readouterr().err
     assert run("query", "silver_orders") == run("load-masters") == 0
     assert run("validated-update") == 1
     assert "orders_events_raw.raw_payload.not_null" in capsys.readouterr().err
