@@ -49,8 +49,8 @@ def test_unusual_spellings_of_a_sound_message_conform(spark, landing, lake):
 
 
 def test_very_long_messages_are_checked_to_their_end(spark, landing):
-    many = [item()] * 20_000
-    landing.send(ORDER_FEED, order("E0", items=many), order("E1", items=[*many, item(quantity=0)], note='"\\' * 500_000))
+    many, escapes = [item()] * 20_000, '"\\' * 500_000
+    landing.send(ORDER_FEED, order("E0", items=many), order("E1", items=[*many, item(quantity=0)], note=escapes))
     violations = audits.schema_check_orders(spark, landing.path)
     assert rows(violations, "msg_offset", "path") == [(1, "payload.items.20000.quantity"), (1, "payload.note")]
 
