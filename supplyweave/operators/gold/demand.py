@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import band, settled
+from supplyweave.operators.gold.crowds import Crowds
 from supplyweave.operators.relational import lookup, summarise
 
 PRODUCT_DESCRIPTION = ("product_id", "product_name", "category", "sub_category", "brand", "supplier_id")
@@ -23,11 +24,15 @@ PRODUCT_DESCRIPTION = ("product_id", "product_name", "category", "sub_category",
 
 @dataclass(frozen=True)
 class DemandPolicy:
-    """From how many units, and how much revenue, a product, store or customer counts as high and as medium."""
+    """From how many units, and how much revenue, a product, store or customer counts as high and as medium.
+
+    ``crowd_size`` changes no result; it is the number of headers beyond which an order id is one of the ``Crowds``.
+    """
 
     product_units: tuple[int, int] = (1_000, 100)
     store_revenue: tuple[float, float] = (500_000, 100_000)
     customer_spend: tuple[float, float] = (10_000, 1_000)
+    crowd_size: int = 1_000
 
 
 def product_demand_summary(
@@ -44,8 +49,12 @@ def product_demand_summary(
         "sum(discount_pct) AS discount_sum",
         "count(discount_pct) AS discount_count",
     )
+    crowds = Crowds(orders, policy.crowd_size)
     headers = summarise(
-        orders, ["order_id", "customer_id", "store_id"], "count(*) AS announcements", "max(event_timestamp) AS latest"
+        orders,
+        ["order_id", crowds.blanked("customer_id"), crowds.blanked("store_id")],
+        "count(*) AS announcements",
+        "max(event_timestamp) AS latest",
     )
     demand = summarise(
         lookup(lines, headers, "order_id").selectExpr("*", "coalesce(announcements, 1) AS weight"),
@@ -59,6 +68,9 @@ def product_demand_summary(
         "try_divide(sum(weight * discount_sum), sum(weight * discount_count)) AS avg_discount_pct",
         "max(latest) AS latest_order_timestamp",
     )
+    demand = crowds.recount(
+        demand, ["product_id"], order_items, orders, customer_count="customer_id", store_count="store_id"
+    )
     description = products.selectExpr(*PRODUCT_DESCRIPTION, "active_flag")
     return lookup(demand, description, "product_id").selectExpr(
         *description.columns, *demand.columns[1:], _demand_band(policy)
@@ -92,7 +104,7 @@ def store_sales_summary(
     orders: DataFrame, order_items: DataFrame, stores: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Sales of every store by order channel; a missing channel is a channel of its own."""
-    sales = _sales_by(["store_id", "order_channel"], orders, order_items)
+    sales = _sales_by(["store_id", "order_channel"], orders, order_items, Crowds(orders, policy.crowd_size))
     description = ("store_name", "country", "city", "region", "store_type", "store_size_band", "warehouse_id")
     return lookup(sales, stores, "store_id").selectExpr(
         "store_id",
@@ -130,7 +142,7 @@ def customer_order_summary(
     orders: DataFrame, order_items: DataFrame, customers: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Orders and spend of every customer who ordered."""
-    sales = _sales_by(["customer_id"], orders, order_items)
+    sales = _sales_by(["customer_id"], orders, order_items, Crowds(orders, policy.crowd_size))
     description = ("customer_name", "country", "city", "customer_segment", "loyalty_tier", "loyalty_rank")
     return lookup(sales, customers, "customer_id").selectExpr(
         "customer_id",
@@ -151,7 +163,7 @@ def customer_volumes(orders: DataFrame, order_items: DataFrame, policy: DemandPo
     return volumes.selectExpr("customer_id", "order_count", "revenue AS total_spend", _value_band(policy))
 
 
-def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame, crowds: Crowds) -> DataFrame:
     """Sales grouped by header columns. In ``avg_order_value`` an order weighs by its lines, and 1 without any."""
     headers = summarise(
         orders,
@@ -162,12 +174,12 @@ def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) ->
     )
     lines = summarise(
         order_items,
-        ["order_id", "product_id"],
+        ["order_id", crowds.blanked("product_id")],
         "count(*) AS line_count",
         "sum(quantity) AS line_units",
         "sum(line_total) AS line_revenue",
     )
-    return summarise(
+    sales = summarise(
         lookup(headers, lines, "order_id").selectExpr("*", "coalesce(line_count, 1) AS weight"),
         keys,
         "count(DISTINCT order_id) AS order_count",
@@ -178,6 +190,7 @@ def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) ->
         "sum(weight * announced_value) / sum(weight * announcements) AS avg_order_value",
         "max(latest) AS latest_order_timestamp",
     )
+    return crowds.recount(sales, keys, orders, order_items, distinct_product_count="product_id")
 
 
 def _volumes_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame) -> DataFrame:

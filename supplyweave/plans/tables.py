@@ -1,4 +1,4 @@
-"""Any table by name, as a lazy DataFrame: the given ones are read, the others derived from their definitions."""
+"""Any table by name, as a DataFrame: the given ones are read, the others derived from their definitions."""
 
 from __future__ import annotations
 

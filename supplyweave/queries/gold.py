@@ -11,17 +11,17 @@ from supplyweave.sources.lakehouse import Lakehouse
 
 def product_demand_summary(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Which products sell, how much, and to how many customers and stores."""
-    return _refresh(spark, landing_dir, lake_dir, "product_demand_summary")
+    return _refresh(spark, landing_dir, lake_dir, "product_demand_summary", "silver_orders")
 
 
 def store_sales_summary(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each store sells through each channel, with a performance band."""
-    return _refresh(spark, landing_dir, lake_dir, "store_sales_summary")
+    return _refresh(spark, landing_dir, lake_dir, "store_sales_summary", "silver_orders")
 
 
 def customer_order_summary(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each customer orders and spends, with a value band."""
-    return _refresh(spark, landing_dir, lake_dir, "customer_order_summary")
+    return _refresh(spark, landing_dir, lake_dir, "customer_order_summary", "silver_orders")
 
 
 def inventory_position(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -4,13 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from supplyweave.operators.gold.demand import DemandPolicy
 from supplyweave.operators.gold.shipments import DelayPolicy, shipment_ratings
-from supplyweave.plans.definitions import FULL_TABLE_OF, SILVER_EVENTS, SILVER_MASTERS
+from supplyweave.plans.definitions import FULL_TABLE_OF, GOLD, SILVER_EVENTS, SILVER_MASTERS
 from supplyweave.plans.tables import Tables
 from supplyweave.queries import gold
 from supplyweave.sources.feeds import INVENTORY_FEED, ORDER_FEED, PERFORMANCE_FEED, SHIPMENT_FEED
 from tests.support.landing import delivery, item, movement, order, scorecard, shipment
-from tests.support.results import assert_same, by_key, records, rows
+from tests.support.results import assert_same, by_key, in_plain_sql, records, rows
 
 EARLIER = "2026-01-09T12:00:00Z"
 
@@ -193,3 +194,10 @@ def messy_tables(spark, messy_dir):
 def test_a_slim_table_is_a_choice_of_its_full_tables_columns(messy_tables, slim_table):
     slim, full = messy_tables.fetch(slim_table, FULL_TABLE_OF[slim_table])
     assert_same(records(slim), records(full.select(slim.columns)))
+
+
+@pytest.mark.parametrize("view", ["product_demand_summary", "store_sales_summary", "customer_order_summary"])
+def test_treating_every_repeated_order_id_as_a_crowd_changes_nothing(messy_tables, messy_dir, view):
+    operator, *inputs = GOLD[view]
+    crowded = operator(*messy_tables.fetch(*inputs), DemandPolicy(crowd_size=1))
+    assert_same(records(crowded), in_plain_sql(view, messy_dir))

@@ -99,3 +99,20 @@ def test_a_stock_take_with_very_many_ties_is_never_paired(spark, landing):
     tables = Tables.of(spark, silver_inventory_movements=movements, **others)
     assert rows(tables["warehouse_health"], "high_stockout_location_count") == [(10 * 200_000,)]
     assert rows(tables["STOCKS"], "stock_on_hand_after", "replenishment_priority") == [(0, "urgent")]
+
+
+def test_a_placeholder_order_id_never_pairs_its_customers_with_its_products(spark, landing):
+    events = spark.range(300_000).selectExpr(
+        "IF(id % 3 = 0, 'placeholder', string(id)) AS order_id",
+        "string(id DIV 2) AS customer_id",
+        "string(id DIV 3) AS product_id",
+        "'S1' AS store_id",
+        "TIMESTAMP '2026-01-01T00:00:00Z' AS event_timestamp",
+        "1 AS quantity",
+        *(f"1D AS {amount}" for amount in ("unit_price", "discount_pct", "line_total")),
+    )
+    products = Tables.landed(spark, landing.path)["silver_products"]
+    tables = Tables.of(spark, silver_orders=events, silver_order_items=events, silver_products=products)
+    reach = tables["product_demand_summary"].groupBy("customer_count", "total_quantity_sold").count()
+    # Every product reaches the crowd's 100,000 customers, and every second one also a customer outside it.
+    assert rows(reach) == [(100_000, 100_002, 50_000), (100_001, 100_002, 50_000)]
