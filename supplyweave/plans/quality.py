@@ -65,7 +65,9 @@ def gate(lake: Lakehouse, name: str, results: DataFrame, environment: str, layer
     labels = {"environment": environment, "layer": layer}
     stamps = [f"{literal(value)} AS {column}" for column, value in labels.items() if value is not None]
     stamped = results.selectExpr("*", *stamps, "current_timestamp() AS validated_at")
-    saved = lake.replace(f"{RESULTS_TABLE}/run_id={run_id}", stamped)
+    run = f"{RESULTS_TABLE}/run_id={run_id}"
+    lake.add_part(run, stamped)
+    saved = lake.read(run, stamped.schema)
 
     # At most one row per rule.
     failures = saved.where("status = 'FAIL'").collect()

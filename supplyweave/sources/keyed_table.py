@@ -14,7 +14,7 @@ BOOKKEEPING = ("_first_version", "_last_version", "_updated_at")
 class KeyedTable:
     """A table with one row per key that is changed by numbered upserts.
 
-    Every upsert writes one new folder, which counts only once Spark has marked it complete. An interrupted
+    Every upsert adds one new folder, which appears only once it is completely written. An interrupted
     upsert therefore leaves the table as it was, and one that is repeated under its number changes nothing.
     Up to ``max_changes`` upserts in a row write just their own rows, to ``changes=<version>``; the next one
     folds everything into ``snapshot=<version>``. Folders before the latest snapshot are no longer read.
@@ -61,7 +61,7 @@ class KeyedTable:
         kind = "changes" if 0 < len(folders) <= self.max_changes else "snapshot"
         if folders and kind == "snapshot":
             rows = self._winners(rows.unionByName(self._scan(folders), allowMissingColumns=True))
-        self.lake.replace(f"{self.table}/{kind}={version}", rows)
+        self.lake.add_part(f"{self.table}/{kind}={version}", rows)
         return True
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:

@@ -50,20 +50,29 @@ class Lakehouse:
         rows.write.mode("append").parquet(self.path(table))
         return self.read(table, rows.schema)
 
+    def add_part(self, part: str, rows: DataFrame) -> None:
+        """Add a subfolder to a table, unless it is there already. It appears complete or not at all."""
+        if not self.exists(part):
+            rows.write.mode("overwrite").parquet(self.path(draft_of(part)))
+            self.publish(draft_of(part), part)
+
     def publish(self, draft: str, part: str) -> None:
         """Make a finished draft folder a part of a table in one rename, unless the table has that part already."""
         if not self.exists(part):
             self.files.rename(self.path(draft), self.path(part))
 
-    def parts(self, table: str, label: str, complete: bool = True) -> list[str]:
-        """The sorted values of the table's ``<label>=<value>`` folders; by default of those written to the end."""
-        marker = "/_SUCCESS" if complete else ""
-        found = self.files.matching(f"{self.path(table)}/{label}=*{marker}")
-        return sorted(location.removesuffix(marker).rpartition("=")[2] for location in found)
+    def parts(self, table: str, label: str) -> list[str]:
+        """The sorted values of the table's ``<label>=<value>`` folders."""
+        return sorted(folder.rpartition("=")[2] for folder in self.files.matching(f"{self.path(table)}/{label}=*"))
 
-    def numbered_parts(self, table: str, label: str, complete: bool = True) -> list[int]:
+    def numbered_parts(self, table: str, label: str) -> list[int]:
         """``parts`` whose values are numbers, ascending."""
-        return sorted(map(int, self.parts(table, label, complete)))
+        return sorted(map(int, self.parts(table, label)))
+
+
+def draft_of(part: str) -> str:
+    """Where a part is written before it is published."""
+    return f"_drafts/{part}"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

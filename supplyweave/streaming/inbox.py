@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from supplyweave.functions.instants import utc_date
 from supplyweave.operators.messages import ARRIVAL_TIME
-from supplyweave.sources.lakehouse import Lakehouse
+from supplyweave.sources.lakehouse import Lakehouse, draft_of
 from supplyweave.sources.landing import stream_folder
 from supplyweave.streaming.triggered import read_appended, run_available, write_split
 
@@ -34,7 +34,7 @@ class Inbox:
         run_available(self.messages.writeStream.foreachBatch(self._set_down), self.lake, self.folder)
         for number in self.lake.numbered_parts(self.folder, "backlog"):
             backlog = f"{self.folder}/backlog={number}"
-            for period in self.lake.numbered_parts(backlog, "period", complete=False):
+            for period in self.lake.numbered_parts(backlog, "period"):
                 part = f"{backlog}/period={period}"
                 if not self.lake.exists(f"{part}/_DONE"):
                     yield stream_folder(self.lake.spark, self.lake.path(part), self.messages.schema)
@@ -47,4 +47,5 @@ class Inbox:
     def _set_down(self, backlog: DataFrame, batch_id: int) -> None:
         day = utc_date(ARRIVAL_TIME)
         dated = backlog.selectExpr("*", f"(12 * year({day}) + month({day}) - 1) DIV {self.months} AS period")
-        write_split(self.lake, f"{self.folder}/backlog={batch_id}", dated, "period")
+        write_split(self.lake, draft_of(self.folder), dated, "period")
+        self.lake.publish(draft_of(self.folder), f"{self.folder}/backlog={batch_id}")

@@ -15,7 +15,7 @@ from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
 from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import small_table, union_all
-from supplyweave.sources.lakehouse import Lakehouse, materialise
+from supplyweave.sources.lakehouse import Lakehouse, draft_of, materialise
 from supplyweave.sources.landing import FeedSource
 from supplyweave.streaming.triggered import append_batch, batch_part, read_appended, run_available, write_split
 
@@ -66,7 +66,7 @@ class SilverLoad:
             "current_timestamp() AS _silver_processed_at",
             f"{events.is_valid(self.table)} AS valid",
         )
-        drafts = f"_drafts/{self.target}/judged"
+        drafts = draft_of(self.target)
         write_split(self.lake, drafts, judged, "valid")
         accepted, rejected = f"{drafts}/valid=true", f"{drafts}/valid=false"
         counts = events.expectation_counts(self._draft(rejected), self.table, known_valid=self._draft(accepted))

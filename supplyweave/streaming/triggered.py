@@ -31,10 +31,7 @@ def batch_part(table: str, batch_id: int) -> str:
 
 def append_batch(lake: Lakehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Add a micro-batch's rows to a table exactly once, however often the batch is replayed."""
-    part = batch_part(table, batch_id)
-    if not lake.exists(part):
-        rows.write.mode("overwrite").parquet(lake.path(f"_drafts/{part}"))
-        lake.publish(f"_drafts/{part}", part)
+    lake.add_part(batch_part(table, batch_id), rows)
 
 
 def write_split(lake: Lakehouse, folder: str, batch_rows: DataFrame, column: str) -> None:

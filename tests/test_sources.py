@@ -14,7 +14,7 @@ from supplyweave.sources.feeds import FEED_SCHEMA, ORDER_FEED
 from supplyweave.sources.kafka import as_feed_records
 from supplyweave.sources.keyed_table import KeyedTable
 from supplyweave.sources.lakehouse import checkpoint_folder, materialise
-from tests.support.results import by_key, rows
+from tests.support.results import by_key, rows, settings
 
 LAYOUT = "id STRING, value INT"
 
@@ -37,6 +37,14 @@ def test_precedence_beats_recency_and_a_repeated_version_changes_nothing(spark,
     assert by_key(table.read(), "id", "value") == {"a": 5}
 
 
+def test_upserts_work_on_a_cluster_that_writes_no_success_markers(spark, lake):
+    table = KeyedTable(lake, "things", ["id"])
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        table.upsert(small_table(spark, LAYOUT, [("a", 1)]))
+    assert not lake.exists("things/snapshot=1/_SUCCESS")
+    assert by_key(table.read(), "id", "value") == {"a": 1}
+
+
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, lake):
     table = KeyedTable(lake, "things", ["id"])
     table.upsert(small_table(spark, LAYOUT, [("a", 1)]))
