@@ -43,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs, kept = distinct_documents(docs), changed["kept"]
     replacements = {"text": kept, "n_chars": F.char_length(kept)}
     columns = [
-        F.coalesce(replacements[name], docs[name]).alias(name) if name in replacements else docs[place]
-        for place, name in enumerate(docs.columns)
+        F.coalesce(replacements[name], docs[name]).alias(name) if name in replacements else docs[f"`{name}`"]
+        for name in docs.columns
     ]
     return docs.join(changed, docs["doc_id"] == changed["doc_id"], "left").where(~kept.eqNullSafe("")).select(columns)
 
