@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+# A term that ends with this mark is a stem: it matches every longer word that starts with it.
+ANY_ENDING = "-"
+
 _DEAD = 0
 
 
 def tolerated_edits(term: str) -> int:
-    """Short terms have too many innocent neighbours for an edit to be overlooked."""
-    return 0 if len(term) < 4 else 1 if len(term) < 7 else 2
+    """Stems and short terms have too many innocent neighbours for an edit to be overlooked."""
+    return 0 if len(term) < 4 or term.endswith(ANY_ENDING) else 1 if len(term) < 7 else 2
 
 
 class LexiconAutomaton:
@@ -61,14 +64,15 @@ class LexiconAutomaton:
             node = self._children[node][letter]
             self._budgets[node] = max(self._budgets[node], budget)
         self._term_at[node] = number, budget
+        if term.endswith(ANY_ENDING):
+            self._children[node][ANY_ENDING] = node
 
     def _step(self, state: int, letter: str) -> int:
         """A letter matches an edge of the trie, replaces one, or is inserted."""
         reached = []
         for node, edits in self._positions[state]:
             children = self._children[node]
-            if letter in children:
-                reached.append((children[letter], edits))
+            reached += [(children[edge], edits) for edge in (letter, ANY_ENDING) if edge in children]
             if edits < self._budgets[node]:
                 reached += [(other, edits + 1) for other in (node, *children.values())]
         return self._state(reached)

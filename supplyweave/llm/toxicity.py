@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that tolerates misspellings, weighed by the context of each hit.
 
-The lexicon starts from common insults and grows by the words that the labels single out. A Levenshtein automaton
-over its trie finds terms and their misspellings. A word's weight is the probability that it is abusive: its
+The lexicon starts from common insults and grows by the words and word stems that the labels single out. A Levenshtein
+automaton over its trie finds terms and their misspellings. A word's weight is the probability that it is abusive: its
 likeness to a term is the prior, which the labelled documents that hold the word then confirm or overturn, so that
 "crash" is not taken for "trash". The window around a hit discounts quotation and stresses direct address. A
 logistic model turns the strongest hit, the worst window, the sum and the density into the score.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from supplyweave.functions.sql import literal
 from supplyweave.llm.arrays import eight_bytes, flat_bytes, mix, slice_bounds, text_slices
 from supplyweave.llm.corpus import stored, texts_of
-from supplyweave.llm.levenshtein import LexiconAutomaton
+from supplyweave.llm.levenshtein import ANY_ENDING, LexiconAutomaton
 from supplyweave.llm.word_context import Words
 from supplyweave.operators.relational import summarise
 
@@ -34,8 +34,9 @@ INSULTS = tuple(
 )
 
 _INSULT_PRIOR = 0.97
-_PRIOR_BY_EDITS = np.array([1.0, 0.5, 0.2])
-_EXPECTED_TERMS = 100
+_STEM_LIKENESS = 0.8
+_STEM_LENGTHS = range(3, 9)
+_EXPECTED_TERMS = 30
 _TOXIC_GIVEN_TERM = 0.9
 _LEAST_TERM_WEIGHT = 0.2
 _WINDOW_WORDS = 50
@@ -124,20 +125,14 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words(rows["text"])
-            size, codes = len(words.vocabulary), words.codes
-            texts = np.repeat(np.arange(len(rows)), np.diff(words.offsets))
-            firsts = np.unique(texts * size + codes, return_index=True)[1]
+            size, texts = len(words.vocabulary), np.repeat(np.arange(len(rows)), np.diff(words.offsets))
+            firsts = np.unique(texts * size + words.codes, return_index=True)[1]
             is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[texts[firsts]]
-            toxic, clean = firsts[is_toxic], firsts[~is_toxic]
-            letters, offsets = flat_bytes(words.vocabulary)
-            heads = eight_bytes(letters)[offsets[:-1]] << (8 * np.maximum(8 - np.diff(offsets), 0)).view(np.uint64)
-            bits = 1 << (mix(heads) >> np.uint64(58)).view(np.int64)
-            sketches = {"before": np.zeros(size, np.int64), "after": np.zeros(size, np.int64)}
-            for sketch, step in zip(sketches.values(), (-1, 1)):
-                beside = np.clip(toxic + step, words.offsets[texts[toxic]], words.offsets[texts[toxic] + 1] - 1)
-                np.bitwise_or.at(sketch, codes[toxic], bits[codes[beside]])
-            counts = {"toxic": np.bincount(codes[toxic], None, size), "clean": np.bincount(codes[clean], None, size)}
-            yield pa.record_batch({"word": words.vocabulary, **counts, **sketches})
+            toxic, clean, sketches = firsts[is_toxic], firsts[~is_toxic], np.zeros((2, size), np.int64)
+            for sketch, bits in zip(sketches, _neighbour_bits(words, toxic)):
+                np.bitwise_or.at(sketch, words.codes[toxic], bits)
+            counts = (np.bincount(words.codes[places], minlength=size) for places in (toxic, clean))
+            yield pa.record_batch([words.vocabulary, *counts, *sketches], ["word", "toxic", "clean", "before", "after"])
 
     partial = sample.mapInArrow(count, "word STRING, toxic BIGINT, clean BIGINT, before BIGINT, after BIGINT")
     variety = "least(bit_count(bit_or(before)), bit_count(bit_or(after)))"
@@ -145,17 +140,40 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return summarise(partial, ["word"], "sum(toxic) AS toxic", "sum(clean) AS clean", trust)
 
 
+def _stem_counts(word_counts: DataFrame) -> DataFrame:
+    """The counts of all words with the same start, pooled. They are trusted as far as the toxic words differ."""
+    lengths = f"explode(sequence({_STEM_LENGTHS[0]}, least({_STEM_LENGTHS[-1]}, length(word) - 1))) AS letters"
+    return summarise(
+        word_counts.where(f"length(word) > {_STEM_LENGTHS[0]}").selectExpr("*", lengths),
+        [f"left(word, letters) || {literal(ANY_ENDING)} AS word"],
+        "sum(toxic) AS toxic",
+        "sum(clean) AS clean",
+        "try_divide(count_if(toxic > 0), sum(toxic)) AS trust",
+    )
+
+
+def _neighbour_bits(words: Words, places: np.ndarray) -> list[np.ndarray]:
+    """One of 64 bits for the word before each place, and one for the word after it."""
+    letters, offsets = flat_bytes(words.vocabulary)
+    heads = eight_bytes(letters)[offsets[:-1]] << (8 * np.maximum(8 - np.diff(offsets), 0)).view(np.uint64)
+    bits, texts = 1 << (mix(heads) >> np.uint64(58)).view(np.int64), words.text_of(places)
+    first, last = words.offsets[texts], words.offsets[texts + 1] - 1
+    return [bits[words.codes[np.clip(places + step, first, last)]] for step in (-1, 1)]
+
+
 def _learn_lexicon(
     model: ToxicityModel, counts: DataFrame, toxic_share: float, max_terms: int, max_evidence: int
 ) -> ToxicityModel:
-    """Add the words that are probably abusive, and the counts of all words that resemble a term."""
+    """Add the words and stems that are probably abusive, and the counts of all words that resemble a term."""
     given_term = max(_TOXIC_GIVEN_TERM, (1 + toxic_share) / 2)
     per_clean, per_toxic = math.log((1 - given_term) / (1 - toxic_share)), math.log(given_term / toxic_share)
     word_prior = min(0.01, _EXPECTED_TERMS / max(counts.where("toxic + clean > 1").count(), 1))
     support = F.expr(f"trust * (toxic * {literal(per_toxic)} + clean * {literal(per_clean)})")
     needed = float(_logit(_LEAST_TERM_WEIGHT) - _logit(word_prior))
-    likely = counts.where((support >= needed) & F.expr("trust * toxic > 1.5") & ~F.col("word").isin(*model.insults))
-    learned = tuple(row.word for row in likely.orderBy(support.desc(), "word").limit(max_terms).collect())
+    is_new_term = (support >= needed) & F.expr("trust * toxic > 1.5") & ~F.col("word").isin(*model.insults)
+    likely = counts.union(_stem_counts(counts)).where(is_new_term)
+    strongest = likely.orderBy(support.desc(), "word").limit(max_terms).collect()
+    learned = tuple(row.word for row in strongest)
     terms = model.insults + learned
 
     def near_lexicon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +183,7 @@ def _learn_lexicon(
 
     near = counts.mapInArrow(near_lexicon, counts.schema)
     commonest = near.orderBy(F.expr("toxic + clean").desc(), "word").limit(max_evidence).collect()
-    evidence = {row.word: (row.toxic, row.clean, row.trust) for row in commonest}
+    evidence = {row.word: (row.toxic, row.clean, row.trust) for row in commonest + strongest}
     return ToxicityModel(model.insults, learned, evidence, (per_clean, per_toxic), word_prior)
 
 
@@ -177,8 +195,10 @@ class _Reader:
         self._terms = model.insults + model.learned_terms
         self._automaton = LexiconAutomaton(self._terms)
         self._term_priors = np.where(np.arange(len(self._terms)) < len(model.insults), _INSULT_PRIOR, model.word_prior)
-        self._term_support, self._term_trust = self._support(self._terms)
-        self._term_weights = _sigmoid(_logit(self._term_priors) + self._term_support)
+        self._is_stem = np.array([term.endswith(ANY_ENDING) for term in self._terms])
+        support, self._term_trust = self._support(self._terms)
+        self._term_odds = _logit(self._term_priors) + support
+        self._term_weights = _sigmoid(self._term_odds)
 
     def features(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
         """A row per text. Training texts pass their ``own_labels``, and are read as if the model had not seen them."""
@@ -205,26 +225,33 @@ class _Reader:
         if not len(places):
             return places, np.empty(0)
         entries = entry_of[words.codes[places]]
-        own_term, other_term, edits = np.array([self._kin(matches) for matches in found.values()])[entries].T
+        own_term, other_term, likeness = (np.array(part)[entries] for part in zip(*map(self._kin, found.values())))
         support, trust = (values[entries] for values in self._support([vocabulary[code] for code in found]))
 
-        other_odds = _logit(self._term_priors[other_term]) + self._term_support[other_term]
+        other_odds = self._term_odds[other_term]
         if own_labels is not None:
             owners = words.text_of(places)
             own_vote = np.array(self._model.log_ratios)[own_labels[owners].astype(int)]
             slots = owners * len(self._terms)
             holds_other = np.isin(slots + other_term, (slots + own_term)[own_term >= 0])
+            forms = np.sort((slots + other_term)[np.unique(owners * len(found) + entries, return_index=True)[1]])
+            own_forms = np.searchsorted(forms, slots + other_term, "right") - np.searchsorted(forms, slots + other_term)
+            own_uses = np.where(self._is_stem[other_term], own_forms, holds_other)
             support = support - trust * own_vote
-            other_odds -= holds_other * self._term_trust[other_term] * own_vote
-        likeness = np.where(other_term >= 0, _sigmoid(other_odds) * _PRIOR_BY_EDITS[edits], 0)
-        prior = np.maximum(likeness, np.where(own_term >= 0, self._term_priors[own_term], self._model.word_prior))
-        return places, _sigmoid(_logit(prior) + support)
-
-    def _kin(self, matches: tuple[tuple[int, int], ...]) -> tuple[int, int, int]:
-        """The term that a word is, the other term that it most suggests, and the edits to that. -1 is no term."""
-        own = next((term for term, edits in matches if not edits), -1)
-        others = [(self._term_weights[term] * _PRIOR_BY_EDITS[edits], term, edits) for term, edits in matches if edits]
-        return own, *max(others, default=(0, -1, 0))[1:]
+            other_odds -= own_uses * self._term_trust[other_term] * own_vote
+        own_prior = np.where(own_term >= 0, self._term_priors[own_term], self._model.word_prior)
+        return places, _sigmoid(_logit(np.maximum(own_prior, likeness * _sigmoid(other_odds))) + support)
+
+    def _kin(self, matches: tuple[tuple[int, int], ...]) -> tuple[int, int, float]:
+        """The term that a word is, the other term that it most suggests, and its likeness to that. -1 is no term."""
+        own, others = -1, [(0.0, -1, 0.0)]
+        for term, edits in matches:
+            if edits or self._is_stem[term]:
+                likeness = (1 - 2 * edits / len(self._terms[term])) ** edits if edits else _STEM_LIKENESS
+                others.append((self._term_weights[term] * likeness, term, likeness))
+            else:
+                own = term
+        return own, *max(others)[1:]
 
     def _support(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """What the labels add to the log odds of each word, and the trust that was applied."""
