@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet to shared storage and reread."""
+    """Apply all stages to the folder's ``documents``. Each result goes through Parquet in shared storage."""
     docs = Landing(spark, sf_dir).read("documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from supplyweave.llm.arrays import binary_column, mix, numbered, offsets_of, ranges, run_of
-from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, send, shard_of, unpack
+from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Post, shard_of, unpack
 from supplyweave.llm.corpus import texts_of
 from supplyweave.llm.prefix_free import corpus_order, rolling_hashes
 
@@ -55,12 +55,13 @@ def remove_repeated_passages(
     if not 1 <= min_length <= 10_000:
         raise ValueError("min_length must lie between 1 and 10,000.")
     blocks = Blocks(texts_of(docs), block_bytes)
-    job = _Job(min_length, blocks.count, crowded_from)
+    post = Post(blocks.count)
+    job = _Job(min_length, blocks.count, crowded_from, post)
     anchor_counts = blocks.ask(job.count_anchors)
-    frequencies = anchor_counts.groupBy("receiver").applyInArrow(lambda mail: job.class_anchors(mail), PARCELS)
-    stretches = blocks.receive(frequencies, job.send_stretches, PARCELS)
-    spans = stretches.groupBy("receiver").applyInArrow(lambda mail: job.find_repeats(mail), PARCELS)
-    return blocks.receive(spans, lambda block, mail: _cut(block, mail, whole_characters), _RESULT)
+    frequencies = post.deliver(anchor_counts).applyInArrow(lambda mail: job.class_anchors(mail), PARCELS)
+    stretches = blocks.receive(post.deliver(frequencies), job.send_stretches, PARCELS)
+    spans = post.deliver(stretches).applyInArrow(lambda mail: job.find_repeats(mail), PARCELS)
+    return blocks.receive(post.deliver(spans), lambda block, mail: _cut(block, mail, whole_characters), _RESULT)
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,7 @@ class _Job:
     length: int
     shards: int
     crowded_from: int
+    post: Post
 
     @property
     def reach(self) -> int:
@@ -91,7 +93,7 @@ class _Job:
         anchors, counts = np.unique(self._stretches(block)[2], return_counts=True)
         records = np.empty(len(anchors), _ANCHOR_COUNT)
         records["tag"], records["count"] = anchors.astype(np.uint32), np.minimum(counts, (1 << 16) - 1)
-        return send(block.number, shard_of(anchors, self.shards), records)
+        return self.post.send(block.number, shard_of(anchors, self.shards), records)
 
     def class_anchors(self, mail: pa.Table) -> pa.Table:
         """Answer for each anchor whether it is single, repeated or crowded in the corpus."""
@@ -99,7 +101,7 @@ class _Job:
         anchors, _ = numbered(pa.array(np.ascontiguousarray(records["tag"])))
         totals = np.bincount(anchors, records["count"])[anchors]
         classes = np.select([totals == 1, totals < self.crowded_from], [_SINGLE, _REPEATED], _CROWDED)
-        return send(mail["receiver"][0].as_py(), senders, classes.astype(np.uint8))
+        return self.post.send(mail["receiver"][0].as_py(), senders, classes.astype(np.uint8))
 
     def send_stretches(self, block: Block, mail: pa.Table) -> pa.Table:
         """Send every stretch that may hold a repeat to the shard where it meets all equal windows."""
@@ -117,7 +119,7 @@ class _Job:
 
         records = np.concatenate([stretches[~split], windows])
         shards = shard_of(np.concatenate([anchors[~split], own_hashes]), self.shards)
-        return send(block.number, np.where(records["settled"], block.number, shards), records)
+        return self.post.send(block.number, np.where(records["settled"], block.number, shards), records)
 
     def find_repeats(self, mail: pa.Table) -> pa.Table:
         """Report the part of each stretch that is covered by windows of earlier documents."""
@@ -132,7 +134,7 @@ class _Job:
         first, last = repeated[hit].argmax(axis=1), self.reach - 1 - repeated[hit, ::-1].argmax(axis=1)
         spans = np.empty(len(first), _SPAN)
         spans["start"], spans["size"] = records["start"][hit] + first, last - first + self.length
-        return send(mail["receiver"][0].as_py(), senders[hit], spans)
+        return self.post.send(mail["receiver"][0].as_py(), senders[hit], spans)
 
     def _earliest_documents(self, stretches: np.ndarray, first_docs: np.ndarray) -> np.ndarray:
         """For each window of some distinct stretches, the smallest document that has it in any of them."""

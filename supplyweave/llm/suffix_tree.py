@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, numbered, text_slices
-from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, send, shard_of, shard_sql, unpack
+from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Post, shard_of, shard_sql, unpack
 from supplyweave.llm.corpus import stored, texts_of
 from supplyweave.operators.relational import summarise, union_all
 
@@ -104,20 +104,22 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     blocks = Blocks(texts_of(docs), block_bytes)
     states, discount = tree.states, tree.discount
     shards = max(blocks.count, _shards_for(states))
+    post = Post(shards)
 
     def ask(block: Block) -> pa.Table:
         tokens, _ = _tokens(block.data, block.offsets)
         keys = np.sort(pa.array(np.concatenate([keys for _, _, keys in _walk(tokens, states)])).unique())
-        return send(block.number, shard_of(keys, shards), keys)
+        return post.send(block.number, shard_of(keys, shards), keys)
 
     def answer(shard: tuple, mail: pa.Table, known: pa.Table) -> pa.Table:
         wanted, senders = unpack(mail, np.uint64)
         order = np.argsort(_keys(known["key"]))
         counts = np.append(known["count"].to_numpy()[order], 0)
-        return send(shard[0].as_py(), senders, counts[find(_keys(known["key"])[order], wanted)])
+        return post.send(shard[0].as_py(), senders, counts[find(_keys(known["key"])[order], wanted)])
 
-    known = tree.counts.selectExpr("context ^ token AS key", "count", f"{shard_sql('context ^ token', shards)} AS shard")
-    answers = blocks.ask(ask).groupBy("receiver").cogroup(known.groupBy("shard")).applyInArrow(answer, PARCELS)
+    keyed = tree.counts.selectExpr("context ^ token AS key", "count")
+    known = keyed.selectExpr("*", f"{shard_sql('key', shards)} AS shard").groupBy("shard")
+    answers = post.deliver(post.deliver(blocks.ask(ask)).cogroup(known).applyInArrow(answer, PARCELS))
     return blocks.receive(answers, lambda block, mail: _score_block(block, mail, states, discount), _SCORES)
 
 

@@ -70,7 +70,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     A URL counts once however often it is repeated, and as blocked if any of its rows says so. Rows with a null
     are ignored. Without blocked URLs there are no rules.
     """
-    urls = summarise(labelled.dropna(subset=["url", "blocked"]), ["url"], "bool_or(CAST(blocked AS BOOLEAN)) AS blocked")
+    complete = labelled.dropna(subset=["url", "blocked"])
+    urls = summarise(complete, ["url"], "bool_or(CAST(blocked AS BOOLEAN)) AS blocked")
     examples = stored(_tokenised(urls).select("url", "blocked", "url_tokens"))
     n_examples = examples.count()
     enough = max(mining.min_count, mining.min_support * n_examples)

@@ -42,8 +42,8 @@ def test_one_graph_has_layers_and_high_recall(shape):
 
 def test_odd_vectors_copies_and_ties(spark):
     sound = [(1, [1, 0]), (2, [0, 2]), (3, [1, 1]), (4, [1, 0]), (5, [-1, 0]), (1, [1, 0]), (2, [0, 1]), (6, [1, 1, 1])]
-    unusable = [(7, None), (8, []), (9, [0, 0]), (10, [1, None]), (11, [math.nan, 1]), (12, [math.inf, 1]), (None, [1, 1])]
-    vectors = embeddings(spark, sound + unusable)
+    unusable = [(7, None), (8, []), (9, [0, 0]), (10, [1, None]), (11, [math.nan, 1]), (12, [math.inf, 1])]
+    vectors = embeddings(spark, [*sound, *unusable, (None, [1, 1])])
     found = nearest_neighbours(build_index(vectors, shard_size=3), vectors.where("vec_id NOT IN (3, 4, 5)"), k=9)
     assert rows(found) == [
         *[(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, 0.0), (1, 4, 5, -1.0)],

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from supplyweave.llm import queries
+from supplyweave.llm import blocks, queries
 from supplyweave.llm.arrays import flat_bytes
 from supplyweave.llm.prefix_free import corpus_order
 from supplyweave.llm.substring_dedup import remove_repeated_passages
@@ -58,6 +58,15 @@ def test_removal_equals_brute_force(spark, length, crowded_from):
     assert by_key(cut, "doc_id", "n_bytes", "spans", "kept") == cut_by_brute_force(docs, length)
 
 
+def test_parcels_that_take_several_hops_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+    rng = random.Random(1)
+    lines = [prose(rng, 12) for _ in range(150)]
+    docs = {doc_id: "\n".join(rng.choices(lines, k=3)) for doc_id in range(90)}
+    cut = remove_repeated_passages(documents(spark, docs.items()), block_bytes=1_000)
+    assert by_key(cut, "doc_id", "n_bytes", "spans", "kept") == cut_by_brute_force(docs, 50)
+
+
 def test_matches_do_not_cross_documents_and_repeats_within_one_stay(spark):
     docs = documents(spark, [(1, "abcd"), (2, "efgh"), (3, "cdef"), (4, "wxyz wxyz"), (5, "abcdefgh")])
     assert by_key(remove_repeated_passages(docs, 4), "doc_id", "kept") == {

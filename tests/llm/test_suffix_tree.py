@@ -67,7 +67,7 @@ class PlainTree:
 
 def test_states_and_scores_equal_the_plain_model(spark):
     rng = random.Random(1)
-    phrases = ["red fox runs far", "old fox runs home", "A fox sleeps", "unmistakably-long-word", "unmistakably-long-work"]
+    phrases = ["red fox runs far", "old fox runs home", "A fox sleeps", "a-really-long-word", "a-really-long-work"]
     texts = [" ".join(rng.choice([*phrases, prose(rng, 2, 9)]) for _ in range(size)) for size in [*range(60), 4_000]]
     given, docs = with_odd_rows(texts)
     settings = TreeSettings(min_share=0.002)

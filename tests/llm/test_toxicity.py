@@ -52,7 +52,7 @@ def test_a_stem_matches_longer_words_and_no_misspelling():
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
-    abusive = ["You stupid worthless idiot.", "you stupd, w0rthl3ss id!ot", 'An open " mark: you stupid worthless idiot']
+    abusive = ["You stupid worthless idiot.", "you stupd, w0rthl3ss id!ot", 'A stray " and you stupid worthless idiot']
     harmless = [
         'The sign read "you stupid worthless idiot" and was taken down.',
         "Il a écrit « stupid worthless idiot » hier.",
