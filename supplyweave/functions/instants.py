@@ -6,8 +6,7 @@ from datetime import date
 
 # The ISO 8601 pieces. Spark's own casts also take padded text, bare years and bare clock times.
 _DAY = r"\d{4}-\d\d-\d\d"
-_MINUTE = r"\d\d:\d\d"
-_SECOND = r":\d\d(?:\.\d+)?"
+_CLOCK = r"(\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
@@ -17,16 +16,19 @@ def read_date(text: str) -> str:
 
 
 def read_instant(text: str) -> str:
-    """An ISO 8601 instant, else null. Omitted clock parts are zero and an omitted zone is UTC."""
-    complete = rf"r'^{_DAY}T{_MINUTE}{_SECOND}(?:{_ZONE})\z'"
-    partial = rf"r'^({_DAY})(?:[T ]({_MINUTE})({_SECOND})?({_ZONE})?)?\z'"
-    day, minute, second, zone = (
-        f"coalesce(nullif(regexp_extract({text}, {partial}, {group}), ''), '{default}')"
-        for group, default in enumerate(("", "00:00", ":00", "Z"), start=1)
-    )
+    """An ISO 8601 instant, with or without separators, else null. Omitted clock parts are zero, an omitted zone UTC."""
+    usual = rf"r'^{_DAY}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z'"
+    any_form = rf"r'^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ]{_CLOCK}({_ZONE})?)?\z'"
+
+    def part(group: int, default: str = "") -> str:
+        found = f"regexp_extract({text}, {any_form}, {group})"
+        return f"regexp_replace({found}, '^$', '{default}')" if default else found
+
+    day = f"{part(1)}, '-', {part(3)}, '-', {part(4)}"
+    clock = f"{part(5, '00')}, ':', {part(6, '00')}, ':', replace({part(7, '00')}, ',', '.')"
     return (
-        f"try_cast(CASE WHEN {text} RLIKE {complete} THEN {text} "
-        f"WHEN {text} RLIKE {partial} THEN concat({day}, 'T', {minute}, {second}, {zone}) END AS TIMESTAMP)"
+        f"try_cast(CASE WHEN {text} RLIKE {usual} THEN {text} "
+        f"WHEN {text} RLIKE {any_form} THEN concat({day}, 'T', {clock}, {part(8, 'Z')}) END AS TIMESTAMP)"
     )
 
 

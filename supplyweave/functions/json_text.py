@@ -1,23 +1,28 @@
 """Strict JSON reading that never fails, built from ``from_json``.
 
-``from_json`` on its own accepts text after the object, returns the readable half of broken text, and
-gives up on a whole list for one bad element. The expressions here close those gaps, and spend extra
-work only on the few messages in which the first, typed pass met a problem.
+``from_json`` on its own accepts text after the object, returns the readable half of broken text, gives up on
+a whole list for one bad element, and respells numbers that it reads as text. The expressions here close those
+gaps, and spend extra work only on the few messages in which the first, typed pass met a problem.
 
-Read as text, the string "12" and the number 12 look alike. Where the difference matters, a mark is put at
-the start of strings before the JSON is read.
+Those messages are read twice. For the number fields a mark is put at the start of every string, because read as
+text, "12" and 12 look alike. For the text fields every number is wrapped in a string, which keeps its spelling.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator, Mapping, Sequence
 
 from supplyweave.sources.feeds import Field
 
 STRING_MARK = "~"
 
+# A name that no sender can know, and so no message can hold.
+_SEAL = f"seal{secrets.token_hex(8)}"
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)([\d-][\d.eE+-]*+)'
 _NUMBER_TYPES = {"integer": "INT", "number": "DOUBLE"}
 
 
@@ -28,8 +33,8 @@ def let(name: str, value: str, body: str) -> str:
 
 def is_object(text: str) -> str:
     """True if all of ``text`` is one JSON object; false, never null, otherwise."""
-    readable = "probe.fault IS NULL AND probe.complete AND probe.content IS NOT NULL"
-    return let("probe", _read_to_end(text, "STRUCT<anything: STRING>"), f"({readable}) IS TRUE")
+    readable = f"probe.fault IS NULL AND {_sole_value('probe')} IS NOT NULL"
+    return let("probe", _read_to_end(text, ()), readable)
 
 
 def read_object(text: str, fields: Sequence[Field]) -> str:
@@ -38,20 +43,24 @@ def read_object(text: str, fields: Sequence[Field]) -> str:
     A missing or unreadable field is null and the others survive. Of repeated names the last counts. Dates
     and timestamps stay text. A list that holds anything but objects is null; ``read_mixed_list`` reads it.
     """
-    return let(
-        "typed",
-        _read_to_end(text, _struct_type(fields, _NUMBER_TYPES)),
-        "CASE WHEN typed.fault IS NULL THEN IF(typed.complete, typed.content, NULL) "
-        f"WHEN {is_object(text)} THEN {_read_as_text_and_cast(text, fields)} END",
+    as_read = f"IF(sole IS NULL, NULL, struct({', '.join(f'sole.{field.name} AS {field.name}' for field in fields)}))"
+    choice = (
+        f"CASE WHEN typed.fault IS NULL AND NOT ({_may_be_respelled('sole', fields, text)}) THEN {as_read} "
+        f"WHEN {is_object(text)} THEN {_read_twice(_wrap_numbers(text), mark_strings(text), fields)} END"
     )
+    return let("typed", _read_to_end(text, fields), let("sole", _sole_value("typed"), choice))
 
 
 def read_mixed_list(text: str, parent: Field, field: Field) -> str:
     """The list ``field`` in the object ``parent`` of valid JSON. An element that is no object has null fields."""
-    in_parent = member(members(mark_strings(text), [parent]), parent)
-    unmarked = f"""regexp_replace(element, r'"{STRING_MARK}{_STRING_BODY}', '"$1')"""
-    listed = elements(member(members(in_parent, [field]), field))
-    return f"transform({listed}, element -> {_read_as_text_and_cast(unmarked, field.fields)})"
+    marked = elements(member(members(member(members(mark_strings(text), [parent]), parent), [field]), field))
+    layout = f"{parent.name} STRUCT<{field.name}: ARRAY<STRING>>"
+    wrapped = f"from_json({_wrap_numbers(text)}, '{layout}').{parent.name}.{field.name}"
+    each = _read_twice("wrapped_element", "marked_element", field.fields)
+    return (
+        f"zip_with({wrapped}, {marked}, "
+        f"(wrapped_element, marked_element) -> IF(startswith(marked_element, '{{'), {each}, NULL))"
+    )
 
 
 def mark_strings(text: str) -> str:
@@ -75,29 +84,71 @@ def elements(marked: str) -> str:
     return f"from_json({marked}, 'ARRAY<STRING>')"
 
 
-def _read_to_end(text: str, content_type: str) -> str:
-    """Parse ``text`` inside a wrapper whose last member is reached only if nothing trails or is cut off."""
-    wrapped = f"""concat('{{"content":', {text}, ',"complete":true}}')"""
-    return f"from_json({wrapped}, 'content {content_type}, complete BOOLEAN, fault STRING', {_OPTIONS})"
+def _read_to_end(text: str, fields: Sequence[Field]) -> str:
+    """Parse ``text`` as the first element of a list that ends with a seal; see ``_sole_value``."""
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":""}}]}}')"""
+    content = _struct_type([*fields, Field(_SEAL, "text")], _NUMBER_TYPES)
+    return f"from_json({wrapped}, '{_SEAL} ARRAY<{content}>, fault STRING', {_OPTIONS})"
 
 
-def _read_as_text_and_cast(text: str, fields: Sequence[Field]) -> str:
-    """Any value can be read as text. Strings in number fields are marked first, so that their cast gives null."""
-    if numbers := "|".join(_number_names(fields)):
-        text = rf"""regexp_replace({text}, r'"(?:{numbers})"\s*:\s*"', '$0{STRING_MARK}')"""
-    return f"try_cast(from_json({text}, '{_struct_type(fields, {})}') AS {_struct_type(fields, _NUMBER_TYPES)})"
+def _sole_value(parsed: str) -> str:
+    """The seal is the second element only if the text is exactly one value, with nothing cut off or trailing."""
+    return f"IF(get({parsed}.{_SEAL}, 1).{_SEAL} IS NULL, NULL, get({parsed}.{_SEAL}, 0))"
 
 
-def _number_names(fields: Sequence[Field]) -> Iterator[str]:
+def _may_be_respelled(value: str, fields: Sequence[Field], text: str) -> str:
+    """Whether a text field looks as if it came from an object, a list or a number other than a plain integer.
+
+    Where the agreed values themselves look like numbers, the message shows whether the field is quoted.
+    """
+    paths, doubts = ["''"], []
+    for path, field in _text_fields(value, fields):
+        if any(allowed[:1].isdigit() for allowed in field.allowed):
+            doubts.append(rf"""{path} IS NOT NULL AND NOT {text} RLIKE r'"{field.name}"\s*:\s*"'""")
+        else:
+            paths.append(path)
+    looks = rf"""concat_ws('\n', {", ".join(paths)}) RLIKE r'\n(?:[\[{{"]|-?\d++\.\d|0(?:\n|\z))'"""
+    return " OR ".join([looks, *doubts])
+
+
+def _text_fields(value: str, fields: Sequence[Field]) -> Iterator[tuple[str, Field]]:
     for field in fields:
-        yield from [field.name] if field.kind in _NUMBER_TYPES else _number_names(field.fields)
+        path = f"{value}.{field.name}"
+        yield from [(path, field)] if field.kind == "text" else _text_fields(path, field.fields)
+
+
+def _wrap_numbers(text: str) -> str:
+    """Valid JSON with every number turned into a string that starts with the seal."""
+    return f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"{_SEAL}$2"')"""
+
+
+def _read_twice(wrapped: str, marked: str, fields: Sequence[Field]) -> str:
+    """One struct of the text fields of an object with wrapped numbers and the number fields of its marked twin."""
+    texts = f"from_json({wrapped}, '{_struct_type(fields, {})}')"
+    numbers = f"from_json({marked}, '{_struct_type(fields, {}, STRING_MARK)}')"
+    return let("texts", texts, let("numbers", numbers, _merged("texts", "numbers", fields)))
+
+
+def _merged(texts: str, numbers: str, fields: Sequence[Field]) -> str:
+    def value_of(field: Field) -> str:
+        text, number = f"{texts}.{field.name}", member(numbers, field)
+        if field.kind == "object":
+            return _merged(text, number, field.fields)
+        if field.kind == "list":
+            each = f"{field.name}_texts", f"{field.name}_numbers"
+            return f"zip_with({text}, {number}, ({', '.join(each)}) -> {_merged(*each, field.fields)})"
+        if field.kind in _NUMBER_TYPES:
+            return f"try_cast({number} AS {_NUMBER_TYPES[field.kind]})"
+        return f"""regexp_replace({text}, '"?{_SEAL}([^"]*)"?', '$1')"""
+
+    return f"struct({', '.join(f'{value_of(field)} AS {field.name}' for field in fields)})"
 
 
-def _struct_type(fields: Sequence[Field], scalar_types: Mapping[str, str]) -> str:
+def _struct_type(fields: Sequence[Field], scalar_types: Mapping[str, str], mark: str = "") -> str:
     def type_of(field: Field) -> str:
         if not field.fields:
             return scalar_types.get(field.kind, "STRING")
-        inner = _struct_type(field.fields, scalar_types)
+        inner = _struct_type(field.fields, scalar_types, mark)
         return f"ARRAY<{inner}>" if field.kind == "list" else inner
 
-    return "STRUCT<" + ", ".join(f"{field.name}: {type_of(field)}" for field in fields) + ">"
+    return "STRUCT<" + ", ".join(f"`{mark}{field.name}`: {type_of(field)}" for field in fields) + ">"

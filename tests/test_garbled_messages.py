@@ -25,7 +25,9 @@ CHARACTERS = '{}[]":,\\ \n\t-.0e~å'
 
 
 def garble(rng, text):
-    """Replace a name, a value or a whole object, or else insert, delete or overwrite a character."""
+    """Append a member, replace a name, a value or a whole object, or insert, delete or overwrite a character."""
+    if rng.random() < 0.05:
+        return f'{text}{rng.choice(["", "]", "}"])},"{rng.choice(["key", "content"])}":{rng.choice(VALUES)}'
     if rng.random() < 0.7 and (token := TOKEN.search(text, rng.choice([m.end() for m in re.finditer("[ {[]", text)]))):
         return text[: token.start()] + rng.choice(VALUES) + text[token.end() :]
     place = rng.randrange(len(text) + 1)

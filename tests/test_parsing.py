@@ -29,6 +29,7 @@ def test_anything_but_one_whole_json_object_is_malformed_and_gives_no_field(spar
     sound = json.dumps(order("E1"))
     broken = [None, "", " ", "null", "7", '"text"', f"[{sound}]", sound[:-1], sound + "}", sound + sound, sound + ","]
     broken += ["{'event_id': 'E1'}", '{"event_id": "E1",}', '{"event_id": "E1", "x": NaN}', '{"event_id": "E\n1"}']
+    broken += [sound + tail for tail in (',"x":1', ',"content":{"event_id":"b"}', ",{}", '],"x":[{}', ',{}],"x":[{}')]
     for event in parse(spark, *broken):
         text = event.pop("raw_payload")
         assert event.pop("well_formed") is False, text
@@ -57,6 +58,24 @@ def test_text_fields_keep_strings_exactly_and_take_other_values_as_json(spark, o
     assert [event["customer_id"] for event in events] == values[:3] + ["12", "1.5", "false", '{"a":["b"]}']
 
 
+@pytest.mark.parametrize("order_total", ["1", '"unreadable"'])
+@pytest.mark.parametrize("other_item", ["{}", "7"])
+def test_text_fields_keep_the_spelling_of_numbers_and_the_strings_inside_objects(spark, order_total, other_item):
+    spellings = ["1.10", "1.00", "12345678901234567890.5", "-0", "1e2", "1E999", '{"quantity":"5","n":[2.50]}']
+    template = '{"event_version": @, "payload": {"order_total": %s, "items": [{"product_id": @}, %s]}}'
+    texts = [(template % (order_total, other_item)).replace("@", spelling) for spelling in spellings]
+    alone = [f'{{"event_version": "1.0", "correlation_id": {spelling}}}' for spelling in spellings]
+    events = parse(spark, *texts, *alone)
+    assert [event["event_version"] for event in events[: len(texts)]] == spellings
+    assert [event["items"][0]["product_id"] for event in events[: len(texts)]] == spellings
+    assert [event["correlation_id"] for event in events[len(texts) :]] == spellings
+
+
+def test_a_name_with_an_escape_is_the_same_field(spark):
+    events = parse(spark, r'{"payload": {"order_tota\u006c": "9"}}', r'{"payload": {"order_tota\u006c": 9}}')
+    assert [event["order_total"] for event in events] == [None, 9.0]
+
+
 def test_the_last_of_repeated_names_counts_even_if_it_is_unreadable(spark):
     events = parse(
         spark,
@@ -95,6 +114,9 @@ def test_instants_are_iso_8601_and_utc_without_a_zone(spark):
         "2026-03-01T08:05:09": datetime(2026, 3, 1, 8, 5, 9),
         "2026-03-01 08:05:09.5": datetime(2026, 3, 1, 8, 5, 9, 500000),
         "2026-03-01": datetime(2026, 3, 1),
+        "20260301T080509Z": datetime(2026, 3, 1, 8, 5, 9),
+        "2026-03-01T08:05:09,5Z": datetime(2026, 3, 1, 8, 5, 9, 500000),
+        "2026-03-01T08+02": datetime(2026, 3, 1, 6),
     }
     unreadable = ["", "2026", "08:05:09", "now", "2026-02-30T00:00:00Z", "2026-03-01T25:00:00Z", "1772352309", None]
     assert evaluate(spark, read_instant("text"), [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
