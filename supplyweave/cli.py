@@ -32,10 +32,11 @@ _COMMANDS = {
     "history": ("summarise all recorded quality runs", None),
     "follow": ("bring a live table up to date from its silver table", LIVE_TABLES),
     "load-graph": ("upsert the supply graph from silver and gold", None),
+    "load-order-graph": ("connect the graph's customers to it, through orders and demand profiles", None),
     "validate-graph": ("check that the stored graph is complete", None),
     "export-graph": ("write the stored graph as files for a graph database", None),
     "report": ("answer a question from the stored tables and store the answer", REPORTS),
-    "query": ("run any entry point of supplyweave.queries from the landed files", QUERIES),
+    "query": ("run any entry point from the landed files and store all its rows in results/<name>", QUERIES),
 }
 
 
@@ -82,6 +83,8 @@ def run(spark: SparkSession, settings: Settings, command: str, name: str | None
             return table.read()
         case "load-graph":
             return graph.load_graph(lake)
+        case "load-order-graph":
+            return graph.load_order_graph(lake)
         case "validate-graph":
             return graph.validate_graph(lake, settings.environment)
         case "export-graph":
@@ -91,7 +94,8 @@ def run(spark: SparkSession, settings: Settings, command: str, name: str | None
         case "query":
             offered = {"lake_dir": lake.root, "progress_dir": lake.progress_root, "environment": settings.environment}
             taken = inspect.signature(QUERIES[name]).parameters
-            return QUERIES[name](spark, landing.folder, **{key: offered[key] for key in offered if key in taken})
+            result = QUERIES[name](spark, landing.folder, **{key: offered[key] for key in offered if key in taken})
+            return lake.replace(f"results/{name}", result)
     raise ValueError(f"Unknown command: {command}")
 
 

@@ -153,10 +153,10 @@ SUPPLIER_PERFORMANCE = EventTable(
 EVENT_TABLES = (ORDERS, ORDER_ITEMS, INVENTORY_MOVEMENTS, SHIPMENTS, SUPPLIER_PERFORMANCE)
 
 
-def parse_for(bronze: DataFrame, table: EventTable) -> DataFrame:
-    """The fields that ``table`` needs of each bronze row, batch or stream, with its log position and load time."""
-    parsed = parse_events(bronze, table.feed, table.parsed_fields)
-    return parsed.selectExpr(*table.parsed_fields, *LOG_COLUMNS, "_ingestion_timestamp")
+def parse_for(bronze: DataFrame, *tables: EventTable) -> DataFrame:
+    """The fields that some tables of one feed need of each bronze row, with its log position and load time."""
+    fields = dict.fromkeys(name for table in tables for name in table.parsed_fields)
+    return parse_events(bronze, tables[0].feed, fields).selectExpr(*fields, *LOG_COLUMNS, "_ingestion_timestamp")
 
 
 def first_copies(events: DataFrame, table: EventTable, seen_keys: DataFrame | None = None) -> DataFrame:
@@ -193,8 +193,12 @@ def record_hash(table: EventTable) -> str:
 
 def silver_events(bronze: DataFrame, table: EventTable) -> DataFrame:
     """The whole silver table from a whole bronze table. The streaming load stores the same rows."""
-    copies = first_copies(parse_for(bronze, table), table)
-    return copies.where(is_valid(table)).selectExpr(*table.columns, record_hash(table))
+    return valid_first_copies(parse_for(bronze, table), table)
+
+
+def valid_first_copies(parsed: DataFrame, table: EventTable) -> DataFrame:
+    """``silver_events`` from messages that are parsed already."""
+    return first_copies(parsed, table).where(is_valid(table)).selectExpr(*table.columns, record_hash(table))
 
 
 def expectation_counts(copies: DataFrame, table: EventTable, known_valid: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from supplyweave.operators.gold.inventory import STOCK_KEY, worst_band
 from supplyweave.operators.gold.replenishment import PRIORITY_AND_ACTION
 from supplyweave.operators.graph.model import SHIPMENT_LEGS
 from supplyweave.operators.graph.nodes import stocked_stores
-from supplyweave.operators.relational import lookup, summarise
+from supplyweave.operators.relational import lookup, summarise, union_all
 
 _STOCK_PROPERTIES = ("stock_on_hand_after", "available_stock", "reorder_point", "safety_stock", "inventory_status")
 _STORE_PROPERTIES = ("stockout_risk_band", "replenishment_priority", "warehouse_action")
@@ -16,14 +16,14 @@ _STORE_PROPERTIES = ("stockout_risk_band", "replenishment_priority", "warehouse_
 
 def supplies_edges(dependencies: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Supplier to product, with the dependency's risk and the product's sales."""
-    return _ending_at(dependencies, suppliers, "supplier_id").selectExpr(
+    return ending_at(dependencies, suppliers, "supplier_id").selectExpr(
         "supplier_id", "product_id", "dependency_risk_band", "total_units_sold", "total_revenue", "primary_risk_reason"
     )
 
 
 def serves_edges(stockout_risks: DataFrame, served_stores: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Warehouse to each store that it replenishes. A store that holds no stock has no edge."""
-    return _ending_at(stocked_stores(stockout_risks, served_stores), warehouses, "warehouse_id")
+    return ending_at(stocked_stores(stockout_risks, served_stores), warehouses, "warehouse_id")
 
 
 def stocks_edges(
@@ -39,7 +39,7 @@ def stocks_edges(
         "'store' AS location_type", "store_id AS location_id", "warehouse_utilization_band"
     ).union(warehouses.selectExpr("'warehouse'", "warehouse_id", "NULL"))
     placed = lookup(held.join(inbound, list(STOCK_KEY), "left"), places, ["location_type", "location_id"], "inner")
-    decided = _ending_at(placed, products, "product_id").selectExpr("*", *PRIORITY_AND_ACTION)
+    decided = ending_at(placed, products, "product_id").selectExpr("*", *PRIORITY_AND_ACTION)
     return decided.selectExpr(
         "location_type",
         "location_id",
@@ -64,9 +64,16 @@ def shipment_edges(shipments: DataFrame, targets: DataFrame, edge_type: str) ->
     )
 
 
-def health_status_edges(signals: DataFrame) -> DataFrame:
-    """Each product, supplier, store and warehouse to its risk signal."""
-    return signals.selectExpr("entity_type", "entity_id", "risk_signal_id", "health_score", "risk_band", "risk_reason")
+def health_status_edges(
+    signals: DataFrame, suppliers: DataFrame, products: DataFrame, stores: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """Each supplier, product, store and warehouse to its risk signal."""
+    kinds = {"supplier": suppliers, "product": products, "store": stores, "warehouse": warehouses}
+    entities = union_all(
+        nodes.selectExpr(f"'{kind}' AS entity_type", f"{kind}_id AS entity_id") for kind, nodes in kinds.items()
+    )
+    owned = signals.join(entities, ["entity_type", "entity_id"], "left_semi")
+    return owned.selectExpr("entity_type", "entity_id", "risk_signal_id", "health_score", "risk_band", "risk_reason")
 
 
 def follow(shipments: DataFrame, edge_type: str, targets: DataFrame, *target_columns: str) -> DataFrame:
@@ -87,5 +94,6 @@ def store_stocks(stocks: DataFrame) -> DataFrame:
     )
 
 
-def _ending_at(rows: DataFrame, nodes: DataFrame, node_id: str) -> DataFrame:
+def ending_at(rows: DataFrame, nodes: DataFrame, node_id: str) -> DataFrame:
+    """The rows whose ``node_id`` is that of one of the nodes."""
     return lookup(rows, nodes.selectExpr(node_id), node_id, "inner")

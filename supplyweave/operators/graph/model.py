@@ -68,4 +68,12 @@ EDGES = (
     _element("HAS_HEALTH_STATUS", ("entity_type", "entity_id"), _end("risk_signal"), type_column="entity_type"),
 )
 
-ELEMENTS = {element.name: element for element in NODES + EDGES}
+# The demand side has a node for every order, so it is loaded separately and only where it is wanted.
+ORDER_NODES = (_element("Order", _end("order")), _element("DemandProfile", _end("demand_profile")))
+ORDER_EDGES = (
+    _element("PLACED", _end("customer"), _end("order")),
+    _element("CONTAINS", _end("order"), _end("product")),
+    _element("HAS_DEMAND_PROFILE", _end("customer"), _end("demand_profile")),
+)
+
+ELEMENTS = {element.name: element for element in NODES + EDGES + ORDER_NODES + ORDER_EDGES}

@@ -7,6 +7,7 @@ that it was working on.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain, count, islice
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ def hops_from_risky_suppliers(suppliers: DataFrame, links: DataFrame) -> DataFra
     """Every node connected to a high-risk supplier, with its distance and the least id among the nearest ones.
 
     This is a breadth-first search from all origins at once, to any depth. Links work both ways, so a new
-    level can only run into the two levels before it, and no step looks at more than those.
+    level can only run into the two levels before it, and no step looks at more than those. The links of a
+    level are dropped once they have been followed.
     """
     scratch = Lakehouse(links.sparkSession)
     origins = suppliers.where("risk_band = 'high'").selectExpr(
@@ -44,7 +46,7 @@ def hops_from_risky_suppliers(suppliers: DataFrame, links: DataFrame) -> DataFra
         "struct(other_type AS node_type, other_id AS node_id, node_type AS other_type, node_id AS other_id)))"
     )
     frontier, neighbours = together(
-        scratch.spark, lambda: scratch.replace("reached/hops=0", origins), lambda: scratch.replace("links", both_ways)
+        scratch.spark, lambda: scratch.create("reached/hops=0", origins), lambda: scratch.create("links", both_ways)
     )
     recent = frontier
     for hops in count(1):
@@ -53,7 +55,11 @@ def hops_from_risky_suppliers(suppliers: DataFrame, links: DataFrame) -> DataFra
             ["other_type AS node_type", "other_id AS node_id"],
             "min(origin_supplier_id) AS origin_supplier_id",
         )
-        level = scratch.replace(f"reached/hops={hops}", touched.join(recent, _NODE, "left_anti"))
+        level, neighbours = together(
+            scratch.spark,
+            partial(scratch.create, f"reached/hops={hops}", touched.join(recent, _NODE, "left_anti")),
+            partial(scratch.create, f"links_left/{hops}", lookup(neighbours, frontier, _NODE, "left_anti")),
+        )
         if level.isEmpty():
             break
         frontier, recent = level, level.union(frontier)

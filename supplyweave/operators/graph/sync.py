@@ -1,4 +1,4 @@
-"""What has to be written to bring stored edges up to date."""
+"""What has to be written to bring stored nodes and edges up to date."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+EDGE_STATE = ("change_type", "is_deleted")
+
+# Sums of doubles differ in their last digits from one run to the next, which is no change.
+_ROUNDING_SHARE = 1e-12
+
+
+def node_changes(stored: DataFrame | None, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The fresh nodes that are new or differ from the stored ones."""
+    if stored is None:
+        return fresh
+    return _differences(stored, fresh, key, {}).where("change_type != 'deleted'").select(fresh.columns)
+
 
 def edge_changes(
     stored: DataFrame | None, fresh: DataFrame, key: Sequence[str], tolerances: Mapping[str, float]
@@ -17,22 +29,29 @@ def edge_changes(
     """
     if stored is None:
         return fresh.selectExpr("*", "'inserted' AS change_type", "false AS is_deleted")
-    properties = [column for column in fresh.columns if column not in key]
+    changes = _differences(stored.where("NOT is_deleted"), fresh, key, tolerances)
+    return changes.selectExpr(*fresh.columns, "change_type", "change_type = 'deleted' AS is_deleted")
+
+
+def _differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], tolerances: Mapping[str, float]) -> DataFrame:
+    """A property that the stored table lacks counts as null there."""
+    properties = {column: kind for column, kind in fresh.dtypes if column not in key}
     packed = f"struct({', '.join(properties)})"
-    both = stored.where("NOT is_deleted").selectExpr(*key, f"{packed} AS was")
-    both = both.join(fresh.selectExpr(*key, f"{packed} AS now"), list(key), "full")
-    same = " AND ".join(_unchanged(column, tolerances.get(column)) for column in properties)
+    stored = stored.unionByName(fresh.limit(0), allowMissingColumns=True)
+    both = stored.selectExpr(*key, f"{packed} AS was").join(fresh.selectExpr(*key, f"{packed} AS now"), [*key], "full")
+    same = " AND ".join(_unchanged(column, kind, tolerances.get(column)) for column, kind in properties.items())
     changes = both.selectExpr(
         *key,
-        "coalesce(now, was) AS edge",
+        "coalesce(now, was) AS properties",
         f"CASE WHEN was IS NULL THEN 'inserted' WHEN now IS NULL THEN 'deleted' WHEN NOT ({same}) THEN 'updated' END"
         " AS change_type",
     )
-    return changes.where("change_type IS NOT NULL").selectExpr(
-        *key, "edge.*", "change_type", "change_type = 'deleted' AS is_deleted"
-    )
+    return changes.where("change_type IS NOT NULL").selectExpr(*key, "properties.*", "change_type")
 
 
-def _unchanged(column: str, tolerance: float | None) -> str:
+def _unchanged(column: str, kind: str, tolerance: float | None) -> str:
     equal = f"was.{column} <=> now.{column}"
-    return equal if tolerance is None else f"({equal} OR (abs(was.{column} - now.{column}) <= {tolerance}D) IS TRUE)"
+    if kind != "double":
+        return equal
+    allowed = f"{_ROUNDING_SHARE}D * abs(was.{column})" if tolerance is None else f"{tolerance}D"
+    return f"({equal} OR (abs(was.{column} - now.{column}) <= {allowed}) IS TRUE)"

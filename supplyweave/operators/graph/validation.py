@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.functions.sql import first_match, one_of
-from supplyweave.operators.graph.model import ELEMENTS, NODES
+from supplyweave.operators.graph.model import EDGES, ELEMENTS, NODES
 from supplyweave.operators.relational import small_table, summarise, union_all
 
 READINESS_QUESTIONS = ("risk_supplier_impact", "risk_urgent_replenishment", "risk_delayed_shipments", "risk_end_to_end")
@@ -41,9 +41,11 @@ def check_graph(spark: SparkSession, graph: Mapping[str, DataFrame]) -> DataFram
 
     ``graph`` holds the stored elements and the answers to the readiness questions; an absent one counts as empty.
     """
-    checks = [*ELEMENTS, "duplicate_node_ids", *ORPHAN_CHECKS, *READINESS_QUESTIONS]
+    elements = [element.name for element in NODES + EDGES]
+    checks = [*elements, "duplicate_node_ids", *ORPHAN_CHECKS, *READINESS_QUESTIONS]
     findings = [small_table(spark, "check_name STRING, found BIGINT", [(name, 0) for name in checks])]
-    findings += [rows.selectExpr(f"'{name}' AS check_name", "count(*) AS found") for name, rows in graph.items()]
+    counted = (name for name in checks if name in graph)
+    findings += [graph[name].selectExpr(f"'{name}' AS check_name", "count(*) AS found") for name in counted]
     findings += [rows.selectExpr("check_name", "1L AS found") for rows in orphans(graph)]
     for node in NODES:
         if node.name in graph:

@@ -66,8 +66,8 @@ def snapshot_and_replay(lake: Lakehouse, bronze: Mapping[Feed, DataFrame]) -> Da
     """Write each feed as JSON-lines files, then account for every line from those files alone."""
 
     def replay(feed: Feed) -> DataFrame:
-        folder = lake.path(f"snapshots/{feed.name}")
-        json_lines.write_lines(bronze[feed], folder)
-        return continuity.daily_line_counts(json_lines.read_lines(lake.spark, folder), feed)
+        folder = f"snapshots/{feed.name}"
+        lake.replace_with(folder, lambda path: json_lines.write_lines(bronze[feed], path))
+        return continuity.daily_line_counts(json_lines.read_lines(lake.spark, lake.path(folder)), feed)
 
     return union_all(concurrently(lake.spark, replay, bronze))

@@ -11,7 +11,7 @@ from supplyweave.operators import events, masters, messages
 from supplyweave.operators.analytics import returns, sketches, sourcing, transfers
 from supplyweave.operators.audits import arithmetic
 from supplyweave.operators.gold import demand, health, inventory, replenishment, shipments, suppliers
-from supplyweave.operators.graph import edges, explanations, nodes, propagation, questions
+from supplyweave.operators.graph import edges, explanations, nodes, orders, propagation, questions
 from supplyweave.operators.graph.model import SHIPMENT_LEGS
 from supplyweave.sources.feeds import FEEDS
 
@@ -26,8 +26,22 @@ SILVER_MASTERS = {
     for master in masters.MASTERS
 }
 
+# Each event table parses only the fields that it needs. A job that reads both tables of the order feed shares
+# ``ORDER_MESSAGES`` instead, which then stands in for both parses.
+ORDER_MESSAGES = "order_messages"
+_ORDER_TABLES = (events.ORDERS, events.ORDER_ITEMS)
+
+PARSED_EVENTS = {
+    name: (lambda bronze, tables=tables: events.parse_for(bronze, *tables), tables[0].feed.bronze_table)
+    for name, tables in [
+        (ORDER_MESSAGES, _ORDER_TABLES),
+        *((f"{table.name}_parsed", [table]) for table in events.EVENT_TABLES),
+    ]
+}
+
 SILVER_EVENTS = {
-    table.name: (partial(events.silver_events, table=table), table.feed.bronze_table) for table in events.EVENT_TABLES
+    table.name: (partial(events.valid_first_copies, table=table), f"{table.name}_parsed")
+    for table in events.EVENT_TABLES
 }
 
 GOLD = {
@@ -116,6 +130,7 @@ FULL_TABLE_OF = {
     "supplier_ratings": "supplier_risk_score",
     "entity_verdicts": "entity_health",
     **{f"{name}_directory": name.capitalize() for name in _NAMED_ENTITIES},
+    **{f"{table.name}_parsed": ORDER_MESSAGES for table in _ORDER_TABLES},
 }
 
 GRAPH = {
@@ -140,9 +155,16 @@ GRAPH = {
         edge_type: (partial(edges.shipment_edges, edge_type=edge_type), "Shipment", f"{leg.target}_directory")
         for edge_type, leg in SHIPMENT_LEGS.items()
     },
-    "HAS_HEALTH_STATUS": (edges.health_status_edges, "RiskSignal"),
+    "HAS_HEALTH_STATUS": (edges.health_status_edges, "RiskSignal", *(f"{name}_directory" for name in _NAMED_ENTITIES)),
+    "Order": (orders.order_nodes, "silver_orders"),
+    "PLACED": (orders.placed_edges, "silver_orders", "Customer"),
+    "CONTAINS": (orders.contains_edges, "silver_order_items", "Order", "product_directory"),
+    "DemandProfile": (orders.demand_profile_nodes, "customer_profiles"),
+    "HAS_DEMAND_PROFILE": (orders.demand_profile_edges, "customer_profiles"),
 }
 
+GRAPH_PARTS = {"customer_profiles": (orders.customer_profiles, "silver_orders", "Customer")}
+
 REPORT_PARTS = {
     "returns": (returns.distinct_returns, "product_returns"),
     "entity_links": (partial(propagation.network_links, _ENTITY_EDGES), *_ENTITY_EDGES),
@@ -219,4 +241,16 @@ REPORTS = {
     "source_risk_score_check": (arithmetic.recomputed_risk_scores, "silver_supplier_performance"),
 }
 
-DEFINITIONS = BRONZE_EVENTS | SILVER_MASTERS | SILVER_EVENTS | GOLD | GOLD_PARTS | SLIM | GRAPH | REPORT_PARTS | REPORTS
+DEFINITIONS = (
+    BRONZE_EVENTS
+    | PARSED_EVENTS
+    | SILVER_MASTERS
+    | SILVER_EVENTS
+    | GOLD
+    | GOLD_PARTS
+    | SLIM
+    | GRAPH
+    | GRAPH_PARTS
+    | REPORT_PARTS
+    | REPORTS
+)

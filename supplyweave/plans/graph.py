@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import first_match
 from supplyweave.operators.graph.export import as_import_rows
-from supplyweave.operators.graph.model import EDGES, ELEMENTS, NODES
-from supplyweave.operators.graph.sync import edge_changes
+from supplyweave.operators.graph.model import EDGES, ELEMENTS, NODES, ORDER_EDGES, ORDER_NODES, Element
+from supplyweave.operators.graph.sync import EDGE_STATE, edge_changes, node_changes
 from supplyweave.operators.graph.validation import READINESS_QUESTIONS, check_graph
 from supplyweave.operators.relational import union_all
 from supplyweave.plans import quality
@@ -20,8 +20,8 @@ from supplyweave.session import concurrently
 from supplyweave.sources.keyed_table import BOOKKEEPING, KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse, materialise
 
-# How many syncs write only their changes before the edge table is rewritten in one piece.
-SYNCS_PER_SNAPSHOT = 24
+# How many loads write only their changes before a table is rewritten in one piece.
+LOADS_PER_SNAPSHOT = 24
 
 # CSV as in RFC 4180, with text kept exactly.
 CSV_DIALECT = {
@@ -34,39 +34,41 @@ CSV_DIALECT = {
 
 
 def element_table(lake: Lakehouse, name: str) -> KeyedTable:
-    """The table of a node label or an edge type."""
+    """The table of a node label or an edge type. An edge table also holds the edges that are gone, marked."""
     element = ELEMENTS[name]
-    return KeyedTable(lake, f"graph/{element.kind}s/{name}", element.key)
+    return KeyedTable(lake, f"graph/{element.kind}s/{name}", element.key, max_changes=LOADS_PER_SNAPSHOT)
 
 
 def element_writers(lake: Lakehouse, names: Iterable[str] = ELEMENTS) -> Writers:
-    """Writers that upsert the named elements by their keys. They leave out null keys and delete nothing.
+    """Writers that bring the named elements up to date, and return them as they then stand."""
 
-    Every node and edge operator gives one row per key, and the upsert keeps it so.
-    """
-
-    def upsert(name: str, rows: DataFrame) -> DataFrame:
-        table = element_table(lake, name)
-        table.upsert(rows.dropna(subset=list(table.key)))
-        return table.read().drop(*BOOKKEEPING)
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return _current(_write_changes(lake, name, rows, {}))
 
-    return {name: partial(upsert, name) for name in names}
+    return {name: partial(write, name) for name in names}
 
 
 def read_graph(lake: Lakehouse) -> dict[str, DataFrame]:
-    """The node and edge tables that have been stored, by element name."""
+    """The stored nodes and the current edges, by element name."""
     found = concurrently(lake.spark, lambda name: element_table(lake, name).read(), ELEMENTS)
-    return {name: rows.drop(*BOOKKEEPING) for name, rows in zip(ELEMENTS, found) if rows is not None}
+    return {name: _current(rows) for name, rows in zip(ELEMENTS, found) if rows is not None}
 
 
 def load_graph(lake: Lakehouse) -> DataFrame:
-    """Upsert all nodes from silver and gold, then all edges between stored nodes; count what is stored."""
-    graph: dict[str, DataFrame] = {}
-    for elements in (NODES, EDGES):
-        names = [element.name for element in elements]
-        tables = Tables.in_lakehouse(lake, given(graph)).storing(element_writers(lake, names))
-        graph.update(zip(names, tables.fetch(*names)))
-    return _count_elements(graph)
+    """Upsert the supply network's nodes from silver and gold, then the edges between stored nodes.
+
+    Only changed rows are written and nothing is deleted: an edge that no longer holds is marked, and readers of the
+    graph pass over it. Returns the number of stored rows, marked ones included.
+    """
+    return _load(lake, {}, NODES, EDGES)
+
+
+def load_order_graph(lake: Lakehouse) -> DataFrame:
+    """Connect the loaded graph's customers to its products through their orders, and to their demand profiles."""
+    graph = read_graph(lake)
+    if not graph.keys() >= {"Customer", "Product"}:
+        raise FileNotFoundError(f"Load the graph first: {lake.root} lacks its customers or products.")
+    return _load(lake, {name: graph[name] for name in ("Customer", "Product")}, ORDER_NODES, ORDER_EDGES)
 
 
 def export_graph(lake: Lakehouse) -> DataFrame:
@@ -76,9 +78,9 @@ def export_graph(lake: Lakehouse) -> DataFrame:
     """
 
     def export(name: str) -> DataFrame:
-        rows, folder = as_import_rows(graph[name], ELEMENTS[name]), lake.path(f"export/graph/{name}")
-        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
-        return lake.spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(folder)
+        rows, folder = as_import_rows(graph[name], ELEMENTS[name]), f"export/graph/{name}"
+        lake.replace_with(folder, rows.write.options(**CSV_DIALECT).csv)
+        return lake.spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(lake.path(folder))
 
     graph = read_graph(lake)
     if not graph:
@@ -106,27 +108,43 @@ def validate_graph(lake: Lakehouse, environment: str = "dev") -> DataFrame:
     return quality.gate(lake, "graph", results, environment, layer="graph")
 
 
-def synced_table(lake: Lakehouse, edge_type: str) -> KeyedTable:
-    """The table of an edge type that is kept up to date by ``sync_edges``."""
-    return KeyedTable(lake, f"graph/synced_edges/{edge_type}", ELEMENTS[edge_type].key, max_changes=SYNCS_PER_SNAPSHOT)
-
-
 def sync_edges(lake: Lakehouse, edge_type: str, snapshot: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
-    """Write only what differs between the synchronised edges and a snapshot; vanished edges are marked, not removed.
-
-    Returns all stored edges with what this sync did to each. Without a difference nothing is written.
-    """
-    key = ELEMENTS[edge_type].key
-    table = synced_table(lake, edge_type)
-    version = table.latest_version() + 1
-    changes = materialise(edge_changes(table.read(), snapshot, key, tolerances))
-    if version == 1 or not changes.isEmpty():
-        table.upsert(changes, version)
-    return table.read().selectExpr(
-        *snapshot.columns,
-        f"IF(_last_version = {version} OR is_deleted, change_type, 'unchanged') AS change_type",
-        "is_deleted",
-    )
+    """Bring one edge type up to date, as a load does. Returns all stored edges with what this sync did to each."""
+    version = element_table(lake, edge_type).latest_version() + 1
+    stored = _write_changes(lake, edge_type, snapshot, tolerances)
+    change_type = f"IF(_last_version = {version} OR is_deleted, change_type, 'unchanged') AS change_type"
+    return stored.selectExpr(*snapshot.columns, change_type, "is_deleted")
+
+
+def _load(lake: Lakehouse, graph: dict[str, DataFrame], *steps: Sequence[Element]) -> DataFrame:
+    loaded: dict[str, DataFrame] = {}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        loaded[name] = _write_changes(lake, name, rows, {})
+        return _current(loaded[name])
+
+    for elements in steps:
+        writers = {element.name: partial(write, element.name) for element in elements}
+        graph |= zip(writers, Tables.in_lakehouse(lake, given(graph)).storing(writers).fetch(*writers))
+    return _count_elements({name: loaded[name] for name in ELEMENTS if name in loaded})
+
+
+def _write_changes(lake: Lakehouse, name: str, snapshot: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
+    """Upsert what differs in a snapshot, if anything does, leaving out null keys. Returns the whole stored table."""
+    table = element_table(lake, name)
+    stored, fresh = table.read(), snapshot.dropna(subset=list(table.key))
+    if ELEMENTS[name].kind == "node":
+        changes = node_changes(stored, fresh, table.key)
+    else:
+        changes = edge_changes(stored, fresh, table.key, tolerances)
+    if stored is None or not (changes := materialise(changes)).isEmpty():
+        table.upsert(changes)
+    return table.read()
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    live = stored.where("NOT is_deleted") if "is_deleted" in stored.columns else stored
+    return live.drop(*EDGE_STATE, *BOOKKEEPING)
 
 
 def _count_elements(graph: Mapping[str, DataFrame]) -> DataFrame:

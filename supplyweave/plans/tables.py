@@ -92,7 +92,7 @@ class Tables:
 
     def sharing(self, *names: str) -> Tables:
         """Compute the named tables once into scratch storage, because what follows reads each several times."""
-        return self.storing(dict.fromkeys(names, lambda rows: materialise(rows.drop(*_TRACING_COLUMNS))))
+        return self.storing({name: _store_untraced if name in SILVER_EVENTS else materialise for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
         full_table = FULL_TABLE_OF.get(name)
@@ -111,3 +111,7 @@ class Tables:
 
     def _derive(self, operator: Callable[..., DataFrame], *inputs: str) -> DataFrame:
         return operator(*self.fetch(*inputs))
+
+
+def _store_untraced(silver: DataFrame) -> DataFrame:
+    return materialise(silver.drop(*_TRACING_COLUMNS))

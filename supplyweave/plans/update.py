@@ -7,41 +7,47 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from supplyweave.operators.events import EVENT_TABLES, EventTable, parse_for, silver_events
+from supplyweave.operators.events import EVENT_TABLES, EventTable
 from supplyweave.operators.masters import MASTERS
-from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import union_all
 from supplyweave.plans.definitions import BRONZE_EVENTS, GOLD, SILVER_EVENTS, SILVER_MASTERS
 from supplyweave.plans.master_load import clean_landed, load_master
 from supplyweave.plans.tables import Tables, Writers, stored
-from supplyweave.sources.feeds import FEEDS
+from supplyweave.sources.feeds import FEEDS, Feed
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import FeedSource, Landing
 from supplyweave.streaming import bronze
-from supplyweave.streaming.silver import SilverLoad, load_from_feed
+from supplyweave.streaming.inbox import Cuts, by_volume
+from supplyweave.streaming.silver import SilverLoad, load_from_bronze, load_from_feed
 
 GOLD_STAMP = "gold_updated_at"
 
 _LAYERS = {"bronze": BRONZE_EVENTS, "silver": SILVER_EVENTS, "gold": GOLD}
 
 
-def run_update(lake: Lakehouse, source: FeedSource, masters: Landing | None = None) -> DataFrame:
+def run_update(
+    lake: Lakehouse, source: FeedSource, masters: Landing | None = None, cuts: Cuts = by_volume()
+) -> DataFrame:
     """Take in the new messages and refresh the gold views; report the rows in each of the 19 tables.
 
     The master tables are reloaded from the landing folder ``masters``; without it the stored ones are used.
+    A backlog goes into silver in the batches that ``cuts`` makes.
     Each table starts as soon as its inputs are stored. The update can be stopped at any point and run again.
     """
 
-    def load_silver(table: EventTable) -> DataFrame:
+    def take_in(feed: Feed) -> DataFrame:
+        messages = bronze.ingest(lake, source, feed)
+        load_from_bronze(lake, *(table for table in EVENT_TABLES if table.feed == feed), cuts=cuts)
+        return messages
+
+    def silver(table: EventTable) -> DataFrame:
         tables.fetch(table.feed.bronze_table)
-        load = SilverLoad(lake, table)
-        load.run(parse_for(bronze.stream(lake, table.feed), table))
-        return load.read()
+        return SilverLoad(lake, table).read()
 
     readers = {
         **stored(lake, "silver", SILVER_MASTERS),
-        **{feed.bronze_table: partial(bronze.ingest, lake, source, feed) for feed in FEEDS},
-        **{table.name: partial(load_silver, table) for table in EVENT_TABLES},
+        **{feed.bronze_table: partial(take_in, feed) for feed in FEEDS},
+        **{table.name: partial(silver, table) for table in EVENT_TABLES},
     }
     if masters:
         readers |= {master.silver_table: partial(load_master, lake, masters, master) for master in MASTERS}
@@ -63,17 +69,25 @@ def rebuild(lake: Lakehouse, landing: Landing, names: Collection[str], shared: I
     storage if they are among the ``shared`` tables that several views read.
     """
 
+    def take_in(feed: Feed) -> DataFrame:
+        named = (table for table in EVENT_TABLES if table.feed == feed and table.name in names)
+        return load_from_feed(lake, landing, *named)
+
     def silver(table: EventTable) -> DataFrame:
-        if table.name in names:
-            return load_from_feed(lake, landing, table)
-        return silver_events(to_bronze(landing.read(table.feed.name), table.feed), table)
+        if table.name not in names:
+            return landed[table.name]
+        tables.fetch(table.feed.name)
+        return SilverLoad(lake, table).read()
 
+    landed = Tables.landed(lake.spark, landing.folder)
     readers = {
+        **{feed.name: partial(take_in, feed) for feed in FEEDS},
         **{master.silver_table: partial(clean_landed, lake, landing, master) for master in MASTERS},
         **{feed.bronze_table: partial(bronze.ingest, lake, landing, feed) for feed in FEEDS},
         **{table.name: partial(silver, table) for table in EVENT_TABLES},
     }
-    Tables(lake.spark, readers).sharing(*shared).storing(gold_writers(lake)).fetch(*names)
+    tables = Tables(lake.spark, readers).sharing(*shared).storing(gold_writers(lake))
+    tables.fetch(*names)
 
 
 def gold_writers(lake: Lakehouse, names: Iterable[str] = GOLD) -> Writers:

@@ -11,6 +11,7 @@ from supplyweave.operators.audits.schema import schema_violations
 from supplyweave.operators.masters import MASTER_OF
 from supplyweave.operators.relational import union_all
 from supplyweave.plans import audits
+from supplyweave.plans.definitions import ORDER_MESSAGES
 from supplyweave.plans.tables import Tables
 from supplyweave.session import concurrently
 from supplyweave.sources.feeds import FEEDS, INVENTORY_FEED, ORDER_FEED, PERFORMANCE_FEED, SHIPMENT_FEED, Feed
@@ -63,7 +64,7 @@ def event_reference_check(spark: SparkSession, landing_dir: str, lake_dir: str |
 
 def order_totals_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The orders whose line totals or order total do not add up."""
-    return Tables.landed(spark, landing_dir)["order_totals_check"]
+    return Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES)["order_totals_check"]
 
 
 def source_risk_score_check(spark: SparkSession, landing_dir: str) -> DataFrame:

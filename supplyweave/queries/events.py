@@ -15,12 +15,12 @@ from supplyweave.sources.feeds import FEEDS, ORDER_FEED
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import Landing
 from supplyweave.streaming import bounded_dedup, bronze, live_tables
-from supplyweave.streaming.inbox import Inbox
+from supplyweave.streaming.inbox import Cuts, by_month, by_volume
 from supplyweave.streaming.lateness import PunctualSilverLoad
-from supplyweave.streaming.silver import AUDIT_COLUMNS, load_from_feed, parsed_feed
+from supplyweave.streaming.silver import AUDIT_COLUMNS, feed_inbox, load_from_feed
 
-# How many calendar months of a landed backlog make one micro-batch.
-MONTHS_PER_BATCH = 2
+# A live table shows a first part of even a small backlog early.
+SEVERAL_BATCHES = by_volume(fewest_batches=3)
 
 
 def event_bronze_ingest(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -73,9 +73,8 @@ def stream_orders_late_cutoff(spark: SparkSession, landing_dir: str, lake_dir: s
     """Load orders in one run per month of arrival, dropping events ten minutes behind what earlier runs saw."""
     lake = Lakehouse(spark, lake_dir)
     load = PunctualSilverLoad(lake, events.ORDERS)
-    for month in Inbox(lake, parsed_feed(Landing(spark, landing_dir), events.ORDERS), load.target).periods():
-        load.run(month)
-    return load.read().selectExpr(
+    feed_inbox(lake, Landing(spark, landing_dir), events.ORDERS, cuts=by_month, route="punctual").drain(load.insert)
+    return load.finish().selectExpr(
         "event_id",
         "event_timestamp",
         "order_id",
@@ -88,42 +87,39 @@ def stream_orders_late_cutoff(spark: SparkSession, landing_dir: str, lake_dir: s
 
 
 def stream_dedup_bounded(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, cuts: Cuts = SEVERAL_BATCHES
 ) -> DataFrame:
     """Drop order messages resent within ten minutes, with bounded memory; count each event's copies in and out."""
-    lake = Lakehouse(spark, lake_dir)
-    dedup = bounded_dedup.BoundedDedup(lake, ORDER_FEED)
-    orders = messages.to_bronze(Landing(spark, landing_dir).stream(ORDER_FEED), ORDER_FEED)
-    inbox = Inbox(lake, bounded_dedup.identified(orders, ORDER_FEED), dedup.target, months_per_batch)
-    for period in inbox.periods():
-        dedup.run(period)
-    return bounded_dedup.copy_counts(inbox.received(), dedup.read())
+    dedup, landing = bounded_dedup.BoundedDedup(Lakehouse(spark, lake_dir), ORDER_FEED), Landing(spark, landing_dir)
+    received = bounded_dedup.identified(messages.to_bronze(landing.read(ORDER_FEED.name), ORDER_FEED), ORDER_FEED)
+    dedup.run(messages.to_bronze(landing.stream(ORDER_FEED), ORDER_FEED), cuts)
+    return bounded_dedup.copy_counts(received, dedup.read())
 
 
 def stream_inventory_position(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, cuts: Cuts = SEVERAL_BATCHES
 ) -> DataFrame:
     """Keep one current-stock row per product and location by merging movements as they arrive."""
     stock = live_tables.CurrentStock(Lakehouse(spark, lake_dir))
-    stock.catch_up(Landing(spark, landing_dir), months_per_batch)
+    stock.catch_up(Landing(spark, landing_dir), cuts)
     return stock.read().drop(*messages.ARRIVAL_ORDER)
 
 
 def stream_stockout_alerts(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, cuts: Cuts = SEVERAL_BATCHES
 ) -> DataFrame:
     """Raise one alert each time a product newly falls to its safety stock at a location."""
     alerts = live_tables.StockoutAlerts(Lakehouse(spark, lake_dir))
-    alerts.catch_up(Landing(spark, landing_dir), months_per_batch)
+    alerts.catch_up(Landing(spark, landing_dir), cuts)
     return alerts.read()
 
 
 def stream_store_sales_daily(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, months_per_batch: int = MONTHS_PER_BATCH
+    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, cuts: Cuts = SEVERAL_BATCHES
 ) -> DataFrame:
     """Keep daily sales per store and channel up to date for dashboards; a late order corrects its own day."""
     sales = live_tables.DailySales(Lakehouse(spark, lake_dir))
-    sales.catch_up(Landing(spark, landing_dir), months_per_batch)
+    sales.catch_up(Landing(spark, landing_dir), cuts)
     return sales.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyweave.plans.definitions import ORDER_MESSAGES
 from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 from supplyweave.plans.update import gold_writers
 from supplyweave.sources.lakehouse import Lakehouse
@@ -11,17 +12,17 @@ from supplyweave.sources.lakehouse import Lakehouse
 
 def product_demand_summary(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Which products sell, how much, and to how many customers and stores."""
-    return _refresh(spark, landing_dir, lake_dir, "product_demand_summary", "silver_orders")
+    return _refresh(spark, landing_dir, lake_dir, "product_demand_summary", ORDER_MESSAGES)
 
 
 def store_sales_summary(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each store sells through each channel, with a performance band."""
-    return _refresh(spark, landing_dir, lake_dir, "store_sales_summary", "silver_orders")
+    return _refresh(spark, landing_dir, lake_dir, "store_sales_summary", ORDER_MESSAGES)
 
 
 def customer_order_summary(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each customer orders and spends, with a value band."""
-    return _refresh(spark, landing_dir, lake_dir, "customer_order_summary", "silver_orders")
+    return _refresh(spark, landing_dir, lake_dir, "customer_order_summary", ORDER_MESSAGES)
 
 
 def inventory_position(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -51,18 +52,18 @@ def shipment_delay_impact(spark: SparkSession, landing_dir: str, lake_dir: str |
 
 def store_replenishment(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How urgently each store needs each product, and what its warehouse should do."""
-    return _refresh(spark, landing_dir, lake_dir, "store_replenishment", "silver_inventory_movements")
+    return _refresh(spark, landing_dir, lake_dir, "store_replenishment", ORDER_MESSAGES, "silver_inventory_movements")
 
 
 def entity_health(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """One health score, risk band and reason for every product, supplier, store and warehouse."""
-    shared = (*VERDICT_INPUTS, "silver_orders", "silver_order_items")
+    shared = (*VERDICT_INPUTS, ORDER_MESSAGES, "silver_orders", "silver_order_items")
     return _refresh(spark, landing_dir, lake_dir, "entity_health", *shared)
 
 
 def product_health(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each product's health, from its stockout risks and shipment delays."""
-    return Tables.landed(spark, landing_dir)["product_health"]
+    return Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES)["product_health"]
 
 
 def supplier_health(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def supplier_health(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def store_health(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each store's health, from its replenishment priorities and inbound delays."""
-    return Tables.landed(spark, landing_dir)["store_health"]
+    return Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES)["store_health"]
 
 
 def warehouse_health(spark: SparkSession, landing_dir: str) -> DataFrame:

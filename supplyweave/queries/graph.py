@@ -12,7 +12,7 @@ from supplyweave.operators.graph.model import SHIPMENT_LEGS
 from supplyweave.operators.masters import updated_before
 from supplyweave.operators.relational import union_all
 from supplyweave.plans import graph, quality
-from supplyweave.plans.definitions import GOLD
+from supplyweave.plans.definitions import GOLD, ORDER_MESSAGES
 from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 from supplyweave.plans.update import rebuild
 from supplyweave.session import concurrently, together
@@ -26,8 +26,8 @@ FIRST_LOAD_DAY = date(2026, 4, 1)
 def graph_load(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the silver and gold tables behind the graph, upsert it from them, and count its nodes and edges."""
     lake = Lakehouse(spark, lake_dir)
-    sources = ["silver_orders", *(view for view in GOLD if view != "store_replenishment")]
-    rebuild(lake, Landing(spark, landing_dir), sources, shared=("silver_order_items", "silver_inventory_movements"))
+    sources = ["silver_orders", "silver_order_items", *(view for view in GOLD if view != "store_replenishment")]
+    rebuild(lake, Landing(spark, landing_dir), sources, shared=["silver_inventory_movements"])
     return graph.load_graph(lake)
 
 
@@ -59,12 +59,12 @@ def graph_nodes_supplier(spark: SparkSession, landing_dir: str, lake_dir: str |
 
 def graph_nodes_product(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Product nodes, with their demand and stockout signals."""
-    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "Product")
+    return _upsert(Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES), lake_dir, "Product")
 
 
 def graph_nodes_store(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store nodes, with their sales and customers over all channels."""
-    return _upsert(Tables.landed(spark, landing_dir).sharing("silver_orders"), lake_dir, "Store")
+    return _upsert(Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES), lake_dir, "Store")
 
 
 def graph_nodes_warehouse(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def graph_nodes_warehouse(spark: SparkSession, landing_dir: str, lake_dir: str |
 
 def graph_nodes_customer(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Customer nodes, with their spend and value band."""
-    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "Customer")
+    return _upsert(Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES), lake_dir, "Customer")
 
 
 def graph_nodes_shipment(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -112,6 +112,28 @@ def graph_edges_shipments(spark: SparkSession, landing_dir: str, lake_dir: str |
     return _upsert(Tables.landed(spark, landing_dir).sharing("Shipment"), lake_dir, *SHIPMENT_LEGS)
 
 
+def graph_nodes_order(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Order nodes, each as its latest announcement describes it."""
+    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "Order")
+
+
+def graph_edges_placed(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """PLACED edges from customers to their orders."""
+    return _upsert(Tables.landed(spark, landing_dir), lake_dir, "PLACED")
+
+
+def graph_edges_contains(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """CONTAINS edges from orders to their products, along which a supplier's risk reaches customers."""
+    return _upsert(Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES), lake_dir, "CONTAINS")
+
+
+def graph_edges_demand_profile(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """HAS_DEMAND_PROFILE edges that group customers by value band and main channel. The profiles are stored too."""
+    names = ("HAS_DEMAND_PROFILE", "DemandProfile")
+    tables = Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES, "customer_profiles")
+    return tables.storing(graph.element_writers(Lakehouse(spark, lake_dir), names)).fetch(*names)[0]
+
+
 def graph_node_upsert(
     spark: SparkSession, landing_dir: str, lake_dir: str | None = None, first_load_day: date = FIRST_LOAD_DAY
 ) -> DataFrame:
@@ -137,7 +159,7 @@ def graph_edge_sync(
     half_a_cent = {"total_revenue": 0.005}
 
     def store_first_snapshot() -> None:
-        if not graph.synced_table(lake, "SUPPLIES").latest_version():
+        if not graph.element_table(lake, "SUPPLIES").latest_version():
             then = Tables.landed(spark, landing_dir, as_of=first_load_day)["SUPPLIES"]
             graph.sync_edges(lake, "SUPPLIES", then, half_a_cent)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyweave.plans.definitions import ORDER_MESSAGES
 from supplyweave.plans.tables import VERDICT_INPUTS, Tables
 
 _SHELVES = ("stock_levels", "inbound_delays")
@@ -16,7 +17,7 @@ def risk_supplier_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def high_demand_high_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The high-demand products that depend on a high-risk supplier."""
-    return Tables.landed(spark, landing_dir)["high_demand_high_risk"]
+    return Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES)["high_demand_high_risk"]
 
 
 def risk_urgent_replenishment(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def delayed_shipments_to_stores(spark: SparkSession, landing_dir: str) -> DataFr
 
 def delays_on_high_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The delayed shipments that carry high-demand products."""
-    return Tables.landed(spark, landing_dir)["delays_on_high_demand"]
+    return Tables.landed(spark, landing_dir).sharing(ORDER_MESSAGES)["delays_on_high_demand"]
 
 
 def stockout_and_delay_products(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -61,7 +62,9 @@ def supplier_delay_to_stores(spark: SparkSession, landing_dir: str) -> DataFrame
 
 def risk_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every risky path from supplier through product and store to warehouse, with the shipments on it."""
-    return Tables.landed(spark, landing_dir).sharing("stock_levels", "shipment_ratings")["risk_end_to_end"]
+    masters = ("silver_suppliers", "silver_products", "silver_stores", "silver_warehouses")
+    shared = (*masters, ORDER_MESSAGES, "stock_levels", "shipment_ratings", "STOCKS")
+    return Tables.landed(spark, landing_dir).sharing(*shared)["risk_end_to_end"]
 
 
 def product_risk_context(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_lines(bronze: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one line per message. Line breaks become spaces and a null message an empty line."""
     lines = bronze.selectExpr(r"coalesce(replace(replace(raw_payload, '\n', ' '), '\r', ' '), '') AS line")
-    lines.write.mode("overwrite").text(folder)
+    lines.write.text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyweave.sources.feeds import Feed
 
+_PORTION_OPTION = "maxoffsetspertrigger"
+
 
 @dataclass(frozen=True)
 class KafkaFeeds:
     """Stands in for a landing folder in every streaming job.
 
     ``topics`` maps each feed's name to its topic. ``options`` go to the connector unchanged; security
-    settings, a consumer group and ``maxOffsetsPerTrigger`` belong there.
+    settings and a consumer group belong there. ``maxOffsetsPerTrigger`` lets one partition run ahead of
+    another, so it is applied only where order means nothing: on the way into bronze.
     """
 
     spark: SparkSession
@@ -23,18 +26,20 @@ class KafkaFeeds:
     topics: Mapping[str, str]
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self, feed: Feed) -> dict[str, str]:
+    def reader_options(self, feed: Feed, in_portions: bool = False) -> dict[str, str]:
         """By default a stream starts with what the log still holds and carries on over expired offsets."""
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topics[feed.name],
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
-            **self.options,
+            **{name: value for name, value in self.options.items() if in_portions or name.lower() != _PORTION_OPTION},
         }
 
-    def stream(self, feed: Feed) -> DataFrame:
-        return as_feed_records(self.spark.readStream.format("kafka").options(**self.reader_options(feed)).load())
+    def stream(self, feed: Feed, in_portions: bool = False) -> DataFrame:
+        """A feed as a stream of its topic."""
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(feed, in_portions))
+        return as_feed_records(reader.load())
 
 
 def as_feed_records(kafka_records: DataFrame) -> DataFrame:

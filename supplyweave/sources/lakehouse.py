@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,11 +43,29 @@ class Lakehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
+    def create(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table that does not exist yet, and return it as stored."""
+        rows.write.parquet(self.path(table))
+        return self.read(table, rows.schema)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(table))
+        """Replace a table, schema included, and return it as stored. If the write fails, the table stays as it was."""
+        self.replace_with(table, rows.write.parquet)
         return self.read(table, rows.schema)
 
+    def replace_with(self, folder: str, write: Callable[[str], None]) -> None:
+        """Replace a folder by what ``write`` puts at the path that it is given."""
+        draft = new_draft()
+        write(self.path(draft))
+        self.swap_in(draft, folder)
+
+    def swap_in(self, draft: str, folder: str) -> None:
+        """Put a finished draft in the place of a folder. What was there is kept under ``_previous``, by time."""
+        if self.exists(folder):
+            version = f"_previous/{folder}/until={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            self.files.rename(self.path(folder), self.path(version))
+        self.publish(draft, folder)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return all of it."""
         rows.write.mode("append").parquet(self.path(table))
@@ -53,8 +74,9 @@ class Lakehouse:
     def add_part(self, part: str, rows: DataFrame) -> None:
         """Add a subfolder to a table, unless it is there already. It appears complete or not at all."""
         if not self.exists(part):
-            rows.write.mode("overwrite").parquet(self.path(draft_of(part)))
-            self.publish(draft_of(part), part)
+            draft = new_draft()
+            rows.write.parquet(self.path(draft))
+            self.publish(draft, part)
 
     def publish(self, draft: str, part: str) -> None:
         """Make a finished draft folder a part of a table in one rename, unless the table has that part already."""
@@ -70,9 +92,9 @@ class Lakehouse:
         return sorted(map(int, self.parts(table, label)))
 
 
-def draft_of(part: str) -> str:
-    """Where a part is written before it is published."""
-    return f"_drafts/{part}"
+def new_draft() -> str:
+    """An unused place to write a folder before it is published."""
+    return f"_drafts/{uuid.uuid4().hex}"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -90,4 +112,4 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors, and later plans see the true size.
     """
-    return Lakehouse(rows.sparkSession).replace("rows", rows)
+    return Lakehouse(rows.sparkSession).create("rows", rows)

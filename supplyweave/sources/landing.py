@@ -18,8 +18,12 @@ _FEED_NAMES = frozenset(feed.name for feed in FEEDS)
 class FeedSource(Protocol):
     """Anything that delivers the feeds."""
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """A feed as a stream of log records in the layout of ``FEED_SCHEMA``."""
+    def stream(self, feed: Feed, in_portions: bool = False) -> DataFrame:
+        """A feed as a stream of log records in the layout of ``FEED_SCHEMA``.
+
+        All that is new comes at once, so that it can be put in arrival order. A job to which the order
+        means nothing may take it ``in_portions`` of bounded size.
+        """
 
 
 @dataclass(frozen=True)
@@ -28,19 +32,21 @@ class Landing:
 
     spark: SparkSession
     folder: str
+    portion_bytes: int = 64 << 30
 
     def read(self, name: str) -> DataFrame:
         """A landed table. Feeds have a declared schema; the others take theirs from the files."""
         reader = self.spark.read.schema(FEED_SCHEMA) if name in _FEED_NAMES else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """A feed as a stream of its files. All new files form one batch, so arrival order decides among them."""
+    def stream(self, feed: Feed, in_portions: bool = False) -> DataFrame:
+        """A feed as a stream of its files."""
         path = f"{self.folder}/{feed.name}.parquet"
         if not Files(self.spark).is_folder(path):
             # The braces make the path a pattern, without which the file source refuses a single file.
             path = f"{self.folder}/{{{feed.name}.parquet}}"
-        return _file_stream(self.spark, FEED_SCHEMA).parquet(path)
+        reader = _file_stream(self.spark, FEED_SCHEMA)
+        return (reader.option("maxBytesPerTrigger", self.portion_bytes) if in_portions else reader).parquet(path)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

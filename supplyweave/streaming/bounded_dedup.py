@@ -2,62 +2,66 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyweave.operators.messages import ARRIVAL_ORDER, ARRIVAL_TIME, BRONZE_SCHEMA, LATENESS_MINUTES, parse_events
-from supplyweave.operators.relational import first_per_key, summarise
+from supplyweave.operators.relational import first_per_key, small_table, summarise
 from supplyweave.sources.feeds import Feed
 from supplyweave.sources.lakehouse import Lakehouse
-from supplyweave.streaming.triggered import append_batch, batch_part, read_appended, run_available
+from supplyweave.streaming.inbox import Batch, Cuts, Inbox
+from supplyweave.streaming.triggered import append_batch, batch_part, batches_before, read_appended
 
 _OUTPUT_SCHEMA = f"{BRONZE_SCHEMA}, event_id STRING"
-_MEMORY_SCHEMA = "passed_id STRING, passed_at TIMESTAMP"
+_MEMORY_SCHEMA = "passed_id STRING, passed_at TIMESTAMP, passed_from INT"
 
 
 class BoundedDedup:
     """Passes on the first copy of each event, and holds back the copies that arrive within ``minutes`` of it.
 
-    Only the ids passed in the last ``minutes`` are remembered between batches, so a later copy may pass
-    again. Unlike with ``dropDuplicatesWithinWatermark``, the copy that passes is always the earliest of its
-    batch, a flood of copies is thinned before the shuffle, and a lagging log partition loses no message.
+    An id is forgotten once the slowest log partition is ``minutes`` past it, so a later copy may pass again. A
+    partition that is more than ``idle_minutes`` behind the fastest is not waited for. Unlike with
+    ``dropDuplicatesWithinWatermark``, the copy that passes is always the earliest of its batch, a flood of
+    copies is thinned before the shuffle, and a lagging partition loses no message.
     """
 
-    def __init__(self, lake: Lakehouse, feed: Feed, minutes: int = LATENESS_MINUTES):
+    def __init__(self, lake: Lakehouse, feed: Feed, minutes: int = LATENESS_MINUTES, idle_minutes: int = 24 * 60):
         self.lake = lake
+        self.feed = feed
         self.window = f"INTERVAL {minutes} MINUTES"
+        self.idle = f"INTERVAL {idle_minutes} MINUTES"
         self.target = f"silver/deduplicated_{feed.name}"
+        self.state = f"_state/{self.target}"
 
-    def run(self, messages: DataFrame) -> None:
-        """Take in what is new in a stream of ``identified`` messages."""
-        run_available(messages.writeStream.foreachBatch(self.process), self.lake, self.target)
+    def run(self, bronze: DataFrame, cuts: Cuts) -> None:
+        """Take in what is new in a stream of bronze rows."""
+        Inbox(self.lake, self.target, bronze, lambda rows: identified(rows, self.feed), cuts).drain(self.process)
 
     def read(self) -> DataFrame:
         """The messages that were passed on."""
         return read_appended(self.lake, self.target, _OUTPUT_SCHEMA)
 
-    def memory(self, batch_id: int) -> DataFrame:
-        """The ids remembered after a batch. Only the latest two batches' memories exist."""
-        return self.lake.read(self._memory_table(batch_id), _MEMORY_SCHEMA)
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch."""
-        passing = first_per_key(messages, ["event_id"], ARRIVAL_ORDER)
-        remembered = self.memory(batch_id - 1) if batch_id > 0 else None
-        if remembered is not None:
-            is_repeat = F.expr(f"event_id = passed_id AND {ARRIVAL_TIME} <= passed_at + {self.window}")
-            passing = passing.join(remembered, is_repeat, "left_anti")
-        append_batch(self.lake, self.target, passing, batch_id)
-
-        passed = self.lake.read(batch_part(self.target, batch_id), _OUTPUT_SCHEMA)
-        known = passed.selectExpr("event_id AS passed_id", f"{ARRIVAL_TIME} AS passed_at")
-        known = known if remembered is None else known.union(remembered)
-        horizon = known.selectExpr(f"max(passed_at) - {self.window}").scalar()
-        self.lake.replace(self._memory_table(batch_id), known.where(F.col("passed_at") >= horizon))
-
-    def _memory_table(self, batch_id: int) -> str:
-        # Two tables take turns, so that a replayed batch still finds the memory it started from.
-        return f"_state/{self.target}/turn={batch_id % 2}"
+    def memory(self, before: float = math.inf) -> DataFrame:
+        """The ids that are remembered now, or were when a batch began."""
+        if earlier := batches_before(self.lake, self.state, before):
+            return self.lake.read(batch_part(self.state, earlier[-1]), _MEMORY_SCHEMA)
+        return small_table(self.lake.spark, _MEMORY_SCHEMA)
+
+    def process(self, batch: Batch) -> None:
+        """Handle one batch of ``identified`` messages."""
+        remembered = self.memory(batch.number)
+        is_repeat = F.expr(f"event_id = passed_id AND {ARRIVAL_TIME} <= passed_at + {self.window}")
+        passing = first_per_key(batch.rows, ["event_id"], ARRIVAL_ORDER).join(remembered, is_repeat, "left_anti")
+        append_batch(self.lake, self.target, passing, batch.number)
+
+        passed = self.lake.read(batch_part(self.target, batch.number), _OUTPUT_SCHEMA)
+        known = remembered.union(passed.selectExpr("event_id", ARRIVAL_TIME, "eventhub_partition"))
+        clocks = summarise(known, ["passed_from"], "max(passed_at) AS at").selectExpr("collect_list(at) AS clocks")
+        slowest = f"array_min(filter(clocks, clock -> clock >= array_max(clocks) - {self.idle}))"
+        horizon = clocks.selectExpr(f"{slowest} - {self.window}").scalar()
+        append_batch(self.lake, self.state, known.where(F.col("passed_at") >= horizon), batch.number)
 
 
 def identified(bronze: DataFrame, feed: Feed) -> DataFrame:

@@ -18,13 +18,13 @@ def ingest(lake: Lakehouse, source: FeedSource, feed: Feed) -> DataFrame:
     append happen exactly once.
     """
     table = _table(feed)
-    writer = to_bronze(source.stream(feed), feed).writeStream.format("parquet").option("path", lake.path(table))
-    run_available(writer, lake, table)
+    messages = to_bronze(source.stream(feed, in_portions=True), feed)
+    run_available(messages.writeStream.format("parquet").option("path", lake.path(table)), lake, table)
     return lake.read(table, BRONZE_SCHEMA)
 
 
 def stream(lake: Lakehouse, feed: Feed) -> DataFrame:
-    """The bronze table as a stream. All new rows form one batch, so that arrival order decides among them."""
+    """The bronze table as a stream. All new rows come at once, so that they can be put in arrival order."""
     return stream_folder(lake.spark, lake.path(_table(feed)), BRONZE_SCHEMA)
 
 

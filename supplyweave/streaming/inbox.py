@@ -1,51 +1,103 @@
-"""Working off a backlog in the order in which it arrived."""
+"""Working off a backlog in bounded batches, in the order in which it arrived.
+
+Landed files may hold any messages in any order, so batching by files would let a copy overtake its original.
+Instead, all that is new in a stream is cut at points of the arrival time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from supplyweave.functions.instants import utc_date
+from supplyweave.functions.instants import utc_month
 from supplyweave.operators.messages import ARRIVAL_TIME
-from supplyweave.sources.lakehouse import Lakehouse, draft_of
-from supplyweave.sources.landing import stream_folder
-from supplyweave.streaming.triggered import read_appended, run_available, write_split
+from supplyweave.operators.relational import summarise
+from supplyweave.sources.lakehouse import Lakehouse, materialise, new_draft
+from supplyweave.streaming.triggered import run_available, write_split
 
+# From a backlog to the arrival times, in microseconds, at which its second and later batches begin.
+Cuts = Callable[[DataFrame], Sequence[int]]
+
+_ARRIVAL = f"unix_micros({ARRIVAL_TIME})"
+
+
+def by_volume(messages_per_batch: int = 50_000_000, fewest_batches: int = 1) -> Cuts:
+    """Batches of about equal size. Messages that arrived at the same instant stay together."""
+
+    def cuts(backlog: DataFrame) -> list[int]:
+        batches = max(fewest_batches, math.ceil(backlog.count() / messages_per_batch))
+        if batches == 1:
+            return []
+        shares = ", ".join(f"{number / batches}D" for number in range(1, batches))
+        (ends,) = backlog.selectExpr(f"approx_percentile({_ARRIVAL}, array({shares}), {100 * batches})").first()
+        return [end + 1 for end in ends or ()]
+
+    return cuts
+
+
+def by_month(backlog: DataFrame) -> list[int]:
+    """One batch for each UTC calendar month."""
+    months = summarise(backlog, [utc_month(ARRIVAL_TIME)], f"min({_ARRIVAL}) AS first").collect()
+    return sorted(month.first for month in months)[1:]
 
-class Inbox:
-    """Sets down what is new in a stream by period of arrival, for the job that feeds table ``target``.
 
-    Landed files may hold any messages in any order, so batching by files would let a copy overtake its
-    original. A period is ``months`` UTC calendar months. Sorting rows into periods needs no shuffle.
-    """
+@dataclass
+class Batch:
+    """Prepared messages. ``number`` grows with their arrival, and is the same when a batch is replayed."""
 
-    def __init__(self, lake: Lakehouse, messages: DataFrame, target: str, months: int = 1):
+    rows: DataFrame
+    number: int
+    is_stored: bool = False
+
+    def store(self) -> None:
+        """Make ``rows`` cheap to read more than once."""
+        if not self.is_stored:
+            self.rows, self.is_stored = materialise(self.rows), True
+
+
+class Inbox:
+    """A stream of bronze rows whose progress is saved under ``name``. ``prepare`` parses them, once."""
+
+    def __init__(
+        self, lake: Lakehouse, name: str, messages: DataFrame, prepare: Callable[[DataFrame], DataFrame], cuts: Cuts
+    ):
         self.lake = lake
+        self.name = name
         self.messages = messages
-        self.months = months
-        self.folder = f"_inbox/{target}"
-
-    def periods(self) -> Iterator[DataFrame]:
-        """Each waiting period, oldest first, as a stream for one triggered run.
-
-        A period counts as done when the caller asks for the next; after a failure it comes again.
-        """
-        run_available(self.messages.writeStream.foreachBatch(self._set_down), self.lake, self.folder)
-        for number in self.lake.numbered_parts(self.folder, "backlog"):
-            backlog = f"{self.folder}/backlog={number}"
-            for period in self.lake.numbered_parts(backlog, "period"):
-                part = f"{backlog}/period={period}"
-                if not self.lake.exists(f"{part}/_DONE"):
-                    yield stream_folder(self.lake.spark, self.lake.path(part), self.messages.schema)
-                    self.lake.files.touch(self.lake.path(f"{part}/_DONE"))
-
-    def received(self) -> DataFrame:
-        """Everything that has come in."""
-        return read_appended(self.lake, self.folder, self.messages.schema).drop("backlog", "period")
-
-    def _set_down(self, backlog: DataFrame, batch_id: int) -> None:
-        day = utc_date(ARRIVAL_TIME)
-        dated = backlog.selectExpr("*", f"(12 * year({day}) + month({day}) - 1) DIV {self.months} AS period")
-        write_split(self.lake, draft_of(self.folder), dated, "period")
-        self.lake.publish(draft_of(self.folder), f"{self.folder}/backlog={batch_id}")
+        self.prepare = prepare
+        self.cuts = cuts
+        self.ledger = Lakehouse(lake.spark, f"{lake.progress(name)}/batches")
+
+    def drain(self, handle: Callable[[Batch], None]) -> None:
+        """Hand over each waiting batch, oldest first. After a failure only the unfinished ones come again."""
+        writer = self.messages.writeStream.foreachBatch(lambda rows, number: self._work_off(rows, number, handle))
+        run_available(writer, self.lake, self.name)
+
+    def _work_off(self, backlog: DataFrame, number: int, handle: Callable[[Batch], None]) -> None:
+        entry = f"backlog={number}"
+        cuts = self._fixed_cuts(entry, backlog)
+        if not cuts:
+            return handle(Batch(self.prepare(backlog), number << 32))
+        finished = max(self.ledger.numbered_parts(entry, "done"), default=-1)
+        cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="arrival", outputCol="bucket")
+        placed = cutter.transform(self.prepare(backlog).selectExpr("*", f"{_ARRIVAL} AS arrival"))
+        waiting = placed.where(f"bucket > {finished}").selectExpr("* EXCEPT (arrival, bucket)", "int(bucket) AS batch")
+        scratch = Lakehouse(backlog.sparkSession)
+        write_split(scratch, "waiting", waiting, "batch")
+        for place in scratch.numbered_parts("waiting", "batch"):
+            rows = scratch.read(f"waiting/batch={place}", waiting.drop("batch").schema)
+            handle(Batch(rows, number << 32 | place, is_stored=True))
+            self.lake.files.touch(self.ledger.path(f"{entry}/done={place}"))
+
+    def _fixed_cuts(self, entry: str, backlog: DataFrame) -> list[int]:
+        """The cuts are recorded before the first batch, so that a restart makes the same batches."""
+        if not self.ledger.exists(entry):
+            draft = new_draft()
+            for name in ("planned", *(f"cut={cut}" for cut in self.cuts(backlog))):
+                self.lake.files.touch(self.ledger.path(f"{draft}/{name}"))
+            self.ledger.publish(draft, entry)
+        return self.ledger.numbered_parts(entry, "cut")

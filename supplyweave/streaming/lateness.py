@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
 
 from supplyweave.functions.instants import utc_month
 from supplyweave.operators.events import EventTable
 from supplyweave.operators.messages import ARRIVAL_TIME, LATENESS_MINUTES
 from supplyweave.session import together
 from supplyweave.sources.lakehouse import Lakehouse
+from supplyweave.streaming.inbox import Batch
 from supplyweave.streaming.silver import SilverLoad
-from supplyweave.streaming.triggered import append_batch, batch_part
+from supplyweave.streaming.triggered import append_batch, batch_part, batches_before
 
 
 class PunctualSilverLoad(SilverLoad):
@@ -28,12 +29,12 @@ class PunctualSilverLoad(SilverLoad):
         self.lateness_minutes = lateness_minutes
         self.report = f"monitoring/late_events/{table.name}"
 
-    def insert(self, parsed: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's punctual events, and report on its late ones."""
-        newest_so_far = self._newest_before(batch_id)
+    def insert(self, batch: Batch) -> None:
+        """Store a batch's punctual events, and report on its late ones."""
+        newest_so_far = self._newest_before(batch.number)
         cutoff = f"{newest_so_far} - INTERVAL {self.lateness_minutes} MINUTES"
         is_late = f"((event_timestamp <= {cutoff}) IS TRUE)"
-        summary = parsed.selectExpr(
+        summary = batch.rows.selectExpr(
             f"{utc_month(f'max({ARRIVAL_TIME})')} AS run_month",
             f"{cutoff} AS cutoff",
             "count(*) AS message_count",
@@ -43,14 +44,14 @@ class PunctualSilverLoad(SilverLoad):
         store = super().insert
         together(
             self.lake.spark,
-            lambda: store(parsed.where(f"NOT {is_late}"), batch_id),
-            lambda: append_batch(self.lake, self.report, summary, batch_id),
+            lambda: store(replace(batch, rows=batch.rows.where(f"NOT {is_late}"))),
+            lambda: append_batch(self.lake, self.report, summary, batch.number),
         )
 
     def _newest_before(self, batch_id: int) -> str:
         """The newest event time of the earlier batches, in whole milliseconds, as a SQL literal."""
         newest = None
-        if batch_id > 0:
-            reported = self.lake.read(batch_part(self.report, batch_id - 1), "newest_event TIMESTAMP")
+        if earlier := batches_before(self.lake, self.report, batch_id):
+            reported = self.lake.read(batch_part(self.report, earlier[-1]), "newest_event TIMESTAMP")
             newest = reported.selectExpr("unix_millis(newest_event)").first()[0]
         return "CAST(NULL AS TIMESTAMP)" if newest is None else f"timestamp_millis({newest})"

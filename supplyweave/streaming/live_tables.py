@@ -18,8 +18,8 @@ from supplyweave.session import together
 from supplyweave.sources.keyed_table import BOOKKEEPING, KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import FeedSource, stream_folder
-from supplyweave.streaming.inbox import Inbox
-from supplyweave.streaming.silver import SilverLoad, parsed_feed
+from supplyweave.streaming.inbox import Cuts
+from supplyweave.streaming.silver import SilverLoad, feed_inbox
 from supplyweave.streaming.triggered import append_batch, read_appended, run_available
 
 # How many micro-batches write only their changes before a table is rewritten in one piece.
@@ -43,12 +43,11 @@ class LiveTable(ABC):
             rows = stream_folder(self.stream_session, self.lake.path(self.silver.target), self.silver.schema)
             run_available(self._writer(rows), self.lake, self.target)
 
-    def catch_up(self, source: FeedSource, months_per_batch: int) -> None:
+    def catch_up(self, source: FeedSource, cuts: Cuts) -> None:
         """Take a feed's backlog, in arrival order and one batch at a time, into the silver table and on into this."""
-        inbox = Inbox(self.lake, parsed_feed(source, self.follows), self.silver.target, months_per_batch)
-        for period in inbox.periods():
-            # While one period goes into silver, this table takes in the one before.
-            together(self.lake.spark, partial(self.silver.run, period), self.update)
+        inbox = feed_inbox(self.lake, source, self.follows, cuts=cuts)
+        # While one batch goes into silver, this table takes in the one before.
+        inbox.drain(lambda batch: together(self.lake.spark, partial(self.silver.insert, batch), self.update))
         self.update()
 
     @abstractmethod
@@ -107,16 +106,17 @@ class DailySales(LiveTable):
 
     There is no watermark, because an order corrects its day however late it is. The state holds one row
     per store, channel and day, whatever the number of orders, so the stream runs in a session of its own
-    with only ``state_partitions`` shuffle partitions.
+    with ``state_partitions`` shuffle partitions, by default one for each core of the cluster.
     """
 
     follows = ORDERS
     target = "gold/store_sales_daily"
 
-    def __init__(self, lake: Lakehouse, state_partitions: int = 8):
+    def __init__(self, lake: Lakehouse, state_partitions: int | None = None):
         super().__init__(lake)
         self.stream_session = lake.spark.newSession()
-        self.stream_session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+        partitions = state_partitions or lake.spark.sparkContext.defaultParallelism
+        self.stream_session.conf.set("spark.sql.shuffle.partitions", partitions)
 
     def read(self) -> DataFrame:
         stored = self._table().read()

@@ -3,11 +3,14 @@
 ``dropDuplicates`` keeps an arbitrary copy within a micro-batch and sends all copies of an event to one task,
 but these tables must keep the first copy to arrive, however many there are. Each batch therefore picks its
 own first copies and inserts those whose key no earlier batch has stored. The memory is the stored keys
-themselves, so it lives in shared storage and never expires.
+themselves, so it lives in shared storage and never expires, and a batch that comes again adds no row. That
+also lets different streams take turns in feeding one table, each with its own saved progress.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,90 +18,108 @@ from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
 from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import small_table, union_all
-from supplyweave.sources.lakehouse import Lakehouse, draft_of, materialise
+from supplyweave.session import concurrently
+from supplyweave.sources.lakehouse import Lakehouse, new_draft
 from supplyweave.sources.landing import FeedSource
-from supplyweave.streaming.triggered import append_batch, batch_part, read_appended, run_available, write_split
+from supplyweave.streaming import bronze
+from supplyweave.streaming.inbox import Batch, Cuts, Inbox, by_volume
+from supplyweave.streaming.triggered import append_batch, batch_part, read_appended, write_split
 
 AUDIT_COLUMNS = ("bronze_ingestion_timestamp", "_silver_processed_at")
 
-# Up to this size of the table, all its keys join each batch's shuffle. Beyond it they are sifted first.
-SIFT_FROM_BYTES = 2**30
-
-# The most event ids of a batch that are broadcast for sifting, as 8-byte hashes.
+# The most event ids of a batch that are broadcast to sift the stored keys, as 8-byte hashes.
 MAX_BROADCAST_IDS = 5_000_000
 
 
 class SilverLoad:
     """Loads one silver table, and beside it the first copies that it rejects and the counts per rule."""
 
-    def __init__(self, lake: Lakehouse, table: EventTable, sift_from_bytes: int = SIFT_FROM_BYTES):
+    def __init__(self, lake: Lakehouse, table: EventTable):
         self.lake = lake
         self.table = table
-        self.sift_from_bytes = sift_from_bytes
         self.target = f"silver/{table.name}"
         self.rejections = f"monitoring/rejected_events/{table.name}"
         self.metrics = f"monitoring/expectation_metrics/{table.name}"
         self.schema = table.schema(*AUDIT_COLUMNS)
 
-    def run(self, parsed: DataFrame) -> None:
-        """Take in what is new in a stream of parsed events. Afterwards the table exists, even if nothing came."""
-        run_available(parsed.writeStream.foreachBatch(self.insert), self.lake, self.target)
-        if not self.lake.exists(self.target):
-            append_batch(self.lake, self.target, small_table(self.lake.spark, self.schema), batch_id=-1)
-
     def read(self) -> DataFrame:
         """The stored table."""
         return read_appended(self.lake, self.target, self.schema)
 
-    def insert(self, parsed: DataFrame, batch_id: int) -> None:
-        """Store those of a micro-batch's events that are the first of their key.
+    def finish(self) -> DataFrame:
+        """The stored table, which from now on exists even if nothing came."""
+        if not self.lake.exists(self.target):
+            append_batch(self.lake, self.target, small_table(self.lake.spark, self.schema), batch_id=-1)
+        return self.read()
 
-        One pass writes the accepted and the rejected rows as drafts. The accepted ones are published last,
-        so a batch that has its part in the table is complete, and any other can simply be done again.
+    def insert(self, batch: Batch) -> None:
+        """Store those of a batch's events that are the first of their key, as the table's next part.
+
+        One pass writes the accepted and the rejected rows as drafts. The accepted ones are published last, so
+        a part that the table has is complete, and whatever an interrupted insert left behind is replaced.
         """
-        if self.lake.exists(batch_part(self.target, batch_id)):
-            return
-        copies = events.first_copies(parsed, self.table, self._seen_keys(parsed, batch_id) if batch_id else None)
-        judged = copies.selectExpr(
+        part = max(self.lake.numbered_parts(self.target, "batch_id"), default=-1) + 1
+        seen_keys = self._seen_keys(batch, part) if part else None
+        judged = events.first_copies(batch.rows, self.table, seen_keys).selectExpr(
             *self.table.columns,
             events.record_hash(self.table),
             "_ingestion_timestamp AS bronze_ingestion_timestamp",
             "current_timestamp() AS _silver_processed_at",
             f"{events.is_valid(self.table)} AS valid",
         )
-        drafts = draft_of(self.target)
+        drafts = new_draft()
         write_split(self.lake, drafts, judged, "valid")
         accepted, rejected = f"{drafts}/valid=true", f"{drafts}/valid=false"
         counts = events.expectation_counts(self._draft(rejected), self.table, known_valid=self._draft(accepted))
-        append_batch(self.lake, self.metrics, counts, batch_id)
-        self.lake.publish(rejected, batch_part(self.rejections, batch_id))
-        self.lake.publish(accepted, batch_part(self.target, batch_id))
+        self.lake.replace(batch_part(self.metrics, part), counts)
+        self.lake.swap_in(rejected, batch_part(self.rejections, part))
+        self.lake.publish(accepted, batch_part(self.target, part))
 
     def _draft(self, folder: str) -> DataFrame:
         """The rows of one verdict. Spark writes no folder for a verdict without rows, so that one is added."""
         if self.lake.exists(folder):
             return self.lake.read(folder, self.schema)
-        return self.lake.replace(folder, small_table(self.lake.spark, self.schema))
+        return self.lake.create(folder, small_table(self.lake.spark, self.schema))
 
-    def _seen_keys(self, parsed: DataFrame, batch_id: int) -> DataFrame:
-        """The keys that earlier batches accepted or rejected; of a large table, only those this batch may repeat."""
+    def _seen_keys(self, batch: Batch, part: int) -> DataFrame:
+        """The keys that earlier parts accepted or rejected, sifted by the batch's ids if those can be broadcast."""
         stored = union_all(self.lake.read(table, self.schema) for table in (self.target, self.rejections))
-        seen = stored.where(f"batch_id < {batch_id}").selectExpr(*self.table.key)
-        if self.lake.files.size(self.lake.path(self.target)) < self.sift_from_bytes:
-            return seen
-        ids = materialise(parsed.selectExpr("xxhash64(event_id) AS id_hash").distinct())
+        seen = stored.where(f"batch_id < {part}").selectExpr(*self.table.key)
+        batch.store()
+        ids = batch.rows.selectExpr("xxhash64(event_id) AS id_hash")
         if ids.count() > MAX_BROADCAST_IDS:
             return seen
         return seen.join(F.broadcast(ids), F.expr("xxhash64(event_id) = id_hash"), "left_semi")
 
 
-def parsed_feed(source: FeedSource, table: EventTable) -> DataFrame:
-    """A feed as a stream of the parsed events that a silver table is made from."""
-    return events.parse_for(to_bronze(source.stream(table.feed), table.feed), table)
+def feed_inbox(lake: Lakehouse, source: FeedSource, *tables: EventTable, cuts: Cuts, route: str = "from_feed") -> Inbox:
+    """A feed's new messages, parsed for some of its silver tables. Each ``route`` saves its own progress."""
+    return _inbox(lake, route, to_bronze(source.stream(tables[0].feed), tables[0].feed), tables, cuts)
+
+
+def load_from_feed(lake: Lakehouse, source: FeedSource, *tables: EventTable, cuts: Cuts = by_volume()) -> DataFrame:
+    """Stream a feed's new messages straight into some of its silver tables, and return the first of those."""
+    return _load(feed_inbox(lake, source, *tables, cuts=cuts), tables)
+
+
+def load_from_bronze(lake: Lakehouse, *tables: EventTable, cuts: Cuts = by_volume()) -> DataFrame:
+    """``load_from_feed`` from the new rows of the feed's bronze table."""
+    return _load(_inbox(lake, "from_bronze", bronze.stream(lake, tables[0].feed), tables, cuts), tables)
+
+
+def _inbox(lake: Lakehouse, route: str, messages: DataFrame, tables: Sequence[EventTable], cuts: Cuts) -> Inbox:
+    name = f"{route}/{'-'.join(table.name for table in tables)}"
+    return Inbox(lake, name, messages, lambda rows: events.parse_for(rows, *tables), cuts)
+
+
+def _load(inbox: Inbox, tables: Sequence[EventTable]) -> DataFrame:
+    """Each message is parsed once, however many tables it feeds."""
+    loads = [SilverLoad(inbox.lake, table) for table in tables]
 
+    def insert_all(batch: Batch) -> None:
+        if len(loads) > 1:
+            batch.store()
+        concurrently(inbox.lake.spark, lambda load: load.insert(batch), loads)
 
-def load_from_feed(lake: Lakehouse, source: FeedSource, table: EventTable) -> DataFrame:
-    """Stream a feed's new messages straight into a silver table, and return that table."""
-    load = SilverLoad(lake, table)
-    load.run(parsed_feed(source, table))
-    return load.read()
+    inbox.drain(insert_all)
+    return [load.finish() for load in loads][0]

@@ -29,6 +29,11 @@ def batch_part(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
+def batches_before(lake: Lakehouse, table: str, batch_id: int) -> list[int]:
+    """The numbers of the earlier batches that have added a part to a table, ascending."""
+    return [number for number in lake.numbered_parts(table, "batch_id") if number < batch_id]
+
+
 def append_batch(lake: Lakehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Add a micro-batch's rows to a table exactly once, however often the batch is replayed."""
     lake.add_part(batch_part(table, batch_id), rows)
@@ -38,7 +43,7 @@ def write_split(lake: Lakehouse, folder: str, batch_rows: DataFrame, column: str
     """Write rows of a micro-batch, in one pass, into one subfolder for each of a column's few values."""
     # A micro-batch has a session of its own. Keeping a few files open spares the write a sort.
     batch_rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
-    batch_rows.write.mode("overwrite").partitionBy(column).parquet(lake.path(folder))
+    batch_rows.write.partitionBy(column).parquet(lake.path(folder))
 
 
 def read_appended(lake: Lakehouse, table: str, schema: StructType | str) -> DataFrame:

@@ -27,6 +27,7 @@ def test_a_nights_jobs_run_one_after_another(spark, landing, lake, monkeypatch,
     assert run("update") == run("history") == run("export-graph") == 2
     assert "Load the masters first" in capsys.readouterr().err
     assert run("query", "silver_orders") == run("load-masters") == 0
+    assert rows(lake.read("results/silver_orders"), "event_id") == [("E1",)]
     assert run("validated-update") == 1
     assert "orders_events_raw.raw_payload.not_null" in capsys.readouterr().err
     assert lake.read("silver/silver_orders").count() == 1

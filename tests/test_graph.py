@@ -6,13 +6,17 @@ from pathlib import Path
 import pytest
 
 from supplyweave.operators.graph.export import as_properties
+from supplyweave.operators.graph.validation import check_graph
 from supplyweave.operators.relational import small_table
 from supplyweave.plans import graph
 from supplyweave.plans.quality import RESULTS_TABLE, QualityGateError
+from supplyweave.plans.reports import publish_report
 from supplyweave.plans.tables import Tables
+from supplyweave.plans.update import run_update
 from supplyweave.queries import graph as queries
-from supplyweave.sources.feeds import FEEDS, INVENTORY_FEED, SHIPMENT_FEED
-from tests.support.landing import movement, shipment
+from supplyweave.sources.feeds import FEEDS, INVENTORY_FEED, ORDER_FEED, SHIPMENT_FEED
+from supplyweave.sources.landing import Landing
+from tests.support.landing import item, movement, order, shipment
 from tests.support.results import assert_same, by_key, in_plain_sql, records, rows
 
 OLD_VERSION = "(TRY_CAST(updated_at AS TIMESTAMPTZ) < TIMESTAMPTZ '2026-04-01 00:00:00+00')"
@@ -50,30 +54,71 @@ def test_of_tied_positions_the_least_stock_and_the_worst_band_make_the_edge(spar
     }
 
 
-def test_a_second_load_deletes_nothing_and_every_exported_edge_has_both_ends(spark, landing, lake):
+def test_after_masters_change_old_edges_stay_marked_and_no_reader_sees_them(spark, landing, lake):
     landing.land_sound_masters()
-    landing.send(INVENTORY_FEED, movement("E1"))
+    landing.send(ORDER_FEED, order("E1"))
+    landing.send(INVENTORY_FEED, movement("E1", stock=3))
     landing.send(SHIPMENT_FEED, shipment("E1"))
     first = by_key(queries.graph_load(spark, landing.path, lake.root), "element_name", "element_count")
     awkward_name = '\t"Second", Inc.\nBranch\\'
     landing.land("supplier_master", {"supplier_id": "SUP2", "supplier_name": awkward_name})
     landing.land("product_master", {"supplier_id": "SUP2", "updated_at": "2026-02-01T00:00:00Z"})
-    second = by_key(queries.graph_bulk_export(spark, landing.path, lake.root), "element_name", "element_count")
-    grown = {name for name in second if second[name] == first[name] + 1}
-    assert grown == {"Supplier", "SUPPLIES", "RiskSignal", "HAS_HEALTH_STATUS"}
-    assert all(second[name] == first[name] for name in second.keys() - grown)
-
-    exported = []
+    landing.land("warehouse_master", {"warehouse_id": "W2"})
+    landing.land("store_master", {"warehouse_id": "W2", "updated_at": "2026-02-01T00:00:00Z"})
+    second = by_key(queries.graph_load(spark, landing.path, lake.root), "element_name", "element_count")
+    grown = {name: second[name] - first[name] for name in second if second[name] != first[name]}
+    assert grown == {"Supplier": 1, "Warehouse": 1, "SUPPLIES": 1, "SERVES": 1, "RiskSignal": 2, "HAS_HEALTH_STATUS": 2}
+    assert by_key(lake.read("graph/edges/SERVES/changes=2"), "warehouse_id", "is_deleted") == {"W1": True, "W2": False}
+    assert [graph.element_table(lake, name).latest_version() for name in ("Customer", "MOVES")] == [1, 1]
+
+    def report(name, *columns):
+        return rows(publish_report(lake, Landing(spark, landing.path), name), *columns)
+
+    assert rows(queries.graph_edges_supplies(spark, landing.path, lake.root), "supplier_id") == [("SUP2",)]
+    assert rows(queries.graph_edges_serves(spark, landing.path, lake.root), "warehouse_id") == [("W2",)]
+    assert report("risk_end_to_end", "supplier_id", "warehouse_id") == [("SUP2", "W2")]
+    assert report("risk_urgent_replenishment", "warehouse_id") == [("W2",)]
+    assert report("supplier_outage_impact", "supplier_id", "revenue_at_risk") == [("SUP1", 0), ("SUP2", 10)]
+
+    counts, exported = by_key(graph.export_graph(lake), "element_name", "element_count"), []
     for file in Path(lake.path("export/graph")).glob("*/part-*.csv"):
         with file.open(newline="") as lines:
             exported += csv.DictReader(lines)
     nodes = {row[":ID"]: row for row in exported if ":ID" in row}
-    assert len(exported) == sum(second.values())
+    assert len(exported) == sum(counts.values()) == sum(second.values()) - 2
     assert nodes["supplier|SUP2"]["supplier_name:string"] == awkward_name
     assert nodes["product|P1"]["supplier_id:string"] == "SUP2"
     assert {row[end] for row in exported if ":TYPE" in row for end in (":START_ID", ":END_ID")} <= nodes.keys()
 
 
+def test_a_product_that_left_the_master_gets_no_edge_and_customers_are_connected(spark, landing, lake):
+    landing.land_sound_masters()
+    landing.land("product_master", {"product_id": "gone"})
+    landing.land("customer_master", {"customer_id": "walk-in"})
+    again = {"order_id": "O", "event_timestamp": "2026-01-11T00:00:00Z", "order_channel": "ecommerce"}
+    landing.send(
+        ORDER_FEED,
+        *(order(f"W{number}", customer_id="walk-in") for number in range(200)),
+        order("first", order_id="O", items=[item("A"), item("B", product_id="gone")]),
+        order("again", **again, items=[item("A", quantity=2), item("C", quantity=3)]),
+        order("stranger", customer_id="unknown"),
+        order("no header", store_id=None),
+    )
+    run_update(lake, Landing(spark, landing.path), masters=Landing(spark, landing.path))
+    lake.replace("silver/silver_products", lake.read("silver/silver_products").where("product_id != 'gone'"))
+    with pytest.raises(FileNotFoundError, match="Load the graph first"):
+        graph.load_order_graph(lake)
+    graph.load_graph(lake)
+    counts = by_key(graph.load_order_graph(lake), "element_name", "element_count")
+    assert counts == {"Order": 202, "PLACED": 201, "CONTAINS": 202, "DemandProfile": 2, "HAS_DEMAND_PROFILE": 2}
+
+    stored = graph.read_graph(lake)
+    assert by_key(check_graph(spark, stored), "check_name", "found_count")["signals_without_entity"] == 1
+    assert rows(stored["CONTAINS"].where("order_id = 'O'")) == [("O", "P1", 5, 20.0)]
+    profiles = by_key(stored["HAS_DEMAND_PROFILE"], "customer_id", "demand_profile_id")
+    assert profiles == {"C1": "low_value|ecommerce", "walk-in": "medium_value|store"}
+
+
 def test_validation_records_its_checks_and_fails_on_an_incomplete_graph(spark, lake):
     graph.element_table(lake, "Customer").upsert(small_table(spark, "customer_id STRING", [("C1",), ("C1",)]))
     graph.element_table(lake, "Store").upsert(small_table(spark, "store_id STRING", [("S1",)]))
@@ -103,9 +148,9 @@ def test_a_sync_writes_only_changes_and_marks_what_has_vanished(spark, lake):
         "gone": (3.0, "deleted"),
         "new": (None, "inserted"),
     }
-    assert lake.read("graph/synced_edges/SUPPLIES/changes=2").count() == 3
+    assert lake.read("graph/edges/SUPPLIES/changes=2").count() == 3
     sync(*later)
-    assert graph.synced_table(lake, "SUPPLIES").latest_version() == 2
+    assert graph.element_table(lake, "SUPPLIES").latest_version() == 2
     assert sync(*later, ("S", "gone", 4.0))["gone"] == (4.0, "inserted")
 
 

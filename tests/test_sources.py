@@ -11,7 +11,7 @@ from supplyweave.operators.relational import small_table
 from supplyweave.session import concurrently
 from supplyweave.sources import json_lines
 from supplyweave.sources.feeds import FEED_SCHEMA, ORDER_FEED
-from supplyweave.sources.kafka import as_feed_records
+from supplyweave.sources.kafka import KafkaFeeds, as_feed_records
 from supplyweave.sources.keyed_table import KeyedTable
 from supplyweave.sources.lakehouse import checkpoint_folder, materialise
 from tests.support.results import by_key, rows, settings
@@ -56,6 +56,21 @@ def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, lake):
     assert by_key(table.read(), "id", "value", "added") == {"a": (1, None), "b": (2, "new column")}
 
 
+def test_a_failed_refresh_leaves_the_table_and_a_good_one_keeps_its_predecessor(spark, lake):
+    lake.replace("gold/things", spark.range(2))
+    with pytest.raises(PySparkException, match="simulated crash"):
+        lake.replace("gold/things", spark.range(4).selectExpr("IF(id < 3, id, raise_error('simulated crash')) AS id"))
+    assert rows(lake.read("gold/things")) == [(0,), (1,)]
+    assert rows(lake.replace("gold/things", lake.read("gold/things").selectExpr("id + 5 AS other"))) == [(5,), (6,)]
+    assert rows(lake.read("_previous/gold/things"), "id") == [(0,), (1,)]
+
+
+def test_only_the_way_into_bronze_lets_kafka_partitions_run_apart(spark):
+    feeds = KafkaFeeds(spark, "broker.test:9092", {ORDER_FEED.name: "orders"}, {"maxOffsetsPerTrigger": "9"})
+    assert "maxOffsetsPerTrigger" in feeds.reader_options(ORDER_FEED, in_portions=True)
+    assert "maxOffsetsPerTrigger" not in feeds.reader_options(ORDER_FEED)
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     (file, *_) = materialise(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

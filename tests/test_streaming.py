@@ -15,9 +15,10 @@ from supplyweave.sources.feeds import INVENTORY_FEED, ORDER_FEED
 from supplyweave.sources.keyed_table import KeyedTable
 from supplyweave.sources.lakehouse import Lakehouse
 from supplyweave.sources.landing import Landing
-from supplyweave.streaming import bronze
+from supplyweave.streaming import bronze, silver
 from supplyweave.streaming.bounded_dedup import BoundedDedup
-from supplyweave.streaming.silver import AUDIT_COLUMNS, SilverLoad, load_from_feed, parsed_feed
+from supplyweave.streaming.inbox import by_volume
+from supplyweave.streaming.silver import AUDIT_COLUMNS, SilverLoad, load_from_feed
 from tests.support.landing import Logged, item, movement, order
 from tests.support.results import assert_same, by_key, in_plain_sql, records, rows
 
@@ -55,9 +56,10 @@ def test_bronze_takes_each_file_once(spark, landing, lake):
     assert rows(stored, "eventhub_offset", "raw_payload") == [(0, json.dumps(order("E1"))), (1, None), (50, "cut off")]
 
 
-@pytest.mark.parametrize("sift_from_bytes", [0, 2**30])
-def test_silver_in_several_runs_equals_silver_in_one(spark, landing, lake, sift_from_bytes):
-    load = SilverLoad(lake, events.ORDER_ITEMS, sift_from_bytes)
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_silver_in_several_runs_equals_silver_in_one(spark, landing, lake, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(silver, "MAX_BROADCAST_IDS", broadcast_ids)
+    load = SilverLoad(lake, events.ORDER_ITEMS)
     deliveries = (
         [order("E1", items=[item("A"), item("B", quantity=0)]), order(None)],
         [order("E1", items=[item("A", quantity=9), item("B"), item("C")]), order(None), order("E2")],
@@ -65,7 +67,7 @@ def test_silver_in_several_runs_equals_silver_in_one(spark, landing, lake, sift_
     )
     for messages in deliveries:
         landing.send(ORDER_FEED, *messages)
-        load.run(parsed_feed(Landing(spark, landing.path), events.ORDER_ITEMS))
+        load_from_feed(lake, Landing(spark, landing.path), events.ORDER_ITEMS)
     assert_same(records(load.read().drop(*AUDIT_COLUMNS)), in_plain_sql("silver_order_items", landing.path))
     assert rows(lake.read(load.rejections), "event_id", "order_item_id") == [(None, "I1"), ("E1", "B")]
     totals = lake.read(load.metrics).groupBy("rule_name").sum("passed_count", "failed_count").toDF("rule", "ok", "bad")
@@ -85,6 +87,44 @@ def test_silver_survives_a_crash_between_any_two_writes(spark, landing, lake, mo
     assert rows(counts, "sum(passed_count)", "sum(failed_count)") == [(2, 1)]
 
 
+def test_one_days_backlog_is_loaded_in_bounded_batches_and_resumed_midway(spark, landing, lake, monkeypatch):
+    for minutes in (range(6, 12), range(6)):
+        landing.send(ORDER_FEED, *(Logged(order(f"E{m % 9}", order_total=m), at(1, m)) for m in minutes))
+    source, cuts = Landing(spark, landing.path), by_volume(messages_per_batch=4)
+    crash_after(monkeypatch, SilverLoad, "insert", calls=2)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        load_from_feed(lake, source, events.ORDERS, cuts=cuts)
+    assert by_key(lake.read("silver/silver_orders").groupBy("batch_id").count(), "batch_id", "count") == {0: 4, 1: 4}
+    stored = load_from_feed(lake, source, events.ORDERS, cuts=cuts)
+    assert by_key(stored, "event_id", "order_total") == {f"E{minute}": minute for minute in range(9)}
+
+
+def test_bronze_takes_a_backlog_in_portions(spark, landing, lake):
+    for name in "ABC":
+        landing.send(ORDER_FEED, order(name))
+    assert bronze.ingest(lake, Landing(spark, landing.path, portion_bytes=1), ORDER_FEED).count() == 3
+    assert len(lake.files.matching(f"{lake.progress('bronze/orders_events_raw')}/commits/[0-9]*")) == 4
+
+
+def test_different_jobs_take_turns_on_one_silver_table(spark, landing, lake):
+    def through_bronze(*_):
+        bronze.ingest(lake, Landing(spark, landing.path), ORDER_FEED)
+        return silver.load_from_bronze(lake, events.ORDERS, events.ORDER_ITEMS)
+
+    jobs = (queries.silver_orders, queries.stream_orders_late_cutoff, through_bronze, queries.silver_orders)
+    for turn, job in enumerate(jobs):
+        landing.send(ORDER_FEED, order(f"E{turn}"))
+        assert rows(job(spark, landing.path, lake.root), "event_id") == [(f"E{sent}",) for sent in range(turn + 1)]
+
+
+def test_bounded_deduplication_waits_for_a_lagging_partition(spark, landing, lake):
+    landing.send(ORDER_FEED, Logged(order("slow"), at(1, 0), partition=1), Logged(order("fast"), at(1, 50)))
+    queries.stream_dedup_bounded(spark, landing.path, lake.root)
+    landing.send(ORDER_FEED, Logged(order("slow"), at(1, 5), partition=1))
+    counts = queries.stream_dedup_bounded(spark, landing.path, lake.root)
+    assert by_key(counts, "event_id", "received_count", "emitted_count") == {"slow": (2, 1), "fast": (1, 1)}
+
+
 def test_a_stream_refuses_to_feed_a_table_whose_progress_is_lost(spark, landing, lake, tmp_path):
     source = Landing(spark, landing.path)
     bronze.ingest(lake, source, ORDER_FEED)
@@ -132,7 +172,7 @@ def test_bounded_deduplication_remembers_ten_minutes_across_restarts(spark, land
     landing.send(ORDER_FEED, *(Logged(order(name), at(1, minute)) for name, minute in [("old", 0), ("new", 20)]))
     queries.stream_dedup_bounded(spark, landing.path, lake.root)
     dedup = BoundedDedup(lake, ORDER_FEED)
-    assert rows(dedup.memory(0), "passed_id") == [("new",)]
+    assert rows(dedup.memory(), "passed_id") == [("new",)]
     resent = [("new", 30), ("old", 30), ("third", 32), ("third", 31), (None, 31), ("lagging", 1)]
     landing.send(ORDER_FEED, *(Logged(order(name), at(1, minute)) for name, minute in resent))
     counts = queries.stream_dedup_bounded(spark, landing.path, lake.root)
