@@ -1,4 +1,4 @@
-"""Exact counts of who bought what when a few order ids are shared by a crowd of orders.
+"""Exact counts of who bought what when order ids are shared by a crowd of orders.
 
 A sender that puts a placeholder into ``order_id`` links all those orders' customers with all their products.
 Such an id is kept out of the join that pairs the two. Instead, members of the same crowds are counted as one
@@ -11,24 +11,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from supplyweave.functions.sql import one_of
 from supplyweave.operators.relational import lookup, summarise, union_all
-
-# The most ids that are treated as crowds. Any others go through the ordinary join, with the same result.
-_MOST_CROWDS = 1_000
+from supplyweave.sources.lakehouse import materialise
 
 
 class Crowds:
-    """The order ids with more than ``crowd_size`` headers. Usually there are none, and then nothing changes."""
-
-    def __init__(self, orders: DataFrame, crowd_size: int):
-        crowded = summarise(orders, ["order_id"], "count(*) AS headers").where(f"headers > {crowd_size}")
-        order_ids = [row.order_id for row in crowded.orderBy("headers", ascending=False).take(_MOST_CROWDS)]
-        self._is_crowd = one_of("order_id", order_ids) if order_ids else None
-
-    def blanked(self, column: str) -> str:
-        """``column``, but null within crowds, so that grouping by it collapses each crowd to one row."""
-        return f"IF({self._is_crowd}, NULL, {column}) AS {column}" if self._is_crowd else column
+    """All order ids whose headers and lines would make more than ``pairs_per_row`` pairs for each of their rows.
+
+    The join over the other ids is thus at most that many times its input. Usually no id has even that many
+    headers, so there is no crowd and nothing changes.
+    """
+
+    def __init__(self, orders: DataFrame, order_items: DataFrame, pairs_per_row: int):
+        self._ids = None
+        shared = summarise(orders, ["order_id"], "count(*) AS headers").where(f"headers > {pairs_per_row}")
+        if not shared.isEmpty():
+            sized = shared.join(summarise(order_items, ["order_id"], "count(*) AS lines"), "order_id")
+            crowded = sized.where(f"double(headers) * lines > {pairs_per_row} * (headers + lines)")
+            self._ids = materialise(crowded.selectExpr("order_id", "true AS in_crowd"))
+
+    def blank(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """``rows`` with the columns null within crowds, so that grouping by them collapses each crowd to one row."""
+        if self._ids is None:
+            return rows
+        blanked = (f"IF(in_crowd, NULL, {name}) AS {name}" if name in columns else name for name in rows.columns)
+        return lookup(rows, self._ids, "order_id").selectExpr(*blanked)
 
     def recount(
         self, summary: DataFrame, keys: Sequence[str], origins: DataFrame, targets: DataFrame, **counts: str
@@ -38,7 +45,7 @@ class Crowds:
         ``summary`` has one row per ``keys`` of ``origins``. Each of ``counts`` names one of its columns, and the
         column of ``targets`` whose different values it counts over the shared order ids.
         """
-        if not self._is_crowd:
+        if self._ids is None:
             return summary
         origin = f"struct({', '.join(keys)}) AS origin"
         corrected = summary.drop(*counts).selectExpr("*", origin)
@@ -60,11 +67,12 @@ class Crowds:
         per_class = summarise(meetings.drop("order_id").distinct(), ["origin_crowds"], "sum(members) AS reached")
         in_crowds = lookup(origin_crowds, per_class, "origin_crowds", "inner").select("origin", "reached")
 
-        ordinary = origins.where(f"NOT {self._is_crowd}").join(targets.where(f"NOT {self._is_crowd}"), "order_id")
+        ordinary = lookup(lookup(origins, self._ids, "order_id", "left_anti"), targets, "order_id", "inner")
         pairs = lookup(lookup(ordinary.drop("order_id").distinct(), origin_crowds, "origin"), target_crowds, "target")
         beyond_crowds = pairs.where("arrays_overlap(origin_crowds, target_crowds) IS NOT TRUE")
         both = union_all([in_crowds, beyond_crowds.selectExpr("origin", "1L AS reached")])
         return summarise(both, ["origin"], "sum(reached) AS reached")
 
     def _memberships(self, rows: DataFrame, member: str) -> DataFrame:
-        return summarise(rows.where(self._is_crowd), [member], f"sort_array(collect_set(order_id)) AS {member}_crowds")
+        in_crowds = lookup(rows, self._ids, "order_id", "left_semi")
+        return summarise(in_crowds, [member], f"sort_array(collect_set(order_id)) AS {member}_crowds")

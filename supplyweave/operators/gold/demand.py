@@ -26,13 +26,13 @@ PRODUCT_DESCRIPTION = ("product_id", "product_name", "category", "sub_category",
 class DemandPolicy:
     """From how many units, and how much revenue, a product, store or customer counts as high and as medium.
 
-    ``crowd_size`` changes no result; it is the number of headers beyond which an order id is one of the ``Crowds``.
+    ``pairs_per_row`` changes no result; it decides which order ids are counted as ``Crowds``.
     """
 
     product_units: tuple[int, int] = (1_000, 100)
     store_revenue: tuple[float, float] = (500_000, 100_000)
     customer_spend: tuple[float, float] = (10_000, 1_000)
-    crowd_size: int = 1_000
+    pairs_per_row: int = 8
 
 
 def product_demand_summary(
@@ -49,10 +49,10 @@ def product_demand_summary(
         "sum(discount_pct) AS discount_sum",
         "count(discount_pct) AS discount_count",
     )
-    crowds = Crowds(orders, policy.crowd_size)
+    crowds = Crowds(orders, order_items, policy.pairs_per_row)
     headers = summarise(
-        orders,
-        ["order_id", crowds.blanked("customer_id"), crowds.blanked("store_id")],
+        crowds.blank(orders, "customer_id", "store_id"),
+        ["order_id", "customer_id", "store_id"],
         "count(*) AS announcements",
         "max(event_timestamp) AS latest",
     )
@@ -104,7 +104,7 @@ def store_sales_summary(
     orders: DataFrame, order_items: DataFrame, stores: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Sales of every store by order channel; a missing channel is a channel of its own."""
-    sales = _sales_by(["store_id", "order_channel"], orders, order_items, Crowds(orders, policy.crowd_size))
+    sales = _sales_by(["store_id", "order_channel"], orders, order_items, policy)
     description = ("store_name", "country", "city", "region", "store_type", "store_size_band", "warehouse_id")
     return lookup(sales, stores, "store_id").selectExpr(
         "store_id",
@@ -142,7 +142,7 @@ def customer_order_summary(
     orders: DataFrame, order_items: DataFrame, customers: DataFrame, policy: DemandPolicy = DemandPolicy()
 ) -> DataFrame:
     """Orders and spend of every customer who ordered."""
-    sales = _sales_by(["customer_id"], orders, order_items, Crowds(orders, policy.crowd_size))
+    sales = _sales_by(["customer_id"], orders, order_items, policy)
     description = ("customer_name", "country", "city", "customer_segment", "loyalty_tier", "loyalty_rank")
     return lookup(sales, customers, "customer_id").selectExpr(
         "customer_id",
@@ -163,7 +163,7 @@ def customer_volumes(orders: DataFrame, order_items: DataFrame, policy: DemandPo
     return volumes.selectExpr("customer_id", "order_count", "revenue AS total_spend", _value_band(policy))
 
 
-def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame, crowds: Crowds) -> DataFrame:
+def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame, policy: DemandPolicy) -> DataFrame:
     """Sales grouped by header columns. In ``avg_order_value`` an order weighs by its lines, and 1 without any."""
     headers = summarise(
         orders,
@@ -172,9 +172,10 @@ def _sales_by(keys: Sequence[str], orders: DataFrame, order_items: DataFrame, cr
         "sum(order_total) AS announced_value",
         "max(event_timestamp) AS latest",
     )
+    crowds = Crowds(orders, order_items, policy.pairs_per_row)
     lines = summarise(
-        order_items,
-        ["order_id", crowds.blanked("product_id")],
+        crowds.blank(order_items, "product_id"),
+        ["order_id", "product_id"],
         "count(*) AS line_count",
         "sum(quantity) AS line_units",
         "sum(line_total) AS line_revenue",

@@ -15,6 +15,7 @@ MOVEMENT_ORDER = ("event_timestamp", *ARRIVAL_ORDER)
 DAY_KEY = ("store_id", "order_channel", "sales_date")
 
 _IS_CRITICAL = "inventory_status = 'critical'"
+_OFFSETS_PER_BURST = 10_000
 
 
 def stock_readings(movements: DataFrame) -> DataFrame:
@@ -36,21 +37,30 @@ def stockout_alerts(readings: DataFrame, earlier_stock: DataFrame | None = None)
     everything that arrived before these readings.
 
     The reading followed last is simply the greatest so far by event time and arrival, so the sequence is a
-    running maximum. It is taken across the minutes of arrival, and then within those that have a critical
-    reading, so no task ever holds more than a minute of even the busiest location.
+    running maximum. It is taken across the minutes of arrival, then across the bursts of a minute, and then
+    within those that have a critical reading. A burst is a block of offsets with one log time, so no task ever
+    holds more than a block of even the busiest location.
     """
     slot = [*STOCK_KEY, "arrival_minute"]
     step = f"struct({', '.join(MOVEMENT_ORDER)}, inventory_status) AS step"
-    steps = readings.selectExpr("*", f"unix_seconds({ARRIVAL_TIME}) DIV 60 AS arrival_minute", step)
-    minutes = summarise(steps, slot, "max(step) AS step", f"bool_or({_IS_CRITICAL}) AS may_alert")
+    steps = readings.selectExpr(
+        "*",
+        f"unix_seconds({ARRIVAL_TIME}) DIV 60 AS arrival_minute",
+        f"struct({ARRIVAL_TIME}, eventhub_partition, eventhub_offset DIV {_OFFSETS_PER_BURST}) AS burst",
+        step,
+    )
+    bursts = summarise(steps, [*slot, "burst"], "max(step) AS step", f"bool_or({_IS_CRITICAL}) AS may_alert")
+    minutes = summarise(bursts, slot, "max(step) AS step", "bool_or(may_alert) AS may_alert")
     if earlier_stock is not None:
         at_risk = readings.where(_IS_CRITICAL).selectExpr(*STOCK_KEY).distinct()
         known = earlier_stock.join(at_risk, list(STOCK_KEY), "left_semi")
         minutes = minutes.union(known.selectExpr(*STOCK_KEY, "NULL AS arrival_minute", step, "false AS may_alert"))
     across_minutes = _greatest_step_before(STOCK_KEY, ["arrival_minute NULLS FIRST"])
     openings = minutes.selectExpr("* EXCEPT (step)", f"{across_minutes} AS opening").where("may_alert")
-    within_minute = _greatest_step_before(slot, ARRIVAL_ORDER)
-    followed = steps.join(openings, slot).selectExpr("*", f"greatest(opening, {within_minute}) AS previous")
+    across_bursts = f"greatest(opening, {_greatest_step_before(slot, ['burst'])}) AS opening"
+    openings = bursts.join(openings.drop("may_alert"), slot).selectExpr(*slot, "burst", "may_alert", across_bursts)
+    within_burst = f"greatest(opening, {_greatest_step_before([*slot, 'burst'], ARRIVAL_ORDER)}) AS previous"
+    followed = steps.join(openings.where("may_alert"), [*slot, "burst"]).selectExpr("*", within_burst)
     return followed.where(
         f"{_IS_CRITICAL} AND (previous IS NULL"
         " OR (previous.event_timestamp <= event_timestamp AND previous.inventory_status != 'critical'))"

@@ -26,6 +26,7 @@ PRIORITY_AND_ACTION = decision_table(
 )
 
 _IN_STORE = "location_type = 'store'"
+_TIES_PER_CELL = 256
 
 
 def served_stores(stores: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -74,14 +75,16 @@ def store_replenishment(
     """
     stock = positions.where(_IN_STORE).selectExpr(
         *STOCK_KEY,
+        "event_id",
         *PRODUCT_DESCRIPTION[1:],
         *STOCK_LEVELS,
         "inventory_value_at_cost",
         "inventory_value_at_retail",
         "latest_inventory_event_timestamp",
     )
-    risk = stockout_risks.selectExpr(
+    risk = stockout_risks.where(_IN_STORE).selectExpr(
         *STOCK_KEY,
+        "event_id",
         "stockout_risk_band",
         "replenishment_gap",
         "total_outflow_quantity",
@@ -89,13 +92,14 @@ def store_replenishment(
         "movement_event_count",
         "last_movement_timestamp",
     )
-    shelves = stock.join(risk, list(STOCK_KEY)).join(inbound, list(STOCK_KEY), "left")
     totals = store_totals(store_sales)
     store_facts = stores.join(totals, "store_id", "full")
-    return lookup(shelves.withColumnRenamed("location_id", "store_id"), store_facts, "store_id").selectExpr(
+    placed = lookup(stock.selectExpr("*", "location_id AS store_id"), store_facts, "store_id")
+    expected = risk.join(inbound, list(STOCK_KEY), "left")
+    return _paired(placed, expected).selectExpr(
         *SHELF_KEY,
         *stores.columns[1:],
-        *shelves.columns[len(STOCK_KEY) :],
+        *(name for name in (*stock.columns, *expected.columns) if name not in (*STOCK_KEY, "event_id")),
         *totals.columns[1:],
         *PRIORITY_AND_ACTION,
     )
@@ -132,3 +136,24 @@ def store_needs(stockout_risks: DataFrame, inbound: DataFrame, stores: DataFrame
         "sum(tied * available) AS total_available_stock",
         *(f"sum(IF({condition}, tied * in_band, 0)) AS {name}" for name, condition in row_kinds.items()),
     )
+
+
+def _paired(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two tables that have equally many rows for each shelf.
+
+    The pairs of a shelf form a grid, which is cut into cells of bounded size that different tasks fill. Each row
+    visits one line of cells; a shelf with few ties is a single cell.
+    """
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lines = f"ceil(count(*) OVER (PARTITION BY {', '.join(STOCK_KEY)}) / {_TIES_PER_CELL}) AS lines"
+        return rows.selectExpr("*", lines).selectExpr(
+            "* EXCEPT (lines, event_id)",
+            f"pmod(xxhash64(event_id), lines) AS {own}",
+            f"explode(sequence(0, lines - 1)) AS {other}",
+        )
+
+    # The input is small beside the pairs, so left to itself Spark would merge the cells into few tasks again.
+    cell, tasks = [*STOCK_KEY, "across", "down"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = spread(left, "across", "down").repartition(tasks, *cell)
+    return dealt.join(spread(right, "down", "across"), cell).drop("across", "down")

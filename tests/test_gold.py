@@ -197,7 +197,8 @@ def test_a_slim_table_is_a_choice_of_its_full_tables_columns(messy_tables, slim_
 
 
 @pytest.mark.parametrize("view", ["product_demand_summary", "store_sales_summary", "customer_order_summary"])
-def test_treating_every_repeated_order_id_as_a_crowd_changes_nothing(messy_tables, messy_dir, view):
+@pytest.mark.parametrize("pairs_per_row", [0, 1])
+def test_treating_some_or_all_order_ids_as_crowds_changes_nothing(messy_tables, messy_dir, view, pairs_per_row):
     operator, *inputs = GOLD[view]
-    crowded = operator(*messy_tables.fetch(*inputs), DemandPolicy(crowd_size=1))
+    crowded = operator(*messy_tables.fetch(*inputs), DemandPolicy(pairs_per_row=pairs_per_row))
     assert_same(records(crowded), in_plain_sql(view, messy_dir))

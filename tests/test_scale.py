@@ -5,9 +5,12 @@ from collections import Counter
 
 import pytest
 
+from supplyweave.operators.gold import live
 from supplyweave.operators.relational import first_per_key, lookup, summarise, top
 from supplyweave.plans.definitions import GOLD, GRAPH, REPORTS, SILVER_EVENTS, SILVER_MASTERS
 from supplyweave.plans.tables import Tables
+from supplyweave.queries.catalogue import QUERIES
+from supplyweave.sources.lakehouse import Lakehouse, materialise
 from tests.support.results import rows, settings
 
 ITERATIVE = {"risk_propagation_paths", "risk_exposure_scores"}
@@ -31,6 +34,23 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def one_shelf(spark, n_movements, stock="id"):
+    """Movements of one product in one store that all happen and arrive at the same instant."""
+    return spark.range(n_movements).selectExpr(
+        "string(id) AS event_id",
+        "'P1' AS product_id",
+        "'store' AS location_type",
+        "'S1' AS location_id",
+        "'sale' AS movement_type",
+        *(f"TIMESTAMP '2026-01-01T00:00:00Z' AS {name}" for name in ("event_timestamp", "eventhub_enqueued_timestamp")),
+        *(f"0 AS {name}" for name in ("quantity_change", "reserved_stock_after", "eventhub_partition")),
+        "id AS eventhub_offset",
+        f"int({stock}) AS stock_on_hand_after",
+        "19 AS reorder_point",
+        "9 AS safety_stock",
+    )
+
+
 def feeds_read(plan):
     return Counter(re.findall(r"Location: .*/(\w+)_feed\.parquet", plan))
 
@@ -52,6 +72,24 @@ def test_a_table_parses_only_the_feeds_it_needs(spark, messy_dir, capsys, table,
     assert feeds_read(plan_of(Tables.landed(spark, messy_dir)[table], capsys)) == feeds
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "risk_end_to_end",
+        "order_totals_check",
+        "product_health",
+        "store_health",
+        "high_demand_high_risk",
+        "delays_on_high_demand",
+    ],
+)
+def test_a_job_that_needs_headers_and_lines_scans_the_order_feed_once(spark, landing, capsys, monkeypatch, name):
+    steps, create = [], Lakehouse.create
+    monkeypatch.setattr(Lakehouse, "create", lambda lake, table, step: steps.append(step) or create(lake, table, step))
+    steps.append(QUERIES[name](spark, landing.path))
+    assert sum(feeds_read(plan_of(step, capsys))["order"] for step in steps) == 1
+
+
 def test_no_plan_pairs_or_gathers_all_rows_leaves_the_jvm_or_forces_a_broadcast(spark, messy_dir, capsys):
     tables = Tables.landed(spark, messy_dir).sharing(*SILVER_EVENTS, *SILVER_MASTERS)
     names = sorted((GOLD | GRAPH | REPORTS).keys() - ITERATIVE)
@@ -85,22 +123,49 @@ def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark):
 def test_a_stock_take_with_very_many_ties_is_never_paired(spark, landing):
     landing.land_sound_masters()
     landed = Tables.landed(spark, landing.path)
-    movements = spark.range(200_000).selectExpr(
-        "'P1' AS product_id",
-        "'store' AS location_type",
-        "'S1' AS location_id",
-        "TIMESTAMP '2026-01-01T00:00:00Z' AS event_timestamp",
-        "int(id) AS stock_on_hand_after",
-        "0 AS reserved_stock_after",
-        "19 AS reorder_point",
-        "9 AS safety_stock",
-    )
+    movements = one_shelf(spark, 200_000)
     others = {name: landed[name] for name in (*SILVER_MASTERS, "silver_shipments")}
     tables = Tables.of(spark, silver_inventory_movements=movements, **others)
     assert rows(tables["warehouse_health"], "high_stockout_location_count") == [(10 * 200_000,)]
     assert rows(tables["STOCKS"], "stock_on_hand_after", "replenishment_priority") == [(0, "urgent")]
 
 
+def test_the_pairs_of_a_shelf_with_many_ties_are_made_by_many_tasks(spark, landing):
+    landing.land_sound_masters()
+    landed = Tables.landed(spark, landing.path)
+    others = {name: landed[name] for name in (*SILVER_MASTERS, "inbound_delays", "store_volumes")}
+    movements = materialise(one_shelf(spark, 2_000))
+    with settings(spark, AS_IF_LARGE):
+        pairs = Tables.of(spark, silver_inventory_movements=movements, **others)["store_replenishment"]
+        sizes = [size for _, size in rows(summarise(pairs, ["spark_partition_id()"], "count(*)"))]
+    assert sum(sizes) == 2_000**2
+    assert max(sizes) < 2_000**2 / 5
+
+
+def test_a_burst_with_one_log_time_raises_the_alerts_of_its_offset_order(spark):
+    # Some shortages begin exactly where a block of offsets does, and some last from one block into the next.
+    burst = one_shelf(spark, 45_000, stock="IF(id % 1000 = 0 OR id % 3000 BETWEEN 900 AND 2400, 0, 50)")
+    is_critical = [offset % 1000 == 0 or 900 <= offset % 3000 <= 2400 for offset in range(45_000)]
+    falls = [offset for offset in range(45_000) if is_critical[offset] and not (offset and is_critical[offset - 1])]
+    assert rows(live.stockout_alerts(live.stock_readings(burst)), "int(event_id)") == [(offset,) for offset in falls]
+
+
+@pytest.mark.parametrize(("order_ids", "headers", "products"), [(1, 1_000, 30_000), (1_500, 100, 100)])
+def test_every_order_id_with_many_pairs_is_a_crowd(spark, landing, order_ids, headers, products):
+    def events(each):
+        return spark.range(order_ids * each).selectExpr(
+            f"string(id DIV {each}) AS order_id",
+            *(f"string(id) AS {name}" for name in ("customer_id", "product_id")),
+            "'S1' AS store_id",
+            "TIMESTAMP '2026-01-01T00:00:00Z' AS event_timestamp",
+            *(f"1 AS {amount}" for amount in ("quantity", "unit_price", "discount_pct", "line_total")),
+        )
+
+    known = Tables.landed(spark, landing.path)["silver_products"]
+    tables = Tables.of(spark, silver_orders=events(headers), silver_order_items=events(products), silver_products=known)
+    assert rows(tables["product_demand_summary"].groupBy("customer_count").count()) == [(headers, order_ids * products)]
+
+
 def test_a_placeholder_order_id_never_pairs_its_customers_with_its_products(spark, landing):
     events = spark.range(300_000).selectExpr(
         "IF(id % 3 = 0, 'placeholder', string(id)) AS order_id",
