@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
@@ -13,7 +13,7 @@ from supplyweave.functions.instants import utc_midnight
 from supplyweave.functions.sql import literal
 from supplyweave.operators.relational import summarise
 
-HISTORY_WEEKS = 20
+BASELINE_WEEKS = 20
 HORIZON_WEEKS = 4
 
 _HALF_LIVES = (2, 3, 5, 8)
@@ -43,33 +43,35 @@ CANDIDATES = tuple(Smoothing(*choice) for choice in product(_HALF_LIVES, (0.0, 0
 
 
 def weekly_units(order_items: DataFrame, cutoff: date) -> DataFrame:
-    """The units of each product in each week in which it sold, up to the horizon; week 0 starts at the cutoff.
-
-    All weeks before the smoothing window count as one, so the table does not grow with the history.
-    """
+    """The units of each product in each week in which it sold, up to the horizon; week 0 starts at the cutoff."""
     week = f"floor((unix_micros(event_timestamp) - unix_micros({utc_midnight(cutoff)})) / {_MICROS_PER_WEEK})"
     return summarise(
         order_items.where(f"{week} < {HORIZON_WEEKS}"),
-        ["product_id", f"int(greatest({week}, {-HISTORY_WEEKS - 1})) AS week"],
+        ["product_id", f"int({week}) AS week"],
         "sum(quantity) AS units",
     )
 
 
-def history_start(weeks: DataFrame) -> int:
-    """The first week of the window in which anything can have sold. Earlier weeks are unknown, not zero."""
-    (first_week,) = weeks.where("week < 0").selectExpr("min(week)").first()
-    return -HISTORY_WEEKS if first_week is None else max(first_week, -HISTORY_WEEKS)
+def history_spans(weeks: DataFrame) -> dict[int, float]:
+    """For the cutoff and the two horizons before it, how many weeks of trading precede them, if any do.
+
+    A week counts by how busy it was, so a partial first week or a stray order dated years back adds little.
+    """
+    totals = summarise(weeks, ["week"], "double(sum(units)) AS units")
+    origins = f"explode(array(0, {-HORIZON_WEEKS}, {-2 * HORIZON_WEEKS})) AS origin"
+    before = totals.selectExpr("*", origins).where("week < origin")
+    return dict(summarise(before, ["origin"], "pow(sum(units), 2) / sum(units * units)").collect())
 
 
-def tune(weeks: DataFrame, start: int) -> Smoothing:
+def tune(weeks: DataFrame, spans: Mapping[int, float]) -> Smoothing:
     """The candidate that would have forecast the last two horizons before the cutoff best.
 
     Errors are scaled by the noise to be expected at a product's volume, so one bestseller cannot decide alone.
     """
-    origins = [origin for origin in (-HORIZON_WEEKS, -2 * HORIZON_WEEKS) if origin > start]
-    if not origins:
+    trials = {origin: span for origin, span in spans.items() if origin < 0}
+    if not trials:
         return Smoothing()
-    guesses = _levels(weeks.where("week < 0"), start, origins).selectExpr(
+    guesses = _levels(weeks.where("week < 0"), trials).selectExpr(
         "plain_mean",
         "actuals",
         f"posexplode(array({', '.join(candidate.formula for candidate in CANDIDATES)})) AS (candidate, guess)",
@@ -80,15 +82,15 @@ def tune(weeks: DataFrame, start: int) -> Smoothing:
     return CANDIDATES[best.candidate] if best else Smoothing()
 
 
-def forecast(weeks: DataFrame, cutoff: date, start: int, smoothing: Smoothing) -> DataFrame:
+def forecast(weeks: DataFrame, cutoff: date, spans: Mapping[int, float], smoothing: Smoothing) -> DataFrame:
     """One row per product with a past and coming week: the forecast, what sold, and the plain mean as a baseline."""
-    levels = _levels(weeks, start, origins=[0]).where("first_week < 0")
+    levels = _levels(weeks, {0: spans.get(0, 1.0)}).where("first_week < 0")
     return levels.selectExpr("*", "posexplode(actuals) AS (week, actual_quantity)").selectExpr(
         "product_id",
         f"date_add(DATE '{cutoff.isoformat()}', 7 * week) AS week_start",
         "actual_quantity",
-        f"{smoothing.formula} AS forecast_quantity",
-        f"plain_mean * {-start} / {HISTORY_WEEKS} AS baseline_quantity",
+        f"round({smoothing.formula}, 9) AS forecast_quantity",
+        "baseline_quantity",
     )
 
 
@@ -101,21 +103,22 @@ def quality(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _levels(weeks: DataFrame, start: int, origins: Sequence[int]) -> DataFrame:
-    """Per product and origin, the means of the weeks from ``start`` up to the origin, and the units of those after."""
-    past_units = f"IF(week >= {start} AND week < origin, units, 0)"
-    past_weeks = f"(origin - ({start}))"
+def _levels(weeks: DataFrame, spans: Mapping[int, float]) -> DataFrame:
+    """Per product and origin, the means of all weeks before the origin, and the units of those after."""
+    past_units = "IF(week < origin, units, 0)"
     levels = []
     for half_life in _HALF_LIVES:
         decay = literal(0.5 ** (1 / half_life))
-        weights = f"(1 - pow({decay}, {past_weeks})) / (1 - {decay})"
-        levels.append(f"sum({past_units} * pow({decay}, origin - 1 - week)) / ({weights}) AS level_{half_life}")
+        weighted = f"sum(IF(week < origin, units * pow({decay}, origin - 1 - week), 0))"
+        levels.append(f"{weighted} * (1 - {decay}) / (1 - pow({decay}, span)) AS level_{half_life}")
+    origins = ", ".join(f"struct({origin} AS origin, {literal(span)} AS span)" for origin, span in spans.items())
     actuals = (f"sum(IF(week = origin + {ahead}, units, 0))" for ahead in range(HORIZON_WEEKS))
     return summarise(
-        weeks.selectExpr("*", f"explode(array({', '.join(map(str, origins))})) AS origin"),
-        ["product_id", "origin"],
+        weeks.selectExpr("*", f"inline(array({origins}))"),
+        ["product_id", "origin", "span"],
         "min(week) AS first_week",
-        f"sum({past_units}) / {past_weeks} AS plain_mean",
+        f"sum({past_units}) / span AS plain_mean",
+        f"sum(IF(week >= origin - {BASELINE_WEEKS}, {past_units}, 0)) / {BASELINE_WEEKS} AS baseline_quantity",
         *levels,
         f"array({', '.join(actuals)}) AS actuals",
     )

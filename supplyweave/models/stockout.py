@@ -14,6 +14,7 @@ from supplyweave.operators.relational import summarise
 
 LABEL = "became_critical"
 SCORE = "stockout_probability"
+TRAINING_SNAPSHOTS = 4
 
 _RECENT_DAYS = 84
 _HEADROOM = "greatest(now.stock - now.safety, 0)"
@@ -32,7 +33,9 @@ FEATURES = {
 }
 
 
-def examples(movements: DataFrame, cutoff: date, horizon_days: int = 28, training_snapshots: int = 4) -> DataFrame:
+def examples(
+    movements: DataFrame, cutoff: date, horizon_days: int = 28, training_snapshots: int = TRAINING_SNAPSHOTS
+) -> DataFrame:
     """Each location's features at the cutoff and at earlier snapshots, with what happened in the days after.
 
     ``days_back`` is 0 at the cutoff. The other snapshots lie at least a whole horizon before it, so their

@@ -20,17 +20,22 @@ log = logging.getLogger(__name__)
 def forecast_demand(lake: Lakehouse, order_items: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the four weeks from the cutoff; the report holds the chosen rule, its error and the baseline's."""
     weeks = materialise(demand.weekly_units(order_items, cutoff))
-    start = demand.history_start(weeks)
-    smoothing = demand.tune(weeks, start)
-    forecasts = lake.replace("ml/demand_forecast/predictions", demand.forecast(weeks, cutoff, start, smoothing))
+    spans = demand.history_spans(weeks)
+    smoothing = demand.tune(weeks, spans)
+    forecasts = lake.replace("ml/demand_forecast/predictions", demand.forecast(weeks, cutoff, spans, smoothing))
     rule = (f"{literal(value)} AS {name}" for name, value in asdict(smoothing).items())
     _report(lake, "demand_forecast", demand.quality(forecasts).selectExpr("*", *rule))
     return forecasts
 
 
-def predict_stockouts(lake: Lakehouse, movements: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from outcomes before the cutoff, and score every product and location for the four weeks after."""
-    snapshots = materialise(stockout.examples(movements, cutoff))
+def predict_stockouts(
+    lake: Lakehouse, movements: DataFrame, cutoff: date, training_snapshots: int = stockout.TRAINING_SNAPSHOTS
+) -> DataFrame:
+    """Learn from outcomes before the cutoff, and score every product and location for the four weeks after.
+
+    Each product and location gives the classifier at most ``training_snapshots`` labelled rows.
+    """
+    snapshots = materialise(stockout.examples(movements, cutoff, training_snapshots=training_snapshots))
     model = stockout.train(snapshots)
     return _publish(lake, "stockout", model, stockout.score(model, snapshots), stockout.LABEL, stockout.SCORE)
 
@@ -52,7 +57,7 @@ def _publish(lake: Lakehouse, name: str, model: PipelineModel, scores: DataFrame
         return stored
 
     def store_model() -> None:
-        model.write().overwrite().save(lake.path(f"ml/{name}/model"))
+        lake.replace_with(f"ml/{name}/model", model.save)
 
     return together(lake.spark, store_scores, store_model)[0]
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyweave.models.stockout import TRAINING_SNAPSHOTS
 from supplyweave.plans import predictions
 from supplyweave.plans.tables import Tables
 from supplyweave.plans.update import gold_writers
@@ -44,11 +45,15 @@ def demand_forecast(
 
 
 def stockout_prediction(
-    spark: SparkSession, landing_dir: str, lake_dir: str | None = None, cutoff: date = FORECAST_DAY
+    spark: SparkSession,
+    landing_dir: str,
+    lake_dir: str | None = None,
+    cutoff: date = FORECAST_DAY,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """The chance that each product reaches its safety stock at each location within four weeks of the cutoff."""
     movements = Tables.landed(spark, landing_dir)["silver_inventory_movements"]
-    return predictions.predict_stockouts(Lakehouse(spark, lake_dir), movements, cutoff)
+    return predictions.predict_stockouts(Lakehouse(spark, lake_dir), movements, cutoff, training_snapshots)
 
 
 def return_fraud_score(

@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out weeks, no peeking past the cutoff, and odd input."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -48,6 +49,22 @@ def test_the_forecast_beats_the_plain_mean_without_seeing_the_future(spark, tabl
     assert_same(*(records(run.drop("actual_quantity")) for run in (blind, forecasts)))
 
 
+def test_the_forecast_keeps_its_lead_with_thousands_of_products(spark, generated_dir, lake):
+    planning.demand_forecast(spark, str(Path(generated_dir).with_name("sf0.1")), lake.root)
+    (report,) = records(lake.read("ml/demand_forecast/quality"))
+    assert report["forecast_count"] >= 4 * 1_000
+    assert report["absolute_error"] <= 0.95 * report["baseline_absolute_error"]
+
+
+def test_sales_of_any_age_move_the_forecast(spark, lake):
+    weekly = [(name, f"{FORECAST_DAY - timedelta(weeks=back)}T12:00:00Z", 9) for name in "ab" for back in range(1, 31)]
+    layout = "product_id STRING, event_timestamp TIMESTAMP, quantity INT"
+    items = small_table(spark, layout, [*weekly, ("b", f"{FORECAST_DAY - timedelta(weeks=25)}T12:00:00Z", 20)])
+    forecasts = predictions.forecast_demand(lake, items, FORECAST_DAY).where(f"week_start = '{FORECAST_DAY}'")
+    (plain, plain_baseline), (boosted, baseline) = rows(forecasts, "forecast_quantity", "baseline_quantity")
+    assert plain != boosted and plain_baseline == baseline == 9
+
+
 def test_every_product_with_a_past_gets_four_weeks(spark, landing):
     sales = [
         ("ancient", "2019-01-01T00:00:00Z", 1),
