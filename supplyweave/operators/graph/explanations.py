@@ -50,7 +50,6 @@ _SENTENCES = {
     "late_inbound": ("It has a severe inbound delay in", "shipment", "the furthest behind"),
 }
 
-_LONGEST_NAME = 80
 _ENTITY = ["entity_type", "entity_id"]
 _CITED = ["cited_type", "cited_id"]
 
@@ -131,9 +130,8 @@ def _sentences(evidence: DataFrame, health: DataFrame) -> DataFrame:
 
 
 def _title(node_type: str, node_id: str, name: str) -> str:
-    """A node's type and id, followed by its name unless that is blank or too long for a sentence."""
-    is_readable = f"length({name}) BETWEEN 1 AND {_LONGEST_NAME}"
-    return f"concat({node_type}, ' ', {node_id}, IF({is_readable}, concat(' (', {name}, ')'), ''))"
+    """A node's type and id, followed by its name unless that is blank."""
+    return f"concat({node_type}, ' ', {node_id}, IF({name} != '', concat(' (', {name}, ')'), ''))"
 
 
 def _evidence(supplies: DataFrame, serves: DataFrame, stocks: DataFrame, shipments: DataFrame) -> DataFrame:

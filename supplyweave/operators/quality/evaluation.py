@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyweave.functions.sql import literal, one_of
+from supplyweave.functions.sql import literal
 from supplyweave.operators.quality.rules import Rule, RulesByTable, as_warnings, table_exists
 from supplyweave.operators.relational import small_table, summarise, union_all
 
@@ -42,20 +42,24 @@ def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame], rules: RulesB
     return labelled.selectExpr("rule.*", status, "failed_count", "total_count")
 
 
-def summarise_runs(results: DataFrame, run_ids: Sequence[str]) -> DataFrame:
-    """Per run and table, how many rules ran and failed, and whether the run's gate passed. Runs count from 1."""
+def summarise_runs(results: DataFrame) -> DataFrame:
+    """Per run and table, how many rules ran and failed, and whether the run's gate passed.
+
+    Runs count from 1 in the order of their ids. The numbering sees one row per run and table.
+    """
     layer = "layer" if "layer" in results.columns else "CAST(NULL AS STRING) AS layer"
-    run_number = f"CAST(array_position(array({', '.join(map(literal, run_ids))}), run_id) AS INT) AS run_number"
     per_table = summarise(
-        results.where(one_of("run_id", run_ids)),
-        [run_number, "table_name", layer],
+        results,
+        ["run_id", "table_name", layer],
         "count(*) AS rule_count",
         "count_if(status = 'FAIL') AS failed_rule_count",
         "sum(failed_count) AS failed_count",
         "count_if(status = 'FAIL' AND severity = 'critical') AS blocking",
     )
     return per_table.selectExpr(
-        "* EXCEPT (blocking)", "sum(blocking) OVER (PARTITION BY run_number) = 0 AS gate_passed"
+        "dense_rank() OVER (ORDER BY run_id) AS run_number",
+        "* EXCEPT (run_id, blocking)",
+        "sum(blocking) OVER (PARTITION BY run_id) = 0 AS gate_passed",
     )
 
 

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 RESULTS_TABLE = "monitoring/data_quality_results"
 
+# Failures come first, and among them the critical ones.
+REPORT_ORDER = ("status", "severity", "table_name", "rule_name")
+
 # The gates that follow an update, in order.
 UPDATE_GATES = (suites.BRONZE_EVENTS, suites.SILVER_EVENTS, suites.GOLD)
 
@@ -67,9 +70,9 @@ def gate(lake: Lakehouse, name: str, results: DataFrame, environment: str, layer
     stamped = results.selectExpr("*", *stamps, "current_timestamp() AS validated_at")
     run = f"{RESULTS_TABLE}/run_id={run_id}"
     lake.add_part(run, stamped)
-    saved = lake.read(run, stamped.schema)
 
-    # At most one row per rule.
+    # There is one row per rule.
+    saved = lake.read(run, stamped.schema).coalesce(1).sortWithinPartitions(*REPORT_ORDER)
     failures = saved.where("status = 'FAIL'").collect()
     critical = sorted(
         f"- {rule.rule_name}: {rule.failed_count} of {rule.total_count} failed. {rule.description}"
@@ -125,7 +128,6 @@ def run_validated_update(
 
 def history(lake: Lakehouse) -> DataFrame:
     """A summary of every recorded run, oldest first. Columns that later runs added are null in earlier ones."""
-    run_ids = lake.parts(RESULTS_TABLE, "run_id")
-    if not run_ids:
+    if not lake.exists(RESULTS_TABLE):
         raise FileNotFoundError(f"No quality run has been recorded in {lake.root}.")
-    return summarise_runs(lake.spark.read.option("mergeSchema", True).parquet(lake.path(RESULTS_TABLE)), run_ids)
+    return summarise_runs(lake.spark.read.option("mergeSchema", True).parquet(lake.path(RESULTS_TABLE)))

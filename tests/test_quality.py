@@ -51,6 +51,14 @@ def test_the_suites_have_their_agreed_sizes():
     }
 
 
+def test_a_report_lists_failures_first_and_the_critical_ones_before_warnings(spark, lake):
+    lake.replace("gold/things", small_table(spark, LAYOUT, THINGS))
+    checks = [rules.row_count(), *rules.as_warnings(rules.not_null("id")), *map(rules.not_null, ["share", "kind"])]
+    results = evaluate(spark, {"things": lake.read("gold/things")}, {"things": checks})
+    report = quality.results_of(quality.gate, lake, "things", results, "test", None)
+    assert [rule.column_name for rule in report.collect()] == ["kind", "share", "id", ""]
+
+
 def test_a_gate_saves_its_results_and_then_names_each_critical_failure(spark, lake):
     lake.replace("gold/things", small_table(spark, LAYOUT, THINGS))
     checks = {
