@@ -24,10 +24,10 @@ class Files:
         file_system, path = self._resolve(location)
         return file_system.isDirectory(path)
 
-    def size(self, folder: str) -> int:
-        """The bytes in a folder and below it."""
-        file_system, path = self._resolve(folder)
-        return file_system.getContentSummary(path).getLength()
+    def uri(self, location: str) -> str:
+        """The location in full, with its file system, for libraries that do not share Hadoop's defaults."""
+        file_system, path = self._resolve(location)
+        return file_system.makeQualified(path).toUri().toASCIIString()
 
     def matching(self, pattern: str) -> list[str]:
         """The locations that match a glob pattern."""
