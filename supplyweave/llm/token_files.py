@@ -44,13 +44,14 @@ def write_token_files(
     spark = docs.sparkSession
     if Files(spark).exists(folder):
         raise FileExistsError(f"{folder} exists already.")
+    uri = Files(spark).uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches)
         if (first := next(slices, None)) is None:
             return
         name = f"tokens-{TaskContext.get().partitionId():08d}.arrow"
-        file_system, path = fs.FileSystem.from_uri(folder)
+        file_system, path = fs.FileSystem.from_uri(uri)
         file_system.create_dir(path)
         # Every attempt at a task writes the same bytes, so it does not matter whose file gets the name.
         draft, encoder = f"{path}/.{name}.{uuid.uuid4().hex}", Encoder(vocabulary)
@@ -75,10 +76,11 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each written document: ``doc_id``, ``start`` (the tokens of all before it), ``n_tokens`` and ``token_ids``."""
+    uri = Files(spark).uri(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            yield from TokenFile(f"{folder}/{entry['file']}").documents(entry["first_token"])
+            yield from TokenFile(f"{uri}/{entry['file']}").documents(entry["first_token"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     spread = manifest.repartition(max(manifest.count(), 1))

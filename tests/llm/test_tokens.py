@@ -91,7 +91,7 @@ def test_packing_ignores_the_layout_of_its_input(spark, vocabulary, corpus):
 def test_token_files_round_trip_and_give_random_access(spark, vocabulary, corpus, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "_TOKENS_PER_BATCH", 100)
     given, expected = corpus
-    folder = str(tmp_path / "tokens")
+    folder = str(tmp_path / "token filés")
     manifest = write_token_files(documents(spark, given), folder, vocabulary, sequence_length=16)
     order = sorted(expected)
     starts = accumulate((len(expected[doc]) for doc in order), initial=0)
