@@ -19,10 +19,12 @@ STRING_MARK = "~"
 
 # A name that no sender can know, and so no message can hold.
 _SEAL = f"seal{secrets.token_hex(8)}"
+_SEAL_FIELD = Field(_SEAL, "text")
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)([\d-][\d.eE+-]*+)'
+_RESPELLED = r'^(?:[\[{"]|-?\d++\.\d|0\z)'
 _NUMBER_TYPES = {"integer": "INT", "number": "DOUBLE"}
 
 
@@ -38,15 +40,15 @@ def is_object(text: str) -> str:
 
 
 def read_object(text: str, fields: Sequence[Field]) -> str:
-    """A struct of ``fields``, or null if ``text`` is not a JSON object.
+    """A struct with the ``fields``, or null if ``text`` is not a JSON object.
 
     A missing or unreadable field is null and the others survive. Of repeated names the last counts. Dates
     and timestamps stay text. A list that holds anything but objects is null; ``read_mixed_list`` reads it.
     """
-    as_read = f"IF(sole IS NULL, NULL, struct({', '.join(f'sole.{field.name} AS {field.name}' for field in fields)}))"
+    reread = _read_twice(_wrap_numbers(text), mark_strings(text), [*fields, _SEAL_FIELD])
     choice = (
-        f"CASE WHEN typed.fault IS NULL AND NOT ({_may_be_respelled('sole', fields, text)}) THEN {as_read} "
-        f"WHEN {is_object(text)} THEN {_read_twice(_wrap_numbers(text), mark_strings(text), fields)} END"
+        f"CASE WHEN typed.fault IS NULL AND ({_may_be_respelled('sole', fields, text)}) IS NOT TRUE THEN sole "
+        f"WHEN {is_object(text)} THEN {reread} END"
     )
     return let("typed", _read_to_end(text, fields), let("sole", _sole_value("typed"), choice))
 
@@ -87,7 +89,7 @@ def elements(marked: str) -> str:
 def _read_to_end(text: str, fields: Sequence[Field]) -> str:
     """Parse ``text`` as the first element of a list that ends with a seal; see ``_sole_value``."""
     wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":""}}]}}')"""
-    content = _struct_type([*fields, Field(_SEAL, "text")], _NUMBER_TYPES)
+    content = _struct_type([*fields, _SEAL_FIELD], _NUMBER_TYPES)
     return f"from_json({wrapped}, '{_SEAL} ARRAY<{content}>, fault STRING', {_OPTIONS})"
 
 
@@ -99,22 +101,29 @@ def _sole_value(parsed: str) -> str:
 def _may_be_respelled(value: str, fields: Sequence[Field], text: str) -> str:
     """Whether a text field looks as if it came from an object, a list or a number other than a plain integer.
 
-    Where the agreed values themselves look like numbers, the message shows whether the field is quoted.
+    Where the agreed values themselves look like numbers, the message shows whether the field is quoted. A value
+    that starts with a letter, as most do, is cleared by comparisons alone.
     """
-    paths, doubts = ["''"], []
-    for path, field in _text_fields(value, fields):
+    doubts = ["false"]
+    for path, field, in_list in _text_fields(value, fields):
         if any(allowed[:1].isdigit() for allowed in field.allowed):
-            doubts.append(rf"""{path} IS NOT NULL AND NOT {text} RLIKE r'"{field.name}"\s*:\s*"'""")
+            quoted = (f"""contains({text}, '"{field.name}":{gap}"')""" for gap in (" ", ""))
+            doubts.append(f"NOT ({' OR '.join(quoted)}) AND {path} IS NOT NULL")
+        elif in_list:
+            all_capitals = f"array_min({path}) >= 'A' AND array_max({path}) < '['"
+            doubts.append(f"NOT ({all_capitals}) AND exists({path}, listed -> listed RLIKE r'{_RESPELLED}')")
         else:
-            paths.append(path)
-    looks = rf"""concat_ws('\n', {", ".join(paths)}) RLIKE r'\n(?:[\[{{"]|-?\d++\.\d|0(?:\n|\z))'"""
-    return " OR ".join([looks, *doubts])
+            usual = f"IF({path} < '[', {path} >= 'A', {path} >= 'a' AND {path} < '{{')"
+            doubts.append(f"IF({usual}, false, {path} RLIKE r'{_RESPELLED}')")
+    return " OR ".join(doubts)
 
 
-def _text_fields(value: str, fields: Sequence[Field]) -> Iterator[tuple[str, Field]]:
+def _text_fields(value: str, fields: Sequence[Field], in_list: bool = False) -> Iterator[tuple[str, Field, bool]]:
     for field in fields:
         path = f"{value}.{field.name}"
-        yield from [(path, field)] if field.kind == "text" else _text_fields(path, field.fields)
+        if field.kind == "text":
+            yield path, field, in_list
+        yield from _text_fields(path, field.fields, in_list or field.kind == "list")
 
 
 def _wrap_numbers(text: str) -> str:

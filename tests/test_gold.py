@@ -193,6 +193,7 @@ def messy_tables(spark, messy_dir):
 @pytest.mark.parametrize("slim_table", FULL_TABLE_OF)
 def test_a_slim_table_is_a_choice_of_its_full_tables_columns(messy_tables, slim_table):
     slim, full = messy_tables.fetch(slim_table, FULL_TABLE_OF[slim_table])
+    slim = slim.drop("_ingestion_timestamp")  # The time of reading, which differs between any two runs.
     assert_same(records(slim), records(full.select(slim.columns)))
 
 
