@@ -16,6 +16,7 @@ from supplyweave.llm.arrays import ranges
 
 _NO_NODE = -1
 _IN_STEP = 512
+_BEAM_PER_EXPANSION = 12
 
 
 @dataclass(frozen=True)
@@ -117,32 +118,33 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: expand the nearest unexpanded node of each beam, until there is none."""
+        """Best-first search: expand the few nearest unexpanded nodes of each beam, until there are none."""
         nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=_NO_NODE)
-        # The extra last column stands for the missing node, which counts as visited and expanded.
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[:, _NO_NODE] = True
+        # Each query has a row of flags. Its first stands for the missing node, which counts as visited and expanded.
+        origins = np.arange(len(queries))[:, None] * (len(layer) + 1) + 1
+        visited = np.zeros(len(queries) * (len(layer) + 1), bool)
+        visited[origins + _NO_NODE] = True
         expanded = visited.copy()
 
-        def visit(rows: np.ndarray, reached: np.ndarray) -> np.ndarray:
-            row, column = np.nonzero(~visited[rows[:, None], reached])
-            visited[rows[row], reached[row, column]] = True
-            nearness = np.full(reached.shape, -np.inf, np.float32)
-            nearness[row, column] = np.einsum("ij,ij->i", self._vectors[reached[row, column]], queries[rows[row]])
-            return nearness
+        def visit(rows: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            flags = origins[rows] + reached
+            is_new = ~visited.take(flags)
+            visited[flags] = True
+            nearness = (self._vectors.take(reached, axis=0) @ queries[rows, :, None])[:, :, 0]
+            return np.where(is_new, reached, _NO_NODE), np.where(is_new, nearness, -np.inf)
 
         active = np.arange(len(queries))
-        scores = visit(active, nodes)
+        nodes, scores = visit(active, nodes)
         while True:
-            waiting = np.where(expanded[active[:, None], nodes[active]], -np.inf, scores[active])
+            waiting = np.where(expanded.take(origins[active] + nodes[active]), -np.inf, scores[active])
             going_on = waiting.max(axis=1) > -np.inf
             if not len(active := active[going_on]):
                 return nodes, scores
-            current = nodes[active, waiting[going_on].argmax(axis=1)]
-            expanded[active, current] = True
-            nearness = visit(active, layer[current])
-            all_nodes = np.hstack([nodes[active], np.where(nearness > -np.inf, layer[current], _NO_NODE)])
-            all_scores = np.hstack([scores[active], nearness])
+            nearest = _largest(waiting[going_on], beam // _BEAM_PER_EXPANSION + 1)
+            current = np.take_along_axis(nodes[active], nearest, axis=1)
+            expanded[origins[active] + current] = True
+            reached = [(nodes[active], scores[active]), *(visit(active, layer[column]) for column in current.T)]
+            all_nodes, all_scores = map(np.hstack, zip(*reached))
             best = _largest(all_scores, beam)
             nodes[active] = np.take_along_axis(all_nodes, best, axis=1)
             scores[active] = np.take_along_axis(all_scores, best, axis=1)
