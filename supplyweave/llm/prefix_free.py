@@ -26,13 +26,15 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def corpus_order(data: np.ndarray, offsets: np.ndarray, window: int = 4, modulus: int = 12) -> np.ndarray:
-    """All positions of ``data``, ordered by the suffix that runs from there to the end of its text."""
+def corpus_order(
+    data: np.ndarray, offsets: np.ndarray, window: int = 4, modulus: int = 12, shortest: int = 1
+) -> np.ndarray:
+    """The positions of ``data`` with ``shortest`` or more bytes left in their text, ordered by those bytes."""
     if not len(data):
         return np.empty(0, np.int64)
     triggers = np.flatnonzero(rolling_hashes(data, window) % np.uint64(modulus) == 0)
     triggers = triggers[triggers + window <= offsets[run_of(offsets, triggers) + 1]]
-    bounds = np.union1d(triggers, offsets)
+    bounds = np.flatnonzero(np.bincount(np.concatenate([triggers, offsets])))
     starts, texts = bounds[:-1], run_of(offsets, bounds[:-1])
     is_last = bounds[1:] == offsets[texts + 1]
     lengths = np.diff(bounds) + np.where(is_last, 0, window)
@@ -42,22 +44,31 @@ def corpus_order(data: np.ndarray, offsets: np.ndarray, window: int = 4, modulus
     dictionary_ranks = suffix_ranks(dictionary, entries)
     parse_ranks = suffix_ranks(dictionary_ranks[entries[parse]], np.searchsorted(starts, offsets))
 
-    rest_of_phrase = dictionary_ranks[ranges(entries[parse], np.diff(bounds))]
-    following = np.repeat(np.where(is_last, 0, np.roll(parse_ranks, -1)), np.diff(bounds))
-    return np.argsort(rest_of_phrase * (len(parse) + 1) + following)
+    wanted = np.clip(offsets[texts + 1] - shortest + 1 - starts, 0, np.diff(bounds))
+    rest_of_phrase = dictionary_ranks[ranges(entries[parse], wanted)]
+    following = np.repeat(np.where(is_last, 0, np.roll(parse_ranks, -1)), wanted)
+    return ranges(starts, wanted)[np.argsort(rest_of_phrase << 32 | following)]
 
 
 def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The inverse suffix array of several strings, by prefix doubling. Ranks count from 1; equal suffixes share one."""
+    """The inverse suffix array of several strings: for each suffix, how many are not greater.
+
+    The first sort takes as many symbols as fit into one number. Prefix doubling then refines the order of those
+    suffixes that have not been read to their end.
+    """
     remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(symbols))
-    ranks, depth, longest = symbols.astype(np.int64) + 1, 1, remaining.max()
-    while depth < longest:
-        if ranks.max() >= 1 << 31:
-            ranks = _dense(ranks)
-        ranks = ranks * (ranks.max() + 1) + np.where(remaining > depth, np.roll(ranks, -depth), 0)
+    symbols = symbols.astype(np.int64) + 1
+    bits, packed = int(symbols.max()).bit_length(), np.zeros(len(symbols), np.int64)
+    depth = 63 // bits
+    for ahead in range(depth):
+        packed = packed << bits | np.roll(symbols, -ahead) * (remaining > ahead)
+    _, places, counts = np.unique(packed, return_inverse=True, return_counts=True)
+    ranks = np.append(np.cumsum(counts)[places], 0)
+    while len(unread := np.flatnonzero(remaining >= depth)):
+        pairs = ranks[unread] << 32 | ranks[unread + depth] * (remaining[unread] > depth)
+        distinct, places, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        earlier_ranks, so_far = distinct >> 32, np.cumsum(counts)
+        now_greater = so_far[np.searchsorted(earlier_ranks, earlier_ranks, side="right") - 1] - so_far
+        ranks[unread] = (earlier_ranks - now_greater)[places]
         depth *= 2
-    return _dense(ranks)
-
-
-def _dense(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1] + 1
+    return ranks[:-1]

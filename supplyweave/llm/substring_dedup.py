@@ -150,8 +150,7 @@ class _Job:
         sizes = stretches["size"][rivals]
         data, offsets = stretches["text"][rivals][np.arange(self.width) < sizes[:, None]], offsets_of(sizes)
         owner = np.repeat(np.arange(len(rivals)), sizes)
-        suffixes = corpus_order(data, offsets)
-        suffixes = suffixes[suffixes + self.length <= offsets[1:][owner[suffixes]]]
+        suffixes = corpus_order(data, offsets, shortest=self.length)
         windows = sliding_window_view(data, self.length)[suffixes]
         is_new = np.concatenate([[True], (windows[1:] != windows[:-1]).any(axis=1)])
         rows, columns = rivals[owner[suffixes]], suffixes - offsets[owner[suffixes]]
