@@ -38,15 +38,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No character is cut in half, and ``n_chars`` follows the text.
     """
-    cut = remove_repeated_passages(docs, min_length=50, whole_characters=True)
-    changed = stored(cut.where("size(spans) > 0").selectExpr("doc_id", "CAST(kept AS STRING) AS kept"))
-    docs, kept = distinct_documents(docs), changed["kept"]
-    replacements = {"text": kept, "n_chars": F.char_length(kept)}
-    columns = [
-        F.coalesce(replacements[name], docs[name]).alias(name) if name in replacements else docs[f"`{name}`"]
-        for name in docs.columns
-    ]
-    return docs.join(changed, docs["doc_id"] == changed["doc_id"], "left").where(~kept.eqNullSafe("")).select(columns)
+    cut = remove_repeated_passages(docs, min_length=50, whole_characters=True, with_rows=True)
+    replacements = {
+        "text": "IF(row.text IS NULL, NULL, CAST(kept AS STRING))",
+        "n_chars": "IF(size(spans) = 0, row.n_chars, char_length(CAST(kept AS STRING)))",
+    }
+    columns = [F.expr(replacements[name]) if name in replacements else F.col("row")[name] for name in docs.columns]
+    return cut.where("n_bytes = 0 OR octet_length(kept) > 0").select(columns).toDF(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.types import StructType
 
 from supplyweave.llm.arrays import flat_bytes, offsets_of, ranges
 
@@ -29,18 +30,20 @@ _PARCEL_SCHEMA = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "conte
 
 @dataclass(frozen=True)
 class Block:
-    """The documents of one block by ascending id, their UTF-8 bytes end to end."""
+    """A block's documents by ascending id: their UTF-8 bytes end to end, and the ``rest`` of their columns."""
 
     number: int
     doc_ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    rest: pa.Table
 
     @staticmethod
     def of(rows: pa.Table) -> Block:
         """The block is the same in whatever order its rows arrive, so a rerun task asks the same questions."""
         rows = rows.sort_by("doc_id")
-        return Block(rows["block"][0].as_py(), rows["doc_id"].to_numpy(), *flat_bytes(rows["text"]))
+        rest = rows.drop_columns(["block", "doc_id", "text"])
+        return Block(rows["block"][0].as_py(), rows["doc_id"].to_numpy(), *flat_bytes(rows["text"]), rest)
 
 
 class Post:
@@ -89,13 +92,15 @@ class Blocks:
         """The parcels that each block sends."""
         return self._grouped().applyInArrow(lambda rows: questions(Block.of(rows)), PARCELS)
 
-    def receive(self, delivered: GroupedData, use: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def receive(
+        self, delivered: GroupedData, use: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """What each block makes of the parcels addressed to it."""
         return self._grouped().cogroup(delivered).applyInArrow(lambda rows, mail: use(Block.of(rows), mail), schema)
 
     def _grouped(self) -> GroupedData:
         block = f"pmod(xxhash64(doc_id), {self.count}) AS block"
-        return self._texts.selectExpr(block, "doc_id AS doc_id", "text AS text").groupBy("block")
+        return self._texts.selectExpr(block, *(f"{name} AS {name}" for name in self._texts.columns)).groupBy("block")
 
 
 def parts_needed(texts: DataFrame, part_bytes: int) -> int:

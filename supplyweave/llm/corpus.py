@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supplyweave.sources.lakehouse import materialise
 
+_ID_AND_TEXT = ("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
 _BROADCAST_IDS = 2_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,7 +32,14 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the ``distinct_documents``. A null text is empty; other columns play no part."""
-    return distinct_documents(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text"))
+    return distinct_documents(docs.selectExpr(*_ID_AND_TEXT))
+
+
+def texts_with_rows(docs: DataFrame) -> DataFrame:
+    """``texts_of`` with each document's ``row``: a struct of all its columns, in which a text is emptied."""
+    # Arrow fills the fields of a null struct with nulls, so none may be declared free of them.
+    row = F.struct("*").withField("text", F.expr("left(text, 0)")).cast(docs.schema.toNullable())
+    return distinct_documents(docs).select(*map(F.expr, _ID_AND_TEXT), row.alias("row"))
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

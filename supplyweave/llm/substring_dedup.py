@@ -23,10 +23,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from supplyweave.llm.arrays import binary_column, mix, numbered, offsets_of, ranges, run_of
 from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Post, shard_of, unpack
-from supplyweave.llm.corpus import texts_of
+from supplyweave.llm.corpus import texts_of, texts_with_rows
 from supplyweave.llm.prefix_free import corpus_order, rolling_hashes
 
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
@@ -42,26 +44,35 @@ def remove_repeated_passages(
     whole_characters: bool = False,
     block_bytes: int = BLOCK_BYTES,
     crowded_from: int = 2_000,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Cut every byte covered by ``min_length`` bytes of UTF-8 that also stand in a document with a smaller id.
 
     One row per document: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` inclusive, ``end``
     exclusive) and the ``kept`` bytes. With ``whole_characters`` a character that is only partly covered stays, so that
     ``kept`` is valid text. ``block_bytes`` and ``crowded_from`` spread the work and never change the result.
+    ``with_rows`` adds the ``row`` of ``corpus.texts_with_rows``, which saves joining the result to the documents.
 
     Matches are judged on the input and do not cross documents; repeats within one document stay. Null, empty and
     short texts lose nothing, and an empty table gives no rows. For odd ids see ``corpus.distinct_documents``.
     """
     if not 1 <= min_length <= 10_000:
         raise ValueError("min_length must lie between 1 and 10,000.")
-    blocks = Blocks(texts_of(docs), block_bytes)
+    texts = texts_with_rows(docs) if with_rows else texts_of(docs)
+    schema = StructType([*StructType.fromDDL(_RESULT), *texts.drop("doc_id", "text").schema])
+    arrow_schema = to_arrow_schema(schema)
+
+    def cut(block: Block, mail: pa.Table) -> pa.Table:
+        return _cut(block, mail, whole_characters).cast(arrow_schema)
+
+    blocks = Blocks(texts, block_bytes)
     post = Post(blocks.count)
     job = _Job(min_length, blocks.count, crowded_from, post)
     anchor_counts = blocks.ask(job.count_anchors)
     frequencies = post.deliver(anchor_counts).applyInArrow(lambda mail: job.class_anchors(mail), PARCELS)
     stretches = blocks.receive(post.deliver(frequencies), job.send_stretches, PARCELS)
     spans = post.deliver(stretches).applyInArrow(lambda mail: job.find_repeats(mail), PARCELS)
-    return blocks.receive(post.deliver(spans), lambda block, mail: _cut(block, mail, whole_characters), _RESULT)
+    return blocks.receive(post.deliver(spans), cut, schema)
 
 
 @dataclass(frozen=True)
@@ -234,5 +245,6 @@ def _cut(block: Block, mail: pa.Table, whole_characters: bool) -> pa.Table:
             "n_bytes": np.diff(block.offsets),
             "spans": pa.ListArray.from_arrays(first_spans, relative.to_struct_array()),
             "kept": binary_column(block.data[is_kept], block.offsets - offsets_of(ends - starts)[first_spans]),
+            **dict(zip(block.rest.column_names, block.rest.columns)),
         }
     )

@@ -72,3 +72,19 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage
 def test_a_document_that_loses_everything_goes(spark, folder):
     docs = documents(spark, [(1, f"{PASSAGE} and more"), (2, PASSAGE)])
     assert rows(corpus_pipeline.cut_repeated_passages(spark, docs, folder), "doc_id") == [(1,)]
+
+
+def test_cutting_carries_columns_of_any_type_without_a_join(spark, folder):
+    docs = documents(spark, [(1, PASSAGE), (2, f"é{PASSAGE}!"), (3, None), (4, "")]).selectExpr(
+        "*",
+        "timestamp_micros(doc_id) AS fetched",
+        "map('tags', array(doc_id, NULL)) AS row",
+        "IF(doc_id = 1, NULL, named_struct('price', 1.50, 'day', DATE '2026-01-31')) AS spans",
+        "NULL AS nothing",
+    )
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert cut.dtypes == docs.dtypes
+    expected = {row.doc_id: row.asDict() for row in docs.collect()}
+    expected[2]["text"] = "é!"
+    assert {row.doc_id: row.asDict() for row in cut.collect()} == expected
+    assert "Join" not in cut._jdf.queryExecution().executedPlan().toString()
