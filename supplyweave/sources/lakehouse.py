@@ -60,11 +60,19 @@ class Lakehouse:
         self.swap_in(draft, folder)
 
     def swap_in(self, draft: str, folder: str) -> None:
-        """Put a finished draft in the place of a folder. What was there is kept under ``_previous``, by time."""
+        """Put a finished draft in the place of a folder. What was there is kept under ``_previous``, by time.
+
+        If the draft cannot be moved, the earlier folder is put back.
+        """
+        version = f"_previous/{folder}/until={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         if self.exists(folder):
-            version = f"_previous/{folder}/until={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
             self.files.rename(self.path(folder), self.path(version))
-        self.publish(draft, folder)
+        try:
+            self.publish(draft, folder)
+        except BaseException:
+            if self.exists(version):
+                self.publish(version, folder)
+            raise
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return all of it."""

@@ -65,6 +65,21 @@ def test_a_failed_refresh_leaves_the_table_and_a_good_one_keeps_its_predecessor(
     assert rows(lake.read("_previous/gold/things"), "id") == [(0,), (1,)]
 
 
+def test_a_table_is_put_back_if_its_successor_cannot_be_moved_in(spark, lake, monkeypatch):
+    lake.replace("gold/things", spark.range(2))
+    rename = lake.files.rename
+
+    def refuse_drafts(folder, destination):
+        if "/_drafts/" in folder:
+            raise OSError("simulated outage")
+        rename(folder, destination)
+
+    monkeypatch.setattr(lake.files, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="simulated outage"):
+        lake.replace("gold/things", spark.range(5))
+    assert rows(lake.read("gold/things")) == [(0,), (1,)]
+
+
 def test_only_the_way_into_bronze_lets_kafka_partitions_run_apart(spark):
     feeds = KafkaFeeds(spark, "broker.test:9092", {ORDER_FEED.name: "orders"}, {"maxOffsetsPerTrigger": "9"})
     assert "maxOffsetsPerTrigger" in feeds.reader_options(ORDER_FEED, in_portions=True)
