@@ -5,30 +5,30 @@ its next-token distribution diverges from that of its parent, the same context w
 scored by the longest retained context before it. Each state's distribution is smoothed towards its parent's by
 absolute discounting, and the root's by adding one.
 
-The frequency threshold is a share of the corpus, so the states are few and travel to every task. Their next-token
-counts grow with the corpus and stay in a distributed table. Tokens and contexts are known by 64-bit hashes.
+The states and their next-token counts both grow with the corpus, so both stay in distributed tables, in which scoring
+looks them up by key. Tokens and contexts are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, numbered, text_slices
+from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, text_slices
 from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Post, shard_of, shard_sql, unpack
 from supplyweave.llm.corpus import stored, texts_of
-from supplyweave.operators.relational import summarise, union_all
+from supplyweave.operators.relational import lookup, small_table, summarise, union_all
 
 _ROOT, _END = np.uint64(0), np.uint64(0x5BD1E9955BD1E995)
-_STATE = np.dtype([("key", "u8"), ("parent", "u8"), ("depth", "i8"), ("total", "i8"), ("types", "i8")])
+_STATES = "context BIGINT, parent BIGINT, depth INT, total BIGINT, types BIGINT"
+_COUNTS = "context BIGINT, token BIGINT, count BIGINT"
+_ANSWER = np.dtype([("count", "i8"), ("types", "i8")])
 _COUNTS_PER_SHARD = 500_000
+_SIEVE_WORDS = 1 << 21
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, mean_depth DOUBLE"
 
 
@@ -36,33 +36,51 @@ _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, sc
 class TreeSettings:
     """How far the tree grows.
 
-    A context is tried if it precedes ``min_share`` of all tokens and at least ``min_count``, so each depth has at
-    most ``1 / min_share`` states. It is retained if it gains ``min_divergence`` nats per token over its parent.
+    Every context that occurs ``min_count`` times is tried, however large the corpus. It is retained if it gains
+    ``min_divergence`` nats per token over its parent, or if it is the parent of a retained context.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-4
     min_count: int = 5
     min_divergence: float = 0.02
     discount: float = 0.9
 
     def __post_init__(self) -> None:
-        if self.min_share <= 0 or self.min_count < 2 or not 0 < self.discount < 1:
-            raise ValueError("Needs min_share > 0, min_count >= 2 and a discount between 0 and 1.")
+        if self.min_count < 2 or not 0 < self.discount < 1:
+            raise ValueError("Needs min_count >= 2 and a discount between 0 and 1.")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The ``states`` by ascending key, the root first, and their ``counts``: rows of (context, token, count)."""
+    """A tree that has learned from ``train_tokens`` tokens, ``vocabulary`` of them distinct.
 
-    states: np.ndarray
+    ``states`` has a row of (context, parent, depth, total, types) for the root and each retained context. ``counts``
+    has rows of (context, token, count), of which only those of the states play a part in a score.
+    """
+
+    states: DataFrame
     counts: DataFrame
+    train_tokens: int
+    vocabulary: int
     discount: float
 
-    @property
-    def train_tokens(self) -> int:
-        """How many tokens the tree has learned from."""
-        return int(self.states["total"][0])
+
+class _Sieve:
+    """A bitmap of bounded size that passes every ``context`` of a table, and some others.
+
+    It only saves shuffling: what passes is still looked up in the table, so even a full bitmap changes no result.
+    """
+
+    def __init__(self, contexts: DataFrame):
+        words = np.zeros(min(contexts.count() // 2 + 1, _SIEVE_WORDS), np.uint64)
+        place = f"shiftrightunsigned(context, 6) % {len(words)} AS place"
+        filled = summarise(contexts, [place], "bit_or(shiftleft(1L, int(context & 63))) AS bits").toArrow()
+        words[filled["place"].to_numpy()] = _keys(filled["bits"])
+        self._words = contexts.sparkSession.sparkContext.broadcast(words)
+
+    def passes(self, contexts: np.ndarray) -> np.ndarray:
+        words = self._words.value
+        return (words[(contexts >> 6) % len(words)] >> (contexts & 63) & 1).astype(bool)
 
 
 def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -72,26 +90,27 @@ def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Suffi
     Contexts do not reach across documents. An empty table gives a tree to which every token is unknown.
     """
     texts = texts_of(docs).select("text")
-    level, states, tables = np.zeros(1, _STATE), [], []
-    while len(level):
-        counts = stored(_count_next_tokens(texts, level))
-        sizes = summarise(counts, ["context"], "sum(count) AS total", "count(*) AS types").toArrow()
-        places = find(level["key"], _keys(sizes["context"]))
-        level["total"][places], level["types"][places] = sizes["total"], sizes["types"]
-        states.append(level)
-        tables.append(counts)
-        if len(states) > settings.max_depth:
+    counts = stored(_count_next_tokens(texts, 0))
+    total, types = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    repeats = counts.where("count > 1").selectExpr("*", "context AS parent", f"count / {total + types}L AS chance")
+    levels, tables = [], [counts]
+    for depth in range(1, settings.max_depth + 1):
+        frequent = repeats.where(f"count >= {settings.min_count}")
+        if frequent.isEmpty():
             break
-        enough = max(settings.min_count, math.ceil(settings.min_share * states[0]["total"][0]))
-        level = _longer_contexts(level, counts.where(f"count >= {enough}").toArrow())
+        tried = _longer_contexts(frequent, depth)
+        counts = stored(_count_next_tokens(texts, depth, _Sieve(tried)))
+        sizes = summarise(
+            counts, ["context"], "sum(count) AS total", "count(*) AS types", "count_if(count = 1) AS singles"
+        )
+        level = stored(tried.join(sizes, "context").selectExpr("*", f"{depth} AS depth"))
+        repeats = stored(_predict_repeats(counts, level, repeats, settings.discount))
+        levels.append(_with_divergence(level, repeats, settings.discount))
+        tables.append(counts)
 
-    tried, counts = np.sort(np.concatenate(states), order="key"), union_all(tables)
-    retained = _divergences(tried, counts, settings.discount) >= settings.min_divergence
-    retained[0] = True
-    for _ in range(settings.max_depth):
-        retained[find(tried["key"], tried["parent"][retained])] = True
-    contexts = docs.sparkSession.createDataFrame(pa.table({"context": tried["key"][retained].view(np.int64)}))
-    return SuffixTree(tried[retained], counts.join(F.broadcast(contexts), "context", "left_semi"), settings.discount)
+    root = small_table(docs.sparkSession, _STATES, [(int(_ROOT), int(_ROOT), 0, total, types)])
+    states = union_all([root, *_retained(levels, settings.min_divergence)])
+    return SuffixTree(states, union_all(tables), total, types, settings.discount)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -102,37 +121,48 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     empty text is one end token, and an empty table gives no rows. For odd ids see ``corpus.distinct_documents``.
     """
     blocks = Blocks(texts_of(docs), block_bytes)
-    states, discount = tree.states, tree.discount
-    shards = max(blocks.count, _shards_for(states))
+    sieve, root_total, discount = _Sieve(tree.states), tree.train_tokens + tree.vocabulary + 1, tree.discount
+    max_depth, entries = tree.states.selectExpr("max(depth)", "sum(types + 1)").first()
+    shards = max(blocks.count, entries // _COUNTS_PER_SHARD + 1)
     post = Post(shards)
 
     def ask(block: Block) -> pa.Table:
         tokens, _ = _tokens(block.data, block.offsets)
-        keys = np.sort(pa.array(np.concatenate([keys for _, _, keys in _walk(tokens, states)])).unique())
+        keys = np.sort(np.concatenate([keys for _, keys in _walk(tokens, sieve, max_depth)]))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
         return post.send(block.number, shard_of(keys, shards), keys)
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows.filter(sieve.passes(_keys(rows["context"]))) for rows in batches)
+
     def answer(shard: tuple, mail: pa.Table, known: pa.Table) -> pa.Table:
         wanted, senders = unpack(mail, np.uint64)
         order = np.argsort(_keys(known["key"]))
-        counts = np.append(known["count"].to_numpy()[order], 0)
-        return post.send(shard[0].as_py(), senders, counts[find(_keys(known["key"])[order], wanted)])
+        found = np.zeros(len(order) + 1, _ANSWER)
+        for name in _ANSWER.names:
+            found[name][:-1] = known[name].to_numpy()[order]
+        return post.send(shard[0].as_py(), senders, found.take(find(_keys(known["key"])[order], wanted)))
+
+    def score(block: Block, mail: pa.Table) -> pa.Table:
+        return _score_block(block, mail, sieve, max_depth, root_total, discount)
 
-    keyed = tree.counts.selectExpr("context ^ token AS key", "count")
+    counts = tree.counts.mapInArrow(sift, _COUNTS).selectExpr("context ^ token AS key", "count", "0L AS types")
+    keyed = counts.unionByName(tree.states.selectExpr("context AS key", "total AS count", "types"))
     known = keyed.selectExpr("*", f"{shard_sql('key', shards)} AS shard").groupBy("shard")
     answers = post.deliver(post.deliver(blocks.ask(ask)).cogroup(known).applyInArrow(answer, PARCELS))
-    return blocks.receive(answers, lambda block, mail: _score_block(block, mail, states, discount), _SCORES)
+    return blocks.receive(answers, score, _SCORES)
 
 
-def _count_next_tokens(texts: DataFrame, level: np.ndarray) -> DataFrame:
-    """How often each token follows each context of one depth."""
+def _count_next_tokens(texts: DataFrame, depth: int, sieve: _Sieve | None = None) -> DataFrame:
+    """How often each token follows each context of one depth that passes the sieve."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             tokens, _ = _tokens(*flat_bytes(rows["text"]))
             contexts = np.full(len(tokens), _ROOT)
-            for _ in range(level["depth"][0]):
+            for _ in range(depth):
                 contexts = _extended(contexts, tokens)
-            tried = _state_of(contexts, level) >= 0
+            tried = sieve.passes(contexts) if sieve else slice(None)
             pairs = pa.table({"context": contexts[tried].view(np.int64), "token": tokens[tried].view(np.int64)})
             counted = pairs.group_by(["context", "token"], use_threads=False).aggregate([([], "count_all")])
             yield from counted.to_batches()
@@ -141,61 +171,80 @@ def _count_next_tokens(texts: DataFrame, level: np.ndarray) -> DataFrame:
     return summarise(partial, ["context", "token"], "sum(count_all) AS count")
 
 
-def _longer_contexts(level: np.ndarray, frequent: pa.Table) -> np.ndarray:
-    """The states one token longer than ``level``. The end of a text is the whole context of the next one's start."""
-    contexts, tokens = _keys(frequent["context"]), _keys(frequent["token"])
-    longer = np.zeros(len(tokens), _STATE)
-    longer["key"], longer["depth"] = mix(contexts ^ tokens), level["depth"][0] + 1
-    if level["depth"][0]:
-        longer["parent"] = mix(level["parent"][find(level["key"], contexts)] ^ tokens)
-        longer = longer[tokens != _END]
-    return np.sort(longer, order="key")
+def _longer_contexts(frequent: DataFrame, depth: int) -> DataFrame:
+    """Each context with its token added, and the parent of that. The end of a text is the whole context of a start."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            tokens = _keys(rows["token"])
+            contexts = mix(_keys(rows["context"]) ^ tokens)
+            parents = mix(_keys(rows["parent"]) ^ tokens) if depth > 1 else np.full(len(tokens), _ROOT)
+            longer = pa.record_batch({"context": contexts.view(np.int64), "parent": parents.view(np.int64)})
+            yield longer.filter(tokens != _END) if depth > 1 else longer
 
+    return frequent.select("context", "parent", "token").mapInArrow(extend, "context BIGINT, parent BIGINT")
 
-def _divergences(states: np.ndarray, counts: DataFrame, discount: float) -> np.ndarray:
-    """The Kullback-Leibler divergence of each state from its parent.
 
-    Each occurrence is predicted without itself, so a context gains nothing by memorising rare words. The counts
-    are dealt by token, of which each has at most one row per state.
+def _predict_repeats(counts: DataFrame, level: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """The ``chance`` of each token that follows a context more than once, and the parent's as ``fallback``.
+
+    Each occurrence is predicted without itself, so a context gains nothing by memorising rare words. What is repeated
+    after a context is repeated after its parent too, and so is found among the ``shorter`` repeats.
+    """
+    sized = lookup(counts.where("count > 1"), level, "context", "inner")
+    fallbacks = shorter.selectExpr("context AS parent", "token", "chance AS fallback")
+    chance = f"(count - 1 - {discount}D + {discount}D * types * fallback) / (total - 1) AS chance"
+    return lookup(sized, fallbacks, ["parent", "token"], "inner").selectExpr(
+        "context", "parent", "token", "count", "fallback", chance
+    )
+
+
+def _with_divergence(level: DataFrame, repeats: DataFrame, discount: float) -> DataFrame:
+    """Add the Kullback-Leibler ``divergence`` of each context from its parent.
+
+    Without itself, a token that follows only once is unseen. Its chance is the same share of the parent's whichever
+    token it is, so the number of such ``singles`` is enough.
     """
-    parents = find(states["key"], states["parent"])
-
-    def gains(rows: pa.Table) -> pa.Table:
-        order = np.argsort(_keys(rows["context"]) ^ _keys(rows["token"]))
-        state, tokens = _state_of(_keys(rows["context"])[order], states), _keys(rows["token"])[order]
-        keys, seen = states["key"][state] ^ tokens, rows["count"].to_numpy()[order]
-        chance, gain = seen / (states["total"][0] + states["types"][0]), np.zeros(len(states))
-        for depth in range(1, states["depth"].max() + 1):
-            at = np.flatnonzero(states["depth"][state] == depth)
-            fallback = chance[find(keys, states["key"][parents[state[at]]] ^ tokens[at])]
-            total, types = states["total"][state[at]] - 1, states["types"][state[at]] - (seen[at] == 1)
-            chance[at] = _smoothed(seen[at] - 1, total, types, fallback, discount)
-            gain += np.bincount(state[at], seen[at] * np.log(chance[at] / fallback), len(states))
-        return pa.table({"state": np.flatnonzero(gain), "gain": gain[gain != 0]})
-
-    dealt = counts.selectExpr("*", f"{shard_sql('token', _shards_for(states))} AS shard").groupBy("shard")
-    summed = summarise(dealt.applyInArrow(gains, "state BIGINT, gain DOUBLE"), ["state"], "sum(gain) AS gain").toArrow()
-    return np.bincount(summed["state"], summed["gain"], len(states)) / np.maximum(states["total"], 1)
-
-
-def _score_block(block: Block, mail: pa.Table, states: np.ndarray, discount: float) -> pa.Table:
+    gains = summarise(repeats, ["context"], "sum(count * ln(chance / fallback)) AS gain")
+    of_singles = f"IF(singles = 0, 0, singles * ln({discount}D * (types - 1) / (total - 1)))"
+    divergence = f"(coalesce(gain, 0) + {of_singles}) / total AS divergence"
+    return level.join(gains, "context", "left").selectExpr("*", divergence)
+
+
+def _retained(levels: list[DataFrame], min_divergence: float) -> list[DataFrame]:
+    """From the deepest level up: the contexts that diverge enough, and the parents of those retained."""
+    states = []
+    for level in reversed(levels):
+        needed = f"divergence >= {min_divergence}D"
+        if states:
+            parents = states[-1].selectExpr("parent AS context", "true AS is_parent").distinct()
+            level, needed = level.join(parents, "context", "left"), f"{needed} OR is_parent"
+        states.append(stored(level.where(needed).select("context", "parent", "depth", "total", "types")))
+    return states
+
+
+def _score_block(
+    block: Block, mail: pa.Table, sieve: _Sieve, max_depth: int, root_total: int, discount: float
+) -> pa.Table:
     tokens, offsets = _tokens(block.data, block.offsets)
-    levels = list(_walk(tokens, states))
-    codes, asked = numbered(pa.array(np.concatenate([keys for _, _, keys in levels])))
-    answers = np.empty(len(asked), np.int64)
-    answers[np.argsort(asked.to_numpy())] = unpack(mail, np.int64)[0]
-    counts = np.split(answers[codes], np.cumsum([len(keys) for _, _, keys in levels]))
+    places, keys = zip(*_walk(tokens, sieve, max_depth))
+    codes = np.split(np.unique(np.concatenate(keys), return_inverse=True)[1], np.cumsum([*map(len, keys)]))
+    answers = unpack(mail, _ANSWER)[0]
 
-    base = (counts[0] + 1) / (states["total"][0] + states["types"][0] + 1)
+    root_counts = answers["count"][codes[0]]
+    base = (root_counts + 1) / root_total
     chance, depths = base.copy(), np.zeros(len(tokens), np.int64)
-    for (at, state, _), seen in zip(levels[1:], counts[1:]):
-        chance[at] = _smoothed(seen, states["total"][state], states["types"][state], chance[at], discount)
+    for at, asked in zip(places[1:], codes[1:]):
+        states, seen = answers.take(asked[: len(at)]), answers["count"][asked[len(at) :]]
+        is_state = states["count"] > 0
+        at, states, seen = at[is_state], states[is_state], seen[is_state]
+        chance[at] = _smoothed(seen, states["count"], states["types"], chance[at], discount)
         depths[at] += 1
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "n_tokens": np.diff(offsets),
-            "n_known": np.add.reduceat(counts[0] > 0, offsets[:-1], dtype=np.int64),
+            "n_known": np.add.reduceat(root_counts > 0, offsets[:-1], dtype=np.int64),
             "base_score": np.add.reduceat(np.log10(base), offsets[:-1]),
             "score": np.add.reduceat(np.log10(chance), offsets[:-1]),
             "mean_depth": np.add.reduceat(depths, offsets[:-1]) / np.diff(offsets),
@@ -210,14 +259,17 @@ def _smoothed(
     return (np.maximum(seen - discount, 0) + discount * types * fallback) / total
 
 
-def _walk(tokens: np.ndarray, states: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Depth by depth: the positions whose context is a state, those states, and the keys of the counts they need."""
-    contexts = np.full(len(tokens), _ROOT)
-    for _ in range(states["depth"].max() + 1):
-        state = _state_of(contexts, states)
-        at = np.flatnonzero(state >= 0)
-        yield at, state[at], contexts[at] ^ tokens[at]
+def _walk(tokens: np.ndarray, sieve: _Sieve, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Depth by depth: the positions whose context may be a state, and the keys of those states, then of the counts.
+
+    The root is known without asking, so at depth 0 there are only the keys of the counts.
+    """
+    contexts, at = np.full(len(tokens), _ROOT), np.arange(len(tokens))
+    yield at, contexts ^ tokens
+    for _ in range(max_depth):
         contexts = _extended(contexts, tokens)
+        at = at[sieve.passes(contexts[at])]
+        yield at, np.concatenate([contexts[at], contexts[at] ^ tokens[at]])
 
 
 def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -225,12 +277,6 @@ def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.roll(mix(contexts ^ tokens), 1)
 
 
-def _state_of(contexts: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """The index of each context among the states, or -1."""
-    known = pa.array(np.ascontiguousarray(states["key"]))
-    return pc.index_in(pa.array(contexts), known).fill_null(-1).to_numpy()
-
-
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and its end token, end to end, and the offsets that delimit the texts."""
     data = np.insert(data, offsets, 0x20)
@@ -248,9 +294,5 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.insert(hashes, first_words[1:], _END), first_words + steps
 
 
-def _keys(column: pa.ChunkedArray) -> np.ndarray:
+def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
-
-
-def _shards_for(states: np.ndarray) -> int:
-    return int(states["types"].sum()) // _COUNTS_PER_SHARD + 1

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from supplyweave.llm import queries
+from supplyweave.llm import queries, suffix_tree
 from supplyweave.llm.suffix_tree import TreeSettings, grow_tree, score_documents
 from tests.llm.support import ASCII_LOWER, documents, generated, prose, with_odd_rows
 from tests.support.results import by_key, records, rows
@@ -30,8 +30,7 @@ class PlainTree:
                 for context in contexts:
                     self.after[context][token] += 1
         self.totals = {context: seen.total() for context, seen in self.after.items()}
-        enough = max(settings.min_count, settings.min_share * self.totals[()])
-        tried = [context for context, total in self.totals.items() if context and total >= enough]
+        tried = [context for context, total in self.totals.items() if context and total >= settings.min_count]
         telling = [context for context in tried if self.divergence(context) >= settings.min_divergence]
         self.states = {()} | {context[skipped:] for context in telling for skipped in range(len(context))}
 
@@ -65,15 +64,19 @@ class PlainTree:
         )
 
 
+def states_by_depth(tree):
+    return Counter(state["depth"] for state in records(tree.states))
+
+
 def test_states_and_scores_equal_the_plain_model(spark):
     rng = random.Random(1)
     phrases = ["red fox runs far", "old fox runs home", "A fox sleeps", "a-really-long-word", "a-really-long-work"]
     texts = [" ".join(rng.choice([*phrases, prose(rng, 2, 9)]) for _ in range(size)) for size in [*range(60), 4_000]]
     given, docs = with_odd_rows(texts)
-    settings = TreeSettings(min_share=0.002)
+    settings = TreeSettings()
     plain = PlainTree(docs.values(), settings)
     tree = grow_tree(documents(spark, given), settings)
-    assert Counter(tree.states["depth"].tolist()) == Counter(map(len, plain.states))
+    assert states_by_depth(tree) == Counter(map(len, plain.states))
     assert ("red", "fox", "runs") in plain.states and ("fox", "sleeps") not in plain.states
 
     unseen = {7: "red fox runs away from unknown words", 8: "far runs fox red"}
@@ -84,6 +87,22 @@ def test_states_and_scores_equal_the_plain_model(spark):
     assert all(sum(plain.chance(state, token) for token in vocabulary) == pytest.approx(1) for state in plain.states)
 
 
+@pytest.mark.parametrize("full_sieve", [False, True])
+def test_a_context_that_is_rare_in_a_large_corpus_becomes_a_state(spark, monkeypatch, full_sieve):
+    if full_sieve:
+        monkeypatch.setattr(suffix_tree, "_SIEVE_WORDS", 1)
+    rng = random.Random(2)
+    rare = ["red fox runs far", "old fox runs home"] * 5 + ["grey owl hoots"] * 4
+    docs = dict(enumerate([*(prose(rng, 1_000, 40) for _ in range(100)), *[prose(rng, 400)] * 5, *rare]))
+    plain, tree = PlainTree(docs.values(), TreeSettings()), grow_tree(documents(spark, docs.items()))
+    assert ("red", "fox", "runs") in plain.states and ("owl",) not in plain.states
+
+    docs |= {-1: "the red fox runs home", -2: prose(rng, 200, 60)}
+    scored = score_documents(documents(spark, docs.items()), tree)
+    assert by_key(scored, *scored.columns) == {doc: pytest.approx(plain.result(text)) for doc, text in docs.items()}
+    assert states_by_depth(tree) == Counter(map(len, plain.states))
+
+
 def test_empty_tables(spark):
     tree = grow_tree(documents(spark, []))
     assert tree.train_tokens == 0
