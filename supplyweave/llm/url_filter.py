@@ -4,6 +4,10 @@ Spark's FP-growth finds the combinations of URL tokens that often come with the
 support and confidence, and without a simpler rule inside them, become rules. Each rule is posted under its rarest
 token, so a URL is checked only against the rules that its own tokens lead to.
 
+FP-growth lists every subset of a frequent set, so long URL patterns are shortened first, in two ways that lose no rule.
+A token that is a rule by itself is part of no other rule, and leaves the baskets. Tokens that occur in exactly the same
+URLs can stand for each other and never share a rule, so they are mined as one item and spelled out afterwards.
+
 Everything here is built-in Spark SQL and Spark ML.
 """
 
@@ -18,10 +22,9 @@ from pyspark.sql import DataFrame
 
 from supplyweave.functions.sql import literal
 from supplyweave.llm.corpus import ascii_lower, once, stored
-from supplyweave.operators.relational import lookup, small_table, summarise
+from supplyweave.operators.relational import lookup, summarise
 
 _BLOCKED = "label=blocked"
-_RULES = "tokens ARRAY<STRING>, token STRING, support BIGINT, confidence DOUBLE"
 
 
 class SiteRule(NamedTuple):
@@ -34,17 +37,11 @@ class SiteRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule needs ``min_support`` of the labelled URLs and ``min_count`` of them, and ``min_confidence``.
-
-    FP-growth lists every subset of a frequent set, so one long URL pattern could make it run for ever. Each URL
-    therefore proposes rules from its ``proposing_tokens`` most telling tokens. Support and confidence are then
-    measured on all tokens of all labelled URLs.
-    """
+    """A rule needs ``min_support`` of the labelled URLs and ``min_count`` of them, and ``min_confidence``."""
 
     min_support: float = 0.005
     min_count: int = 10
     min_confidence: float = 0.9
-    proposing_tokens: int = 8
 
 
 def with_site_rules(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
@@ -76,28 +73,24 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     n_examples = examples.count()
     enough = max(mining.min_count, mining.min_support * n_examples)
     occurrences = examples.selectExpr("url", "blocked", "explode(url_tokens) AS token")
-    counted = summarise(occurrences, ["token"], "count(*) AS urls", "count_if(blocked) AS blocked_urls")
-    frequent = stored(counted.where(f"blocked_urls >= {enough}"))
-    if frequent.isEmpty():
-        return small_table(labelled.sparkSession, _RULES)
-
-    telling_first = "array_sort(collect_list(struct(-blocked_urls / urls, -urls, token))).token"
-    proposals = summarise(
-        lookup(occurrences, frequent, "token", "inner"),
-        ["url", "blocked"],
-        f"slice({telling_first}, 1, {mining.proposing_tokens}) AS tokens",
-    )
-    baskets = stored(proposals.selectExpr(f"IF(blocked, array_append(tokens, '{_BLOCKED}'), tokens) AS items"))
-    growth = FPGrowth(minSupport=min((enough - 0.5) / baskets.count(), 1.0))
-    itemsets = stored(growth.fit(baskets).freqItemsets)
-    proposed = stored(_posted(_simplest_confident(itemsets, mining.min_confidence), frequent))
-    measured = summarise(
-        _matches(examples, proposed),
-        ["tokens", "token"],
+    counted = summarise(
+        occurrences,
+        ["token"],
+        "count(*) AS urls",
         "count_if(blocked) AS support",
         "count_if(blocked) / count(*) AS confidence",
+        "array(bit_xor(xxhash64(1, url)), bit_xor(xxhash64(2, url))) AS digest",
     )
-    return stored(measured.where(f"support >= {enough} AND confidence >= {literal(mining.min_confidence)}"))
+    frequent = stored(counted.where(f"support >= {enough}"))
+    is_confident = f"confidence >= {literal(mining.min_confidence)}"
+    rules = frequent.where(is_confident).selectExpr("array(token) AS tokens", "support", "confidence")
+    doubtful = frequent.where(f"NOT {is_confident}")
+    if not doubtful.isEmpty():
+        items = stored(_items(doubtful))
+        itemsets = _frequent_itemsets(lookup(occurrences, items, "token", "inner"), enough)
+        simplest = stored(_simplest(stored(itemsets.where(f"support >= {enough} AND {is_confident}"))))
+        rules = rules.unionByName(_spelled_out(simplest, items))
+    return stored(_posted(rules, frequent.select("token", "urls")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -142,26 +135,59 @@ def _tokenised(rows: DataFrame) -> DataFrame:
     return once(_parsed(rows), url_tokens=f"array_distinct(concat({', '.join(marked)}))")
 
 
-def _simplest_confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The token sets that imply the label with enough confidence, unless a part of them does so already."""
-    has_label = f"array_contains(items, '{_BLOCKED}')"
-    counted = summarise(
-        itemsets,
-        [f"array_sort(array_remove(items, '{_BLOCKED}')) AS tokens"],
+def _items(tokens: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``item``: the least token with the same URLs, known by their count and 128-bit digest."""
+    least = summarise(tokens, ["urls", "digest"], "min(token) AS item")
+    return lookup(tokens, least, ["urls", "digest"]).select("token", "item")
+
+
+def _frequent_itemsets(occurrences: DataFrame, enough: float) -> DataFrame:
+    """All sets of ``items`` that enough URLs have, with the ``support`` and ``confidence`` they give to the label."""
+    held = summarise(occurrences, ["url", "blocked"], "collect_set(item) AS items")
+    baskets = stored(held.selectExpr(f"IF(blocked, array_append(items, '{_BLOCKED}'), items) AS items"))
+    growth = FPGrowth(minSupport=min((enough - 0.5) / baskets.count(), 1.0))
+    has_label = f"array_contains(members, '{_BLOCKED}')"
+    return summarise(
+        growth.fit(baskets).freqItemsets.withColumnRenamed("items", "members"),
+        [f"array_sort(array_remove(members, '{_BLOCKED}')) AS items"],
+        f"sum(IF({has_label}, freq, 0)) AS support",
         f"sum(IF({has_label}, freq, 0)) / sum(IF({has_label}, NULL, freq)) AS confidence",
     )
-    confident = counted.where(f"confidence >= {literal(min_confidence)}").select("tokens")
-    parts = confident.selectExpr("tokens", "explode(sequence(0, shiftleft(1, size(tokens)) - 2)) AS chosen").selectExpr(
-        "tokens", "filter(tokens, (token, place) -> getbit(chosen, place) = 1) AS part"
+
+
+def _simplest(confident: DataFrame) -> DataFrame:
+    """The confident sets of which no part is confident.
+
+    Most others have a confident part with one item less. Confidence can fall and rise again as a set grows, so the
+    remaining sets are also compared with each other.
+    """
+    parts = confident.selectExpr("items", "explode(transform(items, item -> array_remove(items, item))) AS part")
+    redundant = parts.join(confident.selectExpr("items AS part"), "part", "left_semi")
+    remaining = stored(confident.join(redundant, "items", "left_anti"))
+    pairs = lookup(
+        remaining.selectExpr("items", "explode(items) AS item"),
+        remaining.selectExpr("items AS part", "items[0] AS item"),
+        "item",
+        "inner",
     )
-    redundant = parts.join(confident.selectExpr("tokens AS part"), "part", "left_semi")
-    return confident.join(redundant, "tokens", "left_anti")
+    return remaining.join(pairs.where("part != items AND size(array_except(part, items)) = 0"), "items", "left_anti")
+
+
+def _spelled_out(itemsets: DataFrame, items: DataFrame) -> DataFrame:
+    """A rule for every way of choosing one token for each item of a set."""
+    rules = itemsets.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS tokens")
+    for place in range(itemsets.selectExpr("max(size(items))").first()[0] or 0):
+        rules = lookup(rules.selectExpr("*", f"get(items, {place}) AS item"), items, "item").selectExpr(
+            "items", "support", "confidence", "array_compact(array_append(tokens, token)) AS tokens"
+        )
+    return rules.selectExpr("array_sort(tokens) AS tokens", "support", "confidence")
 
 
 def _posted(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     """The inverted index: each rule under the one of its tokens that the fewest URLs have."""
-    entries = lookup(rules.selectExpr("tokens", "explode(tokens) AS token"), token_counts, "token")
-    return summarise(entries, ["tokens"], "min(struct(urls, token)).token AS token")
+    entries = lookup(rules.selectExpr("*", "explode(tokens) AS token"), token_counts, "token")
+    posted = summarise(entries, ["tokens", "support", "confidence"], "min(struct(urls, token)).token AS token")
+    return posted.select("tokens", "token", "support", "confidence")
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from supplyweave.llm import queries
-from supplyweave.llm.url_filter import Mining, judge_urls, mine_rules
+from supplyweave.llm.url_filter import judge_urls, mine_rules
 from tests.llm.support import assert_runs_no_python, generated, table
 from tests.support.results import records, rows
 
@@ -82,8 +82,27 @@ def test_mined_rules_are_the_simplest_confident_combinations(spark):
 def test_a_long_pattern_shared_by_a_third_of_the_urls_is_mined_quickly(spark):
     pattern = "/".join(f"part{number}" for number in range(60))
     examples = [(f"http://a.test/{pattern * (number % 3 == 0)}/{number}", number % 3 == 0) for number in range(90)]
-    rules = records(mine_rules(labelled(spark, examples), Mining(proposing_tokens=5)))
-    assert [(len(rule["tokens"]), rule["support"], rule["confidence"]) for rule in rules] == [(1, 30, 1.0)] * 5
+    rules = records(mine_rules(labelled(spark, examples)))
+    assert [(len(rule["tokens"]), rule["support"], rule["confidence"]) for rule in rules] == [(1, 30, 1.0)] * 60
+    assert {rule["token"] for rule in rules} == {f"path=part{number}" for number in range(60)}
+
+
+def test_long_patterns_that_are_blocked_only_together_give_a_rule_for_every_pair(spark):
+    path, query = "/".join(f"p{number}" for number in range(40)), "&".join(f"q{number}" for number in range(20))
+    examples = [(f"http://a.test/{n}/{path * (n % 3 != 1)}?{query * (n % 3 != 2)}", n % 3 == 0) for n in range(90)]
+    rules = mine_rules(labelled(spark, examples))
+    assert sorted((*rule["tokens"], rule["support"], rule["confidence"]) for rule in records(rules)) == sorted(
+        (f"path=p{first}", f"query=q{second}", 30, 1.0) for first in range(40) for second in range(20)
+    )
+    judged = judge_urls(pages(spark, enumerate(["http://b.test/p39?q19", "http://b.test/p38/p39"])), rules)
+    assert rows(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
+def test_a_rule_is_dropped_for_a_confident_part_that_is_two_tokens_shorter(spark):
+    kinds = [("a/b", True, 200), ("a/b/c/d", True, 10), ("a/b/c", False, 5), ("a/b/d", False, 5)]
+    kinds += [("a/c/d", False, 40), ("b/c/d", False, 40)]
+    examples = [(f"http://x.test/{path}#{number}", bad) for path, bad, count in kinds for number in range(count)]
+    assert [rule["tokens"] for rule in records(mine_rules(labelled(spark, examples)))] == [["path=a", "path=b"]]
 
 
 def test_generated_pages(spark, generated_dir):
