@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library depends on this package. Its task-side code travels with each job, so executors need
-numpy, PyArrow, zstandard and tokenizers, but no copy of the library.
+numpy, PyArrow and tokenizers, but no copy of the library.
 """
 
 import sys

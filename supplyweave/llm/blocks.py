@@ -2,10 +2,7 @@
 
 A row per question would cost many times the corpus in shuffle space. Instead the texts are dealt into blocks of
 bounded size, and the key space is cut into as many shards. All that one block has for one shard travels as a single
-compressed parcel, and the answers come back in the order of the questions, so neither needs a position.
-
-With very many shards such parcels would shrink to single records. A block then bundles those for neighbouring
-shards, and each bundle is sorted further together with those of neighbouring blocks, so shuffled rows stay full.
+row of array columns, and the answers come back in the order of the questions, so neither needs a position.
 """
 
 from __future__ import annotations
@@ -16,16 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from supplyweave.llm.arrays import flat_bytes, offsets_of, ranges
+from supplyweave.llm.arrays import binary_column, flat_bytes, offsets_of
 
 BLOCK_BYTES = 8 << 20
-MAX_FAN_OUT = 8192
-PARCELS = "receiver BIGINT, sender BIGINT, content BINARY"
-_PARCEL_SCHEMA = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "content": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -46,41 +40,6 @@ class Block:
         return Block(rows["block"][0].as_py(), rows["doc_id"].to_numpy(), *flat_bytes(rows["text"]), rest)
 
 
-class Post:
-    """Carries records between senders and receivers that are numbered below ``addresses``.
-
-    It takes the fewest shuffles in which no sender makes more than ``MAX_FAN_OUT`` parcels: with the default
-    blocks, one for up to 64 GiB of text and two for up to 512 TiB.
-    """
-
-    def __init__(self, addresses: int):
-        self._hops = max(1, math.ceil(math.log(addresses, MAX_FAN_OUT)))
-        self._fan_out = math.ceil(addresses ** (1 / self._hops))
-
-    def send(self, sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-        """The ``PARCELS`` for these records. Each receiver gets its records in their given order."""
-        order = np.argsort(receivers, kind="stable")
-        addresses, counts = np.unique(receivers[order], return_counts=True)
-        letters = np.column_stack([addresses, np.full(len(addresses), sender), counts * records.itemsize])
-        return _wrap(letters, records.take(order).view(np.uint8), self._fan_out ** (self._hops - 1), sender)
-
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """The parcels, grouped by their final ``receiver``."""
-        for hops_left in reversed(range(self._hops - 1)):
-            parcels = self._sorted_further(parcels, self._fan_out**hops_left)
-        return parcels.groupBy("receiver")
-
-    def _sorted_further(self, parcels: DataFrame, receivers_per_parcel: int) -> DataFrame:
-        def rewrap(bundles: pa.Table) -> pa.Table:
-            letters, data = _open(bundles)
-            order = np.argsort(letters[:, 0])
-            data = data[ranges(offsets_of(letters[:, 2])[order], letters[order, 2])]
-            return _wrap(letters[order], data, receivers_per_parcel, bundles["sender"][0].as_py())
-
-        pooled = parcels.selectExpr("receiver", f"sender DIV {self._fan_out} AS sender", "content")
-        return pooled.groupBy("receiver", "sender").applyInArrow(rewrap, PARCELS)
-
-
 class Blocks:
     """A corpus dealt into ``count`` blocks by the hash of ``doc_id``. All passes in one query share its shuffle."""
 
@@ -88,15 +47,16 @@ class Blocks:
         self.count = max(parts_needed(texts, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
         self._texts = texts
 
-    def ask(self, questions: Callable[[Block], pa.Table]) -> DataFrame:
-        """The parcels that each block sends."""
-        return self._grouped().applyInArrow(lambda rows: questions(Block.of(rows)), PARCELS)
+    def ask(self, questions: Callable[[Block], pa.Table], schema: StructType) -> DataFrame:
+        """The mail that each block sends."""
+        return self._grouped().applyInArrow(lambda rows: questions(Block.of(rows)), schema)
 
     def receive(
-        self, delivered: GroupedData, use: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
+        self, mail: DataFrame, use: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
-        """What each block makes of the parcels addressed to it."""
-        return self._grouped().cogroup(delivered).applyInArrow(lambda rows, mail: use(Block.of(rows), mail), schema)
+        """What each block makes of the mail addressed to it."""
+        paired = self._grouped().cogroup(mail.groupBy("receiver"))
+        return paired.applyInArrow(lambda rows, received: use(Block.of(rows), received), schema)
 
     def _grouped(self) -> GroupedData:
         block = f"pmod(xxhash64(doc_id), {self.count}) AS block"
@@ -119,30 +79,33 @@ def shard_sql(key: str, shards: int) -> str:
     return f"shiftright(shiftrightunsigned({key}, 33) * {shards}, 31)"
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of a receiver's parcels by ascending sender, and the sender of each."""
-    letters, data = _open(parcels)
-    order, counts = np.argsort(letters[:, 1]), letters[:, 2] // np.dtype(dtype).itemsize
-    places = ranges(offsets_of(counts)[order], counts[order])
-    return data.view(dtype).take(places), np.repeat(letters[order, 1], counts[order])
-
-
-def _wrap(letters: np.ndarray, data: np.ndarray, receivers_per_parcel: int, sender: int) -> pa.Table:
-    """Parcels of ``letters``, rows of (receiver, sender, size) by ascending receiver, whose bytes are ``data``."""
-    addresses, firsts, counts = np.unique(letters[:, 0] // receivers_per_parcel, return_index=True, return_counts=True)
-    packer, bounds = zstandard.ZstdCompressor(level=1), offsets_of(letters[:, 2])
-    contents = []
-    for first, last in zip(firsts, firsts + counts):
-        heading = np.append(last - first, letters[first:last])
-        contents.append(packer.compress(heading.tobytes() + data[bounds[first] : bounds[last]].tobytes()))
-    return pa.table([addresses, [sender] * len(contents), contents], schema=_PARCEL_SCHEMA)
-
-
-def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The letters and the bytes of all parcels."""
-    unpacker, letters, data = zstandard.ZstdDecompressor(), [], []
-    for content in map(unpacker.decompress, parcels["content"].to_pylist()):
-        end_of_letters = 8 + 24 * int(np.frombuffer(content, np.int64, 1)[0])
-        letters.append(content[8:end_of_letters])
-        data.append(content[end_of_letters:])
-    return np.frombuffer(b"".join(letters), np.int64).reshape(-1, 3), np.frombuffer(b"".join(data), np.uint8)
+def mail_schema(dtype: np.dtype) -> StructType:
+    """The columns that ``pack`` makes of such records."""
+    return from_arrow_schema(pack(0, np.empty(0, np.int64), np.empty(0, dtype)).schema)
+
+
+def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+    """A row for each receiver, with a column for each field of its records, which keep their order."""
+    order = np.argsort(receivers, kind="stable")
+    addresses, counts = np.unique(receivers[order], return_counts=True)
+    columns = {"receiver": addresses, "sender": np.full(len(addresses), sender), "n_records": counts}
+    for name in records.dtype.names:
+        values = records[name].take(order, axis=0)
+        if values.ndim > 1:
+            columns[name] = binary_column(values.ravel(), offsets_of(counts) * values.shape[1])
+        else:
+            # Spark has no unsigned numbers, so the same bits travel as signed ones.
+            columns[name] = pa.ListArray.from_arrays(offsets_of(counts), values.view(f"i{values.itemsize}"))
+    return pa.table(columns)
+
+
+def unpack(mail: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of a receiver's rows by ascending sender, and the sender of each."""
+    mail = mail.sort_by("sender")
+    senders = np.repeat(mail["sender"].to_numpy(), mail["n_records"].to_numpy())
+    records = np.empty(len(senders), dtype)
+    for name in dtype.names:
+        field, column = records[name], mail[name].combine_chunks()
+        values = flat_bytes(column)[0] if field.ndim > 1 else column.flatten().to_numpy()
+        field[:] = values.view(field.dtype).reshape(field.shape)
+    return records, senders

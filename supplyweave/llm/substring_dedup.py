@@ -27,12 +27,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from supplyweave.llm.arrays import binary_column, mix, numbered, offsets_of, ranges, run_of
-from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Post, shard_of, unpack
+from supplyweave.llm.blocks import BLOCK_BYTES, Block, Blocks, mail_schema, pack, shard_of, unpack
 from supplyweave.llm.corpus import texts_of, texts_with_rows
 from supplyweave.llm.prefix_free import corpus_order, rolling_hashes
 
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 _ANCHOR_COUNT = np.dtype([("tag", "<u4"), ("count", "<u2")])
+_ANCHOR_CLASS = np.dtype([("frequency", "u1")])
 _SPAN = np.dtype([("start", "<u4"), ("size", "<u2")])
 _SINGLE, _REPEATED, _CROWDED = range(3)
 _HASHED_AT_ONCE = 1 << 15
@@ -66,13 +67,12 @@ def remove_repeated_passages(
         return _cut(block, mail, whole_characters).cast(arrow_schema)
 
     blocks = Blocks(texts, block_bytes)
-    post = Post(blocks.count)
-    job = _Job(min_length, blocks.count, crowded_from, post)
-    anchor_counts = blocks.ask(job.count_anchors)
-    frequencies = post.deliver(anchor_counts).applyInArrow(lambda mail: job.class_anchors(mail), PARCELS)
-    stretches = blocks.receive(post.deliver(frequencies), job.send_stretches, PARCELS)
-    spans = post.deliver(stretches).applyInArrow(lambda mail: job.find_repeats(mail), PARCELS)
-    return blocks.receive(post.deliver(spans), cut, schema)
+    job = _Job(min_length, blocks.count, crowded_from)
+    anchor_counts = blocks.ask(job.count_anchors, mail_schema(_ANCHOR_COUNT)).groupBy("receiver")
+    frequencies = anchor_counts.applyInArrow(lambda mail: job.class_anchors(mail), mail_schema(_ANCHOR_CLASS))
+    stretches = blocks.receive(frequencies, job.send_stretches, mail_schema(job.stretch_type)).groupBy("receiver")
+    spans = stretches.applyInArrow(lambda mail: job.find_repeats(mail), mail_schema(_SPAN))
+    return blocks.receive(spans, cut, schema)
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,6 @@ class _Job:
     length: int
     shards: int
     crowded_from: int
-    post: Post
 
     @property
     def reach(self) -> int:
@@ -104,7 +103,7 @@ class _Job:
         anchors, counts = np.unique(self._stretches(block)[2], return_counts=True)
         records = np.empty(len(anchors), _ANCHOR_COUNT)
         records["tag"], records["count"] = anchors.astype(np.uint32), np.minimum(counts, (1 << 16) - 1)
-        return self.post.send(block.number, shard_of(anchors, self.shards), records)
+        return pack(block.number, shard_of(anchors, self.shards), records)
 
     def class_anchors(self, mail: pa.Table) -> pa.Table:
         """Answer for each anchor whether it is single, repeated or crowded in the corpus."""
@@ -112,12 +111,12 @@ class _Job:
         anchors, _ = numbered(pa.array(np.ascontiguousarray(records["tag"])))
         totals = np.bincount(anchors, records["count"])[anchors]
         classes = np.select([totals == 1, totals < self.crowded_from], [_SINGLE, _REPEATED], _CROWDED)
-        return self.post.send(mail["receiver"][0].as_py(), senders, classes.astype(np.uint8))
+        return pack(mail["receiver"][0].as_py(), senders, classes.astype(np.uint8).view(_ANCHOR_CLASS))
 
     def send_stretches(self, block: Block, mail: pa.Table) -> pa.Table:
         """Send every stretch that may hold a repeat to the shard where it meets all equal windows."""
         starts, sizes, anchors = self._stretches(block)
-        classes = unpack(mail, np.uint8)[0][np.unique(anchors, return_inverse=True)[1]]
+        classes = unpack(mail, _ANCHOR_CLASS)[0]["frequency"][np.unique(anchors, return_inverse=True)[1]]
         starts, sizes, anchors, classes = (values[classes != _SINGLE] for values in (starts, sizes, anchors, classes))
         stretches = self._records(block, starts, sizes)
 
@@ -130,7 +129,7 @@ class _Job:
 
         records = np.concatenate([stretches[~split], windows])
         shards = shard_of(np.concatenate([anchors[~split], own_hashes]), self.shards)
-        return self.post.send(block.number, np.where(records["settled"], block.number, shards), records)
+        return pack(block.number, np.where(records["settled"], block.number, shards), records)
 
     def find_repeats(self, mail: pa.Table) -> pa.Table:
         """Report the part of each stretch that is covered by windows of earlier documents."""
@@ -145,7 +144,7 @@ class _Job:
         first, last = repeated[hit].argmax(axis=1), self.reach - 1 - repeated[hit, ::-1].argmax(axis=1)
         spans = np.empty(len(first), _SPAN)
         spans["start"], spans["size"] = records["start"][hit] + first, last - first + self.length
-        return self.post.send(mail["receiver"][0].as_py(), senders[hit], spans)
+        return pack(mail["receiver"][0].as_py(), senders[hit], spans)
 
     def _earliest_documents(self, stretches: np.ndarray, first_docs: np.ndarray) -> np.ndarray:
         """For each window of some distinct stretches, the smallest document that has it in any of them."""

@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, text_slices
-from supplyweave.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Post, shard_of, shard_sql, unpack
+from supplyweave.llm.blocks import BLOCK_BYTES, Block, Blocks, mail_schema, pack, shard_of, shard_sql, unpack
 from supplyweave.llm.corpus import stored, texts_of
 from supplyweave.operators.relational import lookup, small_table, summarise, union_all
 
 _ROOT, _END = np.uint64(0), np.uint64(0x5BD1E9955BD1E995)
 _STATES = "context BIGINT, parent BIGINT, depth INT, total BIGINT, types BIGINT"
 _COUNTS = "context BIGINT, token BIGINT, count BIGINT"
+_QUESTION = np.dtype([("wanted", "u8")])
 _ANSWER = np.dtype([("count", "i8"), ("types", "i8")])
 _COUNTS_PER_SHARD = 500_000
 _SIEVE_WORDS = 1 << 21
@@ -124,24 +125,23 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     sieve, root_total, discount = _Sieve(tree.states), tree.train_tokens + tree.vocabulary + 1, tree.discount
     max_depth, entries = tree.states.selectExpr("max(depth)", "sum(types + 1)").first()
     shards = max(blocks.count, entries // _COUNTS_PER_SHARD + 1)
-    post = Post(shards)
 
     def ask(block: Block) -> pa.Table:
         tokens, _ = _tokens(block.data, block.offsets)
         keys = np.sort(np.concatenate([keys for _, keys in _walk(tokens, sieve, max_depth)]))
         keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        return post.send(block.number, shard_of(keys, shards), keys)
+        return pack(block.number, shard_of(keys, shards), keys.view(_QUESTION))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows.filter(sieve.passes(_keys(rows["context"]))) for rows in batches)
 
     def answer(shard: tuple, mail: pa.Table, known: pa.Table) -> pa.Table:
-        wanted, senders = unpack(mail, np.uint64)
+        questions, senders = unpack(mail, _QUESTION)
         order = np.argsort(_keys(known["key"]))
         found = np.zeros(len(order) + 1, _ANSWER)
         for name in _ANSWER.names:
             found[name][:-1] = known[name].to_numpy()[order]
-        return post.send(shard[0].as_py(), senders, found.take(find(_keys(known["key"])[order], wanted)))
+        return pack(shard[0].as_py(), senders, found.take(find(_keys(known["key"])[order], questions["wanted"])))
 
     def score(block: Block, mail: pa.Table) -> pa.Table:
         return _score_block(block, mail, sieve, max_depth, root_total, discount)
@@ -149,7 +149,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     counts = tree.counts.mapInArrow(sift, _COUNTS).selectExpr("context ^ token AS key", "count", "0L AS types")
     keyed = counts.unionByName(tree.states.selectExpr("context AS key", "total AS count", "types"))
     known = keyed.selectExpr("*", f"{shard_sql('key', shards)} AS shard").groupBy("shard")
-    answers = post.deliver(post.deliver(blocks.ask(ask)).cogroup(known).applyInArrow(answer, PARCELS))
+    asked = blocks.ask(ask, mail_schema(_QUESTION)).groupBy("receiver")
+    answers = asked.cogroup(known).applyInArrow(answer, mail_schema(_ANSWER))
     return blocks.receive(answers, score, _SCORES)
 
 

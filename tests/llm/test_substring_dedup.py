@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -58,8 +59,16 @@ def test_removal_equals_brute_force(spark, length, crowded_from):
     assert by_key(cut, "doc_id", "n_bytes", "spans", "kept") == cut_by_brute_force(docs, length)
 
 
-def test_parcels_that_take_several_hops_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+def test_records_travel_as_typed_columns_that_spark_can_read(spark):
+    sent = np.array([(7, 97), (2**32 - 1, 0), (9, 255)], [("start", "u4"), ("text", "u1", (2,))])
+    packed = [blocks.pack(5, np.array([1, 1, 0]), sent), blocks.pack(4, np.array([1]), sent[2:])]
+    mail = spark.createDataFrame(pa.concat_tables(packed), blocks.mail_schema(sent.dtype))
+    assert rows(mail.where("receiver = 0"), "sender", "start", "text") == [(5, [9], b"\xff\xff")]
+    received, senders = blocks.unpack(mail.where("receiver = 1").toArrow(), sent.dtype)
+    assert (received.tobytes(), senders.tolist()) == (sent[[2, 0, 1]].tobytes(), [4, 5, 5])
+
+
+def test_many_small_blocks_give_the_same_result(spark):
     rng = random.Random(1)
     lines = [prose(rng, 12) for _ in range(150)]
     docs = {doc_id: "\n".join(rng.choices(lines, k=3)) for doc_id in range(90)}
