@@ -41,10 +41,13 @@ class Block:
 
 
 class Blocks:
-    """A corpus dealt into ``count`` blocks by the hash of ``doc_id``. All passes in one query share its shuffle."""
+    """A corpus dealt into ``count`` blocks by the hash of ``doc_id``. All passes in one query share its shuffle.
 
-    def __init__(self, texts: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self.count = max(parts_needed(texts, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    Giving the number of ``parts`` that the texts need saves the pass that would measure them.
+    """
+
+    def __init__(self, texts: DataFrame, block_bytes: int = BLOCK_BYTES, parts: int | None = None):
+        self.count = max(parts or parts_needed(texts, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
         self._texts = texts
 
     def ask(self, questions: Callable[[Block], pa.Table], schema: StructType) -> DataFrame:

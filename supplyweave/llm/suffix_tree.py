@@ -7,20 +7,35 @@ absolute discounting, and the root's by adding one.
 
 The states and their next-token counts both grow with the corpus, so both stay in distributed tables, in which scoring
 looks them up by key. Tokens and contexts are known by 64-bit hashes.
+
+There are almost as many counts as tokens, and most are 1. While the tree grows, only the repeated ones get a row, and
+the others are tallied by context. Once the states are known, all their counts are stored in array columns.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, text_slices
-from supplyweave.llm.blocks import BLOCK_BYTES, Block, Blocks, mail_schema, pack, shard_of, shard_sql, unpack
-from supplyweave.llm.corpus import stored, texts_of
+from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, offsets_of, text_slices
+from supplyweave.llm.blocks import (
+    BLOCK_BYTES,
+    Block,
+    Blocks,
+    mail_schema,
+    pack,
+    parts_needed,
+    shard_of,
+    shard_sql,
+    unpack,
+)
+from supplyweave.llm.corpus import Store, stored, stored_in_buckets, texts_of, working_storage
 from supplyweave.operators.relational import lookup, small_table, summarise, union_all
 
 _ROOT, _END = np.uint64(0), np.uint64(0x5BD1E9955BD1E995)
@@ -28,7 +43,12 @@ _STATES = "context BIGINT, parent BIGINT, depth INT, total BIGINT, types BIGINT"
 _COUNTS = "context BIGINT, token BIGINT, count BIGINT"
 _QUESTION = np.dtype([("wanted", "u8")])
 _ANSWER = np.dtype([("count", "i8"), ("types", "i8")])
-_COUNTS_PER_SHARD = 500_000
+_PAIR = np.dtype([("context", "u8"), ("token", "u8"), ("count", "i4")])
+_TALLY = np.dtype([("key", "u8"), ("count", "i4")])
+_ENTRY = np.dtype([("key", "u8"), *_ANSWER.descr])
+_COUNTS_PER_ROW = 128
+_COUNTING_PASSES = 2
+_TOKENISED_AT_ONCE = 1 << 17
 _SIEVE_WORDS = 1 << 21
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, mean_depth DOUBLE"
 
@@ -56,11 +76,14 @@ class SuffixTree:
     """A tree that has learned from ``train_tokens`` tokens, ``vocabulary`` of them distinct.
 
     ``states`` has a row of (context, parent, depth, total, types) for the root and each retained context. ``counts``
-    has rows of (context, token, count), of which only those of the states play a part in a score.
+    holds what scoring looks up, in arrays of (key, count, types) whose keys ascend with the rows' ``place``: under a
+    state's context its total and types, and under context XOR token how often that token followed. It is stored in
+    buckets by ``shard``, of which there are ``shards``, so the look-ups travel to it and it stays where it is.
     """
 
     states: DataFrame
     counts: DataFrame
+    shards: int
     train_tokens: int
     vocabulary: int
     discount: float
@@ -73,7 +96,7 @@ class _Sieve:
     """
 
     def __init__(self, contexts: DataFrame):
-        words = np.zeros(min(contexts.count() // 2 + 1, _SIEVE_WORDS), np.uint64)
+        words = np.zeros(min(1 << (contexts.count() // 3).bit_length(), _SIEVE_WORDS), np.uint64)
         place = f"shiftrightunsigned(context, 6) % {len(words)} AS place"
         filled = summarise(contexts, [place], "bit_or(shiftleft(1L, int(context & 63))) AS bits").toArrow()
         words[filled["place"].to_numpy()] = _keys(filled["bits"])
@@ -81,81 +104,90 @@ class _Sieve:
 
     def passes(self, contexts: np.ndarray) -> np.ndarray:
         words = self._words.value
-        return (words[(contexts >> 6) % len(words)] >> (contexts & 63) & 1).astype(bool)
+        return (words.take((contexts >> 6 & len(words) - 1).view(np.int64)) >> (contexts & 63) & 1).astype(bool)
 
 
 def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn a tree from all documents, with one pass for each depth.
+    """Learn a tree from all documents, with one pass for each depth and up to two for the counts of its states.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and one end per text; a null text is empty.
     Contexts do not reach across documents. An empty table gives a tree to which every token is unknown.
     """
     texts = texts_of(docs).select("text")
-    counts = stored(_count_next_tokens(texts, 0))
-    total, types = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    repeats = counts.where("count > 1").selectExpr("*", "context AS parent", f"count / {total + types}L AS chance")
-    levels, tables = [], [counts]
-    for depth in range(1, settings.max_depth + 1):
-        frequent = repeats.where(f"count >= {settings.min_count}")
-        if frequent.isEmpty():
-            break
-        tried = _longer_contexts(frequent, depth)
-        counts = stored(_count_next_tokens(texts, depth, _Sieve(tried)))
-        sizes = summarise(
-            counts, ["context"], "sum(count) AS total", "count(*) AS types", "count_if(count = 1) AS singles"
-        )
-        level = stored(tried.join(sizes, "context").selectExpr("*", f"{depth} AS depth"))
-        repeats = stored(_predict_repeats(counts, level, repeats, settings.discount))
-        levels.append(_with_divergence(level, repeats, settings.discount))
-        tables.append(counts)
-
-    root = small_table(docs.sparkSession, _STATES, [(int(_ROOT), int(_ROOT), 0, total, types)])
-    states = union_all([root, *_retained(levels, settings.min_divergence)])
-    return SuffixTree(states, union_all(tables), total, types, settings.discount)
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    shards = Blocks(texts).count
+    with working_storage(docs.sparkSession) as keep:
+        counts = keep(_count_next_tokens(texts, shards, 0))
+        _, total, types, _ = _sizes(counts).first() or (0, 0, 0, 0)
+        repeats = _repeats(counts).selectExpr("*", "context AS parent", f"count / {total + types}L AS chance")
+        levels = []
+        for depth in range(1, settings.max_depth + 1):
+            frequent = repeats.where(f"count >= {settings.min_count}")
+            if frequent.isEmpty():
+                break
+            tried = keep(_longer_contexts(frequent, depth))
+            counts = keep(_count_next_tokens(texts, shards, depth, _Sieve(tried)))
+            level = keep(tried.join(_sizes(counts), "context").selectExpr("*", f"{depth} AS depth"))
+            repeats = keep(_predict_repeats(counts, level, repeats, settings.discount))
+            levels.append(_with_divergence(level, repeats, settings.discount))
+
+        root = small_table(docs.sparkSession, _STATES, [(int(_ROOT), int(_ROOT), 0, total, types)])
+        states = stored(union_all([root, *_retained(levels, settings.min_divergence, keep)]))
+    return SuffixTree(states, _count_for_states(texts, shards, states), shards, total, types, settings.discount)
+
+
+def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES, portions: int = 6) -> DataFrame:
     """The log10 probability of every whole text.
 
     Columns: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` (by the root alone), ``score``
     and ``mean_depth`` (of the states used). All unknown words count as one more word of the vocabulary. A null or
     empty text is one end token, and an empty table gives no rows. For odd ids see ``corpus.distinct_documents``.
+
+    A corpus with more blocks than cores is scored in up to so many ``portions``, one after another, and only one has
+    its look-ups on disk at a time. Neither that nor ``block_bytes`` changes the result.
     """
-    blocks = Blocks(texts_of(docs), block_bytes)
+    texts = texts_of(docs)
+    parts, cores = parts_needed(texts, block_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    portions = min(portions, math.ceil(parts / cores))
     sieve, root_total, discount = _Sieve(tree.states), tree.train_tokens + tree.vocabulary + 1, tree.discount
-    max_depth, entries = tree.states.selectExpr("max(depth)", "sum(types + 1)").first()
-    shards = max(blocks.count, entries // _COUNTS_PER_SHARD + 1)
+    (max_depth,) = tree.states.selectExpr("max(depth)").first()
+    blocks_each = max(math.ceil(parts / portions), cores)
+    shards = max(blocks_each, tree.shards)
 
     def ask(block: Block) -> pa.Table:
         tokens, _ = _tokens(block.data, block.offsets)
         keys = np.sort(np.concatenate([keys for _, keys in _walk(tokens, sieve, max_depth)]))
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        keys = keys[_run_starts(keys)]
         return pack(block.number, shard_of(keys, shards), keys.view(_QUESTION))
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows.filter(sieve.passes(_keys(rows["context"]))) for rows in batches)
-
-    def answer(shard: tuple, mail: pa.Table, known: pa.Table) -> pa.Table:
-        questions, senders = unpack(mail, _QUESTION)
-        order = np.argsort(_keys(known["key"]))
-        found = np.zeros(len(order) + 1, _ANSWER)
+    def answer(shard: tuple, mail: pa.Table, counts: pa.Table) -> pa.Table:
+        (questions, senders), (known, _) = unpack(mail, _QUESTION), unpack(counts, _ENTRY)
+        found = np.zeros(len(known) + 1, _ANSWER)
         for name in _ANSWER.names:
-            found[name][:-1] = known[name].to_numpy()[order]
-        return pack(shard[0].as_py(), senders, found.take(find(_keys(known["key"])[order], questions["wanted"])))
+            found[name][:-1] = known[name]
+        return pack(shard[0].as_py(), senders, found.take(find(known["key"].copy(), questions["wanted"])))
 
     def score(block: Block, mail: pa.Table) -> pa.Table:
         return _score_block(block, mail, sieve, max_depth, root_total, discount)
 
-    counts = tree.counts.mapInArrow(sift, _COUNTS).selectExpr("context ^ token AS key", "count", "0L AS types")
-    keyed = counts.unionByName(tree.states.selectExpr("context AS key", "total AS count", "types"))
-    known = keyed.selectExpr("*", f"{shard_sql('key', shards)} AS shard").groupBy("shard")
-    asked = blocks.ask(ask, mail_schema(_QUESTION)).groupBy("receiver")
-    answers = asked.cogroup(known).applyInArrow(answer, mail_schema(_ANSWER))
-    return blocks.receive(answers, score, _SCORES)
+    known = tree.counts.withColumnRenamed("place", "sender")
+    if shards > tree.shards:
+        # A tree that is small beside the corpus is dealt more finely. A row goes to each shard that its keys span.
+        first, last = shard_sql("key[0]", shards), shard_sql("element_at(key, -1)", shards)
+        known = known.selectExpr("* EXCEPT (shard)", f"explode(sequence({first}, {last})) AS shard")
+    scores = []
+    for portion in range(portions):
+        blocks = Blocks(texts.where(f"pmod(hash(doc_id), {portions}) = {portion}"), parts=blocks_each)
+        asked = blocks.ask(ask, mail_schema(_QUESTION)).groupBy("receiver")
+        answers = asked.cogroup(known.groupBy("shard")).applyInArrow(answer, mail_schema(_ANSWER))
+        scores.append(stored(blocks.receive(answers, score, _SCORES)))
+    return union_all(scores)
 
 
-def _count_next_tokens(texts: DataFrame, depth: int, sieve: _Sieve | None = None) -> DataFrame:
-    """How often each token follows each context of one depth that passes the sieve."""
+def _count_next_tokens(texts: DataFrame, shards: int, depth: int, sieve: _Sieve | None = None) -> DataFrame:
+    """How often each token follows each context of one depth that passes the sieve.
+
+    The tokens that follow a context only once are counted together, in rows whose token is null.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -164,12 +196,111 @@ def _count_next_tokens(texts: DataFrame, depth: int, sieve: _Sieve | None = None
             for _ in range(depth):
                 contexts = _extended(contexts, tokens)
             tried = sieve.passes(contexts) if sieve else slice(None)
-            pairs = pa.table({"context": contexts[tried].view(np.int64), "token": tokens[tried].view(np.int64)})
-            counted = pairs.group_by(["context", "token"], use_threads=False).aggregate([([], "count_all")])
-            yield from counted.to_batches()
+            contexts, tokens = contexts[tried], tokens[tried]
+            examples, counts = _totals(contexts ^ tokens, np.ones(len(tokens), np.int8))
+            pairs = np.empty(len(examples), _PAIR)
+            pairs["context"], pairs["token"], pairs["count"] = contexts[examples], tokens[examples], counts
+            yield from pack(0, shard_of(pairs["context"] ^ pairs["token"], shards), pairs).to_batches()
+
+    def add_up(mail: pa.Table) -> pa.Table:
+        pairs, _ = unpack(mail, _PAIR)
+        examples, counts = _totals(pairs["context"] ^ pairs["token"], pairs["count"])
+        repeats = pairs.take(examples[counts > 1])
+        contexts, singles = np.unique(pairs["context"][examples[counts == 1]], return_counts=True)
+        return pa.table(
+            {
+                "context": np.concatenate([repeats["context"], contexts]).view(np.int64),
+                "token": pa.chunked_array([repeats["token"].astype(np.int64), pa.nulls(len(contexts), pa.int64())]),
+                "count": np.concatenate([counts[counts > 1], singles]),
+            }
+        )
+
+    return texts.mapInArrow(count, mail_schema(_PAIR)).groupBy("receiver").applyInArrow(add_up, _COUNTS)
+
+
+def _sizes(counts: DataFrame) -> DataFrame:
+    """For each context, how many tokens follow it, how many distinct ones, and how many only once."""
+    singles = "sum(IF(token IS NULL, count, 0))"
+    return summarise(
+        counts, ["context"], "sum(count) AS total", f"count(token) + {singles} AS types", f"{singles} AS singles"
+    )
 
-    partial = texts.mapInArrow(count, "context BIGINT, token BIGINT, count_all BIGINT")
-    return summarise(partial, ["context", "token"], "sum(count_all) AS count")
+
+def _repeats(counts: DataFrame) -> DataFrame:
+    return counts.where("token IS NOT NULL")
+
+
+def _count_for_states(texts: DataFrame, shards: int, states: DataFrame) -> DataFrame:
+    """The stored ``counts`` of a tree with these states. Each pass over a large corpus shuffles only some shards."""
+    sieve, (max_depth,) = _Sieve(states), states.selectExpr("max(depth)").first()
+    passes = min(_COUNTING_PASSES, math.ceil(shards / texts.sparkSession.sparkContext.defaultParallelism))
+
+    def count(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            tokens, _ = _tokens(*flat_bytes(rows["text"]))
+            seen = np.concatenate([keys[len(keys) - len(at) :] for at, keys in _walk(tokens, sieve, max_depth)])
+            keys, counts = np.unique(seen[shard_of(seen, shards) * passes // shards == turn], return_counts=True)
+            tallies = np.empty(len(keys), _TALLY)
+            tallies["key"], tallies["count"] = keys, counts
+            yield from pack(0, shard_of(keys, shards), tallies).to_batches()
+
+    def add_up(shard: tuple, mail: pa.Table, own_states: pa.Table) -> pa.Table:
+        tallies, _ = unpack(mail, _TALLY)
+        keys = np.concatenate([tallies["key"], _keys(own_states["context"])])
+        examples, counts = _totals(keys, np.concatenate([tallies["count"], own_states["total"].to_numpy()]))
+        types = np.concatenate([np.zeros(len(tallies), np.int64), own_states["types"].to_numpy()])
+        entries = np.empty(len(examples), _ENTRY)
+        entries["key"], entries["count"], entries["types"] = keys[examples], counts, types[examples]
+        return pack(shard[0].as_py(), np.arange(len(entries)) // _COUNTS_PER_ROW, entries)
+
+    def counted(turn: int) -> DataFrame:
+        tallied = texts.mapInArrow(lambda batches: count(turn, batches), mail_schema(_TALLY)).groupBy("receiver")
+        placed = states.selectExpr(f"{shard_sql('context', shards)} AS shard", "context", "total", "types")
+        due = placed.where(f"shard * {passes} DIV {shards} = {turn}")
+        rows = tallied.cogroup(due.groupBy("shard")).applyInArrow(add_up, mail_schema(_ENTRY))
+        place = "shiftleft(sender, 32) + receiver AS place"
+        return rows.selectExpr("sender AS shard", place, "n_records", *_ENTRY.names)
+
+    return stored_in_buckets([counted(turn) for turn in range(passes)], "shard", shards)
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key in ascending order, one index at which it stands and the sum of its counts."""
+    order, starts = _sorted_runs(keys)
+    return order[starts], np.diff(offsets_of(counts[order])[np.append(starts, len(keys))])
+
+
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some hashes, and where in it each distinct one begins.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low bits of its hash.
+    That misplaces only hashes that differ in those bits alone, which a second sort puts right.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    marked = keys & ~low_bits
+    marked |= np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    marked &= low_bits
+    order = marked.view(np.int64)
+    ascending = keys.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        order, ascending = order[mended], ascending[mended]
+    return order, _run_starts(ascending)
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """For each hash, how many distinct ones are smaller."""
+    order, starts = _sorted_runs(keys)
+    ranks = np.empty(len(keys), np.min_scalar_type(len(starts)))
+    ranks[order] = np.repeat(np.arange(len(starts), dtype=ranks.dtype), np.diff(starts, append=len(keys)))
+    return ranks
+
+
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(ascending), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    return np.flatnonzero(is_new)
 
 
 def _longer_contexts(frequent: DataFrame, depth: int) -> DataFrame:
@@ -192,7 +323,7 @@ def _predict_repeats(counts: DataFrame, level: DataFrame, shorter: DataFrame, di
     Each occurrence is predicted without itself, so a context gains nothing by memorising rare words. What is repeated
     after a context is repeated after its parent too, and so is found among the ``shorter`` repeats.
     """
-    sized = lookup(counts.where("count > 1"), level, "context", "inner")
+    sized = lookup(_repeats(counts), level, "context", "inner")
     fallbacks = shorter.selectExpr("context AS parent", "token", "chance AS fallback")
     chance = f"(count - 1 - {discount}D + {discount}D * types * fallback) / (total - 1) AS chance"
     return lookup(sized, fallbacks, ["parent", "token"], "inner").selectExpr(
@@ -212,7 +343,7 @@ def _with_divergence(level: DataFrame, repeats: DataFrame, discount: float) -> D
     return level.join(gains, "context", "left").selectExpr("*", divergence)
 
 
-def _retained(levels: list[DataFrame], min_divergence: float) -> list[DataFrame]:
+def _retained(levels: list[DataFrame], min_divergence: float, keep: Store) -> list[DataFrame]:
     """From the deepest level up: the contexts that diverge enough, and the parents of those retained."""
     states = []
     for level in reversed(levels):
@@ -220,7 +351,7 @@ def _retained(levels: list[DataFrame], min_divergence: float) -> list[DataFrame]
         if states:
             parents = states[-1].selectExpr("parent AS context", "true AS is_parent").distinct()
             level, needed = level.join(parents, "context", "left"), f"{needed} OR is_parent"
-        states.append(stored(level.where(needed).select("context", "parent", "depth", "total", "types")))
+        states.append(keep(level.where(needed).select("context", "parent", "depth", "total", "types")))
     return states
 
 
@@ -229,16 +360,16 @@ def _score_block(
 ) -> pa.Table:
     tokens, offsets = _tokens(block.data, block.offsets)
     places, keys = zip(*_walk(tokens, sieve, max_depth))
-    codes = np.split(np.unique(np.concatenate(keys), return_inverse=True)[1], np.cumsum([*map(len, keys)]))
-    answers = unpack(mail, _ANSWER)[0]
+    ends, keys = np.cumsum([*map(len, keys)]), np.concatenate(keys)
+    codes, answers = np.split(_ranks(keys), ends), unpack(mail, _ANSWER)[0]
 
-    root_counts = answers["count"][codes[0]]
+    root_counts = answers.take(codes[0])["count"]
     base = (root_counts + 1) / root_total
     chance, depths = base.copy(), np.zeros(len(tokens), np.int64)
     for at, asked in zip(places[1:], codes[1:]):
-        states, seen = answers.take(asked[: len(at)]), answers["count"][asked[len(at) :]]
-        is_state = states["count"] > 0
-        at, states, seen = at[is_state], states[is_state], seen[is_state]
+        states, seen = answers.take(asked[: len(at)]), answers.take(asked[len(at) :])["count"]
+        found = np.flatnonzero(states["count"] > 0)
+        at, states, seen = at[found], states.take(found), seen[found]
         chance[at] = _smoothed(seen, states["count"], states["types"], chance[at], discount)
         depths[at] += 1
     return pa.table(
@@ -280,6 +411,14 @@ def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and its end token, end to end, and the offsets that delimit the texts."""
+    cuts = np.append(_run_starts(offsets[:-1] // _TOKENISED_AT_ONCE), len(offsets) - 1)
+    runs = (offsets[first : last + 1] for first, last in pairwise(cuts))
+    tokens, lengths = zip(*(_hash_words(data[run[0] : run[-1]], run - run[0]) for run in runs))
+    return np.concatenate(tokens), offsets_of(np.concatenate(lengths))
+
+
+def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a run of texts that is short enough for the processor's cache, and how many each text has."""
     data = np.insert(data, offsets, 0x20)
     data |= (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
     blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
@@ -290,9 +429,8 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         left = ends[unfinished] - at
         hashes[unfinished] = mix(hashes[unfinished] ^ words[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64))
         unfinished, at = unfinished[left > 8], at[left > 8] + 8
-    steps = np.arange(len(offsets))
-    first_words = np.searchsorted(starts, offsets + steps)
-    return np.insert(hashes, first_words[1:], _END), first_words + steps
+    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return np.insert(hashes, first_words[1:], _END), np.diff(first_words) + 1
 
 
 def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

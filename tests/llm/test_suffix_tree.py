@@ -6,12 +6,14 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from supplyweave.llm import queries, suffix_tree
 from supplyweave.llm.suffix_tree import TreeSettings, grow_tree, score_documents
 from tests.llm.support import ASCII_LOWER, documents, generated, prose, with_odd_rows
-from tests.support.results import by_key, records, rows
+from tests.support.results import by_key, records, rows, settings
 
 END = " "
 
@@ -103,6 +105,35 @@ def test_a_context_that_is_rare_in_a_large_corpus_becomes_a_state(spark, monkeyp
     assert states_by_depth(tree) == Counter(map(len, plain.states))
 
 
+def test_growing_leaves_only_the_tree_on_disk_and_no_row_per_count(spark, tmp_path):
+    rng = random.Random(3)
+    docs = documents(spark, enumerate(prose(rng, 500, 1_000) for _ in range(100)))
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            tree = grow_tree(docs)
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len({file.parent for file in files}) == 2
+    assert sum(pq.read_metadata(file).num_rows for file in files) < tree.train_tokens / 10
+    assert not spark.catalog.listTables(pattern="supplyweave_*")
+
+
+@pytest.mark.parametrize("portions", [1, 3])
+def test_a_corpus_larger_than_the_tree_is_scored_alike_in_any_portions(spark, monkeypatch, portions):
+    cores, rng = spark.sparkContext.defaultParallelism, random.Random(4)
+    docs = dict(enumerate(f"{prose(rng, 40, 30)} red fox runs" for _ in range(20 * cores)))
+    with monkeypatch.context() as large:
+        large.setattr("supplyweave.llm.blocks.parts_needed", lambda texts, part_bytes: 2 * cores)
+        tree = grow_tree(documents(spark, docs.items()))
+    plain = PlainTree(docs.values(), TreeSettings())
+    scored = score_documents(documents(spark, docs.items()), tree, block_bytes=1_000, portions=portions)
+    assert by_key(scored, *scored.columns) == {doc: pytest.approx(plain.result(text)) for doc, text in docs.items()}
+
+
+def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
+    keys = np.array([2**63 + 1, 3, 2**63, 1, 3, 2**63 + 1, 2], np.uint64)
+    assert suffix_tree._ranks(keys).tolist() == [4, 2, 3, 0, 2, 4, 1]
+
+
 def test_empty_tables(spark):
     tree = grow_tree(documents(spark, []))
     assert tree.train_tokens == 0
