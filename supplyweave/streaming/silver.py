@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from supplyweave.operators import events
 from supplyweave.operators.events import EventTable
 from supplyweave.operators.messages import to_bronze
-from supplyweave.operators.relational import small_table, union_all
+from supplyweave.operators.relational import first_per_key, small_table, summarise, union_all
 from supplyweave.session import concurrently
-from supplyweave.sources.lakehouse import Lakehouse, new_draft
+from supplyweave.sources.lakehouse import Lakehouse, materialise, new_draft
 from supplyweave.sources.landing import FeedSource
 from supplyweave.streaming import bronze
 from supplyweave.streaming.inbox import Batch, Cuts, Inbox, by_volume
@@ -27,7 +27,7 @@ from supplyweave.streaming.triggered import append_batch, batch_part, read_appen
 
 AUDIT_COLUMNS = ("bronze_ingestion_timestamp", "_silver_processed_at")
 
-# The most event ids of a batch that are broadcast to sift the stored keys, as 8-byte hashes.
+# The most ids or keys of a batch that are broadcast, as 8-byte hashes, to spare other rows a shuffle.
 MAX_BROADCAST_IDS = 5_000_000
 
 
@@ -60,7 +60,8 @@ class SilverLoad:
         """
         part = max(self.lake.numbered_parts(self.target, "batch_id"), default=-1) + 1
         seen_keys = self._seen_keys(batch, part) if part else None
-        judged = events.first_copies(batch.rows, self.table, seen_keys).selectExpr(
+        pick_first = _first_among_repeats if batch.is_stored else first_per_key
+        judged = events.first_copies(batch.rows, self.table, seen_keys, pick_first).selectExpr(
             *self.table.columns,
             events.record_hash(self.table),
             "_ingestion_timestamp AS bronze_ingestion_timestamp",
@@ -107,6 +108,18 @@ def load_from_bronze(lake: Lakehouse, *tables: EventTable, cuts: Cuts = by_volum
     return _load(_inbox(lake, "from_bronze", bronze.stream(lake, tables[0].feed), tables, cuts), tables)
 
 
+def _first_among_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` for rows that are cheap to read again. Only those whose key's hash repeats are shuffled."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    copies = summarise(rows, [f"{key_hash} AS key_hash"], "count(*) AS copies")
+    repeated = materialise(copies.where("copies > 1").select("key_hash"))
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return first_per_key(rows, keys, order)
+    is_repeated = F.expr(f"{key_hash} = key_hash")
+    alone, rivals = (rows.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return union_all([alone, first_per_key(rivals, keys, order)])
+
+
 def _inbox(lake: Lakehouse, route: str, messages: DataFrame, tables: Sequence[EventTable], cuts: Cuts) -> Inbox:
     name = f"{route}/{'-'.join(table.name for table in tables)}"
     return Inbox(lake, name, messages, lambda rows: events.parse_for(rows, *tables), cuts)
