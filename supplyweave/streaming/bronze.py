@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from supplyweave.operators.messages import BRONZE_SCHEMA, to_bronze
 from supplyweave.sources.feeds import Feed
-from supplyweave.sources.lakehouse import Lakehouse
+from supplyweave.sources.lakehouse import TABLE_CODEC, Lakehouse
 from supplyweave.sources.landing import FeedSource, stream_folder
 from supplyweave.streaming.triggered import run_available
 
@@ -19,7 +19,8 @@ def ingest(lake: Lakehouse, source: FeedSource, feed: Feed) -> DataFrame:
     """
     table = _table(feed)
     messages = to_bronze(source.stream(feed, in_portions=True), feed)
-    run_available(messages.writeStream.format("parquet").option("path", lake.path(table)), lake, table)
+    writer = messages.writeStream.format("parquet").options(path=lake.path(table), compression=TABLE_CODEC)
+    run_available(writer, lake, table)
     return lake.read(table, BRONZE_SCHEMA)
 
 

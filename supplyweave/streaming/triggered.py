@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from supplyweave.operators.relational import small_table
-from supplyweave.sources.lakehouse import Lakehouse
+from supplyweave.sources.lakehouse import Lakehouse, table_writer
 
 _OPEN_FILES_PER_TASK = 8
 
@@ -43,7 +43,7 @@ def write_split(lake: Lakehouse, folder: str, batch_rows: DataFrame, column: str
     """Write rows of a micro-batch, in one pass, into one subfolder for each of a column's few values."""
     # A micro-batch has a session of its own. Keeping a few files open spares the write a sort.
     batch_rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
-    batch_rows.write.partitionBy(column).parquet(lake.path(folder))
+    table_writer(batch_rows).partitionBy(column).parquet(lake.path(folder))
 
 
 def read_appended(lake: Lakehouse, table: str, schema: StructType | str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from supplyweave.operators.events import ORDERS
 from supplyweave.operators.messages import to_bronze
 from supplyweave.operators.relational import small_table
 from supplyweave.session import concurrently
@@ -14,6 +16,10 @@ from supplyweave.sources.feeds import FEED_SCHEMA, ORDER_FEED
 from supplyweave.sources.kafka import KafkaFeeds, as_feed_records
 from supplyweave.sources.keyed_table import KeyedTable
 from supplyweave.sources.lakehouse import checkpoint_folder, materialise
+from supplyweave.sources.landing import Landing
+from supplyweave.streaming.bronze import ingest
+from supplyweave.streaming.silver import load_from_bronze
+from tests.support.landing import order
 from tests.support.results import by_key, rows, settings
 
 LAYOUT = "id STRING, value INT"
@@ -122,3 +128,14 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, act, [0, 1, 2])
     assert sorted(finished) == [0.5, 1]
+
+
+def test_every_way_of_writing_a_table_compresses_it_with_zstandard(spark, landing, lake):
+    landing.send(ORDER_FEED, order("E1"))
+    ingest(lake, Landing(spark, landing.path), ORDER_FEED)
+    orders = load_from_bronze(lake, ORDERS)
+    for write in (lake.create, lake.replace, lake.append, lake.add_part):
+        write(f"gold/{write.__name__}", orders)
+    for layer in ("bronze", "silver", "gold"):
+        footers = [pq.read_metadata(file) for file in Path(lake.path(layer)).rglob("*.parquet")]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
