@@ -181,3 +181,20 @@ def test_a_placeholder_order_id_never_pairs_its_customers_with_its_products(spar
     reach = tables["product_demand_summary"].groupBy("customer_count", "total_quantity_sold").count()
     # Every product reaches the crowd's 100,000 customers, and every second one also a customer outside it.
     assert rows(reach) == [(100_000, 100_002, 50_000), (100_001, 100_002, 50_000)]
+
+
+@pytest.mark.parametrize(
+    ("view", "shuffles"), [("product_demand_summary", 2), ("store_sales_summary", 3), ("customer_order_summary", 3)]
+)
+def test_orders_that_are_announced_once_are_not_grouped_before_they_are_joined(spark, landing, capsys, view, shuffles):
+    landing.land_sound_masters()
+    events = spark.range(100).selectExpr(
+        *(f"string(id) AS {name}" for name in ("order_id", "customer_id", "product_id", "store_id", "order_channel")),
+        "TIMESTAMP '2026-01-01T00:00:00Z' AS event_timestamp",
+        *(f"1 AS {amount}" for amount in ("quantity", "unit_price", "discount_pct", "line_total", "order_total")),
+    )
+    landed = Tables.landed(spark, landing.path)
+    others = {name: landed[name] for name in SILVER_MASTERS}
+    tables = Tables.of(spark, silver_orders=materialise(events), silver_order_items=materialise(events), **others)
+    with settings(spark, AS_IF_LARGE):
+        assert plan_of(tables[view], capsys).count("hashpartitioning(order_id") == shuffles
