@@ -37,6 +37,7 @@ _ANCHOR_CLASS = np.dtype([("frequency", "u1")])
 _SPAN = np.dtype([("start", "<u4"), ("size", "<u2")])
 _SINGLE, _REPEATED, _CROWDED = range(3)
 _HASHED_AT_ONCE = 1 << 15
+_STRETCHES_AT_ONCE = 1 << 12
 
 
 def remove_repeated_passages(
@@ -127,7 +128,9 @@ class _Job:
         for column in windows["text"].T[: self.length]:
             own_hashes = mix(own_hashes + column)
 
-        records = np.concatenate([stretches[~split], windows])
+        stretches = stretches[~split]
+        records = np.concatenate([stretches, windows])
+        del stretches, windows
         shards = shard_of(np.concatenate([anchors[~split], own_hashes]), self.shards)
         return pack(block.number, np.where(records["settled"], block.number, shards), records)
 
@@ -135,8 +138,8 @@ class _Job:
         """Report the part of each stretch that is covered by windows of earlier documents."""
         records, senders = unpack(mail, self.stretch_type)
         kinds, examples, first_docs = self._distinct(records)
-        earliest = self._earliest_documents(records[examples], first_docs)
-        repeated = (earliest[kinds] < records["doc_id"][:, None]) | records["settled"][:, None]
+        repeated = self._repeated_windows(records, examples, first_docs)[kinds]
+        repeated |= ((first_docs[kinds] < records["doc_id"]) | records["settled"])[:, None]
         repeated &= np.arange(self.reach) + self.length <= records["size"][:, None]
 
         # The windows of a stretch all overlap, so those that repeat cover one span.
@@ -146,24 +149,38 @@ class _Job:
         spans["start"], spans["size"] = records["start"][hit] + first, last - first + self.length
         return pack(mail["receiver"][0].as_py(), senders[hit], spans)
 
+    def _repeated_windows(self, records: np.ndarray, examples: np.ndarray, first_docs: np.ndarray) -> np.ndarray:
+        """For each window of the distinct stretches ``examples``, whether a document before their first has it.
+
+        Only stretches with the same anchor can share a window. They are therefore sorted a few anchors at a time,
+        which bounds the memory, and one that has its anchor to itself needs no sorting.
+        """
+        anchors = np.empty(len(examples), np.uint64)
+        for part in _in_parts(len(examples)):
+            heads = records["text"][examples[part], : self.length].ravel()
+            changes, minima = self._anchor_changes(heads)
+            anchors[part] = minima[run_of(changes, np.arange(0, len(heads), self.length))]
+        unsettled = np.flatnonzero(~records["settled"][examples])
+        by_anchor = unsettled[np.argsort(anchors[unsettled])]
+        _, counts = np.unique(anchors[by_anchor], return_counts=True)
+        rivals, firsts = by_anchor[np.repeat(counts > 1, counts)], offsets_of(counts[counts > 1])[:-1]
+        cuts = firsts[np.unique(firsts // _STRETCHES_AT_ONCE, return_index=True)[1]]
+
+        repeated = np.zeros((len(examples), self.reach), bool)
+        for some in np.split(rivals, cuts)[1:]:
+            earliest = self._earliest_documents(records.take(examples[some]), first_docs[some])
+            repeated[some] = earliest < first_docs[some, None]
+        return repeated
+
     def _earliest_documents(self, stretches: np.ndarray, first_docs: np.ndarray) -> np.ndarray:
         """For each window of some distinct stretches, the smallest document that has it in any of them."""
-        earliest = np.repeat(first_docs[:, None], self.reach, axis=1)
-        # Only stretches with the same anchor can share a window, so one that has its anchor to itself needs no sorting.
-        heads = np.ascontiguousarray(stretches["text"][:, : self.length]).ravel()
-        changes, minima = self._anchor_changes(heads)
-        anchors, _ = numbered(pa.array(minima[run_of(changes, np.arange(0, len(heads), self.length))]))
-        rivals = np.flatnonzero((np.bincount(anchors)[anchors] > 1) & ~stretches["settled"])
-        if not len(rivals):
-            return earliest
-
-        sizes = stretches["size"][rivals]
-        data, offsets = stretches["text"][rivals][np.arange(self.width) < sizes[:, None]], offsets_of(sizes)
-        owner = np.repeat(np.arange(len(rivals)), sizes)
+        sizes = stretches["size"]
+        data, offsets = stretches["text"][np.arange(self.width) < sizes[:, None]], offsets_of(sizes)
         suffixes = corpus_order(data, offsets, shortest=self.length)
         windows = sliding_window_view(data, self.length)[suffixes]
         is_new = np.concatenate([[True], (windows[1:] != windows[:-1]).any(axis=1)])
-        rows, columns = rivals[owner[suffixes]], suffixes - offsets[owner[suffixes]]
+        rows = np.repeat(np.arange(len(stretches)), sizes)[suffixes]
+        earliest, columns = np.repeat(first_docs[:, None], self.reach, axis=1), suffixes - offsets[rows]
         earliest[rows, columns] = np.minimum.reduceat(first_docs[rows], np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
         return earliest
 
@@ -201,8 +218,9 @@ class _Job:
         records = np.zeros(len(starts), self.stretch_type)
         records["doc_id"] = block.doc_ids[run_of(block.offsets, starts)]
         records["start"], records["size"] = starts, sizes
-        texts = sliding_window_view(np.pad(block.data, (0, self.width)), self.width)[starts]
-        records["text"] = texts * (np.arange(self.width) < sizes[:, None])
+        texts = sliding_window_view(np.pad(block.data, (0, self.width)), self.width)
+        for part in _in_parts(len(starts)):
+            records["text"][part] = texts[starts[part]] * (np.arange(self.width) < sizes[part, None])
         kinds, _, first_docs = self._distinct(records)
         records["settled"] = first_docs[kinds] < records["doc_id"]
         records["text"][records["settled"]] = 0
@@ -216,9 +234,16 @@ class _Job:
         examples, first_docs = np.empty(len(distinct), np.int64), np.full(len(distinct), np.iinfo(np.int64).max)
         examples[kinds] = np.arange(len(records))
         np.minimum.at(first_docs, kinds, np.ascontiguousarray(records["doc_id"]))
+        # Arrow's pool would hold on to the dictionary's memory, which numpy cannot reuse.
+        del distinct
+        pa.default_memory_pool().release_unused()
         return kinds, examples, first_docs
 
 
+def _in_parts(count: int) -> list[slice]:
+    return [slice(first, first + _STRETCHES_AT_ONCE) for first in range(0, count, _STRETCHES_AT_ONCE)]
+
+
 def _cut(block: Block, mail: pa.Table, whole_characters: bool) -> pa.Table:
     """Merge the reported spans within each document, and take them out."""
     spans = unpack(mail, _SPAN)[0]

@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from supplyweave.llm import blocks, queries
+from supplyweave.llm import blocks, queries, substring_dedup
 from supplyweave.llm.arrays import flat_bytes
 from supplyweave.llm.prefix_free import corpus_order
 from supplyweave.llm.substring_dedup import remove_repeated_passages
@@ -103,3 +104,21 @@ def test_generated_documents(spark, generated_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in expected.items()
     ]
+
+
+def test_a_shard_of_near_copies_is_searched_in_little_more_memory_than_it_takes_up():
+    rng = random.Random(5)
+    originals = [prose(rng, 400).split() for _ in range(80)]
+    texts = [" ".join(rng.choices([word, "other"], [14, 1])[0] for word in words) for words in originals * 8]
+    block = blocks.Block.of(pa.table({"block": [0] * len(texts), "doc_id": range(len(texts)), "text": texts}))
+    job = substring_dedup._Job(length=50, shards=1, crowded_from=2_000)
+    stretches = job.send_stretches(block, job.class_anchors(job.count_anchors(block)))
+    tracemalloc.start()
+    try:
+        spans = job.find_repeats(stretches)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * stretches.nbytes
+    kept = [kept for _, _, kept in cut_by_brute_force(dict(enumerate(texts)), 50).values()]
+    assert substring_dedup._cut(block, spans, whole_characters=False)["kept"].to_pylist() == kept
