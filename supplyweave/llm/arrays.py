@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
@@ -28,6 +29,16 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def flat_numbers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of an array column without nulls, end to end, and the offsets that delimit its rows."""
+    return pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy())
+
+
+def array_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An array column of the ``values`` between consecutive ``offsets``. Unsigned 64-bit numbers become signed ones."""
+    return pa.ListArray.from_arrays(offsets, values.view(np.int64) if values.dtype == np.uint64 else values)
+
+
 def numbered(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The distinct values of a column, preceded by each row's index into them."""
     encoded = column.dictionary_encode()
@@ -73,6 +84,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The numbers that ``mix`` turns into these."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    return (values ^ values >> np.uint64(32)) * np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
 def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """First row and row count of runs with about ``SLICE_BYTES`` of text. No text is cut."""
     _, offsets = flat_bytes(texts)

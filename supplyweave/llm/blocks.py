@@ -77,6 +77,12 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> np.uint64(33)).astype(np.int64) * shards >> 31
 
 
+def shard_offsets(ascending: np.ndarray, shards: int) -> np.ndarray:
+    """Where the keys of each shard start among ascending keys, and where those of the last one end."""
+    lowest = ((np.arange(shards, dtype=np.uint64) << 31) + (shards - 1)) // shards << 33
+    return np.append(np.searchsorted(ascending, lowest), len(ascending))
+
+
 def shard_sql(key: str, shards: int) -> str:
     """``shard_of`` as SQL."""
     return f"shiftright(shiftrightunsigned({key}, 33) * {shards}, 31)"

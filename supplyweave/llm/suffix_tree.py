@@ -8,47 +8,57 @@ absolute discounting, and the root's by adding one.
 The states and their next-token counts both grow with the corpus, so both stay in distributed tables, in which scoring
 looks them up by key. Tokens and contexts are known by 64-bit hashes.
 
-There are almost as many counts as tokens, and most are 1. While the tree grows, only the repeated ones get a row, and
-the others are tallied by context. Once the states are known, all their counts are stored in array columns.
+There are almost as many counts as tokens, and most are 1. While the tree grows, a context has a row that lists its
+repeated tokens and tallies the others. Once the states are known, all their counts are stored in array columns.
+
+A task works on one depth at a time, so that it needs only a few numbers per token of its part.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from supplyweave.llm.arrays import eight_bytes, find, flat_bytes, mix, offsets_of, text_slices
-from supplyweave.llm.blocks import (
-    BLOCK_BYTES,
-    Block,
-    Blocks,
-    mail_schema,
-    pack,
-    parts_needed,
-    shard_of,
-    shard_sql,
-    unpack,
+from pyspark.sql import functions as F
+
+from supplyweave.llm.arrays import (
+    array_column,
+    eight_bytes,
+    find,
+    flat_bytes,
+    flat_numbers,
+    mix,
+    offsets_of,
+    ranges,
+    text_slices,
+    unmix,
 )
+from supplyweave.llm.blocks import BLOCK_BYTES, Block, Blocks, parts_needed, shard_of, shard_offsets, shard_sql
 from supplyweave.llm.corpus import Store, stored, stored_in_buckets, texts_of, working_storage
-from supplyweave.operators.relational import lookup, small_table, summarise, union_all
+from supplyweave.operators.relational import small_table, summarise, union_all
 
 _ROOT, _END = np.uint64(0), np.uint64(0x5BD1E9955BD1E995)
 _STATES = "context BIGINT, parent BIGINT, depth INT, total BIGINT, types BIGINT"
-_COUNTS = "context BIGINT, token BIGINT, count BIGINT"
-_QUESTION = np.dtype([("wanted", "u8")])
-_ANSWER = np.dtype([("count", "i8"), ("types", "i8")])
-_PAIR = np.dtype([("context", "u8"), ("token", "u8"), ("count", "i4")])
-_TALLY = np.dtype([("key", "u8"), ("count", "i4")])
-_ENTRY = np.dtype([("key", "u8"), *_ANSWER.descr])
+_TRIED = "context BIGINT, parent BIGINT, ways BIGINT"
+_SIZED = f"{_TRIED}, total BIGINT, types BIGINT"
+_PAIRS = "receiver BIGINT, context ARRAY<BIGINT>, token ARRAY<BIGINT>, count ARRAY<INT>"
+_COUNTS = f"shard BIGINT, {_SIZED}, singles BIGINT, token ARRAY<BIGINT>, count ARRAY<BIGINT>"
+_GAINS_AND_CHANCES = f"{_SIZED}, gain DOUBLE, shard BIGINT, key ARRAY<BIGINT>, chance ARRAY<DOUBLE>"
+_TALLIES = "receiver BIGINT, key ARRAY<BIGINT>, repeated ARRAY<BIGINT>, further ARRAY<BIGINT>"
+_PLACED_STATES = "shard BIGINT, key ARRAY<BIGINT>, total ARRAY<BIGINT>, types ARRAY<BIGINT>"
+_ENTRIES = "shard BIGINT, kind BIGINT, place BIGINT, key ARRAY<BIGINT>, count ARRAY<BIGINT>, types ARRAY<BIGINT>"
+_ADDRESSES = "receiver BIGINT, sender BIGINT"
+_OCCURRENCES_PER_WAY = 1 << 16
 _COUNTS_PER_ROW = 128
 _COUNTING_PASSES = 2
 _TOKENISED_AT_ONCE = 1 << 17
+_NUMBERS_AT_ONCE = 1 << 14
 _SIEVE_WORDS = 1 << 21
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, mean_depth DOUBLE"
 
@@ -76,9 +86,11 @@ class SuffixTree:
     """A tree that has learned from ``train_tokens`` tokens, ``vocabulary`` of them distinct.
 
     ``states`` has a row of (context, parent, depth, total, types) for the root and each retained context. ``counts``
-    holds what scoring looks up, in arrays of (key, count, types) whose keys ascend with the rows' ``place``: under a
-    state's context its total and types, and under context XOR token how often that token followed. It is stored in
-    buckets by ``shard``, of which there are ``shards``, so the look-ups travel to it and it stays where it is.
+    holds what scoring looks up, in arrays of (key, count, types): under context XOR token, how often that token
+    followed. In rows of ``kind`` 0 the two together make a state, whose total is that count and whose types stand
+    beside it. Kind 1 has repeated tokens, and kind 2 only the keys of those that followed once. The keys of a kind
+    ascend with the rows' ``place``. The table is stored in buckets by ``shard``, of which there are ``shards``, so the
+    look-ups travel to it and it stays where it is. Without the ``sieve`` of the states, scoring makes a new one.
     """
 
     states: DataFrame
@@ -87,6 +99,7 @@ class SuffixTree:
     train_tokens: int
     vocabulary: int
     discount: float
+    sieve: _Sieve | None = None
 
 
 class _Sieve:
@@ -103,8 +116,11 @@ class _Sieve:
         self._words = contexts.sparkSession.sparkContext.broadcast(words)
 
     def passes(self, contexts: np.ndarray) -> np.ndarray:
-        words = self._words.value
-        return (words.take((contexts >> 6 & len(words) - 1).view(np.int64)) >> (contexts & 63) & 1).astype(bool)
+        words, passed = self._words.value, np.empty(len(contexts), bool)
+        for piece in _pieces(len(contexts)):
+            some = contexts[piece]
+            passed[piece] = words.take((some >> 6 & len(words) - 1).view(np.int64)) >> (some & 63) & 1
+        return passed
 
 
 def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -116,23 +132,25 @@ def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Suffi
     texts = texts_of(docs).select("text")
     shards = Blocks(texts).count
     with working_storage(docs.sparkSession) as keep:
-        counts = keep(_count_next_tokens(texts, shards, 0))
-        _, total, types, _ = _sizes(counts).first() or (0, 0, 0, 0)
-        repeats = _repeats(counts).selectExpr("*", "context AS parent", f"count / {total + types}L AS chance")
+        tried = small_table(docs.sparkSession, _TRIED, [(int(_ROOT), int(_ROOT), shards)])
+        counts = keep(_count_next_tokens(texts, shards, 0, tried))
+        total, types = counts.selectExpr("sum(total)", "sum(types)").first()
+        chances = counts.selectExpr("shard", "token AS key", f"transform(count, n -> n / {total + types}L) AS chance")
         levels = []
         for depth in range(1, settings.max_depth + 1):
-            frequent = repeats.where(f"count >= {settings.min_count}")
-            if frequent.isEmpty():
+            tried = keep(_longer_contexts(counts, shards, depth, settings.min_count))
+            if tried.isEmpty():
                 break
-            tried = keep(_longer_contexts(frequent, depth))
-            counts = keep(_count_next_tokens(texts, shards, depth, _Sieve(tried)))
-            level = keep(tried.join(_sizes(counts), "context").selectExpr("*", f"{depth} AS depth"))
-            repeats = keep(_predict_repeats(counts, level, repeats, settings.discount))
-            levels.append(_with_divergence(level, repeats, settings.discount))
+            counts = keep(_count_next_tokens(texts, shards, depth, tried))
+            predicted = keep(_predict(counts, chances, shards, settings.discount))
+            chances = predicted.where("context IS NULL").select("shard", "key", "chance")
+            levels.append(_with_divergence(predicted.where("context IS NOT NULL"), depth))
 
         root = small_table(docs.sparkSession, _STATES, [(int(_ROOT), int(_ROOT), 0, total, types)])
         states = stored(union_all([root, *_retained(levels, settings.min_divergence, keep)]))
-    return SuffixTree(states, _count_for_states(texts, shards, states), shards, total, types, settings.discount)
+    sieve = _Sieve(states)
+    counts = _count_for_states(texts, shards, states, sieve)
+    return SuffixTree(states, counts, shards, total, types, settings.discount, sieve)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES, portions: int = 6) -> DataFrame:
@@ -148,28 +166,25 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     texts = texts_of(docs)
     parts, cores = parts_needed(texts, block_bytes), docs.sparkSession.sparkContext.defaultParallelism
     portions = min(portions, math.ceil(parts / cores))
-    sieve, root_total, discount = _Sieve(tree.states), tree.train_tokens + tree.vocabulary + 1, tree.discount
+    sieve = tree.sieve or _Sieve(tree.states)
+    root_total, discount = tree.train_tokens + tree.vocabulary + 1, tree.discount
     (max_depth,) = tree.states.selectExpr("max(depth)").first()
     blocks_each = max(math.ceil(parts / portions), cores)
     shards = max(blocks_each, tree.shards)
 
     def ask(block: Block) -> pa.Table:
         tokens, _ = _tokens(block.data, block.offsets)
-        keys = np.sort(np.concatenate([keys for _, keys in _walk(tokens, sieve, max_depth)]))
-        keys = keys[_run_starts(keys)]
-        return pack(block.number, shard_of(keys, shards), keys.view(_QUESTION))
-
-    def answer(shard: tuple, mail: pa.Table, counts: pa.Table) -> pa.Table:
-        (questions, senders), (known, _) = unpack(mail, _QUESTION), unpack(counts, _ENTRY)
-        found = np.zeros(len(known) + 1, _ANSWER)
-        for name in _ANSWER.names:
-            found[name][:-1] = known[name]
-        return pack(shard[0].as_py(), senders, found.take(find(known["key"].copy(), questions["wanted"])))
+        wanted = {f"key_{depth}": _distinct(keys) for depth, _, keys in _walk(tokens, sieve, max_depth)}
+        return _questions(block.number, shards, wanted)
 
     def score(block: Block, mail: pa.Table) -> pa.Table:
         return _score_block(block, mail, sieve, max_depth, root_total, discount)
 
-    known = tree.counts.withColumnRenamed("place", "sender")
+    def mail_of(*names: str) -> str:
+        lists = (f"{name}_{depth} ARRAY<BIGINT>" for depth in range(max_depth + 1) for name in names)
+        return ", ".join([_ADDRESSES, *lists])
+
+    known = tree.counts
     if shards > tree.shards:
         # A tree that is small beside the corpus is dealt more finely. A row goes to each shard that its keys span.
         first, last = shard_sql("key[0]", shards), shard_sql("element_at(key, -1)", shards)
@@ -177,91 +192,180 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     scores = []
     for portion in range(portions):
         blocks = Blocks(texts.where(f"pmod(hash(doc_id), {portions}) = {portion}"), parts=blocks_each)
-        asked = blocks.ask(ask, mail_schema(_QUESTION)).groupBy("receiver")
-        answers = asked.cogroup(known.groupBy("shard")).applyInArrow(answer, mail_schema(_ANSWER))
+        asked = blocks.ask(ask, mail_of("key")).groupBy("receiver")
+        answers = asked.cogroup(known.groupBy("shard")).applyInArrow(_look_up, mail_of("count", "types"))
         scores.append(stored(blocks.receive(answers, score, _SCORES)))
     return union_all(scores)
 
 
-def _count_next_tokens(texts: DataFrame, shards: int, depth: int, sieve: _Sieve | None = None) -> DataFrame:
-    """How often each token follows each context of one depth that passes the sieve.
+def _count_next_tokens(texts: DataFrame, shards: int, depth: int, tried: DataFrame) -> DataFrame:
+    """How often each token follows each ``tried`` context of one depth.
 
-    The tokens that follow a context only once are counted together, in rows whose token is null.
+    A row tells how many tokens follow its context, how many distinct ones and how many only once, and lists the rest.
+    A context is counted in one shard, or else split by token over as many ``ways``, each with a row of its own.
     """
+    sieve, split = _Sieve(tried) if depth else None, tried.where("ways > 1").toArrow()
+    splits = texts.sparkSession.sparkContext.broadcast((_keys(split["context"]), np.append(split["ways"], 1)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            tokens, _ = _tokens(*flat_bytes(rows["text"]))
-            contexts = np.full(len(tokens), _ROOT)
-            for _ in range(depth):
-                contexts = _extended(contexts, tokens)
-            tried = sieve.passes(contexts) if sieve else slice(None)
-            contexts, tokens = contexts[tried], tokens[tried]
-            examples, counts = _totals(contexts ^ tokens, np.ones(len(tokens), np.int8))
-            pairs = np.empty(len(examples), _PAIR)
-            pairs["context"], pairs["token"], pairs["count"] = contexts[examples], tokens[examples], counts
-            yield from pack(0, shard_of(pairs["context"] ^ pairs["token"], shards), pairs).to_batches()
-
-    def add_up(mail: pa.Table) -> pa.Table:
-        pairs, _ = unpack(mail, _PAIR)
-        examples, counts = _totals(pairs["context"] ^ pairs["token"], pairs["count"])
-        repeats = pairs.take(examples[counts > 1])
-        contexts, singles = np.unique(pairs["context"][examples[counts == 1]], return_counts=True)
+            yield _pairs(_tokens(*flat_bytes(rows["text"]))[0], depth, sieve, shards, *splits.value)
+
+    def add_up(mail: pa.Table, own: pa.Table) -> pa.Table:
+        (contexts, _), (tokens, firsts) = _key_arrays(mail["context"]), _key_arrays(mail["token"])
+        (listed, offsets), counts = flat_numbers(mail["count"]), np.ones(len(tokens), np.int32)
+        counts[ranges(firsts[:-1], np.diff(offsets))] = listed
+        examples, counts = _totals(contexts ^ tokens, counts)
+        owners = _places(contexts.take(examples), _keys(own["context"]))
+        repeats = np.flatnonzero((counts > 1) & (owners < len(own)))
+        repeats = repeats[np.argsort(owners[repeats], kind="stable")]
+        offsets = offsets_of(np.bincount(owners[repeats], minlength=len(own)))
+        types = np.bincount(owners, minlength=len(own) + 1)[:-1]
+        singles = types - np.diff(offsets)
         return pa.table(
             {
-                "context": np.concatenate([repeats["context"], contexts]).view(np.int64),
-                "token": pa.chunked_array([repeats["token"].astype(np.int64), pa.nulls(len(contexts), pa.int64())]),
-                "count": np.concatenate([counts[counts > 1], singles]),
+                **{name: own[name] for name in own.column_names},
+                "total": singles + np.diff(offsets_of(counts[repeats])[offsets]),
+                "types": types,
+                "singles": singles,
+                "token": array_column(tokens[examples[repeats]], offsets),
+                "count": array_column(counts[repeats], offsets),
             }
         )
 
-    return texts.mapInArrow(count, mail_schema(_PAIR)).groupBy("receiver").applyInArrow(add_up, _COUNTS)
-
-
-def _sizes(counts: DataFrame) -> DataFrame:
-    """For each context, how many tokens follow it, how many distinct ones, and how many only once."""
-    singles = "sum(IF(token IS NULL, count, 0))"
-    return summarise(
-        counts, ["context"], "sum(count) AS total", f"count(token) + {singles} AS types", f"{singles} AS singles"
+    placed = tried.selectExpr("*", "explode(sequence(0, ways - 1)) AS way").selectExpr(
+        f"({shard_sql('context', shards)} + way) % {shards} AS shard", "context", "parent", "ways"
     )
+    paired = texts.mapInArrow(count, _PAIRS).groupBy("receiver").cogroup(placed.groupBy("shard"))
+    return paired.applyInArrow(add_up, _COUNTS)
 
 
-def _repeats(counts: DataFrame) -> DataFrame:
-    return counts.where("token IS NOT NULL")
+def _pairs(
+    tokens: np.ndarray, depth: int, sieve: _Sieve | None, shards: int, split: np.ndarray, ways: np.ndarray
+) -> pa.RecordBatch:
+    """The distinct pairs of context and token, by shard. The repeated ones come first, and only they have a count.
+
+    ``ways`` has those of the ``split`` contexts, and then 1 for all others.
+    """
+    contexts = np.full(len(tokens), _ROOT)
+    for _ in range(depth):
+        contexts = _extended(contexts, tokens)
+    if sieve:
+        passed = sieve.passes(contexts)
+        contexts, tokens = contexts.compress(passed), tokens.compress(passed)
+    order, starts = _sorted_runs(contexts ^ tokens)
+    order, counts = order.take(starts), np.diff(starts, append=len(order)).astype(np.int32)
+    contexts, tokens = contexts.take(order), tokens.take(order)
+    receivers = (shard_of(contexts, shards) + shard_of(tokens, ways.take(_places(contexts, split)))) % shards
+    order = np.argsort((2 * receivers + (counts == 1)).astype(np.min_scalar_type(2 * shards)), kind="stable")
+    offsets, counts = offsets_of(np.bincount(receivers, minlength=shards)), counts.take(order)
+    repeated = np.flatnonzero(counts > 1)
+    return pa.record_batch(
+        {
+            "receiver": np.arange(shards),
+            "context": array_column(contexts.take(order), offsets),
+            "token": array_column(tokens.take(order), offsets),
+            "count": array_column(counts.take(repeated), np.searchsorted(repeated, offsets)),
+        }
+    )
 
 
-def _count_for_states(texts: DataFrame, shards: int, states: DataFrame) -> DataFrame:
+def _count_for_states(texts: DataFrame, shards: int, states: DataFrame, sieve: _Sieve) -> DataFrame:
     """The stored ``counts`` of a tree with these states. Each pass over a large corpus shuffles only some shards."""
-    sieve, (max_depth,) = _Sieve(states), states.selectExpr("max(depth)").first()
+    (max_depth,) = states.selectExpr("max(depth)").first()
     passes = min(_COUNTING_PASSES, math.ceil(shards / texts.sparkSession.sparkContext.defaultParallelism))
 
-    def count(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            tokens, _ = _tokens(*flat_bytes(rows["text"]))
-            seen = np.concatenate([keys[len(keys) - len(at) :] for at, keys in _walk(tokens, sieve, max_depth)])
-            keys, counts = np.unique(seen[shard_of(seen, shards) * passes // shards == turn], return_counts=True)
-            tallies = np.empty(len(keys), _TALLY)
-            tallies["key"], tallies["count"] = keys, counts
-            yield from pack(0, shard_of(keys, shards), tallies).to_batches()
-
-    def add_up(shard: tuple, mail: pa.Table, own_states: pa.Table) -> pa.Table:
-        tallies, _ = unpack(mail, _TALLY)
-        keys = np.concatenate([tallies["key"], _keys(own_states["context"])])
-        examples, counts = _totals(keys, np.concatenate([tallies["count"], own_states["total"].to_numpy()]))
-        types = np.concatenate([np.zeros(len(tallies), np.int64), own_states["types"].to_numpy()])
-        entries = np.empty(len(examples), _ENTRY)
-        entries["key"], entries["count"], entries["types"] = keys[examples], counts, types[examples]
-        return pack(shard[0].as_py(), np.arange(len(entries)) // _COUNTS_PER_ROW, entries)
-
-    def counted(turn: int) -> DataFrame:
-        tallied = texts.mapInArrow(lambda batches: count(turn, batches), mail_schema(_TALLY)).groupBy("receiver")
-        placed = states.selectExpr(f"{shard_sql('context', shards)} AS shard", "context", "total", "types")
-        due = placed.where(f"shard * {passes} DIV {shards} = {turn}")
-        rows = tallied.cogroup(due.groupBy("shard")).applyInArrow(add_up, mail_schema(_ENTRY))
-        place = "shiftleft(sender, 32) + receiver AS place"
-        return rows.selectExpr("sender AS shard", place, "n_records", *_ENTRY.names)
-
-    return stored_in_buckets([counted(turn) for turn in range(passes)], "shard", shards)
+    def count(rows: pa.RecordBatch, first: int, end: int) -> pa.RecordBatch:
+        tokens, _ = _tokens(*flat_bytes(rows["text"]))
+        seen = np.concatenate([keys for _, _, keys in _walk(tokens, sieve, max_depth, with_states=False)])
+        seen.sort()
+        seen = seen[slice(*shard_offsets(seen, shards)[[first, end]])]
+        starts = _run_starts(seen)
+        keys, further = seen.take(starts), np.diff(starts, append=len(seen)) - 1
+        repeated, further = keys.compress(further > 0), further.compress(further > 0)
+        key_offsets, offsets = (shard_offsets(values, shards)[first : end + 1] for values in (keys, repeated))
+        return pa.record_batch(
+            {
+                "receiver": np.arange(first, end),
+                "key": array_column(keys, key_offsets),
+                "repeated": array_column(repeated, offsets),
+                "further": array_column(further, offsets),
+            }
+        )
+
+    def add_up(shard: tuple, mail: pa.Table, own: pa.Table) -> pa.Table:
+        keys, counts = np.unique(_key_arrays(mail["key"])[0], return_counts=True)
+        np.add.at(counts, np.searchsorted(keys, _key_arrays(mail["repeated"])[0]), flat_numbers(mail["further"])[0])
+        state_keys, repeated, nothing = _key_arrays(own["key"])[0], counts > 1, np.empty(0, np.int64)
+        order = np.argsort(state_keys)
+        kinds = (
+            (state_keys[order], flat_numbers(own["total"])[0][order], flat_numbers(own["types"])[0][order]),
+            (keys.compress(repeated), counts.compress(repeated), nothing),
+            (keys.compress(~repeated), nothing, nothing),
+        )
+        return pa.concat_tables(_entries(shard[0].as_py(), kind, *arrays) for kind, arrays in enumerate(kinds))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keys = unmix(_keys(rows["context"]))
+            order, sizes = np.argsort(keys), (rows["total"].to_numpy(), rows["types"].to_numpy())
+            offsets = shard_offsets(keys[order], shards)
+            columns = [np.arange(shards), *(array_column(values[order], offsets) for values in (keys, *sizes))]
+            yield pa.record_batch(columns, ["shard", "key", "total", "types"]).filter(np.diff(offsets) > 0)
+
+    def counted(first: int, end: int) -> DataFrame:
+        tallied = texts.mapInArrow(lambda batches: (count(rows, first, end) for rows in text_slices(batches)), _TALLIES)
+        placed = states.select("context", "total", "types").mapInArrow(place, _PLACED_STATES)
+        due = placed.where(f"shard >= {first} AND shard < {end}")
+        return tallied.groupBy("receiver").cogroup(due.groupBy("shard")).applyInArrow(add_up, _ENTRIES)
+
+    bounds = (shards * turn // passes for turn in range(passes + 1))
+    return stored_in_buckets([counted(first, end) for first, end in pairwise(bounds)], "shard", shards)
+
+
+def _entries(shard: int, kind: int, keys: np.ndarray, counts: np.ndarray, types: np.ndarray) -> pa.Table:
+    """One shard's rows of one kind in a tree's ``counts``."""
+    offsets = np.append(np.arange(0, len(keys), _COUNTS_PER_ROW), len(keys))
+    places = (shard << 32) + np.arange(len(offsets) - 1)
+    arrays = (array_column(values, np.minimum(offsets, len(values))) for values in (keys, counts, types))
+    columns = [np.full(len(places), shard), np.full(len(places), kind), places, *arrays]
+    return pa.table(columns, ["shard", "kind", "place", "key", "count", "types"])
+
+
+def _questions(sender: int, shards: int, wanted: Mapping[str, np.ndarray]) -> pa.Table:
+    """A row for each shard, with its share of each list of ascending keys."""
+    shares = {name: array_column(keys, shard_offsets(keys, shards)) for name, keys in wanted.items()}
+    return pa.table({"receiver": np.arange(shards), "sender": np.full(shards, sender), **shares})
+
+
+def _look_up(mail: pa.Table, entries: pa.Table) -> pa.Table:
+    """Answer each key with its count, or 0. If it makes a state, the count is negated and the types are listed."""
+    entries = entries.sort_by([("kind", "ascending"), ("place", "ascending")])
+    keys, counts, types = (flat_numbers(entries[name])[0] for name in ("key", "count", "types"))
+    states, repeats, singles = np.split(keys.view(np.uint64), [len(types), len(counts)])
+    totals, counts = np.append(counts[: len(types)], 0), np.append(counts[len(types) :], 0)
+    answers = {"receiver": mail["sender"], "sender": mail["receiver"]}
+    for depth in range(mail.drop_columns(["receiver", "sender"]).num_columns):
+        asked, offsets = _key_arrays(mail[f"key_{depth}"])
+        ranks = _ranks(asked).astype(np.intp)
+        wanted = np.empty(ranks.max(initial=-1) + 1, np.uint64)
+        wanted[ranks] = asked
+        state = find(states, wanted)
+        seen = -totals.take(state)
+        rest = np.flatnonzero(seen == 0)
+        seen[rest] = counts.take(find(repeats, wanted.take(rest)))
+        rest = np.flatnonzero(seen == 0)
+        seen[rest] = find(singles, wanted.take(rest)) >= 0
+        seen = seen.take(ranks)
+        made = np.flatnonzero(seen < 0)
+        answers[f"count_{depth}"] = array_column(seen, offsets)
+        answers[f"types_{depth}"] = array_column(types[state[ranks[made]]], np.searchsorted(made, offsets))
+    return pa.table(answers)
+
+
+def _answers(mail: pa.Table, name: str) -> np.ndarray:
+    """What all shards have answered to one list of keys, in the order of that list."""
+    return flat_numbers(mail[name].take(pc.sort_indices(mail["sender"])))[0]
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -297,50 +401,102 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys.take(_run_starts(keys))
+
+
+def _places(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """The index of each key in a short list, or the length of the list."""
+    return pc.index_in(keys, pa.array(listed)).fill_null(len(listed)).to_numpy()
+
+
 def _run_starts(ascending: np.ndarray) -> np.ndarray:
     is_new = np.ones(len(ascending), bool)
     is_new[1:] = ascending[1:] != ascending[:-1]
     return np.flatnonzero(is_new)
 
 
-def _longer_contexts(frequent: DataFrame, depth: int) -> DataFrame:
-    """Each context with its token added, and the parent of that. The end of a text is the whole context of a start."""
+def _longer_contexts(counts: DataFrame, shards: int, depth: int, min_count: int) -> DataFrame:
+    """Each context with a frequent token added, the parent of that, and over how many ``ways`` to count it.
+
+    The end of a text is the whole context of a start.
+    """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            tokens = _keys(rows["token"])
-            contexts = mix(_keys(rows["context"]) ^ tokens)
-            parents = mix(_keys(rows["parent"]) ^ tokens) if depth > 1 else np.full(len(tokens), _ROOT)
-            longer = pa.record_batch({"context": contexts.view(np.int64), "parent": parents.view(np.int64)})
-            yield longer.filter(tokens != _END) if depth > 1 else longer
+            (tokens, _), (seen, _) = _key_arrays(rows["token"]), flat_numbers(rows["count"])
+            at = np.flatnonzero((seen >= min_count) & ((tokens != _END) | (depth == 1)))
+            contexts = mix(_repeat_keys(rows, "context")[at])
+            parents = mix(_repeat_keys(rows, "parent")[at]) if depth > 1 else np.full(len(at), _ROOT)
+            columns = [contexts.view(np.int64), parents.view(np.int64), seen[at]]
+            yield pa.record_batch(columns, ["context", "parent", "total"])
 
-    return frequent.select("context", "parent", "token").mapInArrow(extend, "context BIGINT, parent BIGINT")
+    frequent = counts.where(f"array_max(count) >= {min_count}").select("context", "parent", "token", "count")
+    longer = frequent.mapInArrow(extend, "context BIGINT, parent BIGINT, total BIGINT")
+    return longer.selectExpr("context", "parent", f"least(total DIV {_OCCURRENCES_PER_WAY} + 1, {shards}) AS ways")
 
 
-def _predict_repeats(counts: DataFrame, level: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
-    """The ``chance`` of each token that follows a context more than once, and the parent's as ``fallback``.
+def _predict(counts: DataFrame, shorter: DataFrame, shards: int, discount: float) -> DataFrame:
+    """Each row's ``gain`` over its parent, in nats. Further rows have no context, but the ``chance`` of each repeat.
 
     Each occurrence is predicted without itself, so a context gains nothing by memorising rare words. What is repeated
-    after a context is repeated after its parent too, and so is found among the ``shorter`` repeats.
+    after a context is repeated after its parent too, and so is found among the chances of the ``shorter`` contexts.
+    Without itself, a token that follows only once is unseen. Its chance is the same share of the parent's whichever
+    token it is, so the number of such ``singles`` is enough.
     """
-    sized = lookup(_repeats(counts), level, "context", "inner")
-    fallbacks = shorter.selectExpr("context AS parent", "token", "chance AS fallback")
-    chance = f"(count - 1 - {discount}D + {discount}D * types * fallback) / (total - 1) AS chance"
-    return lookup(sized, fallbacks, ["parent", "token"], "inner").selectExpr(
-        "context", "parent", "token", "count", "fallback", chance
-    )
 
+    def ask(shard: tuple, rows: pa.Table) -> pa.Table:
+        return _questions(shard[0].as_py(), shards, {"key": _distinct(_repeat_keys(rows, "parent"))})
 
-def _with_divergence(level: DataFrame, repeats: DataFrame, discount: float) -> DataFrame:
-    """Add the Kullback-Leibler ``divergence`` of each context from its parent.
+    def answer(mail: pa.Table, known: pa.Table) -> pa.Table:
+        (wanted, offsets), (keys, _) = _key_arrays(mail["key"]), _key_arrays(known["key"])
+        order, _ = _sorted_runs(keys)
+        found = array_column(flat_numbers(known["chance"])[0][order[find(keys[order], wanted)]], offsets)
+        return pa.table({"receiver": mail["sender"], "sender": mail["receiver"], "chance": found})
+
+    def predict(rows: pa.Table, mail: pa.Table) -> pa.Table:
+        total, types, singles = (rows[name].to_numpy() for name in ("total", "types", "singles"))
+        seen, offsets = flat_numbers(rows["count"])
+        owners = np.repeat(np.arange(len(rows)), np.diff(offsets))
+        fallback = _answers(mail, "chance").take(_ranks(_repeat_keys(rows, "parent")))
+        chance = _smoothed(seen - 1, total[owners] - 1, types[owners], fallback, discount)
+        of_singles = singles * np.log(np.where(singles > 0, discount * (types - 1) / (total - 1), 1))
+        gain = np.bincount(owners, seen * np.log(chance / fallback), len(rows)) + of_singles
+        gains = rows.select(["context", "parent", "ways", "total", "types"]).append_column("gain", pa.array(gain))
+
+        keys = _repeat_keys(rows, "context")
+        order, _ = _sorted_runs(keys)
+        offsets = shard_offsets(keys[order], shards)
+        columns = [np.arange(shards), array_column(keys[order], offsets), array_column(chance[order], offsets)]
+        return pa.concat_tables([gains, pa.table(columns, ["shard", "key", "chance"])], promote_options="default")
+
+    repeats = counts.where("singles < types").selectExpr("shard AS asker", "parent", "token")
+    asked = repeats.groupBy("asker").applyInArrow(ask, f"{_ADDRESSES}, key ARRAY<BIGINT>").groupBy("receiver")
+    answers = asked.cogroup(shorter.groupBy("shard")).applyInArrow(answer, f"{_ADDRESSES}, chance ARRAY<DOUBLE>")
+    paired = _with_whole_sizes(counts).groupBy("shard").cogroup(answers.groupBy("receiver"))
+    return paired.applyInArrow(predict, _GAINS_AND_CHANCES)
+
+
+def _repeat_keys(counts: pa.Table | pa.RecordBatch, context: str) -> np.ndarray:
+    """The key of each repeated token after the context that stands in the named column."""
+    tokens, offsets = _key_arrays(counts["token"])
+    return np.repeat(_keys(counts[context]), np.diff(offsets)) ^ tokens
+
+
+def _with_whole_sizes(counts: DataFrame) -> DataFrame:
+    """Give the rows of the few split contexts the ``total`` and ``types`` of all their ways together."""
+    sums = summarise(counts.where("ways > 1"), ["context"], "sum(total) AS all_total", "sum(types) AS all_types")
+    whole = {name: F.coalesce(f"all_{name}", name) for name in ("total", "types")}
+    return counts.join(F.broadcast(sums), "context", "left").withColumns(whole).drop("all_total", "all_types")
 
-    Without itself, a token that follows only once is unseen. Its chance is the same share of the parent's whichever
-    token it is, so the number of such ``singles`` is enough.
-    """
-    gains = summarise(repeats, ["context"], "sum(count * ln(chance / fallback)) AS gain")
-    of_singles = f"IF(singles = 0, 0, singles * ln({discount}D * (types - 1) / (total - 1)))"
-    divergence = f"(coalesce(gain, 0) + {of_singles}) / total AS divergence"
-    return level.join(gains, "context", "left").selectExpr("*", divergence)
+
+def _with_divergence(gains: DataFrame, depth: int) -> DataFrame:
+    """One row per context, with its Kullback-Leibler ``divergence`` from its parent."""
+    columns = ["context", "parent", "total", "types"]
+    split = summarise(gains.where("ways > 1"), columns, "sum(gain) AS gain")
+    level = gains.where("ways = 1").select(*columns, "gain").union(split)
+    return level.selectExpr(*columns, f"{depth} AS depth", "gain / total AS divergence")
 
 
 def _retained(levels: list[DataFrame], min_divergence: float, keep: Store) -> list[DataFrame]:
@@ -359,31 +515,48 @@ def _score_block(
     block: Block, mail: pa.Table, sieve: _Sieve, max_depth: int, root_total: int, discount: float
 ) -> pa.Table:
     tokens, offsets = _tokens(block.data, block.offsets)
-    places, keys = zip(*_walk(tokens, sieve, max_depth))
-    ends, keys = np.cumsum([*map(len, keys)]), np.concatenate(keys)
-    codes, answers = np.split(_ranks(keys), ends), unpack(mail, _ANSWER)[0]
-
-    root_counts = answers.take(codes[0])["count"]
-    base = (root_counts + 1) / root_total
-    chance, depths = base.copy(), np.zeros(len(tokens), np.int64)
-    for at, asked in zip(places[1:], codes[1:]):
-        states, seen = answers.take(asked[: len(at)]), answers.take(asked[len(at) :])["count"]
-        found = np.flatnonzero(states["count"] > 0)
-        at, states, seen = at[found], states.take(found), seen[found]
-        chance[at] = _smoothed(seen, states["count"], states["types"], chance[at], discount)
-        depths[at] += 1
+    depths = np.zeros(len(tokens), np.min_scalar_type(max_depth))
+    levels = _answered_levels(tokens, mail, sieve, max_depth)
+    states, totals, types = next(levels)
+    n_known = np.add.reduceat((totals > 0)[states], offsets[:-1], dtype=np.int64)
+    chance = ((totals + 1) / root_total)[states]
+    base_score = np.add.reduceat(np.log10(chance), offsets[:-1])
+    for ranks, counts, next_types in levels:
+        states = np.roll(states, 1)
+        for piece in _pieces(len(tokens)):
+            at = np.flatnonzero(types.take(states[piece]) > 0) + piece.start
+            state, seen = states.take(at).astype(np.intp), counts.take(ranks.take(at))
+            chance[at] = _smoothed(seen, totals.take(state), types.take(state), chance.take(at), discount)
+            depths[at] += 1
+        states, totals, types = ranks, counts, next_types
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "n_tokens": np.diff(offsets),
-            "n_known": np.add.reduceat(root_counts > 0, offsets[:-1], dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(base), offsets[:-1]),
+            "n_known": n_known,
+            "base_score": base_score,
             "score": np.add.reduceat(np.log10(chance), offsets[:-1]),
-            "mean_depth": np.add.reduceat(depths, offsets[:-1]) / np.diff(offsets),
+            "mean_depth": np.add.reduceat(depths, offsets[:-1], dtype=np.int64) / np.diff(offsets),
         }
     )
 
 
+def _answered_levels(
+    tokens: np.ndarray, mail: pa.Table, sieve: _Sieve, max_depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Depth by depth: each position's place among the answers, their counts, and the types of the states they make.
+
+    A last answer of zeros serves the positions that have not asked.
+    """
+    for depth, at, keys in _walk(tokens, sieve, max_depth):
+        asked, counts = _ranks(keys), np.append(_answers(mail, f"count_{depth}"), 0)
+        ranks = np.full(len(tokens), len(counts) - 1, np.min_scalar_type(len(counts)))
+        types = np.zeros(len(counts), np.int64)
+        ranks[at], types[np.flatnonzero(counts < 0)] = asked, _answers(mail, f"types_{depth}")
+        del at, keys, asked
+        yield ranks, np.abs(counts, out=counts), types
+
+
 def _smoothed(
     seen: np.ndarray, total: np.ndarray, types: np.ndarray, fallback: np.ndarray, discount: float
 ) -> np.ndarray:
@@ -391,22 +564,37 @@ def _smoothed(
     return (np.maximum(seen - discount, 0) + discount * types * fallback) / total
 
 
-def _walk(tokens: np.ndarray, sieve: _Sieve, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Depth by depth: the positions whose context may be a state, and the keys of those states, then of the counts.
+def _walk(
+    tokens: np.ndarray, sieve: _Sieve, max_depth: int, with_states: bool = True
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each depth, the positions whose context may be a state of that depth, and their keys.
 
-    The root is known without asking, so at depth 0 there are only the keys of the counts.
+    A key also names the longer context of the next position. ``with_states`` adds it wherever that may be a state.
     """
-    contexts, at = np.full(len(tokens), _ROOT), np.arange(len(tokens))
-    yield at, contexts ^ tokens
-    for _ in range(max_depth):
-        contexts = _extended(contexts, tokens)
-        at = at[sieve.passes(contexts[at])]
-        yield at, np.concatenate([contexts[at], contexts[at] ^ tokens[at]])
+    contexts, passed = np.full(len(tokens), _ROOT), np.ones(len(tokens), bool)
+    for depth in range(max_depth + 1):
+        keys, wanted = contexts ^ tokens, passed
+        if depth < max_depth:
+            contexts = _extended(contexts, tokens)
+            passed = passed & sieve.passes(contexts)
+            wanted = wanted | np.roll(passed, -1) if with_states else wanted
+        at = np.flatnonzero(wanted)
+        keys = keys.take(at)
+        yield depth, at, keys
 
 
 def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Each position's context, one token longer. The final end token wraps round to start the first text."""
-    return np.roll(mix(contexts ^ tokens), 1)
+    longer = np.empty(len(tokens) + 1, np.uint64)
+    for piece in _pieces(len(tokens)):
+        longer[1:][piece] = mix(contexts[piece] ^ tokens[piece])
+    longer[0] = longer[-1]
+    return longer[:-1]
+
+
+def _pieces(length: int) -> Iterator[slice]:
+    """Stretches of an array so short that the intermediate results of a formula stay in the processor's cache."""
+    return (slice(first, first + _NUMBERS_AT_ONCE) for first in range(0, length, _NUMBERS_AT_ONCE))
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -420,18 +608,28 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of a run of texts that is short enough for the processor's cache, and how many each text has."""
     data = np.insert(data, offsets, 0x20)
-    data |= (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
+    data |= (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
     blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
     starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
-    words, hashes = eight_bytes(data), mix((ends - starts).astype(np.uint64))
-    unfinished, at = np.arange(len(starts)), starts
+    words, lengths = eight_bytes(data), ends - starts
+
+    def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix(hashes ^ words[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64))
+
+    hashes = absorb(mix(lengths.view(np.uint64)), starts, lengths)
+    unfinished, done = np.flatnonzero(lengths > 8), 8
     while len(unfinished):
-        left = ends[unfinished] - at
-        hashes[unfinished] = mix(hashes[unfinished] ^ words[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64))
-        unfinished, at = unfinished[left > 8], at[left > 8] + 8
+        left = lengths[unfinished] - done
+        hashes[unfinished] = absorb(hashes[unfinished], starts[unfinished] + done, left)
+        unfinished, done = unfinished[left > 8], done + 8
     first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
     return np.insert(hashes, first_words[1:], _END), np.diff(first_words) + 1
 
 
 def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
+
+
+def _key_arrays(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    keys, offsets = flat_numbers(column)
+    return keys.view(np.uint64), offsets

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from supplyweave.llm import queries, suffix_tree
+from supplyweave.llm.blocks import Blocks, shard_of, shard_offsets
 from supplyweave.llm.suffix_tree import TreeSettings, grow_tree, score_documents
 from tests.llm.support import ASCII_LOWER, documents, generated, prose, with_odd_rows
 from tests.support.results import by_key, records, rows, settings
@@ -129,6 +131,53 @@ def test_a_corpus_larger_than_the_tree_is_scored_alike_in_any_portions(spark, mo
     assert by_key(scored, *scored.columns) == {doc: pytest.approx(plain.result(text)) for doc, text in docs.items()}
 
 
+def test_a_block_is_scored_in_a_few_numbers_of_memory_per_token(spark, monkeypatch):
+    asking, scoring = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def measured(step, peaks):
+        def run(*arguments):
+            tracemalloc.start()
+            try:
+                return step(*arguments)
+            finally:
+                peaks.add(tracemalloc.get_traced_memory()[1])
+                tracemalloc.stop()
+
+        return run
+
+    ask, receive = Blocks.ask, Blocks.receive
+    monkeypatch.setattr(Blocks, "ask", lambda self, step, schema: ask(self, measured(step, asking), schema))
+    monkeypatch.setattr(
+        Blocks, "receive", lambda self, mail, step, schema: receive(self, mail, measured(step, scoring), schema)
+    )
+    text, copies = prose(random.Random(5), 999, 10), 300 * spark.sparkContext.defaultParallelism
+    tree = grow_tree(documents(spark, enumerate([text] * 5)))
+    scored = score_documents(documents(spark, enumerate([text] * copies)), tree)
+    n_tokens, depth = scored.selectExpr("sum(n_tokens)", "min(mean_depth)").first()
+    assert n_tokens == 1_000 * copies and depth > 2.9
+    assert 8 < asking.value / n_tokens < 96
+    assert 8 < scoring.value / n_tokens < 96
+
+
+def test_contexts_that_are_split_over_shards_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_OCCURRENCES_PER_WAY", 8)
+    rng = random.Random(6)
+    docs = dict(enumerate(f"{prose(rng, 30, 12)} red fox runs {prose(rng, 2, 200)}" for _ in range(100)))
+    plain, tree = PlainTree(docs.values(), TreeSettings()), grow_tree(documents(spark, docs.items()))
+    sizes = Counter((len(state), plain.totals[state], len(plain.after[state])) for state in plain.states)
+    assert Counter((state["depth"], state["total"], state["types"]) for state in records(tree.states)) == sizes
+    scored = score_documents(documents(spark, docs.items()), tree)
+    assert by_key(scored, *scored.columns) == {doc: pytest.approx(plain.result(text)) for doc, text in docs.items()}
+
+
+@pytest.mark.parametrize("shards", [1, 3, 8, 89])
+def test_keys_at_the_edge_of_a_shard_stay_in_it(shards):
+    edges = [((shard << 31) // shards + step) << 33 for shard in range(shards) for step in (0, 1)]
+    keys = np.array(sorted((edge - below) % 2**64 for edge in edges for below in (0, 1)), np.uint64)
+    found = np.repeat(np.arange(shards), np.diff(shard_offsets(keys, shards)))
+    assert found.tolist() == shard_of(keys, shards).tolist()
+
+
 def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
     keys = np.array([2**63 + 1, 3, 2**63, 1, 3, 2**63 + 1, 2], np.uint64)
     assert suffix_tree._ranks(keys).tolist() == [4, 2, 3, 0, 2, 4, 1]
