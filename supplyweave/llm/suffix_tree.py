@@ -9,7 +9,8 @@ The states and their next-token counts both grow with the corpus, so both stay i
 looks them up by key. Tokens and contexts are known by 64-bit hashes.
 
 There are almost as many counts as tokens, and most are 1. While the tree grows, a context has a row that lists its
-repeated tokens and tallies the others. Once the states are known, all their counts are stored in array columns.
+repeated tokens with their counts, and the others apart. Once the states are known, their rows are dealt anew by key.
+Long lists of hashes are stored as bytes, which Spark reads and writes at once instead of number by number.
 
 A task works on one depth at a time, so that it needs only a few numbers per token of its part.
 """
@@ -17,7 +18,7 @@ A task works on one depth at a time, so that it needs only a few numbers per tok
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from supplyweave.llm.arrays import (
     array_column,
-    eight_bytes,
+    binary_column,
     find,
     flat_bytes,
     flat_numbers,
@@ -44,19 +45,22 @@ from supplyweave.llm.corpus import Store, stored, stored_in_buckets, texts_of, w
 from supplyweave.operators.relational import small_table, summarise, union_all
 
 _ROOT, _END = np.uint64(0), np.uint64(0x5BD1E9955BD1E995)
+_PLACEHOLDER, _BLANK = pa.scalar(b". "), pa.scalar(b" ")
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _STATES = "context BIGINT, parent BIGINT, depth INT, total BIGINT, types BIGINT"
 _TRIED = "context BIGINT, parent BIGINT, ways BIGINT"
 _SIZED = f"{_TRIED}, total BIGINT, types BIGINT"
 _PAIRS = "receiver BIGINT, context ARRAY<BIGINT>, token ARRAY<BIGINT>, count ARRAY<INT>"
-_COUNTS = f"shard BIGINT, {_SIZED}, singles BIGINT, token ARRAY<BIGINT>, count ARRAY<BIGINT>"
+_COUNTS = f"shard BIGINT, {_SIZED}, singles BIGINT, token ARRAY<BIGINT>, count ARRAY<BIGINT>, single BINARY"
 _GAINS_AND_CHANCES = f"{_SIZED}, gain DOUBLE, shard BIGINT, key ARRAY<BIGINT>, chance ARRAY<DOUBLE>"
-_TALLIES = "receiver BIGINT, key ARRAY<BIGINT>, repeated ARRAY<BIGINT>, further ARRAY<BIGINT>"
+_TALLIES = "receiver BIGINT, single ARRAY<BIGINT>, repeated ARRAY<BIGINT>, count ARRAY<BIGINT>"
 _PLACED_STATES = "shard BIGINT, key ARRAY<BIGINT>, total ARRAY<BIGINT>, types ARRAY<BIGINT>"
-_ENTRIES = "shard BIGINT, kind BIGINT, place BIGINT, key ARRAY<BIGINT>, count ARRAY<BIGINT>, types ARRAY<BIGINT>"
+_ENTRIES = "shard BIGINT, kind BIGINT, first BIGINT, last BIGINT, key BINARY, count ARRAY<BIGINT>, types ARRAY<BIGINT>"
 _ADDRESSES = "receiver BIGINT, sender BIGINT"
 _OCCURRENCES_PER_WAY = 1 << 16
 _COUNTS_PER_ROW = 128
 _COUNTING_PASSES = 2
+_DEALT_AT_ONCE = 8 << 20
 _TOKENISED_AT_ONCE = 1 << 17
 _NUMBERS_AT_ONCE = 1 << 14
 _SIEVE_WORDS = 1 << 21
@@ -86,11 +90,12 @@ class SuffixTree:
     """A tree that has learned from ``train_tokens`` tokens, ``vocabulary`` of them distinct.
 
     ``states`` has a row of (context, parent, depth, total, types) for the root and each retained context. ``counts``
-    holds what scoring looks up, in arrays of (key, count, types): under context XOR token, how often that token
+    holds what scoring looks up, in lists of (key, count, types): under context XOR token, how often that token
     followed. In rows of ``kind`` 0 the two together make a state, whose total is that count and whose types stand
-    beside it. Kind 1 has repeated tokens, and kind 2 only the keys of those that followed once. The keys of a kind
-    ascend with the rows' ``place``. The table is stored in buckets by ``shard``, of which there are ``shards``, so the
-    look-ups travel to it and it stays where it is. Without the ``sieve`` of the states, scoring makes a new one.
+    beside it. Kind 1 has repeated tokens, and kind 2 only the keys of those that followed once. A row's keys take eight
+    bytes each and ascend, unsigned, from ``first`` to ``last``. The table is stored in buckets by ``shard``, of which
+    there are ``shards``, so the look-ups travel to it and it stays where it is. Without the ``sieve`` of the states,
+    scoring makes a new one.
     """
 
     states: DataFrame
@@ -124,32 +129,34 @@ class _Sieve:
 
 
 def grow_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn a tree from all documents, with one pass for each depth and up to two for the counts of its states.
+    """Learn a tree from all documents, whose words are read once for each depth.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and one end per text; a null text is empty.
     Contexts do not reach across documents. An empty table gives a tree to which every token is unknown.
     """
-    texts = texts_of(docs).select("text")
+    spark, texts = docs.sparkSession, texts_of(docs).select("text")
     shards = Blocks(texts).count
-    with working_storage(docs.sparkSession) as keep:
-        tried = small_table(docs.sparkSession, _TRIED, [(int(_ROOT), int(_ROOT), shards)])
-        counts = keep(_count_next_tokens(texts, shards, 0, tried))
+    with working_storage(spark) as keep_counts:
+        tried = small_table(spark, _TRIED, [(int(_ROOT), int(_ROOT), shards)])
+        counts = keep_counts(_count_next_tokens(texts, shards, 0, tried))
         total, types = counts.selectExpr("sum(total)", "sum(types)").first()
         chances = counts.selectExpr("shard", "token AS key", f"transform(count, n -> n / {total + types}L) AS chance")
-        levels = []
-        for depth in range(1, settings.max_depth + 1):
-            tried = keep(_longer_contexts(counts, shards, depth, settings.min_count))
-            if tried.isEmpty():
-                break
-            counts = keep(_count_next_tokens(texts, shards, depth, tried))
-            predicted = keep(_predict(counts, chances, shards, settings.discount))
-            chances = predicted.where("context IS NULL").select("shard", "key", "chance")
-            levels.append(_with_divergence(predicted.where("context IS NOT NULL"), depth))
-
-        root = small_table(docs.sparkSession, _STATES, [(int(_ROOT), int(_ROOT), 0, total, types)])
-        states = stored(union_all([root, *_retained(levels, settings.min_divergence, keep)]))
-    sieve = _Sieve(states)
-    counts = _count_for_states(texts, shards, states, sieve)
+        counted, levels = [counts], []
+        with working_storage(spark) as keep:
+            for depth in range(1, settings.max_depth + 1):
+                tried = keep(_longer_contexts(counts, shards, depth, settings.min_count))
+                if tried.isEmpty():
+                    break
+                counts = keep_counts(_count_next_tokens(texts, shards, depth, tried))
+                counted.append(counts)
+                predicted = keep(_predict(counts.drop("single"), chances, shards, settings.discount))
+                chances = predicted.where("context IS NULL").select("shard", "key", "chance")
+                levels.append(_with_divergence(predicted.where("context IS NOT NULL"), depth))
+
+            root = small_table(spark, _STATES, [(int(_ROOT), int(_ROOT), 0, total, types)])
+            states = stored(union_all([root, *_retained(levels, settings.min_divergence, keep)]))
+        sieve = _Sieve(states)
+        counts = _counts_of_states(union_all(counted), shards, states, sieve)
     return SuffixTree(states, counts, shards, total, types, settings.discount, sieve)
 
 
@@ -187,7 +194,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
     known = tree.counts
     if shards > tree.shards:
         # A tree that is small beside the corpus is dealt more finely. A row goes to each shard that its keys span.
-        first, last = shard_sql("key[0]", shards), shard_sql("element_at(key, -1)", shards)
+        first, last = shard_sql("first", shards), shard_sql("last", shards)
         known = known.selectExpr("* EXCEPT (shard)", f"explode(sequence({first}, {last})) AS shard")
     scores = []
     for portion in range(portions):
@@ -201,7 +208,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_
 def _count_next_tokens(texts: DataFrame, shards: int, depth: int, tried: DataFrame) -> DataFrame:
     """How often each token follows each ``tried`` context of one depth.
 
-    A row tells how many tokens follow its context, how many distinct ones and how many only once, and lists the rest.
+    A row tells how many tokens follow its context, how many distinct ones and how many only once, and lists them all.
     A context is counted in one shard, or else split by token over as many ``ways``, each with a row of its own.
     """
     sieve, split = _Sieve(tried) if depth else None, tried.where("ways > 1").toArrow()
@@ -217,19 +224,18 @@ def _count_next_tokens(texts: DataFrame, shards: int, depth: int, tried: DataFra
         counts[ranges(firsts[:-1], np.diff(offsets))] = listed
         examples, counts = _totals(contexts ^ tokens, counts)
         owners = _places(contexts.take(examples), _keys(own["context"]))
-        repeats = np.flatnonzero((counts > 1) & (owners < len(own)))
-        repeats = repeats[np.argsort(owners[repeats], kind="stable")]
-        offsets = offsets_of(np.bincount(owners[repeats], minlength=len(own)))
-        types = np.bincount(owners, minlength=len(own) + 1)[:-1]
-        singles = types - np.diff(offsets)
+        repeats, offsets = _by_owner(np.flatnonzero(counts > 1), owners, len(own))
+        once, once_offsets = _by_owner(np.flatnonzero(counts == 1), owners, len(own))
+        singles, counts = np.diff(once_offsets), counts.take(repeats)
         return pa.table(
             {
                 **{name: own[name] for name in own.column_names},
-                "total": singles + np.diff(offsets_of(counts[repeats])[offsets]),
-                "types": types,
+                "total": singles + np.diff(offsets_of(counts)[offsets]),
+                "types": singles + np.diff(offsets),
                 "singles": singles,
-                "token": array_column(tokens[examples[repeats]], offsets),
-                "count": array_column(counts[repeats], offsets),
+                "token": array_column(tokens.take(examples.take(repeats)), offsets),
+                "count": array_column(counts, offsets),
+                "single": binary_column(tokens.take(examples.take(once)), once_offsets),
             }
         )
 
@@ -247,61 +253,74 @@ def _pairs(
 
     ``ways`` has those of the ``split`` contexts, and then 1 for all others.
     """
-    contexts = np.full(len(tokens), _ROOT)
-    for _ in range(depth):
-        contexts = _extended(contexts, tokens)
-    if sieve:
-        passed = sieve.passes(contexts)
-        contexts, tokens = contexts.compress(passed), tokens.compress(passed)
-    order, starts = _sorted_runs(contexts ^ tokens)
-    order, counts = order.take(starts), np.diff(starts, append=len(order)).astype(np.int32)
-    contexts, tokens = contexts.take(order), tokens.take(order)
-    receivers = (shard_of(contexts, shards) + shard_of(tokens, ways.take(_places(contexts, split)))) % shards
-    order = np.argsort((2 * receivers + (counts == 1)).astype(np.min_scalar_type(2 * shards)), kind="stable")
-    offsets, counts = offsets_of(np.bincount(receivers, minlength=shards)), counts.take(order)
-    repeated = np.flatnonzero(counts > 1)
+    keys = tokens
+    for level in range(1, depth + 1):
+        keys = _contexts_after(keys)
+        if level == depth:
+            at = np.flatnonzero(sieve.passes(keys))
+            keys, tokens = keys.take(at), tokens.take(at)
+        keys ^= tokens
+    if depth:
+        order, starts = _sorted_runs(keys)
+        examples, counts = order.take(starts), np.diff(starts, append=len(order))
+        tokens = tokens.take(examples)
+        contexts = keys.take(examples) ^ tokens
+    else:
+        tokens, counts = np.unique(tokens, return_counts=True)
+        contexts = np.full(len(tokens), _ROOT)
+    lists = np.empty(len(tokens), np.min_scalar_type(2 * shards))
+    places = _places(contexts, split)
+    for piece in _pieces(len(tokens)):
+        receivers = shard_of(contexts[piece], shards) + shard_of(tokens[piece], ways.take(places[piece]))
+        lists[piece] = 2 * (receivers - shards * (receivers >= shards)) + (counts[piece] == 1)
+    order = np.argsort(lists, kind="stable")
+    bounds = np.searchsorted(lists, np.arange(2 * shards + 1, dtype=lists.dtype), sorter=order)
+    offsets, repeats = bounds[::2], np.diff(bounds)[::2]
+    counts = counts.take(order.take(ranges(offsets[:-1], repeats))).astype(np.int32)
     return pa.record_batch(
         {
             "receiver": np.arange(shards),
             "context": array_column(contexts.take(order), offsets),
             "token": array_column(tokens.take(order), offsets),
-            "count": array_column(counts.take(repeated), np.searchsorted(repeated, offsets)),
+            "count": array_column(counts, offsets_of(repeats)),
         }
     )
 
 
-def _count_for_states(texts: DataFrame, shards: int, states: DataFrame, sieve: _Sieve) -> DataFrame:
-    """The stored ``counts`` of a tree with these states. Each pass over a large corpus shuffles only some shards."""
-    (max_depth,) = states.selectExpr("max(depth)").first()
-    passes = min(_COUNTING_PASSES, math.ceil(shards / texts.sparkSession.sparkContext.defaultParallelism))
-
-    def count(rows: pa.RecordBatch, first: int, end: int) -> pa.RecordBatch:
-        tokens, _ = _tokens(*flat_bytes(rows["text"]))
-        seen = np.concatenate([keys for _, _, keys in _walk(tokens, sieve, max_depth, with_states=False)])
-        seen.sort()
-        seen = seen[slice(*shard_offsets(seen, shards)[[first, end]])]
-        starts = _run_starts(seen)
-        keys, further = seen.take(starts), np.diff(starts, append=len(seen)) - 1
-        repeated, further = keys.compress(further > 0), further.compress(further > 0)
-        key_offsets, offsets = (shard_offsets(values, shards)[first : end + 1] for values in (keys, repeated))
+def _by_owner(indices: np.ndarray, owners: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indices that belong to one of the first ``known`` owners, by owner, and the offsets that delimit those."""
+    marked = owners.take(indices).astype(np.int64) << 32 | indices
+    marked.sort()
+    offsets = np.searchsorted(marked, np.arange(known + 1) << 32)
+    return marked[: offsets[-1]] & 0xFFFFFFFF, offsets
+
+
+def _counts_of_states(tried: DataFrame, shards: int, states: DataFrame, sieve: _Sieve) -> DataFrame:
+    """A tree's stored ``counts``, from those of all ``tried`` contexts. A pass over many shuffles only some shards."""
+    passes = min(_COUNTING_PASSES, math.ceil(shards / tried.sparkSession.sparkContext.defaultParallelism))
+    tried = tried.select("context", "token", "count", "single")
+
+    def deal(rows: pa.Table, first: int, end: int) -> pa.RecordBatch:
+        rows = rows.filter(sieve.passes(_keys(rows["context"])))
+        tokens, offsets = _key_bytes(rows["single"])
+        singles = np.sort(np.repeat(_keys(rows["context"]), np.diff(offsets)) ^ tokens)
+        repeated, counts = _by_key(_repeat_keys(rows, "context"), rows["count"])
+        single_offsets, offsets = (shard_offsets(keys, shards)[first : end + 1] for keys in (singles, repeated))
         return pa.record_batch(
             {
                 "receiver": np.arange(first, end),
-                "key": array_column(keys, key_offsets),
+                "single": array_column(singles, single_offsets),
                 "repeated": array_column(repeated, offsets),
-                "further": array_column(further, offsets),
+                "count": array_column(counts, offsets),
             }
         )
 
-    def add_up(shard: tuple, mail: pa.Table, own: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_key_arrays(mail["key"])[0], return_counts=True)
-        np.add.at(counts, np.searchsorted(keys, _key_arrays(mail["repeated"])[0]), flat_numbers(mail["further"])[0])
-        state_keys, repeated, nothing = _key_arrays(own["key"])[0], counts > 1, np.empty(0, np.int64)
-        order = np.argsort(state_keys)
+    def merge(shard: tuple, mail: pa.Table, own: pa.Table) -> pa.Table:
+        nothing = np.empty(0, np.int64)
         kinds = (
-            (state_keys[order], flat_numbers(own["total"])[0][order], flat_numbers(own["types"])[0][order]),
-            (keys.compress(repeated), counts.compress(repeated), nothing),
-            (keys.compress(~repeated), nothing, nothing),
+            _by_key(_key_arrays(own["key"])[0], own["total"], own["types"]),
+            (*_by_key(_key_arrays(mail["repeated"])[0], mail["count"]), nothing),
+            (np.sort(_key_arrays(mail["single"])[0]), nothing, nothing),
         )
         return pa.concat_tables(_entries(shard[0].as_py(), kind, *arrays) for kind, arrays in enumerate(kinds))
 
@@ -314,22 +333,41 @@ def _count_for_states(texts: DataFrame, shards: int, states: DataFrame, sieve: _
             yield pa.record_batch(columns, ["shard", "key", "total", "types"]).filter(np.diff(offsets) > 0)
 
     def counted(first: int, end: int) -> DataFrame:
-        tallied = texts.mapInArrow(lambda batches: (count(rows, first, end) for rows in text_slices(batches)), _TALLIES)
+        tallied = tried.mapInArrow(lambda batches: (deal(rows, first, end) for rows in _gathered(batches)), _TALLIES)
         placed = states.select("context", "total", "types").mapInArrow(place, _PLACED_STATES)
         due = placed.where(f"shard >= {first} AND shard < {end}")
-        return tallied.groupBy("receiver").cogroup(due.groupBy("shard")).applyInArrow(add_up, _ENTRIES)
+        return tallied.groupBy("receiver").cogroup(due.groupBy("shard")).applyInArrow(merge, _ENTRIES)
 
     bounds = (shards * turn // passes for turn in range(passes + 1))
     return stored_in_buckets([counted(first, end) for first, end in pairwise(bounds)], "shard", shards)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables that are large enough to have many keys for each shard."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _DEALT_AT_ONCE:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _by_key(keys: np.ndarray, *columns: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """Some keys in ascending order, and the numbers of each array column in the same order."""
+    order, _ = _sorted_runs(keys)
+    return keys.take(order), *(flat_numbers(column)[0].take(order) for column in columns)
+
+
 def _entries(shard: int, kind: int, keys: np.ndarray, counts: np.ndarray, types: np.ndarray) -> pa.Table:
     """One shard's rows of one kind in a tree's ``counts``."""
     offsets = np.append(np.arange(0, len(keys), _COUNTS_PER_ROW), len(keys))
-    places = (shard << 32) + np.arange(len(offsets) - 1)
-    arrays = (array_column(values, np.minimum(offsets, len(values))) for values in (keys, counts, types))
-    columns = [np.full(len(places), shard), np.full(len(places), kind), places, *arrays]
-    return pa.table(columns, ["shard", "kind", "place", "key", "count", "types"])
+    first, last = keys[offsets[:-1]].view(np.int64), keys[offsets[1:] - 1].view(np.int64)
+    arrays = (array_column(values, np.minimum(offsets, len(values))) for values in (counts, types))
+    columns = [np.full(len(first), shard), np.full(len(first), kind), first, last, binary_column(keys, offsets)]
+    return pa.table([*columns, *arrays], ["shard", "kind", "first", "last", "key", "count", "types"])
 
 
 def _questions(sender: int, shards: int, wanted: Mapping[str, np.ndarray]) -> pa.Table:
@@ -340,9 +378,9 @@ def _questions(sender: int, shards: int, wanted: Mapping[str, np.ndarray]) -> pa
 
 def _look_up(mail: pa.Table, entries: pa.Table) -> pa.Table:
     """Answer each key with its count, or 0. If it makes a state, the count is negated and the types are listed."""
-    entries = entries.sort_by([("kind", "ascending"), ("place", "ascending")])
-    keys, counts, types = (flat_numbers(entries[name])[0] for name in ("key", "count", "types"))
-    states, repeats, singles = np.split(keys.view(np.uint64), [len(types), len(counts)])
+    entries = entries.take(np.lexsort((_keys(entries["first"]), entries["kind"].to_numpy())))
+    counts, types = (flat_numbers(entries[name])[0] for name in ("count", "types"))
+    states, repeats, singles = np.split(_key_bytes(entries["key"])[0], [len(types), len(counts)])
     totals, counts = np.append(counts[: len(types)], 0), np.append(counts[len(types) :], 0)
     answers = {"receiver": mail["sender"], "sender": mail["receiver"]}
     for depth in range(mail.drop_columns(["receiver", "sender"]).num_columns):
@@ -564,30 +602,29 @@ def _smoothed(
     return (np.maximum(seen - discount, 0) + discount * types * fallback) / total
 
 
-def _walk(
-    tokens: np.ndarray, sieve: _Sieve, max_depth: int, with_states: bool = True
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _walk(tokens: np.ndarray, sieve: _Sieve, max_depth: int) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
     """Each depth, the positions whose context may be a state of that depth, and their keys.
 
-    A key also names the longer context of the next position. ``with_states`` adds it wherever that may be a state.
+    A key also names the longer context of the next position, so it is added wherever that may be a state.
     """
-    contexts, passed = np.full(len(tokens), _ROOT), np.ones(len(tokens), bool)
+    keys, passed = tokens, np.ones(len(tokens), bool)
     for depth in range(max_depth + 1):
-        keys, wanted = contexts ^ tokens, passed
+        own, wanted = keys, passed
         if depth < max_depth:
-            contexts = _extended(contexts, tokens)
-            passed = passed & sieve.passes(contexts)
-            wanted = wanted | np.roll(passed, -1) if with_states else wanted
-        at = np.flatnonzero(wanted)
-        keys = keys.take(at)
-        yield depth, at, keys
-
-
-def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Each position's context, one token longer. The final end token wraps round to start the first text."""
-    longer = np.empty(len(tokens) + 1, np.uint64)
-    for piece in _pieces(len(tokens)):
-        longer[1:][piece] = mix(contexts[piece] ^ tokens[piece])
+            keys = _contexts_after(keys)
+            passed = passed & sieve.passes(keys)
+            keys ^= tokens
+            wanted = wanted | np.roll(passed, -1)
+        at = np.flatnonzero(wanted) if depth else slice(None)
+        own = own[at]
+        yield depth, at, own
+
+
+def _contexts_after(keys: np.ndarray) -> np.ndarray:
+    """Each position's context, named by the key before it. The final end token wraps round to start the first text."""
+    longer = np.empty(len(keys) + 1, np.uint64)
+    for piece in _pieces(len(keys)):
+        longer[1:][piece] = mix(keys[piece])
     longer[0] = longer[-1]
     return longer[:-1]
 
@@ -607,23 +644,31 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of a run of texts that is short enough for the processor's cache, and how many each text has."""
-    data = np.insert(data, offsets, 0x20)
-    data |= (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
-    blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
-    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
-    words, lengths = eight_bytes(data), ends - starts
-
-    def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return mix(hashes ^ words[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64))
-
-    hashes = absorb(mix(lengths.view(np.uint64)), starts, lengths)
-    unfinished, done = np.flatnonzero(lengths > 8), 8
-    while len(unfinished):
-        left = lengths[unfinished] - done
-        hashes[unfinished] = absorb(hashes[unfinished], starts[unfinished] + done, left)
-        unfinished, done = unfinished[left > 8], done + 8
-    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
-    return np.insert(hashes, first_words[1:], _END), np.diff(first_words) + 1
+    # A word is added to each text to hold the place of its end token.
+    ended, offsets = flat_bytes(pc.binary_join_element_wise(binary_column(data, offsets), _PLACEHOLDER, _BLANK))
+    lowered = np.zeros(len(ended) // 8 + 2, "<u8")
+    is_capital = ended - np.uint8(ord("A")) < 26
+    np.bitwise_or(ended, is_capital.view(np.uint8) * np.uint8(0x20), out=lowered.view(np.uint8)[: len(ended)])
+    ends = np.flatnonzero((ended == 0x20) | (ended - np.uint8(0x09) < 5))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    lengths = ends - starts
+    is_word = lengths > 0
+    starts, lengths = starts[is_word], lengths[is_word]
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Up to eight bytes from each position on, with the number of bytes that are ``left`` of its word."""
+        cells, bits = at >> 3, ((at & 7) << 3).view(np.uint64)
+        eight = lowered.take(cells) >> bits | lowered[1:].take(cells) << 64 - bits
+        return mix((eight & _FIRST_BYTES.take(left, mode="clip")) ^ mix(left.view(np.uint64)))
+
+    hashes, long = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths.take(long) - 1) >> 3
+    words, done = np.repeat(long, further), ranges(1, further) << 3
+    tails = hashed(starts.take(words) + done, lengths.take(words) - done)
+    np.add.at(hashes, words, mix(tails ^ hashes.take(words)))
+    first_words = np.searchsorted(starts, offsets)
+    hashes[first_words[1:] - 1] = _END
+    return hashes, np.diff(first_words)
 
 
 def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -633,3 +678,8 @@ def _keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _key_arrays(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     keys, offsets = flat_numbers(column)
     return keys.view(np.uint64), offsets
+
+
+def _key_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(column)
+    return data.view(np.uint64), offsets // 8

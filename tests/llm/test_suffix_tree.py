@@ -6,12 +6,16 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from supplyweave.llm import queries, suffix_tree
+from supplyweave.llm.arrays import flat_bytes
 from supplyweave.llm.blocks import Blocks, shard_of, shard_offsets
 from supplyweave.llm.suffix_tree import TreeSettings, grow_tree, score_documents
 from tests.llm.support import ASCII_LOWER, documents, generated, prose, with_odd_rows
@@ -119,6 +123,33 @@ def test_growing_leaves_only_the_tree_on_disk_and_no_row_per_count(spark, tmp_pa
     assert not spark.catalog.listTables(pattern="supplyweave_*")
 
 
+def test_growing_reads_the_texts_once_for_their_size_and_once_for_each_depth(spark):
+    reads, rng = spark.sparkContext.accumulator(0), random.Random(7)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    texts = [f"{prose(rng, 20, 30)} red fox runs far" for _ in range(40)]
+    tree = grow_tree(documents(spark, enumerate(texts)).withColumn("text", read("text")))
+    assert states_by_depth(tree) == Counter(map(len, PlainTree(texts, TreeSettings()).states))
+    assert reads.value == len(texts) * (TreeSettings().max_depth + 2)
+
+
+def test_words_share_a_token_only_if_they_are_equal():
+    rng = random.Random(8)
+    # Made-up words that differ in one byte, in trailing zero bytes or in the order of their eight-byte parts.
+    words = ["a" * at + odd + "a" * rest for at in range(26) for rest in range(18) for odd in "aAb\x00é."]
+    words += ["".join(parts) for parts in product(["abcdefgh", "ijklmnop", "\x00" * 8], repeat=4)]
+    words += ["z" * 200_000 + last for last in "aAb"]
+    texts = [*(rng.choice(" \t\n\v\f\r").join(rng.sample(words, 30)) for _ in range(300)), "", " ", *words, ""]
+    tokens, offsets = suffix_tree._tokens(*flat_bytes(pa.array(texts)))
+    expected = [token for text in texts for token in tokens_of(text)]
+    assert np.diff(offsets).tolist() == [len(tokens_of(text)) for text in texts]
+    assert len(set(zip(expected, tokens.tolist()))) == len(set(expected)) == len(set(tokens.tolist()))
+
+
 @pytest.mark.parametrize("portions", [1, 3])
 def test_a_corpus_larger_than_the_tree_is_scored_alike_in_any_portions(spark, monkeypatch, portions):
     cores, rng = spark.sparkContext.defaultParallelism, random.Random(4)
